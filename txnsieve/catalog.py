@@ -1,10 +1,12 @@
-"""Everything that can be run by name over a data folder."""
+"""Everything that the command line can start by name."""
+
+from collections.abc import Callable
 
 from txnsieve.plans.anomalies import classifier, clusters, deviations, drift, robust
 from txnsieve.plans.broker import consumers, topics
 from txnsieve.plans.dead_letters import reports, reprocessing
 from txnsieve.plans.delivery import audit
-from txnsieve.plans.history import summaries, upkeep
+from txnsieve.plans.history import publishing, summaries, upkeep
 from txnsieve.plans.reporting import batches, incidents, lateness, rate_limit, totals
 from txnsieve.plans.validation import backfill, duplicates, payloads, rules, verdicts
 from txnsieve.streaming import (
@@ -50,12 +52,14 @@ _JOBS = (
     audit.sink_replay_dedup,
     audit.sink_reconciliation,
     audit.sink_latency_report,
+    publishing.encode_input_messages,
     summaries.history_window_rollup,
     summaries.approx_active_users,
     summaries.approx_amount_quantiles,
     upkeep.history_upsert,
     upkeep.history_compaction,
     batches.batch_summary,
+    batches.outcome_counts,
     batches.batch_detail_report,
     incidents.reject_rate_incidents,
     lateness.late_threshold_sweep,
@@ -63,6 +67,7 @@ _JOBS = (
     lateness.watermark_progress,
     rate_limit.rate_limited_batches,
     totals.window_running_totals,
+    totals.batch_window_totals,
     totals.late_event_restatement,
     backfill.transaction_backfill_job,
     duplicates.flag_batch_duplicates,
@@ -100,4 +105,26 @@ _JOBS = (
     windows.stream_window_users,
 )
 
+# Functions of a session and a data folder that return a DataFrame.
 CATALOG = {job.__name__: job for job in _JOBS}
+
+# Long-running jobs that need nothing but a stream of input messages.
+STREAM_JOBS = {
+    "validate": validator.TransactionJob,
+    "cross-batch-dedup": stateful_routing.CrossBatchDedupJob,
+    "watermark-routing": stateful_routing.WatermarkRoutingJob,
+    "independent-outputs": stateless_routing.IndependentOutputsJob,
+    "table-sink": table_sink.TableSinkJob,
+    "window-report": window_report.WindowReportJob,
+    "window-upsert": windows.WindowUpsertJob,
+    "closed-windows": windows.ClosedWindowsJob,
+    "window-users": windows.WindowUsersJob,
+    "quality-metrics": monitoring.QualityMetricsJob,
+    "user-totals": users.UserTotalsJob,
+    "heavy-keys": users.HeavyKeysJob,
+}
+
+
+def summary(job: Callable) -> str:
+    """The first line of a job's documentation."""
+    return job.__doc__.splitlines()[0]

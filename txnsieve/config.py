@@ -7,7 +7,8 @@ INPUT_TOPIC = "transactions"
 VALID_TOPIC = "transactions_valid"
 DLQ_TOPIC = "transactions_dlq"
 
-# Default limit of a micro-batch read from the broker.
+# Default pace of a live job: the time between its micro-batches, and the limit of each.
+TRIGGER_SECONDS = 10
 MESSAGES_PER_TRIGGER = 200
 
 # The two ways out of the validator.
@@ -46,7 +47,7 @@ class Policy:
     require_source: bool = False
     lateness_seconds: int = 180
     window_seconds: int = 60
-    batch_seconds: int = 10
+    batch_seconds: int = TRIGGER_SECONDS
     duplicates_across_batches: bool = False
     rejected_copies_block: bool = True
 

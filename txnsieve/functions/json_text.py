@@ -25,8 +25,8 @@ def mark_strings(json: Column | str) -> Column:
 
 def _type_of(marked_value: Column) -> Column:
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(marked_value.startswith(" "), "string")
+        F.when(marked_value.startswith(" "), "string")
+        .when(marked_value.isNull(), "null")
         .when(marked_value.startswith("{"), "object")
         .when(marked_value.startswith("["), "array")
         .when(marked_value.isin("true", "false"), "boolean")
@@ -35,17 +35,17 @@ def _type_of(marked_value: Column) -> Column:
 
 
 def marked_members(json: Column | str) -> Column:
-    """The top-level members as (key, value) entries with marked values; null unless `json` is an object."""
-    return F.map_entries(F.from_json(mark_strings(json), "map<string,string>", _STRICT_READ_OPTIONS))
+    """The top-level members as a map with marked values, repeated names included; null unless `json` is an object."""
+    return F.from_json(mark_strings(json), "map<string,string>", _STRICT_READ_OPTIONS)
 
 
 def member_types(members: Column) -> Column:
     """Turn `marked_members` into a map from name to JSON type. Of a repeated name the last counts."""
-    names = F.array_distinct(members["key"])
-    backwards = F.reverse(members)
+    names = F.array_distinct(F.map_keys(members))
+    backwards = F.reverse(F.map_entries(members))
     last_of_each = F.transform(names, lambda name: backwards[F.array_position(backwards["key"], name) - 1])
-    unique = F.when(F.size(names) == F.size(members), members).otherwise(last_of_each)
-    return F.transform_values(F.map_from_entries(unique), lambda _, value: _type_of(value))
+    unique = F.when(F.size(names) == F.size(members), members).otherwise(F.map_from_entries(last_of_each))
+    return F.transform_values(unique, lambda _, value: _type_of(value))
 
 
 def _shortest_scientific(number: Column) -> Column:

@@ -33,7 +33,8 @@ def z_score(amount: str = "amount") -> Column:
     return F.try_divide(F.col(amount) - F.col("mean_amount"), "stddev_amount")
 
 
-def review_labels(reviews: DataFrame) -> DataFrame:
-    """The `label` of each reviewed payment: its latest decided verdict."""
-    decided = reviews.where(F.isnotnull("is_anomaly"))
-    return decided.groupBy(*POSITION).agg(F.max_by("is_anomaly", F.struct("reviewed_at", "review_id")).alias("label"))
+def labelled_payments(history: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
+    """The `stored_payments` that analysts have judged, each with its latest decided verdict as `label`."""
+    latest_verdict = F.max_by("is_anomaly", F.struct("reviewed_at", "review_id"))
+    labels = reviews.where(F.isnotnull("is_anomaly")).groupBy(*POSITION).agg(latest_verdict.alias("label"))
+    return stored_payments(history.join(labels, list(POSITION)), *columns, "label")

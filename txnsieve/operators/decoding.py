@@ -1,13 +1,16 @@
 """From message bytes to typed columns. No row is ever dropped and no input makes a task fail."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnsieve.functions.json_text import mark_strings, marked_members, member_types, utf8_text
 from txnsieve.functions.times import parse_event_time, parse_instant
-from txnsieve.schemas import PAYLOAD_MEMBERS
+from txnsieve.operators.evaluation import with_costly_columns, with_fields_of
+from txnsieve.schemas import PAYLOAD_MEMBERS, ddl
 
 _FAULT = "_fault"
 
@@ -15,23 +18,8 @@ _FAULT = "_fault"
 _MARKED_DOUBLE = r'\A(-?\d|"| (NaN|-?Infinity)\z)'
 
 
-def _unpack(rows: DataFrame, fields: Column) -> DataFrame:
-    return rows.select("*", F.inline_outer(F.array(fields)))
-
-
-def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated exactly once per row.
-
-    Catalyst copies an ordinary column's definition into every filter that mentions it, which would
-    parse a payload once per rule. It cannot look through a generator, so a one-row generator is used.
-    Filters on the other columns still reach the scan.
-    """
-    return _unpack(rows, F.struct(*[column.alias(name) for name, column in columns.items()]))
-
-
 def _parse(json: Column, members: Mapping[str, str]) -> Column:
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**members, _FAULT: "string"}.items())
-    return F.from_json(json, schema, {"columnNameOfCorruptRecord": _FAULT})
+    return F.from_json(json, ddl({**members, _FAULT: "string"}), {"columnNameOfCorruptRecord": _FAULT})
 
 
 def with_members(rows: DataFrame, json: Column, members: Mapping[str, str]) -> DataFrame:
@@ -43,11 +31,11 @@ def with_members(rows: DataFrame, json: Column, members: Mapping[str, str]) -> D
     read a second time, as text.
     """
     parsed_as = {name: "string" if kind == "timestamp" else kind for name, kind in members.items()}
-    in_doubt = F.isnotnull(_FAULT)
+    in_doubt = F.isnotnull(_FAULT) & reduce(or_, map(F.isnotnull, members))
     for name in (name for name, kind in members.items() if kind == "double"):
         in_doubt |= F.abs(name) == float("inf")
     second_look = F.when(in_doubt, _parse(mark_strings(json), dict.fromkeys(members, "string")))
-    parsed = with_costly_columns(_unpack(rows, _parse(json, parsed_as)), _texts=second_look)
+    parsed = with_costly_columns(with_fields_of(rows, _parse(json, parsed_as)), _texts=second_look)
 
     texts = F.col("_texts")
     is_trusted, is_well_formed = texts.isNull(), texts[_FAULT].isNull()

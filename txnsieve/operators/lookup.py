@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 from txnsieve.schemas import POSITION
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+
+# A key with more rows than this is split into lanes, each joined by another task.
 ROWS_PER_LANE = 250_000
 MAX_SPLIT_KEYS = 100_000
 
@@ -36,10 +38,10 @@ def measure(table: DataFrame) -> Size:
     return Size(rows, size or 0)
 
 
-def as_constants(table: DataFrame) -> list[Row] | None:
-    """The rows of a configuration table if it is small enough to compile into a plan, else None."""
+def is_small_enough_for_a_plan(table: DataFrame) -> bool:
+    """Whether a configuration table may be sent along with every task, as a constant of the plan."""
     size = measure(table)
-    return table.collect() if size.rows <= MAX_CONSTANT_ROWS and size.bytes <= MAX_CONSTANT_BYTES else None
+    return size.rows <= MAX_CONSTANT_ROWS and size.bytes <= MAX_CONSTANT_BYTES
 
 
 class Lookup:

@@ -1,5 +1,7 @@
 """Turning classified events into messages for the valid and dead-letter topics, and back."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ def topic_of_route(valid_topic: str = VALID_TOPIC, dlq_topic: str = DLQ_TOPIC) -
     return F.when(F.col("route") == VALID_ROUTE, valid_topic).otherwise(dlq_topic).alias("topic")
 
 
-def with_outgoing_message(events: DataFrame) -> DataFrame:
+def with_outgoing_message(events: DataFrame, members: Iterable[str] = SINK_MEMBERS) -> DataFrame:
     """Add the `key` (the user, which keeps a user's events in order) and JSON `value` to send."""
-    return events.withColumns({"key": F.col("user_id"), "value": json_object(SINK_MEMBERS)})
+    return events.withColumns({"key": F.col("user_id"), "value": json_object(members)})
 
 
 def decode_outgoing(messages: DataFrame, *members: str) -> DataFrame:

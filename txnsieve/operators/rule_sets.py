@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnsieve.functions.checks import first_match, is_blank
-from txnsieve.operators.lookup import Lookup, as_constants
+from txnsieve.operators.lookup import Lookup, is_small_enough_for_a_plan
 from txnsieve.schemas import POSITION
 
 Fields = Mapping[str, Column] | Column
@@ -89,5 +89,6 @@ def apply_rule_sets(payments: DataFrame, rules: DataFrame, carry: Sequence[str]
     the last two are null if none fails. A rule table of ordinary size is compiled into one projection
     that needs no shuffle. A larger one is joined to the payments field by field.
     """
-    constants = as_constants(rules)
-    return _apply_joined(payments, rules, carry) if constants is None else _apply_compiled(payments, constants, carry)
+    if is_small_enough_for_a_plan(rules):
+        return _apply_compiled(payments, rules.collect(), carry)
+    return _apply_joined(payments, rules, carry)

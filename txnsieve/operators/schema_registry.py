@@ -1,48 +1,62 @@
 """Matching payloads against the registered versions of the payload schema."""
 
-from collections.abc import Sequence
-from itertools import groupby
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnsieve.operators.decoding import with_costly_columns, with_member_types
-from txnsieve.operators.lookup import Lookup, as_constants
+from txnsieve.operators.decoding import with_member_types
+from txnsieve.operators.evaluation import with_costly_columns
+from txnsieve.operators.lookup import Lookup, is_small_enough_for_a_plan
 from txnsieve.schemas import POSITION
 
-_FIT_TYPE = "struct<score:int,schema_version:bigint,missing_count:int,mistyped_count:int,unknown_count:int>"
 
+def _fit(version: Column, missing: Column, mistyped: Column, unknown: Column) -> Column:
+    """How well a version fits, as a value that is greatest for the fewest problems and then the newest version."""
+    counts = {"missing_count": missing, "mistyped_count": mistyped, "unknown_count": unknown}
+    return F.struct(
+        (-(missing + mistyped + unknown)).alias("score"),
+        version.alias("schema_version"),
+        *[count.cast("int").alias(name) for name, count in counts.items()],
+    )
 
-def _field_findings(name: Column, json_type: Column, is_required: Column) -> list[Column]:
-    """Whether a listed field is missing, is mistyped and is a member at all, each as 0 or 1."""
-    found = F.try_element_at("member_types", name)
-    has_value = F.coalesce(found, F.lit("null")) != "null"
-    findings = (is_required & ~has_value, has_value & (found != json_type), found.isNotNull())
-    return [finding.cast("int") for finding in findings]
 
+def _match_in_place(payloads: DataFrame, registry: DataFrame) -> DataFrame:
+    # The registry is one array value. An expression per field would outgrow what the JVM is willing to compile.
+    versions = registry.groupBy("schema_version").agg(
+        F.map_from_entries(F.collect_set(F.struct("field_name", "json_type"))).alias("types"),
+        F.collect_set(F.when(F.col("is_required"), F.col("field_name"))).alias("required"),
+    )
+    all_versions = versions.agg(F.collect_list(F.struct("*"))).scalar()
 
-def _fit(version: Column, member_count: Column, counts: Sequence[Column]) -> Column:
-    """How well a version fits, as a value that is greatest for the fewest problems and then the newest version."""
-    missing, mistyped, listed = counts
-    unknown = member_count - listed
-    return F.struct(-(missing + mistyped + unknown), version, missing, mistyped, unknown).cast(_FIT_TYPE)
+    def count_problems(version: Column) -> Column:
+        problems = {
+            "missing": F.array_except(version["required"], F.map_keys("valued")),
+            "mistyped": F.map_filter("valued", lambda name, found: version["types"][name] != found),
+            "unknown": F.map_filter("member_types", lambda name, _: version["types"][name].isNull()),
+        }
+        counts = [F.size(found).alias(kind) for kind, found in problems.items()]
+        return F.struct(version["schema_version"].alias("version"), *counts)
 
+    def fit(counted: Column) -> Column:
+        return _fit(counted["version"], counted["missing"], counted["mistyped"], counted["unknown"])
 
-def _match_compiled(payloads: DataFrame, registry: list[Row]) -> DataFrame:
-    fits = [F.lit(None).cast(_FIT_TYPE)]
-    in_order = sorted(registry, key=lambda field: field.schema_version)
-    for version, fields in groupby(in_order, key=lambda field: field.schema_version):
-        findings = [_field_findings(F.lit(f.field_name), F.lit(f.json_type), F.lit(f.is_required)) for f in fields]
-        fits.append(_fit(F.lit(version), F.size("member_types"), [sum(kind) for kind in zip(*findings)]))
-    return with_costly_columns(payloads, fit=F.when(F.isnotnull("member_types"), F.array_max(F.array(*fits))))
+    valued = with_costly_columns(payloads, valued=F.map_filter("member_types", lambda _, found: found != "null"))
+    best_fit = F.array_max(F.transform(F.transform("versions", count_problems), fit))
+    offered = valued.withColumn("versions", all_versions)
+    return offered.withColumn("fit", F.when(F.isnotnull("member_types"), best_fit))
 
 
 def _match_joined(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     # A version's absent fields matter too, so each payload is offered to the required and the optional ones.
     objects = payloads.where(F.isnotnull("member_types"))
     offers = objects.select(*POSITION, "member_types", F.explode(F.lit([True, False])).alias("is_required"))
-    findings = _field_findings(F.col("field_name"), F.col("json_type"), F.col("is_required"))
-    fit = _fit(F.col("schema_version"), F.max(F.size("member_types")), [F.sum(finding) for finding in findings])
+    found = F.try_element_at("member_types", F.col("field_name"))
+    has_value = F.coalesce(found, F.lit("null")) != "null"
+    fit = _fit(
+        F.col("schema_version"),
+        missing=F.count_if(F.col("is_required") & ~has_value),
+        mistyped=F.count_if(has_value & (found != F.col("json_type"))),
+        unknown=F.max(F.size("member_types")) - F.count(found),
+    )
     fits = Lookup(registry, ["is_required"]).join(offers).groupBy(*POSITION, "schema_version").agg(fit.alias("fit"))
     return payloads.join(fits.groupBy(*POSITION).agg(F.max("fit").alias("fit")), list(POSITION), "left")
 
@@ -52,9 +66,8 @@ def match_schema_versions(messages: DataFrame, registry: DataFrame) -> DataFrame
 
     Problems are required fields that are absent or null, listed fields of another type, and members
     that the version does not list. Version and counts are null if the value is no JSON object or the
-    registry is empty. A registry of ordinary size is compiled into the plan; a larger one is joined.
+    registry is empty. A registry of ordinary size is applied without a shuffle; a larger one is joined.
     """
-    payloads, constants = with_member_types(messages), as_constants(registry)
-    matched = _match_joined(payloads, registry) if constants is None else _match_compiled(payloads, constants)
+    match = _match_in_place if is_small_enough_for_a_plan(registry) else _match_joined
     conforms = F.col("fit.score").eqNullSafe(0).alias("conforms")
-    return matched.select(*messages.columns, "fit.*", conforms).drop("score")
+    return match(with_member_types(messages), registry).select(*messages.columns, "fit.*", conforms).drop("score")

@@ -5,29 +5,18 @@ events to a dead-letter output needs the watermark as a value that does not depe
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnsieve.config import DEFAULT_POLICY, Policy
 from txnsieve.functions.times import HOUR, add_seconds, period_number
-from txnsieve.operators.classification import PROCESSING_ORDER
-from txnsieve.operators.running import lowest, running
+from txnsieve.operators.running import Measure, highest, running
 
 
-def batch_watermarks(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per batch of `events`, which are read twice, with its own `max_event_time` and its `watermark`.
+def with_watermark(batches: DataFrame, policy: Policy = DEFAULT_POLICY, **of_earlier: Measure) -> DataFrame:
+    """Add the `watermark` to a table of `batch_time` and `max_event_time`, which is read twice.
 
     The watermark is the newest event time of all earlier batches less the lateness limit, or null if
-    there is none. `setter_partition` and `setter_offset` name the first message that had this time.
+    there is none. `of_earlier` are further columns to measure over the earlier batches.
     """
-    newest_first = F.struct((-F.unix_seconds("event_time")).alias("age"), *PROCESSING_ORDER, "event_time")
-    batches = events.groupBy("batch_time").agg(F.min(F.when(F.isnotnull("event_time"), newest_first)).alias("newest"))
-    traced = running(
-        batches, order=["batch_time"], block=period_number("batch_time", HOUR), before={"setter": lowest("newest")}
-    )
-    return traced.select(
-        "batch_time",
-        F.col("newest.event_time").alias("max_event_time"),
-        add_seconds("setter.event_time", -policy.lateness_seconds).alias("watermark"),
-        F.col("setter.kafka_partition").alias("setter_partition"),
-        F.col("setter.kafka_offset").alias("setter_offset"),
-    )
+    measures = {"watermark": highest("max_event_time"), **of_earlier}
+    traced = running(batches, order=["batch_time"], block=period_number("batch_time", HOUR), before=measures)
+    return traced.withColumn("watermark", add_seconds("watermark", -policy.lateness_seconds))

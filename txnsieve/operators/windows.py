@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsieve.config import DEFAULT_POLICY, Policy
-from txnsieve.functions.times import DAY, period_number
+from txnsieve.functions.times import DAY, HOUR, add_seconds, period_number, utc_text
 from txnsieve.operators.running import running, total
 
 
@@ -30,3 +30,30 @@ def with_running_totals(windows: DataFrame) -> DataFrame:
         through={"running_count": total("trx_count"), "running_total": total("total_amount")},
         overall={"grand_total": total("total_amount")},
     )
+
+
+def report_lines(shares: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The per-batch window report, from each batch's `trx_count` and `total_amount` in every window.
+
+    `window_running_total` sums one window, and `running_total` all windows, over this and the earlier
+    batches. Rows without a `batch_time` are totals brought forward: they count, but get no line.
+    `shares` are read twice.
+    """
+    window_so_far = Window.partitionBy("window_start").orderBy("batch_time")
+    totalled = running(
+        shares.withColumn("window_running_total", F.sum("total_amount").over(window_so_far)),
+        order=["batch_time"],
+        block=period_number("batch_time", HOUR),
+        through={"running_total": total("total_amount")},
+    )
+    return totalled.where(F.isnotnull("batch_time")).select(
+        "batch_time",
+        "window_start",
+        add_seconds("window_start", policy.window_seconds).alias("window_end"),
+        utc_text("window_start").alias("window_label"),
+        "trx_count",
+        "total_amount",
+        "window_running_total",
+        F.sum("trx_count").over(Window.partitionBy("batch_time")).alias("batch_trx_count"),
+        "running_total",
+    )

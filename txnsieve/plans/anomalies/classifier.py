@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.functions.times import DAY, add_seconds
-from txnsieve.operators.baselines import review_labels, stored_payments
+from txnsieve.operators.baselines import labelled_payments, stored_payments
 from txnsieve.operators.lookup import Lookup
 from txnsieve.schemas import POSITION
 from txnsieve.sinks.side_outputs import store
@@ -98,10 +98,6 @@ class AnomalyModel:
         return predicted.select(*payments.columns, "history_count", score.alias("score"))
 
 
-def labelled_payments(payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    return payments.join(review_labels(reviews), list(POSITION))
-
-
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that an anomaly outscores a normal payment; None unless both occur."""
     if scored.select("label").distinct().count() < 2:
@@ -115,10 +111,9 @@ def train_and_test(history: DataFrame, reviews: DataFrame, path: str, held_out_d
 
     The model is saved to `path`, with its held-out area under the ROC curve in `evaluation.json`.
     """
-    payments = stored_payments(history, "user_id", "event_time")
-    labelled = materialize(labelled_payments(payments, reviews))
+    labelled = materialize(labelled_payments(history, reviews, "user_id", "event_time"))
     is_held_out = F.col("event_time") > labelled.agg(add_seconds(F.max("event_time"), -held_out_days * DAY)).scalar()
-    model = AnomalyModel.train(payments, labelled.where(~is_held_out), path)
+    model = AnomalyModel.train(stored_payments(history, "user_id"), labelled.where(~is_held_out), path)
     scored = materialize(model.score(labelled.where(is_held_out), are_stored=True).select(*POSITION, "label", "score"))
 
     area = area_under_roc(scored)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.operators.baselines import stored_payments
-from txnsieve.operators.decoding import with_costly_columns
+from txnsieve.operators.evaluation import with_costly_columns
 from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.ranking import ranked_values, value_at
 from txnsieve.schemas import POSITION
@@ -24,7 +24,8 @@ _CENTRE_TYPE = "struct<distance:double,cluster_id:int,centre_amount:double,centr
 
 
 def payment_points(history: DataFrame) -> DataFrame:
-    payments = stored_payments(history, "user_id").withColumn("log_amount", F.ln("amount"))
+    """The position and the two coordinates of every stored payment."""
+    payments = materialize(stored_payments(history, "user_id")).withColumn("log_amount", F.ln("amount"))
     levels = materialize(payments.groupBy("user_id").agg(F.avg("log_amount").alias("user_level")))
     return Lookup(levels, ["user_id"]).join(payments).select(*POSITION, *_AXES)
 
@@ -44,9 +45,11 @@ def learn_centres(points: DataFrame, clusters: int = 8, seed: int = 7) -> KMeans
 
 
 def with_nearest_centre(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
+    """Add the number and coordinates of the nearest centre, and the `distance` to it."""
+
     def option(number: int, x: float, y: float) -> Column:
-        distance = F.sqrt((F.col("log_amount") - x) ** 2 + (F.col("user_level") - y) ** 2)
-        return F.struct(distance, F.lit(number), F.lit(x), F.lit(y))
+        across, up = F.col("log_amount") - x, F.col("user_level") - y
+        return F.struct(F.sqrt(across * across + up * up), F.lit(number), F.lit(x), F.lit(y))
 
     options = F.array(*[option(number, *centre) for number, centre in enumerate(centres)])
     placed = with_costly_columns(points, nearest=F.array_min(options.cast(f"array<{_CENTRE_TYPE}>")))

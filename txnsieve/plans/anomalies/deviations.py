@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnsieve.functions.times import DAY, MINUTE, floor_div, period_number
-from txnsieve.operators.baselines import MAX_DEVIATIONS, review_labels, stored_payments, user_baselines, z_score
+from txnsieve.operators.baselines import MAX_DEVIATIONS, labelled_payments, stored_payments, user_baselines, z_score
 from txnsieve.operators.lookup import Lookup
 from txnsieve.plans.reporting.totals import window_totals
 from txnsieve.schemas import POSITION
@@ -16,13 +16,14 @@ from txnsieve.workspace import materialize
 
 def find_deviating_amounts(history: DataFrame, max_deviations: float = MAX_DEVIATIONS) -> DataFrame:
     """The stored payments that lie too far from the mean of all their user's payments."""
-    payments = stored_payments(history, "user_id")
+    baselines = user_baselines(stored_payments(history, "user_id"))
     has_outlier = F.greatest(z_score("max_amount"), -z_score("min_amount")) > max_deviations
-    baselines = Lookup(materialize(user_baselines(payments).where(has_outlier)), ["user_id"])
-    scored = baselines.join(payments).select(
-        *POSITION, "user_id", "amount", "trx_count", "mean_amount", "stddev_amount", z_score().alias("z_score")
-    )
-    return scored.where(F.abs("z_score") > max_deviations)
+    suspects = Lookup(materialize(baselines.where(has_outlier)), ["user_id"])
+    scored = suspects.join(history).withColumn("z_score", z_score())
+    # Reloaded rows are dropped last, so that only the outliers are shuffled a second time.
+    findings = ("trx_count", "mean_amount", "stddev_amount", "z_score")
+    outliers = stored_payments(scored.where(F.abs("z_score") > max_deviations), "user_id", *findings)
+    return outliers.select(*POSITION, "user_id", "amount", *findings)
 
 
 def _confusion_at(tenths: int) -> Column:
@@ -41,9 +42,8 @@ def _confusion_at(tenths: int) -> Column:
 
 def evaluate_thresholds(history: DataFrame, reviews: DataFrame, tenths: Sequence[int] = range(10, 51, 5)) -> DataFrame:
     """Precision and recall on the labelled payments of each threshold, given in tenths of a deviation."""
-    payments = stored_payments(history, "user_id")
-    baselines = Lookup(materialize(user_baselines(payments)), ["user_id"])
-    labelled = baselines.join(payments.join(review_labels(reviews), list(POSITION)), "left")
+    baselines = Lookup(materialize(user_baselines(stored_payments(history, "user_id"))), ["user_id"])
+    labelled = baselines.join(labelled_payments(history, reviews, "user_id"), "left")
     scored = labelled.select("label", F.abs(z_score()).alias("deviations"))
     return scored.agg(F.array(*map(_confusion_at, tenths)).alias("thresholds")).select(F.inline("thresholds"))
 

@@ -11,34 +11,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnsieve.operators.baselines import MAX_DEVIATIONS, MIN_PAYMENTS, stored_payments
-from txnsieve.operators.decoding import with_costly_columns
+from txnsieve.operators.evaluation import with_costly_columns
+from txnsieve.operators.groups import MAX_GATHERED_ROWS, Step, by_group_size
 from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.ranking import exact_median, ranked_values
 from txnsieve.schemas import POSITION
 from txnsieve.sinks.side_outputs import store
 from txnsieve.sources.tables import read_table
-from txnsieve.workspace import cached, materialize, new_run_path
+from txnsieve.workspace import materialize, new_run_path
 
-MAX_GATHERED_PAYMENTS = 20_000
 MAX_CLIPS = 10
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and its customary limit.
 MAD_SCALE = 0.6745
 MAX_ROBUST_SCORE = 3.5
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def _per_user(history: DataFrame, gathered: Step, spread: Step, max_gathered: int) -> DataFrame:
-    """Apply `gathered` to the payments of users with at most `max_gathered` rows, and `spread` to the rest."""
-    rows = history.select(*POSITION, "user_id", "amount")
-    too_busy = rows.groupBy("user_id").count().where(F.col("count") > max_gathered).select("user_id")
-    busy_users = Lookup(materialize(too_busy), ["user_id"])
-    ordinary = busy_users.join(rows, "left_anti") if busy_users.size.rows else rows
-    result = gathered(stored_payments(ordinary.repartition("user_id"), "user_id"))
-    if not busy_users.size.rows:
-        return result
-    return result.unionByName(spread(stored_payments(busy_users.join(rows, "left_semi"), "user_id")))
+    """`by_group_size` over the stored payments. One shuffle by user both drops reloaded rows and gathers."""
+    return by_group_size(
+        history.select(*POSITION, "user_id", "amount"),
+        ["user_id"],
+        gathered=lambda rows: gathered(stored_payments(rows.repartition("user_id"), "user_id")),
+        spread=lambda rows: spread(materialize(stored_payments(rows, "user_id"))),
+        max_gathered=max_gathered,
+    )
 
 
 def _medians_gathered(payments: DataFrame) -> DataFrame:
@@ -55,11 +52,11 @@ def _medians_spread(payments: DataFrame) -> DataFrame:
         return Lookup(materialize(per_user), ["user_id"]).join(rows)
 
     centre = [F.sum("copies").alias("trx_count"), exact_median().alias("log_median")]
-    centred = with_per_user(materialize(payments), F.ln("amount"), *centre)
+    centred = with_per_user(payments, F.ln("amount"), *centre)
     return with_per_user(centred, F.abs(F.ln("amount") - F.col("log_median")), exact_median().alias("log_mad"))
 
 
-def find_robust_outliers(history: DataFrame, max_gathered: int = MAX_GATHERED_PAYMENTS) -> DataFrame:
+def find_robust_outliers(history: DataFrame, max_gathered: int = MAX_GATHERED_ROWS) -> DataFrame:
     """The stored payments whose log amount is far from their user's median, in median absolute deviations."""
     described = _per_user(history, _medians_gathered, _medians_spread, max_gathered)
     score = F.try_divide(MAD_SCALE * (F.ln("amount") - F.col("log_median")), "log_mad")
@@ -92,6 +89,7 @@ def _baseline(clips: Column, count: Column, mean: Column, deviation: Column, low
 
 def _baseline_of_array(amounts: Column, clips: Column) -> Column:
     def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+        """`use(value)`, with `value` evaluated once however often `use` mentions it."""
         return F.transform(F.array(value), use)[0]
 
     def describe(kept: Column) -> Column:
@@ -121,23 +119,21 @@ def _clip_gathered(payments: DataFrame) -> DataFrame:
 def _clip_spread(payments: DataFrame) -> DataFrame:
     amount, baseline = F.col("amount"), F.col("baseline")
     statistics = [F.count("*"), F.avg(amount), F.stddev_samp(amount), F.min(amount), F.max(amount)]
-    stages = []
-    with cached(payments):
-        kept = payments
-        for clips in range(MAX_CLIPS + 1):
-            described = kept.groupBy("user_id").agg(_baseline(F.lit(clips), *statistics).alias("baseline"))
-            stages.append(materialize(described))
-            unsettled = Lookup(stages[-1].where(~_is_settled(baseline)), ["user_id"])
-            if not unsettled.size.rows:
-                break
-            # What is kept is always an interval, so each clip starts from all payments and the plan never grows.
-            kept = unsettled.join(payments).where(_stays(amount, baseline))
+    stages, kept = [], payments
+    for clips in range(MAX_CLIPS + 1):
+        described = kept.groupBy("user_id").agg(_baseline(F.lit(clips), *statistics).alias("baseline"))
+        stages.append(materialize(described))
+        unsettled = Lookup(stages[-1].where(~_is_settled(baseline)), ["user_id"])
+        if not unsettled.size.rows:
+            break
+        # What is kept is always an interval, so each clip starts from all payments and the plan never grows.
+        kept = unsettled.join(payments).where(_stays(amount, baseline))
     per_user = reduce(DataFrame.union, stages).groupBy("user_id")
     final = per_user.agg(F.max(baseline["kept_count"]).alias("trx_count"), F.max(baseline).alias("baseline"))
     return final.where(F.col("trx_count") >= MIN_PAYMENTS)
 
 
-def clip_baselines(history: DataFrame, max_gathered: int = MAX_GATHERED_PAYMENTS) -> DataFrame:
+def clip_baselines(history: DataFrame, max_gathered: int = MAX_GATHERED_ROWS) -> DataFrame:
     """Each user's baseline after removing amounts beyond three deviations until none is left, at most ten times."""
     baseline = F.col("baseline")
     return _per_user(history, _clip_gathered, _clip_spread, max_gathered).select(

@@ -9,8 +9,9 @@ from txnsieve.functions.labels import letter_reason
 from txnsieve.functions.repairs import repair_amount, repair_source, repair_timestamp
 from txnsieve.operators.classification import judge, reject_where
 from txnsieve.operators.copies import flag_repeats
-from txnsieve.operators.decoding import with_costly_columns, with_event_time, with_members
+from txnsieve.operators.decoding import with_event_time, with_members
 from txnsieve.operators.deliveries import SINK_POSITION, decode_deliveries, quarantine_unusable
+from txnsieve.operators.evaluation import with_costly_columns
 from txnsieve.operators.letters import apply_fixes, dead_letters, distinct_fixes
 from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.routing import decode_outgoing, with_outgoing_message, with_route

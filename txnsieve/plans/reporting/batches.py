@@ -1,10 +1,11 @@
 """What happened in each batch, in total and message by message."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnsieve.config import DEFAULT_POLICY, LATE_EVENT, Policy
-from txnsieve.functions.labels import amount_cell, text_cell
+from txnsieve.functions.checks import amount_in_range
+from txnsieve.functions.labels import amount_cell, outcome_label, text_cell
 from txnsieve.functions.times import HOUR, period_number
 from txnsieve.operators.classification import classify, copy_groups, screen
 from txnsieve.operators.running import running, total
@@ -41,6 +42,17 @@ def summarize_batches(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     return numbered.select("batch_id", *counts.columns)
 
 
+def count_outcomes(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Messages, their share of all, and the sum of their lawful amounts, per route and outcome."""
+    outcomes = classified.groupBy("route", outcome_label().alias("outcome")).agg(
+        F.count("*").alias("message_count"),
+        F.sum(F.when(amount_in_range(policy), F.col("amount")).otherwise(0.0)).alias("total_amount"),
+    )
+    # There are nine outcomes, so the total is taken in one place.
+    all_messages = F.sum("message_count").over(Window.partitionBy())
+    return outcomes.withColumn("message_share", F.col("message_count") / all_messages)
+
+
 def detail_lines(classified: DataFrame) -> DataFrame:
     """The cells of the per-message report. None is ever null."""
     is_valid = F.col("is_valid")
@@ -61,6 +73,11 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_batches(screen(read_payloads(spark, data_dir)))
 
 
+def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the input, in messages and money, is accepted, and how much is rejected for each reason."""
+    return count_outcomes(classify(read_payloads(spark, data_dir)))
+
+
 def batch_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input message as a line of the per-batch detail report."""
     return detail_lines(classify(read_payloads(spark, data_dir)))

@@ -9,11 +9,12 @@ from txnsieve.config import DEFAULT_POLICY, Policy
 from txnsieve.functions.checks import is_late
 from txnsieve.functions.labels import source_label
 from txnsieve.functions.times import HOUR, floor_time
-from txnsieve.operators.classification import screen
+from txnsieve.operators.classification import PROCESSING_ORDER, screen
 from txnsieve.operators.copies import first_copies
 from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.ranking import approx_percentiles
-from txnsieve.operators.watermarks import batch_watermarks
+from txnsieve.operators.running import lowest
+from txnsieve.operators.watermarks import with_watermark
 from txnsieve.schemas import POSITION
 from txnsieve.sources.tables import read_payloads
 from txnsieve.workspace import materialize
@@ -53,11 +54,26 @@ def estimate_delays(events: DataFrame) -> DataFrame:
     )
 
 
+def _watermarks_and_setters(events: DataFrame, policy: Policy) -> DataFrame:
+    newest_first = F.struct((-F.unix_seconds("event_time")).alias("age"), *PROCESSING_ORDER)
+    batches = events.groupBy("batch_time").agg(
+        F.max("event_time").alias("max_event_time"),
+        F.min(F.when(F.isnotnull("event_time"), newest_first)).alias("newest"),
+    )
+    return with_watermark(batches, policy, setter=lowest("newest")).select(
+        "batch_time",
+        "max_event_time",
+        "watermark",
+        F.col("setter.kafka_partition").alias("setter_partition"),
+        F.col("setter.kafka_offset").alias("setter_offset"),
+    )
+
+
 def trace_watermark(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per batch: the watermark, the message that set it, and the well-formed events late by it or by the clock."""
     well_formed = F.count_if(F.isnull("field_error"))
     seconds = materialize(first_copies(events, ["batch_time", "event_time"], POSITION, events=well_formed))
-    batches = materialize(batch_watermarks(seconds, policy))
+    batches = materialize(_watermarks_and_setters(seconds, policy))
     by_clock, by_watermark = is_late("batch_time", policy), F.col("event_time") < F.col("watermark")
     kinds = {"clock": by_clock, "watermark": by_watermark, "watermark_only": by_watermark & ~by_clock}
     return (

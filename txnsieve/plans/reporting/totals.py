@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txnsieve.config import DEFAULT_POLICY, Policy
 from txnsieve.functions.times import utc_date
 from txnsieve.operators.classification import PROCESSING_ORDER, accepted_events, copy_groups, screen
-from txnsieve.operators.windows import tumbling_totals, with_running_totals
+from txnsieve.operators.windows import report_lines, tumbling_totals, with_running_totals
 from txnsieve.schemas import PAYMENT
 from txnsieve.sinks.dated import DatedTable
 from txnsieve.sources.tables import read_payloads
@@ -20,6 +20,12 @@ def window_totals(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     return tumbling_totals(accepted_events(screen(messages, policy), policy), policy)
 
 
+def rebuild_window_report(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The lines that the streaming job's window report would hold for these messages."""
+    shares = tumbling_totals(accepted_events(screen(messages, policy), policy), policy, by=["batch_time"])
+    return report_lines(materialize(shares), policy)
+
+
 def audit_windows(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per window, what was published beside what is correct (`trx_count` and `total_amount`).
 
@@ -70,6 +76,11 @@ def window_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_running_totals(materialize(window_totals(read_payloads(spark, data_dir)))).orderBy("window_start")
 
 
+def batch_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's share of every one-minute window with the running totals, rebuilt without a stream."""
+    return rebuild_window_report(read_payloads(spark, data_dir))
+
+
 def late_event_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published windows that change once late and blocked payments are added and resent ones removed."""
     return restate_windows(screen(read_payloads(spark, data_dir)), new_run_path(spark, "restated-windows"))

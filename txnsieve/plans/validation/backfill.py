@@ -9,12 +9,12 @@ from txnsieve.config import DEFAULT_POLICY, Policy
 from txnsieve.functions.labels import outcome_label
 from txnsieve.functions.times import DAY, utc_date
 from txnsieve.operators.classification import classify
-from txnsieve.schemas import SINK_MEMBERS
+from txnsieve.schemas import SINK_MEMBERS, ddl
 from txnsieve.sinks.dated import DatedTable
 from txnsieve.sources.tables import read_payloads, read_table
 from txnsieve.workspace import Folder, new_run_path
 
-_ROUTED = ", ".join(f"{name} {kind}" for name, kind in SINK_MEMBERS.items()) + ", arrival_date date, route string"
+_ROUTED = f"{ddl(SINK_MEMBERS)}, arrival_date date, route string"
 
 
 class IncompleteBackfill(RuntimeError):

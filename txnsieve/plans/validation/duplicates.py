@@ -1,28 +1,41 @@
 """What the per-batch duplicate check catches, what it misses, and what it blocks by mistake."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnsieve.operators.classification import PROCESSING_ORDER, copy_groups, screen
+from txnsieve.operators.groups import MAX_GATHERED_ROWS, by_group_size
 from txnsieve.operators.running import lowest, offset_block, running, total
 from txnsieve.schemas import POSITION
 from txnsieve.sources.tables import read_payloads
 from txnsieve.workspace import materialize
 
+_COPY_KEYS = ("batch_time", "user_id", "timestamp")
 
-def number_copies(events: DataFrame) -> DataFrame:
-    """Number the screened events that share a batch, user and timestamp text, and name the first of them."""
+
+def _number_gathered(copies: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy(*_COPY_KEYS).orderBy(*POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    copy_number, first = F.row_number().over(so_far).cast("bigint"), F.first(F.struct(*POSITION)).over(so_far)
+    return copies.withColumns({"copy_number": copy_number, "first": first})
+
+
+def _number_spread(copies: DataFrame) -> DataFrame:
     # Packed into a struct, null users and timestamps equal each other in joins too.
-    payment = F.struct("user_id", "timestamp").alias("payment")
-    copies = materialize(events.select(*PROCESSING_ORDER, payment, F.isnull("error_reason").alias("is_clean")))
     numbered = running(
-        copies,
-        keys=["batch_time", "payment"],
+        copies.withColumn("group", F.struct(*_COPY_KEYS)),
+        keys=["group"],
         order=POSITION,
         block=F.struct("kafka_partition", offset_block()),
         through={"copy_number": total(F.lit(1))},
         overall={"first": lowest(F.struct(*POSITION))},
     )
+    return numbered.drop("group")
+
+
+def number_copies(events: DataFrame, max_gathered: int = MAX_GATHERED_ROWS) -> DataFrame:
+    """Number the screened events that share a batch, user and timestamp text, and name the first of them."""
+    copies = materialize(events.select(*POSITION, *_COPY_KEYS, F.isnull("error_reason").alias("is_clean")))
+    numbered = by_group_size(copies, _COPY_KEYS, _number_gathered, _number_spread, max_gathered)
     return numbered.select(
         *POSITION,
         "batch_time",

@@ -7,7 +7,8 @@ from txnsieve.config import DEFAULT_POLICY, LATE_EVENT, Policy
 from txnsieve.functions.checks import field_checks
 from txnsieve.functions.labels import outcome_label
 from txnsieve.operators.classification import screen
-from txnsieve.operators.decoding import decode, with_costly_columns
+from txnsieve.operators.decoding import decode
+from txnsieve.operators.evaluation import with_costly_columns
 from txnsieve.operators.rule_sets import apply_rule_sets
 from txnsieve.schemas import POSITION
 from txnsieve.sources.tables import read_payloads, read_table

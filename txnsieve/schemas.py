@@ -1,5 +1,7 @@
 """Declared schemas of the messages and stored tables. Nothing is ever inferred from data."""
 
+from collections.abc import Mapping
+
 # A message is named by its place in a topic.
 POSITION = ("kafka_partition", "kafka_offset")
 
@@ -22,8 +24,10 @@ SINK_MEMBERS = {
     "is_valid": "boolean",
 }
 
+# A message of any topic, as it is archived.
 MESSAGE = "kafka_offset bigint, kafka_partition int, kafka_timestamp timestamp, kafka_key string, kafka_value binary"
 
+# The tables of a data folder.
 TABLES = {
     "txn_messages": MESSAGE,
     "valid_messages": MESSAGE,
@@ -46,3 +50,8 @@ TABLES = {
     ),
     "payload_schemas": "schema_version bigint, field_name string, json_type string, is_required boolean",
 }
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """Names and types as a schema string."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -1,4 +1,4 @@
-"""Parquet outputs that hold every micro-batch exactly once, however often it is run.
+"""Outputs that hold every micro-batch exactly once, however often it is run.
 
 A micro-batch is written under a hidden name and then renamed into place, so readers never see part
 of a folder. If the place is taken, an earlier attempt got there first and the new copy is dropped.
@@ -6,7 +6,7 @@ of a folder. If the place is taken, an earlier attempt got there first and the n
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,25 @@ def _batch_name(batch_id: int) -> str:
     return f"micro_batch={batch_id}"
 
 
+def write_once(writer: DataFrameWriter, folder: Folder, batch_id: int, split_by: str | None = None) -> None:
+    """Save a micro-batch to `[<split_by>=<value>/]micro_batch=<id>` below `folder`, except where it already is.
+
+    It is computed in any case, because a stateful stream commits its state by being read.
+    """
+    attempt = folder.fresh("_attempt")
+    try:
+        writer.save(attempt.path, partitionBy=split_by)
+        parts = [(attempt / split, folder / split) for split in attempt.names()] if split_by else [(attempt, folder)]
+        for written, parent in parts:
+            target = parent / _batch_name(batch_id)
+            if not target.exists():
+                written.move_to(target)
+    finally:
+        attempt.discard()
+
+
 class AppendOnlyTable:
-    """Rows in `micro_batch=<id>` folders, which lie below `<split_by>=<value>` folders if a split is given."""
+    """A Parquet table that grows by one `write_once` per micro-batch."""
 
     def __init__(self, folder: Folder, schema: str, split_by: str | None = None) -> None:
         self.folder = folder.create()
@@ -29,19 +46,7 @@ class AppendOnlyTable:
         self.split_by = split_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch. It is computed even if already present, because stateful streams commit by being read."""
-        attempt = self.folder.fresh("_attempt")
-        try:
-            rows.select(*self.schema.names).write.parquet(attempt.path, partitionBy=self.split_by)
-            if self.split_by:
-                moves = [(attempt / split, self.folder / split / _batch_name(batch_id)) for split in attempt.names()]
-            else:
-                moves = [(attempt, self.folder / _batch_name(batch_id))]
-            for written, target in moves:
-                if not target.exists():
-                    written.move_to(target)
-        finally:
-            attempt.discard()
+        write_once(rows.select(*self.schema.names).write.format("parquet"), self.folder, batch_id, self.split_by)
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
         schema = StructType(list(self.schema)).add("micro_batch", "long")

@@ -59,7 +59,8 @@ class DatedTable:
         replaced = (self.folder / "_replaced").fresh("dates")
         for name in draft.names():
             current = self._placed.get(name, self.folder / name)
-            if current.exists():
-                # What this run wrote itself is not worth keeping, and goes with the draft.
-                current.move_to((draft / "_superseded" if current.is_own else replaced) / name)
+            if current.is_own:
+                current.discard()
+            elif current.exists():
+                current.move_to(replaced / name)
             self._placed[name] = (draft / name).move_to(self.folder / name)

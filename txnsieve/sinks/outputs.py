@@ -13,8 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txnsieve.config import DLQ_ROUTE, DLQ_TOPIC, VALID_ROUTE, VALID_TOPIC
 from txnsieve.functions.json_text import utf8_text
-from txnsieve.operators.routing import decode_outgoing, topic_of_route
-from txnsieve.sinks.batches import AppendOnlyTable
+from txnsieve.operators.decoding import with_members
+from txnsieve.operators.routing import topic_of_route
+from txnsieve.schemas import SINK_MEMBERS, ddl
+from txnsieve.sinks.batches import write_once
 from txnsieve.sources.kafka import KafkaSource
 from txnsieve.workspace import Folder
 
@@ -23,25 +25,24 @@ class Outputs(Protocol):
     def send(self, messages: DataFrame, batch_id: int) -> None:
         """Deliver one micro-batch of outgoing messages."""
 
-    def read(self, *members: str) -> DataFrame:
-        """The messages of both outputs with their `route`, and the named JSON members (by default all) as columns."""
+    def read(self, members: Mapping[str, str] = SINK_MEMBERS) -> DataFrame:
+        """The given JSON members of every message in both outputs, as typed columns, and its `route`."""
 
 
 class FolderOutputs:
-    """The folders `route=valid` and `route=dlq`. Every message is stored exactly once, even after a replay.
+    """JSON lines below `route=valid` and `route=dlq`. Every message is stored exactly once, even after a replay."""
 
-    `headers` declares further columns to store beside the key and value.
-    """
-
-    def __init__(self, folder: Folder, headers: str | None = None) -> None:
-        schema = ", ".join(filter(None, ["route string, key string, value string", headers]))
-        self.table = AppendOnlyTable(folder, schema, split_by="route")
+    def __init__(self, folder: Folder, compression: str = "snappy") -> None:
+        self.folder = folder.create()
+        self._compression = compression
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
-        self.table.append(messages, batch_id)
+        writer = messages.select("route", "value").write.format("text").option("compression", self._compression)
+        write_once(writer, self.folder, batch_id, split_by="route")
 
-    def read(self, *members: str) -> DataFrame:
-        return decode_outgoing(self.table.read(), *members)
+    def read(self, members: Mapping[str, str] = SINK_MEMBERS) -> DataFrame:
+        reader = self.folder.spark.read.schema(ddl({**members, "route": "string"}))
+        return reader.json(self.folder.path, mode="FAILFAST").select(*members, "route")
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,10 @@ class KafkaOutputs:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self.records(messages).writeStream.format("kafka").options(**self.options())
 
-    def read(self, *members: str) -> DataFrame:
+    def read(self, members: Mapping[str, str] = SINK_MEMBERS) -> DataFrame:
         def of_route(route: str, topic: str) -> DataFrame:
             messages = KafkaSource(self.bootstrap_servers, topic, extra_options=self.extra_options).read(self.spark)
-            return messages.select(F.lit(route), "kafka_key", utf8_text("kafka_value")).toDF("route", "key", "value")
+            return messages.select("kafka_value", F.lit(route).alias("route"))
 
         both = of_route(VALID_ROUTE, self.valid_topic).union(of_route(DLQ_ROUTE, self.dlq_topic))
-        return decode_outgoing(both, *members)
+        return with_members(both, utf8_text("kafka_value"), members).select(*members, "route")

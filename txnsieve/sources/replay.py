@@ -35,7 +35,7 @@ class Replay:
     """
 
     max_rows_per_trigger: int | None = None
-    min_triggers: int = 3
+    min_triggers: int = 2
     period_seconds: int = DEFAULT_POLICY.batch_seconds
     time_column: str = "kafka_timestamp"
     identity: Sequence[str] = POSITION
@@ -71,8 +71,7 @@ class Replay:
             piece = target / name
             for number in range(len(piece.names()), files_per_slice):
                 piece.write_file(f"empty-{number}", "")
-            for file in piece.names():
-                piece.set_modified(file, modified)
+            piece.set_files_modified(modified)
 
 
 def _even_cuts(rows: DataFrame, period: Column, slice_count: int) -> list[int]:
@@ -80,8 +79,10 @@ def _even_cuts(rows: DataFrame, period: Column, slice_count: int) -> list[int]:
     if slice_count == 1:
         return []
     shares = [number / slice_count for number in range(1, slice_count)]
-    (cuts,) = rows.agg(F.percentile_approx(period, shares, accuracy=100 * slice_count)).first()
-    return sorted(set(cuts or []))
+    # The histogram has a row per period, so it grows with the time covered and not with the traffic.
+    histogram = rows.groupBy(period.alias("period")).count()
+    (cuts,) = histogram.agg(F.percentile("period", shares, F.col("count"))).first()
+    return sorted({math.floor(cut) for cut in cuts or []})
 
 
 def _slice_of(period: Column, cuts: Sequence[int]) -> Column:

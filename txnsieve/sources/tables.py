@@ -6,8 +6,12 @@ from txnsieve.config import DLQ_TOPIC, INPUT_TOPIC, VALID_TOPIC
 from txnsieve.schemas import POSITION, TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str = "txn_messages") -> DataFrame:

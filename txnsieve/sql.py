@@ -30,3 +30,8 @@ def load_sql(name: str, given: Collection[str] = ()) -> str:
     steps = [f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name) if step not in given]
     statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
     return re.sub(r"\{\{(\w+)}}", lambda used: f"({_statements()[used[1]].strip()})", statement)
+
+
+def has_sql(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates, samples, models and wall-clock runs have none."""
+    return name in _statements()

@@ -16,14 +16,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from txnsieve.config import DEFAULT_POLICY, Policy
 from txnsieve.functions.times import DAY
 from txnsieve.operators.classification import screen
+from txnsieve.sources.files import follow_messages
 from txnsieve.sources.replay import Replay
-from txnsieve.sources.tables import read_table
+from txnsieve.sources.tables import read_table, table_path
 from txnsieve.workspace import Folder, new_run_path, scratch
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.1
 
+# Settings for the private copy of the session in which a stream runs its micro-batches.
+_MICRO_BATCH_SETTINGS = {
+    # A micro-batch stays cached for seconds, and compressing it costs more than reading it again.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise every cached plan gets a new class loader, and its code is compiled anew at each trigger.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -46,11 +55,11 @@ class RunningJob:
         interrupted = interrupted or threading.Event()
         try:
             while active := [reader for reader in self.readers if reader.isActive]:
-                self._raise_any_failure()
+                self.raise_any_failure()
                 if interrupted.is_set():
                     return
                 active[0].awaitTermination(POLL_SECONDS)
-            self._raise_any_failure()
+            self.raise_any_failure()
             for follower in self.followers:
                 # The first wait can be ended by a look at the input that began before the last write.
                 follower.processAllAvailable()
@@ -74,7 +83,7 @@ class RunningJob:
         log.info("the job stopped cleanly")
         return 0
 
-    def _raise_any_failure(self) -> None:
+    def raise_any_failure(self) -> None:
         for query in self.queries:
             if failure := query.exception():
                 raise failure
@@ -96,18 +105,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def run_one_trigger(self, stream: DataFrame) -> None:
-        """Process a single micro-batch, within the source's limit per trigger, and stop."""
-        running = self.start(stream, trigger_seconds=365 * DAY)
-        try:
-            while any(reader.isActive and not reader.lastProgress for reader in running.readers):
-                time.sleep(POLL_SECONDS)
-            for reader in running.readers:
-                reader.stop()
-            running.finish()
-        finally:
-            running.stop()
-
     def _launch(self, writer: DataStreamWriter, step: str, trigger_seconds: float | None) -> StreamingQuery:
         if trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
@@ -134,9 +131,14 @@ class MicroBatchJob(StreamJob):
         """Handle one prepared micro-batch. Handling it again must change nothing."""
 
     def start(self, stream: DataFrame, trigger_seconds: float | None = None) -> RunningJob:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_micro_batch)
         return RunningJob([self._launch(writer, "read", trigger_seconds)])
 
+    def _on_micro_batch(self, rows: DataFrame, batch_id: int) -> None:
+        for name, value in _MICRO_BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(name, value)
+        self.process(rows, batch_id)
+
 
 class TwoStageJob(MicroBatchJob):
     """A job whose micro-batches are written out and then aggregated by a second, stateful stream.
@@ -152,12 +154,25 @@ class TwoStageJob(MicroBatchJob):
     def start(self, stream: DataFrame, trigger_seconds: float | None = None) -> RunningJob:
         first = super().start(stream, trigger_seconds)
         try:
-            return RunningJob(first.readers, [self._launch(self.second_stage(), "aggregate", POLL_SECONDS)])
+            second = self._launch(self.second_stage(), "aggregate", trigger_seconds or POLL_SECONDS)
+            return RunningJob(first.readers, [second])
         except Exception:
             first.stop()
             raise
 
 
+def run_one_trigger(job: MicroBatchJob, stream: DataFrame) -> None:
+    """Let `job` read a single micro-batch, within the source's limit per trigger, and stop it."""
+    # The first trigger fires at once, and the second would be a year away.
+    running = job.start(stream, trigger_seconds=365 * DAY)
+    try:
+        while any(reader.isActive and not reader.lastProgress for reader in running.readers):
+            time.sleep(POLL_SECONDS)
+        running.raise_any_failure()
+    finally:
+        running.stop()
+
+
 @contextmanager
 def replayed(rows: DataFrame, replay: Replay | None = None) -> Iterator[DataFrame]:
     """`rows` as a stream for the length of a block."""
@@ -175,3 +190,10 @@ def run_over_input(job: StreamJob, data_dir: str) -> DataFrame:
 def replay_input(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     """`run_over_input` for a job with default settings and a new folder."""
     return run_over_input(job_type(spark, new_run_path(spark, job_type.__name__)), data_dir)
+
+
+def follow_input(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `replay_input` for a job to which order does not matter: the archive's files are streamed as they are."""
+    job = job_type(spark, new_run_path(spark, job_type.__name__))
+    job.start(follow_messages(spark, table_path(data_dir, "txn_messages"))).finish()
+    return job.result()

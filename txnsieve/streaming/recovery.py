@@ -49,14 +49,6 @@ def rehearse_crash(stream: DataFrame, path: str, crash_after: int = 0) -> Transa
     return recovered
 
 
-class _TakeoverJob(RoutingJob):
-    columns = (*RoutingJob.columns, "start_offset")
-    headers = "kafka_partition int, kafka_offset bigint, start_offset bigint"
-
-    def result(self) -> DataFrame:
-        return self.outputs.read("error_reason").select(*POSITION, "start_offset", "error_reason", "route")
-
-
 def take_over(
     messages: DataFrame, commits: DataFrame, group: str, path: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -67,13 +59,14 @@ def take_over(
     """
     own_commits = latest_commits(commits.where(F.col("consumer_group") == group))
     positions = materialize(own_commits.select("kafka_partition", F.col("committed_offset").alias("start_offset")))
-    positioned = Lookup(positions, ["kafka_partition"]).join(messages, "left")
-    pending = positioned.where("start_offset IS NULL OR kafka_offset >= start_offset")
+    starts = Lookup(positions, ["kafka_partition"])
+    pending = starts.join(messages, "left").where("start_offset IS NULL OR kafka_offset >= start_offset")
 
-    job = _TakeoverJob(messages.sparkSession, path, policy)
-    job.start(Replay(period_seconds=policy.batch_seconds).stream(pending, f"{path}/pending")).finish()
+    job = RoutingJob(messages.sparkSession, path, policy)
+    replay = Replay(period_seconds=policy.batch_seconds)
+    job.start(replay.stream(pending.drop("start_offset"), f"{path}/pending")).finish()
 
-    routed = job.result()
+    routed = materialize(starts.join(job.result(), "left").select(*POSITION, "start_offset", "error_reason", "route"))
     reached = routed.select("kafka_partition", (F.col("kafka_offset") + 1).alias("start_offset")).union(positions)
     ends = reached.groupBy("kafka_partition").agg(F.max("start_offset").alias("committed_offset"))
     new_commits = ends.select(F.lit(group).alias("consumer_group"), "*", F.current_timestamp().alias("committed_at"))
@@ -85,8 +78,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the outputs hold after a crash and two restarts, with the number of `copies` of each message."""
     with replayed(read_table(spark, data_dir, "txn_messages")) as stream:
         job = rehearse_crash(stream, new_run_path(spark, "recovery-drill"))
-    stored = job.outputs.read(*POSITION, "error_reason", "amount")
-    return first_copies(stored, POSITION, ["route"], ["error_reason", "amount"], copies=F.count("*"))
+    return first_copies(job.result(), POSITION, ["route"], ["error_reason", "amount"], copies=F.count("*"))
 
 
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

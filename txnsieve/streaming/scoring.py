@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.config import DEFAULT_POLICY, Policy
-from txnsieve.operators.baselines import MAX_DEVIATIONS, stored_payments, user_baselines, z_score
+from txnsieve.operators.baselines import MAX_DEVIATIONS, labelled_payments, stored_payments, user_baselines, z_score
 from txnsieve.operators.classification import VERDICT_COLUMNS, accepted_events
 from txnsieve.operators.lookup import Lookup
-from txnsieve.plans.anomalies.classifier import AnomalyModel, labelled_payments
+from txnsieve.plans.anomalies.classifier import AnomalyModel
 from txnsieve.sinks.batches import AppendOnlyTable
 from txnsieve.sinks.side_outputs import store
 from txnsieve.sources.tables import read_table
@@ -76,7 +76,7 @@ def stream_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """An anomaly score for every valid input payment, from a model trained on all labelled stored ones."""
     path = new_run_path(spark, "model-scoring")
-    payments = stored_payments(read_table(spark, data_dir, "txn_history"), "user_id")
-    examples = labelled_payments(payments, read_table(spark, data_dir, "amount_reviews"))
+    history, reviews = read_table(spark, data_dir, "txn_history"), read_table(spark, data_dir, "amount_reviews")
+    payments, examples = stored_payments(history, "user_id"), labelled_payments(history, reviews, "user_id")
     AnomalyModel.train(payments, examples, f"{path}/model")
     return run_over_input(ModelScoringJob(spark, path, model_path=f"{path}/model"), data_dir)

@@ -15,8 +15,8 @@ from txnsieve.operators.classification import PROCESSING_ORDER, reject_where, sc
 from txnsieve.operators.copies import first_copies
 from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.routing import with_route
-from txnsieve.operators.watermarks import batch_watermarks
-from txnsieve.schemas import PAYMENT, POSITION
+from txnsieve.operators.watermarks import with_watermark
+from txnsieve.schemas import PAYMENT, POSITION, SINK_MEMBERS
 from txnsieve.sinks.batches import CarriedState
 from txnsieve.streaming.job import replay_input
 from txnsieve.streaming.validator import RoutingJob
@@ -33,7 +33,7 @@ class CrossBatchDedupJob(RoutingJob):
     measured by the processing clock, so a client with a fast clock cannot make the job forget early.
     """
 
-    headers = "first_partition int, first_offset bigint"
+    members = {**SINK_MEMBERS, "first_partition": "int", "first_offset": "bigint"}
 
     @cached_property
     def seen(self) -> CarriedState:
@@ -59,15 +59,14 @@ class CrossBatchDedupJob(RoutingJob):
             self.seen.save(firsts.where(~is_late(clock, self.policy)), batch_id)
 
     def result(self) -> DataFrame:
-        stored = self.outputs.read(*POSITION, "error_reason")
-        return stored.select(*POSITION, "error_reason", "route", "first_partition", "first_offset")
+        return super().result().select(*POSITION, "error_reason", "route", "first_partition", "first_offset")
 
 
 class WatermarkRoutingJob(RoutingJob):
     """Calls an event late by the newest event time of earlier batches, instead of by the processing clock."""
 
     columns = (*RoutingJob.columns, "field_error")
-    headers = "watermark timestamp"
+    members = {**SINK_MEMBERS, "watermark": "timestamp"}
 
     @cached_property
     def _watermarks(self) -> CarriedState:
@@ -75,19 +74,17 @@ class WatermarkRoutingJob(RoutingJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         # All earlier micro-batches take part as one more batch that holds their newest event.
-        past = self._watermarks.before(batch_id).agg(
-            F.max("batch_time").alias("batch_time"), F.max("max_event_time").alias("event_time")
-        )
+        past = self._watermarks.before(batch_id).agg(F.max("batch_time"), F.max("max_event_time"))
         with cached(rows):
-            times = rows.select(*PROCESSING_ORDER, "event_time").unionByName(past, allowMissingColumns=True)
-            watermarks = self._watermarks.save(batch_watermarks(times, self.policy), batch_id)
+            batches = rows.groupBy("batch_time").agg(F.max("event_time").alias("max_event_time"))
+            watermarks = self._watermarks.save(with_watermark(batches.union(past), self.policy), batch_id)
             marked = Lookup(watermarks.select("batch_time", "watermark"), ["batch_time"]).join(rows)
             checked = marked.withColumn("error_reason", F.col("field_error"))
             judged = reject_where(checked, F.col("event_time") < F.col("watermark"), LATE_EVENT)
             self.send(self.classify(judged), batch_id)
 
     def result(self) -> DataFrame:
-        return self.outputs.read(*POSITION, "error_reason").select(*POSITION, "watermark", "error_reason", "route")
+        return super().result().select(*POSITION, "watermark", "error_reason", "route")
 
 
 def stream_cross_batch_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,21 @@ from txnsieve.functions.checks import field_error, is_blank
 from txnsieve.functions.json_text import utf8_text
 from txnsieve.operators.classification import screen
 from txnsieve.operators.decoding import decode_payloads
-from txnsieve.operators.routing import decode_outgoing, topic_of_route, with_outgoing_message, with_route
-from txnsieve.schemas import POSITION
+from txnsieve.operators.routing import topic_of_route, with_outgoing_message, with_route
+from txnsieve.schemas import POSITION, ddl
 from txnsieve.sinks.outputs import KafkaOutputs
 from txnsieve.sinks.side_outputs import read_stored
-from txnsieve.streaming.job import RunningJob, StreamJob, replay_input
-
-_OUTGOING = "topic string, key string, value string"
+from txnsieve.streaming.job import RunningJob, StreamJob, follow_input
+
+# A stored message has its origin and verdict beside the value, so that an audit need not parse it.
+_OUTGOING = {
+    "kafka_partition": "int",
+    "kafka_offset": "bigint",
+    "topic": "string",
+    "key": "string",
+    "error_reason": "string",
+    "value": "string",
+}
 _RECORD = {
     "raw_json": "string",
     "user_id": "string",
@@ -45,7 +53,7 @@ class IndependentOutputsJob(StreamJob):
         if self._topics:
             writer = self._topics.stream_writer(outgoing)
         else:
-            writer = outgoing.select(topic_of_route(), "key", "value").writeStream.format("parquet")
+            writer = outgoing.withColumn("topic", topic_of_route()).select(*_OUTGOING).writeStream.format("parquet")
             writer = writer.option("path", (self.folder / route).path)
         return self._launch(writer, route, trigger_seconds)
 
@@ -53,21 +61,20 @@ class IndependentOutputsJob(StreamJob):
         return RunningJob([self.start_route(stream, route, trigger_seconds) for route in (VALID_ROUTE, DLQ_ROUTE)])
 
     def result(self) -> DataFrame:
-        valid, dlq = (read_stored(self.spark, (self.folder / r).path, _OUTGOING) for r in (VALID_ROUTE, DLQ_ROUTE))
-        messages = decode_outgoing(valid.union(dlq), *POSITION, "error_reason")
+        if self._topics:
+            topic = topic_of_route(self._topics.valid_topic, self._topics.dlq_topic)
+            messages = self._topics.read().withColumns({"topic": topic, "key": F.col("user_id")})
+        else:
+            messages = self.stored(VALID_ROUTE).union(self.stored(DLQ_ROUTE))
         return messages.select(*POSITION, "topic", F.col("key").alias("message_key"), "error_reason")
 
-
-def read_json_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1_000) -> DataFrame:
-    """The lines of the files that appear in a folder.
-
-    They are read as text because Spark's JSON reader would turn a line with an array into several records.
-    """
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)
+    def stored(self, route: str) -> DataFrame:
+        """The keyed messages in the folder of one route."""
+        return read_stored(self.spark, (self.folder / route).path, ddl(_OUTGOING))
 
 
 class FolderIngestJob(StreamJob):
-    """Validates lines from `read_json_lines` into `records/status=accepted` and `records/status=quarantined`.
+    """Validates lines from `follow_json_lines` into `records/status=accepted` and `records/status=quarantined`.
 
     Every line that is not blank is one record. Files carry no clock and no offsets, so only the field
     rules apply. The checkpoint lists the files already read.
@@ -81,8 +88,7 @@ class FolderIngestJob(StreamJob):
         return RunningJob([self._launch(writer.option("path", self._records_path), "ingest", trigger_seconds)])
 
     def result(self) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD.items())
-        return read_stored(self.spark, self._records_path, schema).select(*_RECORD)
+        return read_stored(self.spark, self._records_path, ddl(_RECORD)).select(*_RECORD)
 
     @property
     def _records_path(self) -> str:
@@ -91,4 +97,4 @@ class FolderIngestJob(StreamJob):
 
 def stream_independent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed messages of both outputs, each written by an append-only stream of its own."""
-    return replay_input(IndependentOutputsJob, spark, data_dir)
+    return follow_input(IndependentOutputsJob, spark, data_dir)

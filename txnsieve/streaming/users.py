@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from txnsieve.functions.checks import is_blank
 from txnsieve.operators.classification import PROCESSING_ORDER, VERDICT_COLUMNS, copy_groups
 from txnsieve.sinks.batches import AppendOnlyTable, CarriedState, KeyedTable
-from txnsieve.streaming.job import MicroBatchJob, TwoStageJob, replay_input
+from txnsieve.streaming.job import MicroBatchJob, TwoStageJob, follow_input, replay_input
 
 _USER_TOTALS = (
     "user_id string, trx_count bigint, total_amount double, rejected_count bigint, "
@@ -105,4 +105,4 @@ def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message keys with a hundredth or more of the input, found without a counter for every key."""
-    return replay_input(HeavyKeysJob, spark, data_dir)
+    return follow_input(HeavyKeysJob, spark, data_dir)

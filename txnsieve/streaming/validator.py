@@ -1,53 +1,51 @@
 """The main job: validate every message, send it to the valid or the dead-letter output, and report."""
 
 import logging
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnsieve.config import DEFAULT_POLICY, Policy
 from txnsieve.operators.classification import reject_duplicates, with_wall_clock
 from txnsieve.operators.routing import with_outgoing_message, with_route
 from txnsieve.plans.reporting.batches import detail_lines
 from txnsieve.schemas import POSITION, SINK_MEMBERS
-from txnsieve.sinks.batches import AppendOnlyTable
 from txnsieve.sinks.outputs import FolderOutputs, Outputs
 from txnsieve.sources.tables import read_table
 from txnsieve.streaming import console
 from txnsieve.streaming.job import MicroBatchJob, replay_input, replayed
-from txnsieve.streaming.window_report import WindowReport
+from txnsieve.streaming.window_report import BatchReport
 from txnsieve.workspace import cached, new_run_path
 
 log = logging.getLogger(__name__)
 
-_COUNTS = "batch_time timestamp, total_count bigint, valid_count bigint, invalid_count bigint"
-
 
 class RoutingJob(MicroBatchJob):
     """Classifies messages and sends each to exactly one output: by default, folders under `<path>/outputs`."""
 
     columns = ("batch_time", *(member for member in SINK_MEMBERS if member != "is_valid"))
 
-    # Declares any further columns that the default outputs store beside each message.
-    headers: str | None = None
+    # The JSON members of an outgoing message. A variant of the job may add some that explain its verdicts.
+    members: Mapping[str, str] = SINK_MEMBERS
 
     def __init__(
         self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY, outputs: Outputs | None = None
     ) -> None:
         super().__init__(spark, path, policy)
-        self.outputs = outputs or FolderOutputs(self.folder / "outputs", self.headers)
+        self.outputs = outputs or FolderOutputs(self.folder / "outputs")
 
     def classify(self, events: DataFrame) -> DataFrame:
         return with_route(reject_duplicates(events, self.policy))
 
     def send(self, classified: DataFrame, batch_id: int) -> None:
-        self.outputs.send(with_outgoing_message(classified), batch_id)
+        self.outputs.send(with_outgoing_message(classified, self.members), batch_id)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.send(self.classify(rows), batch_id)
 
     def result(self) -> DataFrame:
-        return self.outputs.read().select(*SINK_MEMBERS, "route")
+        return self.outputs.read(self.members)
 
 
 class TransactionJob(RoutingJob):
@@ -56,12 +54,9 @@ class TransactionJob(RoutingJob):
     At DEBUG level the log also shows the last messages of each micro-batch one by one.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY, outputs: Outputs | None = None
-    ) -> None:
-        super().__init__(spark, path, policy, outputs)
-        self.counts = AppendOnlyTable(self.folder / "batch_counts", _COUNTS)
-        self.windows = WindowReport(self.folder, policy)
+    @cached_property
+    def report(self) -> BatchReport:
+        return BatchReport(self.folder, self.policy)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         with cached(self.classify(rows)) as classified:
@@ -69,21 +64,10 @@ class TransactionJob(RoutingJob):
                 log.info("micro-batch %d is empty", batch_id)
                 return
             self.send(classified, batch_id)
-            self._report_counts(classified, batch_id)
-            self.windows.add(classified.where("is_valid"), batch_id)
-
-    def _report_counts(self, classified: DataFrame, batch_id: int) -> None:
-        counts = classified.groupBy("batch_time").agg(
-            F.count("*").alias("total_count"),
-            F.count_if("is_valid").alias("valid_count"),
-            F.count("error_reason").alias("invalid_count"),
-        )
-        self.counts.append(counts, batch_id)
-        if console.is_watched():
-            console.show_tail(f"counts of micro-batch {batch_id}", self.counts.read_batch(batch_id), ["batch_time"])
-        if console.is_watched(logging.DEBUG):
-            title = f"messages of micro-batch {batch_id}"
-            console.show_tail(title, detail_lines(classified), ["batch_time", *POSITION], logging.DEBUG)
+            if console.is_watched(logging.DEBUG):
+                title = f"messages of micro-batch {batch_id}"
+                console.show_tail(title, detail_lines(classified), ["batch_time", *POSITION], logging.DEBUG)
+            self.report.add(classified, batch_id)
 
 
 def transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

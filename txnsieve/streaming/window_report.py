@@ -1,81 +1,96 @@
-"""The live report: each batch's share of every window, and the totals since the job first started."""
+"""The live report: each batch's counts, its share of every window, and the totals since the job first started."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsieve.config import DEFAULT_POLICY, Policy
+from txnsieve.config import Policy
 from txnsieve.functions.labels import amount_cell
-from txnsieve.functions.times import HOUR, add_seconds, period_number, utc_text
+from txnsieve.functions.times import add_seconds, floor_time
 from txnsieve.operators.classification import VERDICT_COLUMNS, accepted_events
-from txnsieve.operators.running import running, total
-from txnsieve.operators.windows import tumbling_totals
+from txnsieve.operators.windows import report_lines
 from txnsieve.sinks.batches import AppendOnlyTable, CarriedState
 from txnsieve.streaming import console
 from txnsieve.streaming.job import MicroBatchJob, replay_input
-from txnsieve.workspace import Folder, cached
+from txnsieve.workspace import Folder
 
+# A batch's messages per window. The rejected ones are counted in a row without a window.
+_TALLY = "batch_time timestamp, window_start timestamp, trx_count bigint, total_amount double"
 _LINE = (
     "batch_time timestamp, window_start timestamp, window_end timestamp, window_label string, trx_count bigint, "
     "total_amount double, window_running_total double, batch_trx_count bigint, running_total double"
 )
 
 
-class WindowReport:
+def _counts(tallies: DataFrame) -> DataFrame:
+    messages = F.sum("trx_count")
+    valid = F.sum(F.when(F.isnull("window_start"), 0).otherwise(F.col("trx_count")))
+    return tallies.groupBy("batch_time").agg(
+        messages.alias("total_count"), valid.alias("valid_count"), (messages - valid).alias("invalid_count")
+    )
+
+
+class BatchReport:
     """The stored report, with one line per batch and window, and the totals carried between micro-batches.
 
-    The state has a row for each window that an event could still reach on time, and one row, without
-    a window, for the sum of all the others. So it does not grow with the age of the job.
+    The events of a micro-batch are read once, into a small table of tallies; everything else is derived
+    from that. The state has a row for each window that an event could still reach on time, and one
+    row, without a window, for the sum of all the others. So it does not grow with the age of the job.
     """
 
     def __init__(self, folder: Folder, policy: Policy) -> None:
         self.lines = AppendOnlyTable(folder / "window_report", _LINE)
-        self._totals = CarriedState(folder / "state" / "window_totals", "window_end timestamp, total_amount double")
+        self.totals = CarriedState(folder / "state" / "window_totals", "window_start timestamp, total_amount double")
+        self._tallies = AppendOnlyTable(folder / "batch_tallies", _TALLY)
         self._policy = policy
 
-    def add(self, valid_events: DataFrame, batch_id: int) -> None:
-        with cached(tumbling_totals(valid_events, self._policy, by=["batch_time"])) as shares:
-            # Carried rows have no batch time, which puts them ahead of all new ones.
-            ledger = shares.unionByName(self._totals.before(batch_id), allowMissingColumns=True)
-            self.lines.append(self._lines(ledger), batch_id)
+    def add(self, classified: DataFrame, batch_id: int) -> None:
+        """Report one micro-batch of events with their final `is_valid`. Adding it again changes nothing."""
+        is_valid = F.col("is_valid")
+        window = F.when(is_valid, floor_time("event_time", self._policy.window_seconds)).alias("window_start")
+        tallies = classified.groupBy("batch_time", window).agg(
+            F.count("*").alias("trx_count"), F.sum(F.when(is_valid, F.col("amount"))).alias("total_amount")
+        )
+        self._tallies.append(tallies, batch_id)
 
-            horizon = shares.agg(add_seconds(F.max("batch_time"), -self._policy.lateness_seconds)).scalar()
-            still_open = F.when(F.col("window_end") <= horizon, None).otherwise(F.col("window_end"))
-            windows = ledger.withColumn("window_end", still_open).groupBy("window_end")
-            self._totals.save(windows.agg(F.sum("total_amount").alias("total_amount")), batch_id)
+        shares = self._tallies.read_batch(batch_id).where(F.isnotnull("window_start"))
+        ledger = shares.unionByName(self.totals.before(batch_id), allowMissingColumns=True)
+        lines = report_lines(ledger, self._policy)
+        self.lines.append(lines.sortWithinPartitions("batch_time", "window_start"), batch_id)
+        self.totals.save(self._carried_forward(ledger), batch_id)
         if console.is_watched():
-            amounts = [amount_cell(F.col(name)).alias(name) for name in ("total_amount", "running_total")]
-            shown = self.lines.read_batch(batch_id).select("batch_time", "window_label", "trx_count", *amounts)
-            console.show_tail(f"windows of micro-batch {batch_id}", shown, ["batch_time", "window_label"])
-
-    @staticmethod
-    def _lines(ledger: DataFrame) -> DataFrame:
-        totalled = running(
-            ledger,
-            order=["batch_time"],
-            block=period_number("batch_time", HOUR),
-            through={"running_total": total("total_amount")},
-        )
-        window_so_far = Window.partitionBy("window_end").orderBy("batch_time")
-        return (
-            totalled.withColumn("window_running_total", F.sum("total_amount").over(window_so_far))
-            .where(F.isnotnull("batch_time"))
-            .withColumn("batch_trx_count", F.sum("trx_count").over(Window.partitionBy("batch_time")))
-            .withColumn("window_label", utc_text("window_start"))
-            .sortWithinPartitions("batch_time", "window_start")
-        )
+            self._show(batch_id)
+
+    def counts(self) -> DataFrame:
+        """The read, valid and rejected messages of every batch so far."""
+        return _counts(self._tallies.read())
+
+    def _carried_forward(self, ledger: DataFrame) -> DataFrame:
+        reach = self._policy.lateness_seconds + self._policy.window_seconds
+        is_out_of_reach = F.col("window_start") <= ledger.agg(add_seconds(F.max("batch_time"), -reach)).scalar()
+        merged = ledger.withColumn("window_start", F.when(is_out_of_reach, None).otherwise(F.col("window_start")))
+        return merged.groupBy("window_start").agg(F.sum("total_amount").alias("total_amount"))
+
+    def _show(self, batch_id: int) -> None:
+        counts = _counts(self._tallies.read_batch(batch_id))
+        console.show_tail(f"counts of micro-batch {batch_id}", counts, ["batch_time"])
+        amounts = [amount_cell(F.col(name)).alias(name) for name in ("total_amount", "running_total")]
+        windows = self.lines.read_batch(batch_id).select("batch_time", "window_label", "trx_count", *amounts)
+        console.show_tail(f"windows of micro-batch {batch_id}", windows, ["batch_time", "window_label"])
 
 
 class WindowReportJob(MicroBatchJob):
-    """The report on its own, without routing any message."""
+    """The window lines of the report on their own, without routing any message."""
 
     columns = (*VERDICT_COLUMNS, "amount")
 
-    def __init__(self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY) -> None:
-        super().__init__(spark, path, policy)
-        self._report = WindowReport(self.folder, policy)
+    @cached_property
+    def _report(self) -> BatchReport:
+        return BatchReport(self.folder, self.policy)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._report.add(accepted_events(rows, self.policy), batch_id)
+        self._report.add(accepted_events(rows, self.policy).withColumn("is_valid", F.lit(True)), batch_id)
 
     def result(self) -> DataFrame:
         return self._report.lines.read()

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnsieve.functions.times import add_seconds, floor_time, utc_date
-from txnsieve.operators.classification import VERDICT_COLUMNS, accepted_events, screen
+from txnsieve.operators.classification import PROCESSING_ORDER, VERDICT_COLUMNS, accepted_events, screen
 from txnsieve.operators.windows import tumbling_totals
 from txnsieve.sinks.batches import AppendOnlyTable, KeyedTable, add_once
 from txnsieve.sinks.dated import DatedTable
 from txnsieve.sources.tables import read_table
-from txnsieve.streaming.job import MicroBatchJob, TwoStageJob, replay_input, replayed
+from txnsieve.streaming.job import MicroBatchJob, TwoStageJob, replay_input, replayed, run_one_trigger
 from txnsieve.workspace import cached, new_run_path
 
 _TOTALS = "window_start timestamp, window_end timestamp, trx_count bigint, total_amount double"
 _LIVE_TOTALS = f"{_TOTALS}, first_batch_time timestamp, last_batch_time timestamp, micro_batch bigint, window_date date"
 _TIMED_EVENTS = (
-    "kafka_partition int, kafka_offset bigint, batch_time timestamp, "
-    "user_id string, event_time timestamp, amount double, timing string"
+    "event_time timestamp, trx_count bigint, amount double, "
+    "kafka_partition int, kafka_offset bigint, batch_time timestamp, user_id string, timing string"
 )
 _USER_SKETCHES = "filed_at timestamp, window_start timestamp, message_count bigint, users binary"
 
@@ -67,12 +67,17 @@ class ClosedWindowsJob(TwoStageJob):
         return AppendOnlyTable(self.folder / "closed_windows", _TOTALS)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        timing = F.when(F.col("event_time") > F.col("batch_time"), "future").otherwise("counted")
-        self.events.append(accepted_events(rows, self.policy).withColumn("timing", timing), batch_id)
+        # Counted events are folded to one row per second, so the second stage does not grow with the
+        # traffic. Events from the future keep their identity and therefore a row each.
+        is_future = F.col("event_time") > F.col("batch_time")
+        timing = F.when(is_future, "future").otherwise("counted").alias("timing")
+        identity = [F.when(is_future, F.col(name)).alias(name) for name in (*PROCESSING_ORDER, "user_id")]
+        seconds = accepted_events(rows, self.policy).groupBy("event_time", timing, *identity)
+        self.events.append(seconds.agg(F.count("*").alias("trx_count"), F.sum("amount").alias("amount")), batch_id)
 
     def second_stage(self) -> DataStreamWriter:
         counted = self.events.follow("counted").withWatermark("event_time", f"{self.policy.lateness_seconds} seconds")
-        writer = tumbling_totals(counted, self.policy).writeStream
+        writer = tumbling_totals(counted, self.policy, trx_count=F.sum("trx_count")).writeStream
         return writer.outputMode("append").foreachBatch(self.published.append)
 
     def result(self) -> DataFrame:
@@ -122,7 +127,7 @@ def stream_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of one-minute totals after the whole input, with a stop and a restart on the way."""
     path = new_run_path(spark, "window-upsert")
     with replayed(read_table(spark, data_dir, "txn_messages")) as stream:
-        WindowUpsertJob(spark, path).run_one_trigger(stream)
+        run_one_trigger(WindowUpsertJob(spark, path), stream)
         restarted = WindowUpsertJob(spark, path)
         restarted.start(stream).finish()
     return restarted.result()
