@@ -6,6 +6,7 @@ from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnsieve.catalog import CATALOG, STREAM_JOBS, summary
 from txnsieve.config import MESSAGES_PER_TRIGGER, Policy
@@ -43,19 +44,19 @@ def _trigger_seconds(arguments: Namespace) -> float | None:
     return None if arguments.until_done else arguments.trigger_seconds
 
 
-def kafka_source(arguments: Namespace, topic: str) -> KafkaSource:
+def _kafka_source(arguments: Namespace, topic: str) -> KafkaSource:
     limit = getattr(arguments, "max_messages", None) or MESSAGES_PER_TRIGGER
     return KafkaSource(arguments.bootstrap_servers, topic, limit, extra_options=dict(arguments.kafka_option))
 
 
-def kafka_outputs(spark: SparkSession, arguments: Namespace) -> KafkaOutputs:
+def _kafka_outputs(spark: SparkSession, arguments: Namespace) -> KafkaOutputs:
     topics = (arguments.valid_topic, arguments.dlq_topic)
     return KafkaOutputs(spark, arguments.bootstrap_servers, *topics, dict(arguments.kafka_option))
 
 
 def _input_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.bootstrap_servers:
-        return kafka_source(arguments, arguments.topic).stream(spark)
+        return _kafka_source(arguments, arguments.topic).stream(spark)
     if arguments.inbox:
         return with_wall_clock(follow_messages(spark, arguments.inbox, arguments.max_files))
     replay = Replay(max_rows_per_trigger=arguments.max_messages, period_seconds=arguments.batch_seconds)
@@ -70,7 +71,7 @@ def _stream_job(spark: SparkSession, arguments: Namespace) -> StreamJob:
             raise SystemExit(f"the {arguments.job} job takes no --output; it writes to its work folder")
         return make_job(outputs=FolderOutputs(Folder(spark, arguments.output)))
     if arguments.bootstrap_servers and issubclass(job_type, (RoutingJob, IndependentOutputsJob)):
-        return make_job(outputs=kafka_outputs(spark, arguments))
+        return make_job(outputs=_kafka_outputs(spark, arguments))
     return make_job()
 
 
@@ -114,7 +115,7 @@ def inspect_topics(arguments: Namespace) -> None:
         topics = read_topics(spark, arguments.data)
     else:
         names = (arguments.topic, arguments.valid_topic, arguments.dlq_topic)
-        topics = {name: kafka_source(arguments, name).read(spark) for name in names}
+        topics = {name: _kafka_source(arguments, name).read(spark) for name in names}
     if arguments.view == "peek":
         view = peek(topics).orderBy("topic", "message_number")
     else:
@@ -126,8 +127,7 @@ def publish(arguments: Namespace) -> None:
     """Send stored payments to the input topic, keyed by user, as their clients once did."""
     spark = _session(arguments)
     messages = as_input_messages(spark.read.schema(TABLES["txn_history"]).parquet(arguments.input))
-    options = {**kafka_outputs(spark, arguments).options(), "topic": arguments.topic}
-    messages.select("key", "value").write.save(format="kafka", mode="append", **options)
+    _kafka_outputs(spark, arguments).publish(messages.select(F.lit(arguments.topic).alias("topic"), "key", "value"))
 
 
 def run(arguments: Namespace) -> None:

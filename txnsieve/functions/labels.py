@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnsieve.functions.times import floor_div
+
 
 def source_label() -> Column:
     return F.coalesce("source", F.lit("none")).alias("source_label")
@@ -23,13 +25,32 @@ def text_cell(text: Column | str, width: int, placeholder: str) -> Column:
     return F.coalesce(F.nullif(F.substring(text, 1, width), F.lit("")), F.lit(placeholder))
 
 
+def _all_digits(size: Column) -> Column:
+    """A huge finite number written out exactly, where Java would print zeros after the seventeenth digit.
+
+    It is a 64-bit integer times a power of two, multiplied out in groups of twelve digits, lowest first.
+    """
+    group, bits_per_step, zero = 10**12, 12, F.array(F.lit(0).cast("bigint"))
+    exponent = F.greatest(F.floor(F.log2(size)) - 60, F.lit(0))
+    mantissa = (size / F.pow(2.0, exponent)).cast("bigint")
+
+    def multiply(groups: Column, bits_done: Column) -> Column:
+        factor = F.pow(2.0, F.least(exponent - bits_done, F.lit(bits_per_step))).cast("bigint")
+        own, lower = F.concat(groups, zero), F.concat(zero, groups)
+        return F.zip_with(own, lower, lambda own, lower: own * factor % group + floor_div(lower * factor, group))
+
+    steps = F.sequence(F.lit(0), exponent, F.lit(bits_per_step))
+    groups = F.aggregate(steps, F.array(mantissa % group, floor_div(mantissa, group)), multiply)
+    texts = F.transform(F.reverse(groups), lambda digits: F.to_char(digits, F.lit("000,000,000,000")))
+    return F.ltrim(F.array_join(texts, ","), F.lit("0,"))
+
+
 def amount_cell(amount: Column) -> Column:
     """A whole number with commas between thousands; halves go to even and the sign is always kept."""
-    size = F.abs(amount)
+    size, sign = F.abs(amount), F.when(amount < 0, "-").otherwise("")
     return (
         F.when(amount.isNull(), "NULL")
+        .when(size < 2.0**53, F.format_number(F.rint(amount), 0))
         .when(F.isnan(amount), "nan")
-        .when(size == float("inf"), F.when(amount > 0, "inf").otherwise("-inf"))
-        .when((size >= 2.0**53) & (size < 2.0**63), F.format_number(amount.try_cast("bigint"), 0))
-        .otherwise(F.format_number(F.rint(amount), 0))
+        .otherwise(F.concat(sign, F.when(size == float("inf"), "inf").otherwise(_all_digits(size))))
     )

@@ -41,7 +41,9 @@ def learn_centres(points: DataFrame, clusters: int = 8, seed: int = 7) -> KMeans
         *[F.avg(axis).alias(axis) for axis in _AXES], F.count("*").alias("weight")
     )
     features = VectorAssembler(inputCols=_AXES, outputCol="features").transform(cells)
-    return KMeans(k=clusters, weightCol="weight", seed=seed, tol=cell_size / 4, maxIter=40).fit(materialize(features))
+    # The default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, weightCol="weight", seed=seed, tol=cell_size / 4, maxIter=40, solver="row")
+    return k_means.fit(materialize(features))
 
 
 def with_nearest_centre(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:

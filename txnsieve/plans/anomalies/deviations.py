@@ -62,8 +62,8 @@ def find_deviating_minutes(
 
     # Blocks of minutes are judged apart. The last minutes of each are also lent to the next, as its baseline.
     minute, block_length = F.col("minute"), max(DAY // MINUTE, baseline_minutes)
-    own_block = floor_div(minute, block_length)
-    lent = series.withColumn("block", F.explode(F.sequence(own_block, floor_div(minute + baseline_minutes, block_length))))
+    own_block, last_block = floor_div(minute, block_length), floor_div(minute + baseline_minutes, block_length)
+    lent = series.withColumn("block", F.explode(F.sequence(own_block, last_block)))
     before = Window.partitionBy("block").orderBy(minute).rowsBetween(-baseline_minutes, -1)
     mean, deviation = F.avg("total_amount").over(before), F.stddev_samp("total_amount").over(before)
     varies = F.min("total_amount").over(before) < F.max("total_amount").over(before)

@@ -45,8 +45,9 @@ def current_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     partitions = blocks.groupBy("kafka_partition").agg(
         F.min("first_offset").alias("first_offset"), (F.max("last_offset") + 1).alias("end_offset")
     )
-    readers = _readers(commits, blocks).join(latest_commits(commits), READER, "left").join(partitions, "kafka_partition")
-    readers = materialize(readers.withColumn("position", F.coalesce("committed_offset", "first_offset")))
+    committed = _readers(commits, blocks).join(latest_commits(commits), READER, "left")
+    position = F.coalesce("committed_offset", "first_offset")
+    readers = materialize(committed.join(partitions, "kafka_partition").withColumn("position", position))
 
     positions = readers.select(*READER, "position")
     later_blocks = Lookup(positions, ["kafka_partition"]).join(blocks, spread_by=["block"])

@@ -15,7 +15,7 @@ from txnsieve.workspace import materialize, new_run_path
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
-# 2 ** 14 registers: 8 KB per day, and a standard error of 0.8 percent.
+# 2 ** 14 registers: 16 KB per day, and a standard error of 0.8 percent.
 _SKETCH_PRECISION = 14
 
 

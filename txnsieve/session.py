@@ -12,6 +12,10 @@ _SETTINGS = {
     # Unlike the default INT96, this timestamp encoding has the statistics that filters need to skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch runs more generated classes than the default cache holds, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds code to its session, so the sessions of all streams can share their compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,7 +17,7 @@ from txnsieve.operators.decoding import with_members
 from txnsieve.operators.routing import topic_of_route
 from txnsieve.schemas import SINK_MEMBERS, ddl
 from txnsieve.sinks.batches import write_once
-from txnsieve.sources.kafka import KafkaSource
+from txnsieve.sources.kafka import CONNECTOR, KafkaSource
 from txnsieve.workspace import Folder
 
 
@@ -63,10 +63,14 @@ class KafkaOutputs:
         return messages.select(topic_of_route(self.valid_topic, self.dlq_topic), "key", "value")
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
-        self.records(messages).write.save(format="kafka", mode="append", **self.options())
+        self.publish(self.records(messages))
+
+    def publish(self, records: DataFrame) -> None:
+        """Write rows of `topic`, `key` and `value` to the broker."""
+        records.write.save(format=CONNECTOR, mode="append", **self.options())
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self.records(messages).writeStream.format("kafka").options(**self.options())
+        return self.records(messages).writeStream.format(CONNECTOR).options(**self.options())
 
     def read(self, members: Mapping[str, str] = SINK_MEMBERS) -> DataFrame:
         def of_route(route: str, topic: str) -> DataFrame:

@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from txnsieve.schemas import MESSAGE
+from txnsieve.workspace import Folder
 
 FILES_PER_TRIGGER = 1_000
 
@@ -14,9 +15,12 @@ def follow_messages(spark: SparkSession, path: str, max_files_per_trigger: int =
 
     This copies nothing, but may cut through a batch. Jobs that need whole batches by arrival time read a `Replay`.
     """
-    # Spark streams from a single file only if it is told of a folder around it.
-    options = {"maxFilesPerTrigger": max_files_per_trigger, "basePath": posixpath.dirname(path) or "."}
-    return spark.readStream.schema(MESSAGE).options(**options).parquet(path)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(path)
+    # A plain path must be a folder. Written as a pattern with one alternative, it may also be a single file.
+    parent, name = posixpath.split(path.rstrip("/"))
+    pattern = posixpath.join(parent, "{" + name + "}")
+    return spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
 
 
 def follow_json_lines(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

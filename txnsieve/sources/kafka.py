@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from txnsieve.config import INPUT_TOPIC, MESSAGES_PER_TRIGGER
 from txnsieve.operators.classification import with_wall_clock
 
+CONNECTOR = "kafka"
+
 # The connector's code for "the first offset that still exists".
 _EARLIEST = -2
 
@@ -52,9 +54,9 @@ class KafkaSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything the topic holds now, for the batch reports."""
-        return as_messages(spark.read.load(format="kafka", **self.options()))
+        return as_messages(spark.read.load(format=CONNECTOR, **self.options()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The live topic. Each micro-batch is one batch, timed by the wall clock."""
         options = {"maxOffsetsPerTrigger": str(self.max_messages_per_trigger), **self.options()}
-        return with_wall_clock(as_messages(spark.readStream.load(format="kafka", **options)))
+        return with_wall_clock(as_messages(spark.readStream.load(format=CONNECTOR, **options)))

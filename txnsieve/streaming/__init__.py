@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 A job is an object with a folder for its checkpoints, state and outputs. `start` attaches it to a
-stream of messages and `result` reads what it has stored. Jobs expect micro-batches that hold whole
+stream of messages and `result` reads what it has stored. Most expect micro-batches that hold whole
 batches in time order, which both `KafkaSource` and `Replay` provide. Beside each job is a function
-of `(spark, data_dir)` that replays the archived input through it.
+of `(spark, data_dir)` that streams the archived input through it.
 """

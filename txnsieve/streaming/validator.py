@@ -79,7 +79,8 @@ def live_clock_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job as it runs against a broker: each micro-batch is one batch, and the wall clock decides lateness.
 
     Fed from the archive, this shows what a live consumer would make of that backlog today: whatever
-    is older than the lateness limit goes to the dead-letter output.
+    is older than the lateness limit goes to the dead-letter output. To run it without end on live
+    topics, at the usual pace, use `txnsieve stream --bootstrap-servers`.
     """
     job = TransactionJob(spark, new_run_path(spark, "live-clock"))
     with replayed(read_table(spark, data_dir, "txn_messages")) as stream:

@@ -23,7 +23,7 @@ _TIMED_EVENTS = (
 )
 _USER_SKETCHES = "filed_at timestamp, window_start timestamp, message_count bigint, users binary"
 
-# 2 ** 13 registers: at most 4 KB per window, and a standard error of 1.2 percent.
+# 2 ** 13 registers: at most 8 KB per window, and a standard error of 1.2 percent.
 _SKETCH_PRECISION = 13
 
 
