@@ -99,6 +99,33 @@ def test_reprocess(spark, odd_dir, tmp_path):
     assert Folder(spark, str(tmp_path)).names() == ["dlq", "quarantine", "valid"]
 
 
+def test_take_over(spark, odd_dir, tmp_path):
+    assert txnsieve("take-over", "--data", odd_dir, "--group", "never committed", "--work-dir", tmp_path) == 0
+    assert_matches_sql(outputs_in(spark, tmp_path / "outputs"), "transaction_stream_job", odd_dir)
+
+
+def test_a_second_merge_keeps_the_table_of_the_first(spark, odd_dir, empty_dir, tmp_path, capsys):
+    reports = []
+    for data_dir in (odd_dir, empty_dir):
+        assert txnsieve("merge", "--data", data_dir, "--output", tmp_path) == 0
+        reports.append(capsys.readouterr().out)
+    assert "inserted" in reports[0] and reports[0] == reports[1]
+
+
+def test_the_scoring_streams_use_what_was_learned(spark, odd_dir, odd_messages, tmp_path):
+    stream = ("stream", "--archive", f"{odd_dir}/txn_messages.parquet", "--until-done")
+    with pytest.raises(SystemExit, match="--learned"):
+        txnsieve(*stream, "--job", "amount-alerts", "--work-dir", tmp_path)
+    assert txnsieve("learn", "--data", odd_dir, "--output", tmp_path) == 0
+    for job in ("amount-alerts", "model-scoring"):
+        assert txnsieve(*stream, "--job", job, "--work-dir", tmp_path / job, "--learned", tmp_path) == 0
+
+    alerts = spark.read.parquet(str(tmp_path / "amount-alerts" / "alerts"))
+    assert_matches_sql(alerts.drop("micro_batch"), "stream_amount_alerts", odd_dir)
+    scores = spark.read.parquet(str(tmp_path / "model-scoring" / "scores"))
+    assert tuples(scores, *POSITION) == tuples(classify(odd_messages).where("is_valid"), *POSITION)
+
+
 @pytest.mark.parametrize(("view", "lines"), [("peek", 60), ("counts", 9)])
 def test_inspect(spark, odd_dir, capsys, view, lines):
     assert txnsieve("inspect", view, "--data", odd_dir) == 0

@@ -145,6 +145,7 @@ def test_users_too_busy_to_gather_get_the_same_statistics(spark, odd_dir, job, n
         "stream_cross_batch_dedup",
         "stream_watermark_routing",
         "stream_dlq_retry",
+        "stream_amount_alerts",
     ],
 )
 def test_jobs_give_the_same_result_when_nothing_may_be_broadcast(spark, odd_dir, nothing_is_small, name):

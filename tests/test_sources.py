@@ -69,8 +69,8 @@ def test_a_topic_is_read_from_its_earliest_message_and_past_missing_offsets():
 
 
 def test_a_topic_can_be_read_from_given_positions():
-    options = KafkaSource("broker.invalid:9092", "payments", start_positions={0: 2**33, 1: None}).options()
-    assert json.loads(options["startingOffsets"]) == {"payments": {"0": 2**33, "1": -2}}
+    positions = {"startingOffsets": json.dumps({"transactions": {"0": 2**33}})}
+    assert KafkaSource("broker.invalid:9092", extra_options=positions).options().items() >= positions.items()
 
 
 def test_connector_records_get_the_columns_of_an_archive(spark):

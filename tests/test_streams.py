@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however the stream is cut, and wherever they fail and restart."""
 
 import logging
+import threading
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -142,6 +143,26 @@ def test_one_trigger_takes_only_one_micro_batch(spark, stream, odd_messages, tmp
     assert 0 < job.result().count() < odd_messages.count() / 2
 
 
+def test_an_interrupt_lets_the_current_micro_batch_finish(spark, stream, tmp_path):
+    job, interrupted = RoutingJob(spark, str(tmp_path)), threading.Event()
+    process = job.process
+
+    def interrupt_and_process(micro_batch: DataFrame, batch_id: int) -> None:
+        interrupted.set()
+        process(micro_batch, batch_id)
+
+    job.process = interrupt_and_process
+    job.start(stream, trigger_seconds=3_600).finish(interrupted)
+    assert (tmp_path / "checkpoints" / "read" / "commits" / "0").exists()
+    assert not spark.streams.active
+
+
+def test_a_stream_leaves_the_settings_of_its_callers_session_alone(spark, stream, tmp_path):
+    before = spark.conf.getAll
+    run_one_trigger(RoutingJob(spark, str(tmp_path)), stream)
+    assert spark.conf.getAll == before
+
+
 def test_a_job_without_memory_refuses_a_policy_that_needs_one(spark, stream, tmp_path):
     with pytest.raises(ValueError, match="CrossBatchDedupJob"):
         RoutingJob(spark, str(tmp_path), STRICT_POLICY).start(stream)

@@ -108,7 +108,7 @@ _JOBS = (
 # Functions of a session and a data folder that return a DataFrame.
 CATALOG = {job.__name__: job for job in _JOBS}
 
-# Long-running jobs that need nothing but a stream of input messages.
+# Long-running jobs over a stream of input messages.
 STREAM_JOBS = {
     "validate": validator.TransactionJob,
     "cross-batch-dedup": stateful_routing.CrossBatchDedupJob,
@@ -122,6 +122,8 @@ STREAM_JOBS = {
     "quality-metrics": monitoring.QualityMetricsJob,
     "user-totals": users.UserTotalsJob,
     "heavy-keys": users.HeavyKeysJob,
+    "amount-alerts": scoring.AmountAlertJob,
+    "model-scoring": scoring.ModelScoringJob,
 }
 
 

@@ -72,6 +72,7 @@ def _stream_options(parser: ArgumentParser) -> None:
     add("--job", choices=STREAM_JOBS, default="validate", metavar="JOB", help="see `list` (%(default)s)")
     add("--max-messages", type=int, help=f"limit per trigger for a broker ({config.MESSAGES_PER_TRIGGER}) or archive")
     add("--output", help="write the valid and dead-letter outputs to this folder instead")
+    add("--learned", help="for amount-alerts and model-scoring: the output folder of `learn`")
     add("--record-progress", action="store_true", help="store Spark's metrics of each trigger in the work folder")
 
 
@@ -93,6 +94,22 @@ def _reprocess_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for released and failed letters; reuse it every run")
 
 
+def _take_over_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="data folder with the input topic and the consumers' commits")
+    parser.add_argument("--group", required=True, help="the stopped consumer group")
+    parser.add_argument("--work-dir", required=True, help="shared folder for the outputs and the new positions")
+
+
+def _merge_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="data folder with the valid topic and the stored payments")
+    parser.add_argument("--output", required=True, help="folder for the table and its quarantine; reuse it every run")
+
+
+def _learn_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="data folder with the stored payments and the verdicts on them")
+    parser.add_argument("--output", required=True, help="new folder for the baselines and the model")
+
+
 def _run_options(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=CATALOG, metavar="NAME", help="see `list`")
     parser.add_argument("--data", required=True, help="the data folder")
@@ -126,6 +143,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add_command("ingest", commands.ingest, _ingest_options, _service_options, _policy_options)
     add_command("backfill", commands.run_backfill, _backfill_options, _policy_options)
     add_command("reprocess", commands.reprocess, _reprocess_options, _policy_options)
+    add_command("take-over", commands.take_over_group, _take_over_options, _policy_options)
+    add_command("merge", commands.merge, _merge_options)
+    add_command("learn", commands.learn, _learn_options)
     add_command("inspect", commands.inspect_topics, _inspect_options, _broker_options)
     add_command("publish", commands.publish, _publish_options, _broker_options)
     add_command("run", commands.run, _run_options)

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from txnsieve.catalog import CATALOG, STREAM_JOBS, summary
 from txnsieve.config import MESSAGES_PER_TRIGGER, Policy
+from txnsieve.operators.baselines import stored_payments, user_baselines
 from txnsieve.operators.classification import with_wall_clock
+from txnsieve.plans.anomalies.classifier import train_and_test
 from txnsieve.plans.broker.topics import count_messages, peek
 from txnsieve.plans.dead_letters.reprocessing import reprocess_letters
 from txnsieve.plans.history.publishing import as_input_messages
+from txnsieve.plans.history.upkeep import merge_payments
 from txnsieve.plans.validation.backfill import backfill
 from txnsieve.schemas import MESSAGE, TABLES
 from txnsieve.session import build_session
@@ -24,6 +27,8 @@ from txnsieve.sources.replay import Replay
 from txnsieve.sources.tables import read_output_topics, read_table, read_topics
 from txnsieve.streaming.job import StreamJob
 from txnsieve.streaming.monitoring import ProgressRecorder, observe_arrivals
+from txnsieve.streaming.recovery import take_over
+from txnsieve.streaming.scoring import AmountAlertJob, ModelScoringJob
 from txnsieve.streaming.stateless_routing import FolderIngestJob, IndependentOutputsJob
 from txnsieve.streaming.validator import RoutingJob
 from txnsieve.workspace import Folder
@@ -72,6 +77,12 @@ def _stream_job(spark: SparkSession, arguments: Namespace) -> StreamJob:
         return make_job(outputs=FolderOutputs(Folder(spark, arguments.output)))
     if arguments.bootstrap_servers and issubclass(job_type, (RoutingJob, IndependentOutputsJob)):
         return make_job(outputs=_kafka_outputs(spark, arguments))
+    if job_type in (AmountAlertJob, ModelScoringJob) and not arguments.learned:
+        raise SystemExit(f"the {arguments.job} job needs --learned")
+    if job_type is AmountAlertJob:
+        return make_job(baselines=spark.read.parquet(f"{arguments.learned}/baselines"))
+    if job_type is ModelScoringJob:
+        return make_job(model_path=f"{arguments.learned}/model")
     return make_job()
 
 
@@ -108,6 +119,29 @@ def reprocess(arguments: Namespace) -> None:
     verdicts.groupBy("is_recovered", "new_reason").count().orderBy("new_reason").show(truncate=False)
 
 
+def take_over_group(arguments: Namespace) -> None:
+    """Route the archived messages that a stopped consumer group has not committed, and record its new positions."""
+    spark = _session(arguments)
+    messages, commits = (read_table(spark, arguments.data, name) for name in ("txn_messages", "consumer_commits"))
+    routed = take_over(messages, commits, arguments.group, arguments.work_dir, _policy(arguments))
+    routed.groupBy("route").count().orderBy("route").show()
+
+
+def merge(arguments: Namespace) -> None:
+    """Merge the valid topic into a table with each payment once. The first run starts from the stored payments."""
+    spark = _session(arguments)
+    history, valid = (read_table(spark, arguments.data, name) for name in ("txn_history", "valid_messages"))
+    merge_payments(history, valid, arguments.output).groupBy("merge_action").count().orderBy("merge_action").show()
+
+
+def learn(arguments: Namespace) -> None:
+    """Learn the users' baselines and the anomaly model that the scoring streams use, and log the model's accuracy."""
+    spark = _session(arguments)
+    history, reviews = (read_table(spark, arguments.data, name) for name in ("txn_history", "amount_reviews"))
+    user_baselines(stored_payments(history, "user_id")).write.parquet(f"{arguments.output}/baselines")
+    train_and_test(history, reviews, f"{arguments.output}/model")
+
+
 def inspect_topics(arguments: Namespace) -> None:
     """Show the first messages, or the message counts, of the input, valid and dead-letter topics."""
     spark = _session(arguments)

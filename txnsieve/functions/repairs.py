@@ -34,7 +34,8 @@ def repair_timestamp(text: Column) -> Column:
         .when(sign == "-", wall_seconds + zone_seconds)
         .otherwise(wall_seconds - zone_seconds)
     )
-    return F.coalesce(event_time_text(F.timestamp_seconds(epoch_seconds)), text)
+    needs_repair = parse_event_time(text).isNull()
+    return F.coalesce(F.when(needs_repair, event_time_text(F.timestamp_seconds(epoch_seconds))), text)
 
 
 def repair_amount(amount: Column, raw_json: Column) -> Column:

@@ -56,10 +56,14 @@ class Lookup:
         self.facts = facts
         self.keys = list(keys)
         self.size = measure(facts)
+        self.is_broadcast = self.size.bytes <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = POSITION) -> DataFrame:
-        """Join `rows` (on the left) to the facts; `spread_by` are columns that tell a key's rows apart."""
-        if self.size.bytes <= BROADCAST_BYTES:
+        """Join `rows` (on the left) to the facts; `spread_by` are columns that tell a key's rows apart.
+
+        Unless the facts are broadcast, the keys of `rows` are read once more to find the busy ones.
+        """
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.facts), self.keys, how)
 
         # Only the busiest keys are split, which bounds this broadcast at two numbers each. Any other

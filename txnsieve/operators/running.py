@@ -46,8 +46,9 @@ def sketch_union(sketch: Column | str) -> Measure:
     return Measure(sketch, F.hll_union_agg, merge)
 
 
-def offset_block(offset: Column | str = "kafka_offset") -> Column:
-    return F.shiftright(offset, OFFSET_BLOCK_BITS)
+def offset_block(offset: Column | str = "kafka_offset", bits: int = OFFSET_BLOCK_BITS) -> Column:
+    """The number of the stretch of 2 ** `bits` offsets that holds `offset`."""
+    return F.shiftright(offset, bits)
 
 
 def running(

@@ -57,7 +57,7 @@ class AnomalyModel:
 
     def __init__(self, stages: PipelineModel, profiles: Lookup) -> None:
         self._stages = stages
-        self._profiles = profiles
+        self.profiles = profiles
 
     @classmethod
     def train(cls, payments: DataFrame, examples: DataFrame, path: str) -> AnomalyModel:
@@ -92,7 +92,7 @@ class AnomalyModel:
 
     def score(self, payments: DataFrame, are_stored: bool = False) -> DataFrame:
         """Add the user's `history_count` and a `score` from 0 to 1 to payments with a positive amount."""
-        predicted = self._stages.transform(_with_user_history(payments, self._profiles, are_stored))
+        predicted = self._stages.transform(_with_user_history(payments, self.profiles, are_stored))
         # The last digits depend on the order in which partial sums were added, so they are dropped.
         score = F.rint(vector_to_array(F.col("probability"))[1] * 1e7) / 1e7
         return predicted.select(*payments.columns, "history_count", score.alias("score"))

@@ -20,7 +20,6 @@ from txnsieve.workspace import materialize, new_run_path
 
 _AXES = ["log_amount", "user_level"]
 _CELLS_PER_DEVIATION = 16
-_CENTRE_TYPE = "struct<distance:double,cluster_id:int,centre_amount:double,centre_level:double>"
 
 
 def payment_points(history: DataFrame) -> DataFrame:
@@ -48,14 +47,13 @@ def learn_centres(points: DataFrame, clusters: int = 8, seed: int = 7) -> KMeans
 
 def with_nearest_centre(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
     """Add the number and coordinates of the nearest centre, and the `distance` to it."""
-
-    def option(number: int, x: float, y: float) -> Column:
-        across, up = F.col("log_amount") - x, F.col("user_level") - y
-        return F.struct(F.sqrt(across * across + up * up), F.lit(number), F.lit(x), F.lit(y))
-
-    options = F.array(*[option(number, *centre) for number, centre in enumerate(centres)])
-    placed = with_costly_columns(points, nearest=F.array_min(options.cast(f"array<{_CENTRE_TYPE}>")))
-    return placed.select(*points.columns, "nearest.*")
+    steps = [(F.col("log_amount") - x, F.col("user_level") - y) for x, y in centres]
+    distances = F.array(*[F.sqrt(across * across + up * up) for across, up in steps]).cast("array<double>")
+    measured = with_costly_columns(points, distances=distances).withColumn("distance", F.array_min("distances"))
+    number = (F.array_position("distances", F.col("distance")) - 1).cast("int")
+    centre = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")[number]
+    nearest = [number.alias("cluster_id"), centre[0].alias("centre_amount"), centre[1].alias("centre_level")]
+    return measured.select(*points.columns, *nearest, "distance")
 
 
 def _is_among_farthest(placed: DataFrame, count: int, share: float) -> Column:
@@ -78,9 +76,7 @@ def find_cluster_outliers(history: DataFrame, model_path: str, percent: int = 1)
     placed = with_nearest_centre(points, centres)
     flagged = math.ceil(point_count * percent / 100)
     is_anomaly = _is_among_farthest(placed, flagged, flagged / point_count) if flagged else F.lit(False)
-    return placed.select(
-        *POSITION, *_AXES, "cluster_id", "centre_amount", "centre_level", "distance", is_anomaly.alias("is_anomaly")
-    )
+    return placed.withColumn("is_anomaly", is_anomaly)
 
 
 def amount_cluster_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,9 +141,11 @@ def losses_to_retention(commits: DataFrame, messages: DataFrame, retention_secon
     """
     expiry = add_seconds("kafka_timestamp", retention_seconds)
     is_gone = expiry < messages.agg(F.max("kafka_timestamp")).scalar()
+    # Blocks about as long as they are many leave few messages undecided, and no long sequence of blocks.
+    block = offset_block(bits=messages.count().bit_length() // 2)
     log = messages.select(
         *POSITION,
-        offset_block().alias("block"),
+        block.alias("block"),
         expiry.alias("expiry"),
         F.lit(1).alias("messages"),
         is_gone.cast("int").alias("gone"),
@@ -159,7 +161,7 @@ def losses_to_retention(commits: DataFrame, messages: DataFrame, retention_secon
     first_commits = (
         commits.groupBy(*READER, F.col("committed_offset").alias("kafka_offset"))
         .agg(F.min("committed_at").alias("committed_at"))
-        .withColumn("block", offset_block())
+        .withColumn("block", block)
     )
     by_block = materialize(_judge_blocks(first_commits, materialize(blocks)))
     by_message = _judge_messages(first_commits, log, by_block.where(F.isnull("in_time")))

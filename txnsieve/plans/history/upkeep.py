@@ -59,6 +59,15 @@ class PaymentTable:
         self._table.replace_dates(merged.where(self._table.is_date_of(changes)))
 
 
+def merge_payments(history: DataFrame, valid: DataFrame, path: str) -> DataFrame:
+    """Merge the valid topic into the table under `path` and return that table. If empty, it starts from `history`."""
+    table = PaymentTable(history.sparkSession, f"{path}/payments")
+    if table.read().isEmpty():
+        table.load(history)
+    table.merge(valid, f"{path}/quarantine")
+    return table.read().select(*PAYMENT, "amount", "source", *_SENDING_ORDER, "merge_action")
+
+
 def compact(history: DataFrame, table_path: str, dlq_path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Write each payment's first copy to a new table and its resends to `dlq_path`; account for every row by date."""
     distinct = history.groupBy(*history.columns).agg(F.count("*").alias("loads"))
@@ -87,11 +96,8 @@ def compact(history: DataFrame, table_path: str, dlq_path: str, policy: Policy =
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored payments after merging in the valid topic, each marked as kept, inserted or updated."""
-    path = new_run_path(spark, "merged-history")
-    table = PaymentTable(spark, f"{path}/payments")
-    table.load(read_table(spark, data_dir, "txn_history"))
-    table.merge(read_payloads(spark, data_dir, "valid_messages"), f"{path}/quarantine")
-    return table.read().select(*PAYMENT, "amount", "source", *_SENDING_ORDER, "merge_action")
+    history, valid = read_table(spark, data_dir, "txn_history"), read_payloads(spark, data_dir, "valid_messages")
+    return merge_payments(history, valid, new_run_path(spark, "merged-history"))
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def backfill(
     table.replace_dates(routed.select("*", arrival_date), regroup=False)
 
     expected = messages.where(in_range).groupBy(arrival_date).count()
-    unmatched = expected.subtract(table.read().where(in_range).groupBy("arrival_date").count()).first()
+    covered = table.read().where(F.col("arrival_date").between(str(first_date or date.min), str(last_date or date.max)))
+    unmatched = expected.subtract(covered.groupBy("arrival_date").count()).first()
     if unmatched:
         raise IncompleteBackfill(f"{path} does not hold the {unmatched['count']} messages of {unmatched.arrival_date}")
     return table.read()

@@ -21,15 +21,18 @@ def _number_gathered(copies: DataFrame) -> DataFrame:
 
 def _number_spread(copies: DataFrame) -> DataFrame:
     # Packed into a struct, null users and timestamps equal each other in joins too.
+    cell = {"group": F.struct(*_COPY_KEYS), "block": F.struct("kafka_partition", offset_block())}
+    # Copies compress so well that Spark, going by their bytes, would merge the blocks into too few tasks.
+    tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = running(
-        copies.withColumn("group", F.struct(*_COPY_KEYS)),
+        copies.withColumns(cell).repartition(tasks, *cell),
         keys=["group"],
         order=POSITION,
-        block=F.struct("kafka_partition", offset_block()),
+        block=F.col("block"),
         through={"copy_number": total(F.lit(1))},
         overall={"first": lowest(F.struct(*POSITION))},
     )
-    return numbered.drop("group")
+    return numbered.drop(*cell)
 
 
 def number_copies(events: DataFrame, max_gathered: int = MAX_GATHERED_ROWS) -> DataFrame:

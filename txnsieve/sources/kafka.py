@@ -1,6 +1,5 @@
 """Reading topics from a Kafka broker. Needs Spark's `spark-sql-kafka-0-10` package on the class path."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -12,9 +11,6 @@ from txnsieve.operators.classification import with_wall_clock
 
 CONNECTOR = "kafka"
 
-# The connector's code for "the first offset that still exists".
-_EARLIEST = -2
-
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Give the connector's records the columns of an archived topic."""
@@ -24,30 +20,23 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """One topic on a broker. Offsets that have expired or never existed are passed over.
+    """One topic on a broker, from its earliest message. Offsets that have expired or never existed are passed over.
 
     Attributes:
         max_messages_per_trigger: the limit of a micro-batch, over all partitions together.
-        start_positions: the first offset to read for every partition, None meaning its earliest.
-            Without them, all partitions start at their earliest. A checkpoint overrides both.
-        extra_options: further connector options, such as security settings.
+        extra_options: further connector options, such as security settings or other `startingOffsets`.
     """
 
     bootstrap_servers: str
     topic: str = INPUT_TOPIC
     max_messages_per_trigger: int = MESSAGES_PER_TRIGGER
-    start_positions: Mapping[int, int | None] | None = None
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
-        start = "earliest"
-        if self.start_positions:
-            offsets = {part: _EARLIEST if offset is None else offset for part, offset in self.start_positions.items()}
-            start = json.dumps({self.topic: offsets}, sort_keys=True)
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.topic,
-            "startingOffsets": start,
+            "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             **self.extra_options,
         }

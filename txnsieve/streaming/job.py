@@ -24,6 +24,7 @@ from txnsieve.workspace import Folder, new_run_path, scratch
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.1
+STOP_GRACE_SECONDS = 60
 
 # Settings for the private copy of the session in which a stream runs its micro-batches.
 _MICRO_BATCH_SETTINGS = {
@@ -34,6 +35,11 @@ _MICRO_BATCH_SETTINGS = {
 }
 
 
+def _last_batch_id(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress.batchId if progress else None
+
+
 @dataclass(frozen=True)
 class RunningJob:
     """The queries of a started job: `readers` consume its input, and `followers` what the readers write."""
@@ -50,6 +56,17 @@ class RunningJob:
         for query in self.queries:
             query.stop()
 
+    def wind_down(self, grace_seconds: float = STOP_GRACE_SECONDS) -> None:
+        """Stop each query as soon as its current micro-batch is done, or when the grace period is over."""
+        deadline = time.monotonic() + grace_seconds
+        for query in self.queries:
+            done_before = _last_batch_id(query)
+            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+                if _last_batch_id(query) != done_before:
+                    break
+                time.sleep(POLL_SECONDS / 10)
+            query.stop()
+
     def finish(self, interrupted: threading.Event | None = None) -> None:
         """Wait until the input is used up or `interrupted` is set. If one query fails, stop all and raise."""
         interrupted = interrupted or threading.Event()
@@ -57,6 +74,7 @@ class RunningJob:
             while active := [reader for reader in self.readers if reader.isActive]:
                 self.raise_any_failure()
                 if interrupted.is_set():
+                    self.wind_down()
                     return
                 active[0].awaitTermination(POLL_SECONDS)
             self.raise_any_failure()

@@ -1,5 +1,7 @@
 """Judging valid payments as they stream by, against what was learned from the stored ones."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from txnsieve.sinks.batches import AppendOnlyTable
 from txnsieve.sinks.side_outputs import store
 from txnsieve.sources.tables import read_table
 from txnsieve.streaming.job import MicroBatchJob, run_over_input
-from txnsieve.workspace import new_run_path
+from txnsieve.workspace import cached, new_run_path
 
 _ALERTS = (
     "kafka_partition int, kafka_offset bigint, user_id string, event_time timestamp, amount double, "
@@ -21,6 +23,11 @@ _ALERTS = (
 _SCORES = "kafka_partition int, kafka_offset bigint, user_id string, amount double, history_count bigint, score double"
 
 
+def _ready_to_join(events: DataFrame, facts: Lookup) -> AbstractContextManager[DataFrame]:
+    """Cache the events only if joining them to `facts` would otherwise parse the micro-batch twice."""
+    return nullcontext(events) if facts.is_broadcast else cached(events)
+
+
 class AmountAlertJob(MicroBatchJob):
     """Raises one alert for each valid amount far from its user's stored baseline. Routing is not affected."""
 
@@ -41,8 +48,9 @@ class AmountAlertJob(MicroBatchJob):
         self._alerts = AppendOnlyTable(self.folder / "alerts", _ALERTS)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        scored = self._baselines.join(accepted_events(rows, self.policy)).withColumn("z_score", z_score())
-        self._alerts.append(scored.where(F.abs("z_score") > self._max_deviations), batch_id)
+        with _ready_to_join(accepted_events(rows, self.policy), self._baselines) as events:
+            scored = self._baselines.join(events).withColumn("z_score", z_score())
+            self._alerts.append(scored.where(F.abs("z_score") > self._max_deviations), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -59,7 +67,8 @@ class ModelScoringJob(MicroBatchJob):
         self._scores = AppendOnlyTable(self.folder / "scores", _SCORES)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._scores.append(self._model.score(accepted_events(rows, self.policy)), batch_id)
+        with _ready_to_join(accepted_events(rows, self.policy), self._model.profiles) as events:
+            self._scores.append(self._model.score(events), batch_id)
 
     def result(self) -> DataFrame:
         return self._scores.read()
