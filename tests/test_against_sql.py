@@ -1,17 +1,28 @@
 """Every job that SQL can state gives exactly what its statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same, run_sql
 from txnsieve.catalog import CATALOG
-from txnsieve.sql import has_sql
+from txnsieve.sql import has_sql, load_sql
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in CATALOG if has_sql(name)])
-def test_job_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(CATALOG[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_statement(spark, subtests, name, sample_dir, odd_dir, empty_dir):
+    def compare(data_dir: str) -> None:
+        expected = run_sql(load_sql(name), data_dir)
+        assert expected.num_rows or data_dir == empty_dir, "the data gives this job nothing to find"
+        assert_same(CATALOG[name](spark, data_dir), expected)
+
+    # On so few rows a job's time goes into planning, on one core, so the folders are run side by side.
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    with ThreadPoolExecutor() as threads:
+        comparisons = {tables: threads.submit(compare, data_dir) for tables, data_dir in folders.items()}
+    for tables, comparison in comparisons.items():
+        with subtests.test(tables=tables):
+            comparison.result()
 
 
 @pytest.mark.parametrize("name", [name for name in CATALOG if not has_sql(name)])

@@ -19,7 +19,7 @@ from txnsieve.sinks.outputs import KafkaOutputs
 from txnsieve.sources.tables import read_table
 from txnsieve.streaming.job import RunningJob
 from txnsieve.streaming.stateless_routing import IndependentOutputsJob
-from txnsieve.streaming.validator import TransactionJob
+from txnsieve.streaming.validator import TransactionJob, start_live_job
 
 
 @pytest.fixture
@@ -89,6 +89,19 @@ def test_published_payments_show_up_in_the_topic_counts(spark, broker, odd_dir,
     assert int(line.split("|")[3]) == read_table(spark, odd_dir, "txn_history").distinct().count()
 
 
-def test_a_live_job_is_triggered_every_ten_seconds_without_end():
+def test_the_live_job_keeps_running_and_is_triggered_every_ten_seconds(spark, broker, tmp_path):
+    send_payments(broker)
+    (query,) = start_live_job(spark, str(broker), str(tmp_path / "job")).queries
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    first, second = (datetime.fromisoformat(progress.timestamp).timestamp() for progress in query.recentProgress[:2])
+    assert second // 10 > first // 10
+    assert len(messages(broker, "transactions_valid")) + len(messages(broker, "transactions_dlq")) == 244
+
+
+def test_the_stream_command_has_the_same_pace_by_default():
     arguments = parse_arguments(["stream", "--bootstrap-servers", "broker.invalid:9092", "--work-dir", "job"])
     assert (arguments.trigger_seconds, arguments.until_done) == (10, False)

@@ -67,6 +67,15 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, folder):
     assert tuples(table.read(before=10)) == [("a", 1), ("b", 2)]
 
 
+def test_a_keyed_table_reads_only_the_changes_since_its_last_snapshot(spark, folder, tmp_path):
+    table = KeyedTable(folder, PAIR, ["name"])
+    for batch_id, rows in ((99, [("a", 1), ("b", 1)]), (100, [("b", 2), ("c", 2)]), (100, []), (101, [("c", 3)])):
+        table.upsert(frame(spark, PAIR, rows), batch_id)
+    assert tuples(table.read(before=100)) == [("a", 1), ("b", 1)]
+    (tmp_path / "changes" / "micro_batch=99" / "made-up.parquet").write_text("reading this would fail")
+    assert tuples(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_a_replayed_micro_batch_finds_the_state_it_found_before(spark, folder):
     state = CarriedState(folder, PAIR)
     assert tuples(state.before(0)) == []

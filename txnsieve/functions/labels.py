@@ -7,6 +7,7 @@ from txnsieve.functions.times import floor_div
 
 
 def source_label() -> Column:
+    """The source, or the word none without one."""
     return F.coalesce("source", F.lit("none")).alias("source_label")
 
 

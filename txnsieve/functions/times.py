@@ -36,18 +36,22 @@ def next_trigger(instant: Column | str, seconds: int) -> Column:
 
 
 def add_seconds(instant: Column | str, seconds: int) -> Column:
+    """`instant` moved by elapsed time, which daylight saving cannot stretch."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The difference in epoch seconds; negative if `later` is in fact earlier."""
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The exact difference in microseconds."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The calendar date of `instant` in UTC."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 

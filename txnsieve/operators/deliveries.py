@@ -43,6 +43,7 @@ def decode_deliveries(messages: DataFrame, route: str, *members: str) -> DataFra
 
 
 def decode_both_topics(valid: DataFrame, dlq: DataFrame, *members: str) -> DataFrame:
+    """`decode_deliveries` of the valid and the dead-letter topic together."""
     return decode_deliveries(valid, VALID_ROUTE, *members).unionByName(decode_deliveries(dlq, DLQ_ROUTE, *members))
 
 

@@ -24,6 +24,8 @@ _ROW_OVERHEAD_BYTES = 48
 
 
 class Size(NamedTuple):
+    """What `measure` found."""
+
     rows: int
     bytes: int
 

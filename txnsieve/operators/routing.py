@@ -18,6 +18,7 @@ def with_route(events: DataFrame) -> DataFrame:
 
 
 def topic_of_route(valid_topic: str = VALID_TOPIC, dlq_topic: str = DLQ_TOPIC) -> Column:
+    """The `topic` that an event's `route` leads to."""
     return F.when(F.col("route") == VALID_ROUTE, valid_topic).otherwise(dlq_topic).alias("topic")
 
 

@@ -28,10 +28,12 @@ def total(value: Column | str) -> Measure:
 
 
 def highest(value: Column | str) -> Measure:
+    """A maximum, which is null over no rows."""
     return Measure(value, F.max, F.greatest)
 
 
 def lowest(value: Column | str) -> Measure:
+    """A minimum, which is null over no rows."""
     return Measure(value, F.min, F.least)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from txnsieve.sinks.side_outputs import no_rows
 from txnsieve.workspace import Folder
 
+BATCHES_PER_SNAPSHOT = 100
+
 _AFTER_ALL = 2**63 - 1
 
 
@@ -46,9 +48,11 @@ class AppendOnlyTable:
         self.split_by = split_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the table's columns of one micro-batch, unless it is there already."""
         write_once(rows.select(*self.schema.names).write.format("parquet"), self.folder, batch_id, self.split_by)
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
+        """All rows so far, on request with the `micro_batch` that added each."""
         schema = StructType(list(self.schema)).add("micro_batch", "long")
         rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
         return rows.select(*(schema if with_batch_id else self.schema).names)
@@ -64,32 +68,6 @@ class AppendOnlyTable:
         return folder.spark.readStream.schema(stored).option("recursiveFileLookup", True).parquet(folder.path)
 
 
-class KeyedTable:
-    """A table of the latest row per key, for keys whose changes are spread over the whole table.
-
-    An upsert writes only the changed rows, so its cost does not grow with the table; the versions of
-    a key are merged when the table is read.
-    """
-
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
-        self._versions = AppendOnlyTable(folder, schema)
-        self._keys = list(keys)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self._versions.append(rows, batch_id)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one micro-batch upserted."""
-        return self._versions.read_batch(batch_id)
-
-    def read(self, before: int = _AFTER_ALL) -> DataFrame:
-        """The table as it is now, or as micro-batch `before` found it."""
-        versions = self._versions.read(with_batch_id=True).where(F.col("micro_batch") < before)
-        values = [name for name in self._versions.schema.names if name not in self._keys]
-        latest = F.max_by(F.struct(*values), "micro_batch").alias("_latest")
-        return versions.groupBy(*self._keys).agg(latest).select(*self._keys, "_latest.*")
-
-
 class CarriedState:
     """A table that each micro-batch hands to the next.
 
@@ -102,10 +80,14 @@ class CarriedState:
         self._schema = StructType.fromDDL(schema)
         self._saved_in_this_run: list[Folder] = []
 
+    def last_saved_before(self, batch_id: int) -> int | None:
+        """The number of the last earlier micro-batch that saved a state."""
+        saved = (int(name.partition("=")[2]) for name in self._folder.names())
+        return max((number for number in saved if number < batch_id), default=None)
+
     def before(self, batch_id: int) -> DataFrame:
         """The state that the last earlier micro-batch saved; empty if there is none."""
-        saved = (int(name.partition("=")[2]) for name in self._folder.names())
-        previous = max((number for number in saved if number < batch_id), default=None)
+        previous = self.last_saved_before(batch_id)
         if previous is None:
             return no_rows(self._folder.spark, self._schema)
         return self._read(self._folder / _batch_name(previous))
@@ -129,6 +111,41 @@ class CarriedState:
         return version.spark.read.schema(self._schema).parquet(version.path)
 
 
+class KeyedTable:
+    """A table of the latest row per key, for keys whose changes are spread over the whole table.
+
+    An upsert writes only the changed rows, and now and then a snapshot of all. A read merges the last
+    snapshot with the changes since. So a write seldom grows with the table, and a read not with its age.
+    """
+
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
+        self._changes = AppendOnlyTable(folder / "changes", schema)
+        self._snapshots = CarriedState(folder / "snapshots", schema)
+        self._keys = list(keys)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace or add the rows of one micro-batch, of which there must be one per key."""
+        self._changes.append(rows, batch_id)
+        if batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            self._snapshots.save(self.read(before=batch_id + 1), batch_id)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch upserted."""
+        return self._changes.read_batch(batch_id)
+
+    def read(self, before: int = _AFTER_ALL) -> DataFrame:
+        """The table as it is now, or as micro-batch `before` found it."""
+        written_by = F.col("micro_batch")
+        versions = self._changes.read(with_batch_id=True).where(written_by < before)
+        snapshot_id = self._snapshots.last_saved_before(before)
+        if snapshot_id is not None:
+            snapshot = self._snapshots.before(before).withColumn("micro_batch", F.lit(snapshot_id))
+            versions = versions.where(written_by > snapshot_id).unionByName(snapshot)
+        values = [name for name in self._changes.schema.names if name not in self._keys]
+        latest = F.max_by(F.struct(*values), written_by).alias("_latest")
+        return versions.groupBy(*self._keys).agg(latest).select(*self._keys, "_latest.*")
+
+
 def add_once(
     stored: DataFrame,
     changes: DataFrame,

@@ -22,6 +22,8 @@ from txnsieve.workspace import Folder
 
 
 class Outputs(Protocol):
+    """What a routing job needs from the place where its messages go."""
+
     def send(self, messages: DataFrame, batch_id: int) -> None:
         """Deliver one micro-batch of outgoing messages."""
 

@@ -65,13 +65,17 @@ class Replay:
         sliced = rows.withColumn("_period", period).select(*rows.columns, _slice_of(F.col("_period"), cuts))
         dealt = sliced.repartitionById((len(cuts) + 1) * files_per_slice, file_number)
         dealt.write.partitionBy("slice").parquet(target.path)
+        _line_up(target, files_per_slice)
 
-        in_order = sorted(target.names(), key=lambda name: int(name.removeprefix("slice=")))
-        for modified, name in enumerate(in_order, start=int(time.time()) - len(in_order)):
-            piece = target / name
-            for number in range(len(piece.names()), files_per_slice):
-                piece.write_file(f"empty-{number}", "")
-            piece.set_files_modified(modified)
+
+def _line_up(slices: Folder, files_per_slice: int) -> None:
+    """Date the slices a second apart, and fill each up with empty files, which count towards a trigger's limit."""
+    in_order = sorted(slices.names(), key=lambda name: int(name.removeprefix("slice=")))
+    for modified, name in enumerate(in_order, start=int(time.time()) - len(in_order)):
+        piece = slices / name
+        for number in range(len(piece.names()), files_per_slice):
+            piece.write_file(f"empty-{number}", "")
+        piece.set_files_modified(modified)
 
 
 def _even_cuts(rows: DataFrame, period: Column, slice_count: int) -> list[int]:

@@ -7,10 +7,12 @@ from txnsieve.schemas import POSITION, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies. It may be one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

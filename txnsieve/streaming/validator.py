@@ -6,15 +6,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnsieve.config import DEFAULT_POLICY, Policy
+from txnsieve.config import DEFAULT_POLICY, TRIGGER_SECONDS, Policy
 from txnsieve.operators.classification import reject_duplicates, with_wall_clock
 from txnsieve.operators.routing import with_outgoing_message, with_route
 from txnsieve.plans.reporting.batches import detail_lines
 from txnsieve.schemas import POSITION, SINK_MEMBERS
-from txnsieve.sinks.outputs import FolderOutputs, Outputs
+from txnsieve.sinks.outputs import FolderOutputs, KafkaOutputs, Outputs
+from txnsieve.sources.kafka import KafkaSource
 from txnsieve.sources.tables import read_table
 from txnsieve.streaming import console
-from txnsieve.streaming.job import MicroBatchJob, replay_input, replayed
+from txnsieve.streaming.job import MicroBatchJob, RunningJob, replay_input, replayed
 from txnsieve.streaming.window_report import BatchReport
 from txnsieve.workspace import cached, new_run_path
 
@@ -70,6 +71,12 @@ class TransactionJob(RoutingJob):
             self.report.add(classified, batch_id)
 
 
+def start_live_job(spark: SparkSession, bootstrap_servers: str, path: str) -> RunningJob:
+    """Start the main job between the default topics of a broker, at the default pace. It runs until stopped."""
+    job = TransactionJob(spark, path, outputs=KafkaOutputs(spark, bootstrap_servers))
+    return job.start(KafkaSource(bootstrap_servers).stream(spark), TRIGGER_SECONDS)
+
+
 def transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the input topic through the main job and read every message back from the two outputs."""
     return replay_input(TransactionJob, spark, data_dir)
@@ -80,7 +87,7 @@ def live_clock_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fed from the archive, this shows what a live consumer would make of that backlog today: whatever
     is older than the lateness limit goes to the dead-letter output. To run it without end on live
-    topics, at the usual pace, use `txnsieve stream --bootstrap-servers`.
+    topics, use `start_live_job` or `txnsieve stream --bootstrap-servers`.
     """
     job = TransactionJob(spark, new_run_path(spark, "live-clock"))
     with replayed(read_table(spark, data_dir, "txn_messages")) as stream:
