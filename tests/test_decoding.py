@@ -7,15 +7,22 @@ from datetime import UTC, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.building import by_offset, payload, topic
 from tests.comparing import tuples
-from txnsieve.operators.decoding import decode, with_member_types
+from txnsieve.functions.json_text import last_of_each_name
+from txnsieve.operators.decoding import decode, with_shape
 from txnsieve.schemas import PAYLOAD_MEMBERS
 
 NOT_OBJECTS = [None, "", " ", "null", "7", "words", "[]", f"[{payload()}]", json.dumps(payload())]
 
 
+def with_member_types(messages: DataFrame) -> DataFrame:
+    return with_shape(messages).withColumn("member_types", F.map_from_entries(last_of_each_name(F.col("shape"))))
+
+
 def test_anything_but_an_object_gives_nulls_and_keeps_its_row(spark):
     decoded = decode(topic(spark, NOT_OBJECTS))
     assert tuples(decoded, *PAYLOAD_MEMBERS, "event_time") == [(None,) * 5] * len(NOT_OBJECTS)

@@ -34,18 +34,21 @@ def _type_of(marked_value: Column) -> Column:
     )
 
 
-def marked_members(json: Column | str) -> Column:
-    """The top-level members as a map with marked values, repeated names included; null unless `json` is an object."""
-    return F.from_json(mark_strings(json), "map<string,string>", _STRICT_READ_OPTIONS)
-
-
-def member_types(members: Column) -> Column:
-    """Turn `marked_members` into a map from name to JSON type. Of a repeated name the last counts."""
-    names = F.array_distinct(F.map_keys(members))
-    backwards = F.reverse(F.map_entries(members))
-    last_of_each = F.transform(names, lambda name: backwards[F.array_position(backwards["key"], name) - 1])
-    unique = F.when(F.size(names) == F.size(members), members).otherwise(F.map_from_entries(last_of_each))
-    return F.transform_values(unique, lambda _, value: _type_of(value))
+def shape_of(json: Column | str) -> Column:
+    """The (field_name, json_type) of every top-level member, in order; null unless `json` is an object."""
+
+    def typed(member: Column) -> Column:
+        return F.struct(member["key"].alias("field_name"), _type_of(member["value"]).alias("json_type"))
+
+    members = F.from_json(mark_strings(json), "map<string,string>", _STRICT_READ_OPTIONS)
+    return F.transform(F.map_entries(members), typed)
+
+
+def last_of_each_name(shape: Column) -> Column:
+    """The members of a shape that count: of a repeated name, only the last."""
+    names, backwards = F.array_distinct(shape["field_name"]), F.reverse(shape)
+    last_of_each = F.transform(names, lambda name: backwards[F.array_position(backwards["field_name"], name) - 1])
+    return F.when(F.size(names) == F.size(shape), shape).otherwise(last_of_each)
 
 
 def _shortest_scientific(number: Column) -> Column:

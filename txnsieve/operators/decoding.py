@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnsieve.functions.json_text import mark_strings, marked_members, member_types, utf8_text
+from txnsieve.functions.json_text import mark_strings, shape_of, utf8_text
 from txnsieve.functions.times import parse_event_time, parse_instant
 from txnsieve.operators.evaluation import with_costly_columns, with_fields_of
 from txnsieve.schemas import PAYLOAD_MEMBERS, ddl
@@ -67,7 +67,6 @@ def decode(messages: DataFrame) -> DataFrame:
     return decode_payloads(messages.withColumn("raw_json", utf8_text("kafka_value")))
 
 
-def with_member_types(messages: DataFrame) -> DataFrame:
-    """Add `member_types`, a map from each top-level name to its JSON type; null if the value is no object."""
-    listed = with_costly_columns(messages, _members=marked_members(utf8_text("kafka_value")))
-    return with_costly_columns(listed, member_types=member_types(F.col("_members"))).drop("_members")
+def with_shape(messages: DataFrame) -> DataFrame:
+    """Add each payload's `shape`: the names and JSON types of its members, or null if it is no object."""
+    return with_costly_columns(messages, shape=shape_of(utf8_text("kafka_value")))

@@ -1,64 +1,54 @@
-"""Matching payloads against the registered versions of the payload schema."""
+"""Matching payloads against the registered versions of the payload schema.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+Payloads come in few shapes, so each distinct shape is matched once and the result joined back.
+"""
 
-from txnsieve.operators.decoding import with_member_types
-from txnsieve.operators.evaluation import with_costly_columns
-from txnsieve.operators.lookup import Lookup, is_small_enough_for_a_plan
-from txnsieve.schemas import POSITION
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from txnsieve.functions.json_text import last_of_each_name
+from txnsieve.operators.decoding import with_shape
+from txnsieve.operators.lookup import Lookup
+from txnsieve.workspace import materialize
 
-def _fit(version: Column, missing: Column, mistyped: Column, unknown: Column) -> Column:
-    """How well a version fits, as a value that is greatest for the fewest problems and then the newest version."""
-    counts = {"missing_count": missing, "mistyped_count": mistyped, "unknown_count": unknown}
-    return F.struct(
-        (-(missing + mistyped + unknown)).alias("score"),
-        version.alias("schema_version"),
-        *[count.cast("int").alias(name) for name, count in counts.items()],
-    )
+_PROBLEMS = ("missing_count", "mistyped_count", "unknown_count")
 
 
-def _match_in_place(payloads: DataFrame, registry: DataFrame) -> DataFrame:
-    # The registry is one array value. An expression per field would outgrow what the JVM is willing to compile.
-    versions = registry.groupBy("schema_version").agg(
-        F.map_from_entries(F.collect_set(F.struct("field_name", "json_type"))).alias("types"),
-        F.collect_set(F.when(F.col("is_required"), F.col("field_name"))).alias("required"),
-    )
-    all_versions = versions.agg(F.collect_list(F.struct("*"))).scalar()
+def _count_problems(shapes: DataFrame, registry: DataFrame) -> DataFrame:
+    """The three problem counts of each shape under every version that could be its best."""
+    versions = materialize(registry.groupBy("schema_version").agg(F.count_if("is_required").alias("required")))
+    sized = shapes.withColumn("members", last_of_each_name(F.col("shape"))).withColumn("size", F.size("members"))
+    members = sized.select("shape_id", "size", F.inline("members").alias("field_name", "found"))
+    listed = Lookup(registry, ["field_name"]).join(members, spread_by=["shape_id"])
 
-    def count_problems(version: Column) -> Column:
-        problems = {
-            "missing": F.array_except(version["required"], F.map_keys("valued")),
-            "mistyped": F.map_filter("valued", lambda name, found: version["types"][name] != found),
-            "unknown": F.map_filter("member_types", lambda name, _: version["types"][name].isNull()),
-        }
-        counts = [F.size(found).alias(kind) for kind, found in problems.items()]
-        return F.struct(version["schema_version"].alias("version"), *counts)
+    # A version that lists none of a shape's members can win only by requiring the least, so that one always runs.
+    leanest = versions.agg(F.max_by("schema_version", F.struct(-F.col("required"), "schema_version"))).scalar()
+    fallback = sized.select("shape_id", "size", leanest.alias("schema_version"))
+    candidates = listed.unionByName(fallback, allowMissingColumns=True)
 
-    def fit(counted: Column) -> Column:
-        return _fit(counted["version"], counted["missing"], counted["mistyped"], counted["unknown"])
-
-    valued = with_costly_columns(payloads, valued=F.map_filter("member_types", lambda _, found: found != "null"))
-    best_fit = F.array_max(F.transform(F.transform("versions", count_problems), fit))
-    offered = valued.withColumn("versions", all_versions)
-    return offered.withColumn("fit", F.when(F.isnotnull("member_types"), best_fit))
+    has_value = F.col("found") != "null"
+    return (
+        Lookup(versions, ["schema_version"])
+        .join(candidates, spread_by=["shape_id"])
+        .groupBy("shape_id", "schema_version")
+        .agg(
+            (F.max("required") - F.count_if(has_value & F.col("is_required"))).alias("missing_count"),
+            F.count_if(has_value & (F.col("found") != F.col("json_type"))).alias("mistyped_count"),
+            (F.max("size") - F.count("found")).alias("unknown_count"),
+        )
+    )
 
 
-def _match_joined(payloads: DataFrame, registry: DataFrame) -> DataFrame:
-    # A version's absent fields matter too, so each payload is offered to the required and the optional ones.
-    objects = payloads.where(F.isnotnull("member_types"))
-    offers = objects.select(*POSITION, "member_types", F.explode(F.lit([True, False])).alias("is_required"))
-    found = F.try_element_at("member_types", F.col("field_name"))
-    has_value = F.coalesce(found, F.lit("null")) != "null"
-    fit = _fit(
-        F.col("schema_version"),
-        missing=F.count_if(F.col("is_required") & ~has_value),
-        mistyped=F.count_if(has_value & (found != F.col("json_type"))),
-        unknown=F.max(F.size("member_types")) - F.count(found),
-    )
-    fits = Lookup(registry, ["is_required"]).join(offers).groupBy(*POSITION, "schema_version").agg(fit.alias("fit"))
-    return payloads.join(fits.groupBy(*POSITION).agg(F.max("fit").alias("fit")), list(POSITION), "left")
+def _best_fits(payloads: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each distinct `shape`, the version with the fewest problems, the newest on a tie."""
+    distinct = payloads.select("shape").where(F.isnotnull("shape")).distinct()
+    shapes = materialize(distinct.withColumn("shape_id", F.monotonically_increasing_id()))
+    problems = sum(map(F.col, _PROBLEMS))
+    counts = [F.col(name).cast("int").alias(name) for name in _PROBLEMS]
+    fit = F.struct("schema_version", *counts, (problems == 0).alias("conforms"))
+    best = F.max_by(fit, F.struct(-problems, "schema_version")).alias("best")
+    fits = _count_problems(shapes, registry).groupBy("shape_id").agg(best)
+    return shapes.join(fits, "shape_id").select("shape", "best.*")
 
 
 def match_schema_versions(messages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -66,8 +56,9 @@ def match_schema_versions(messages: DataFrame, registry: DataFrame) -> DataFrame
 
     Problems are required fields that are absent or null, listed fields of another type, and members
     that the version does not list. Version and counts are null if the value is no JSON object or the
-    registry is empty. A registry of ordinary size is applied without a shuffle; a larger one is joined.
+    registry is empty.
     """
-    match = _match_in_place if is_small_enough_for_a_plan(registry) else _match_joined
-    conforms = F.col("fit.score").eqNullSafe(0).alias("conforms")
-    return match(with_member_types(messages), registry).select(*messages.columns, "fit.*", conforms).drop("score")
+    payloads = materialize(with_shape(messages))
+    matched = Lookup(materialize(_best_fits(payloads, registry)), ["shape"]).join(payloads, "left")
+    conforms = F.coalesce("conforms", F.lit(False)).alias("conforms")
+    return matched.select(*messages.columns, "schema_version", *_PROBLEMS, conforms)

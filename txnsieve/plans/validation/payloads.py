@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnsieve.functions.json_text import utf8_text
-from txnsieve.operators.decoding import with_member_types
+from txnsieve.functions.json_text import last_of_each_name, utf8_text
+from txnsieve.operators.decoding import with_shape
 from txnsieve.operators.schema_registry import match_schema_versions
 from txnsieve.schemas import PAYLOAD_MEMBERS, POSITION
 from txnsieve.sinks.side_outputs import store
@@ -14,23 +14,25 @@ from txnsieve.workspace import materialize, new_run_path
 
 def profile_fields(messages: DataFrame) -> DataFrame:
     """Frequency and first and last arrival of every top-level name and JSON type among the object payloads."""
-    objects = with_member_types(messages).where(F.isnotnull("member_types"))
-    # One nameless entry per payload counts the payloads themselves in the same pass.
-    entries = F.concat(F.map_entries("member_types"), F.array(F.lit(None)))
-    members = objects.select("kafka_timestamp", F.inline(entries).alias("field_name", "json_type"))
-    counts = materialize(
-        members.groupBy("field_name", "json_type").agg(
-            F.count("*").alias("message_count"),
+    objects = with_shape(messages).where(F.isnotnull("shape"))
+    shapes = materialize(
+        objects.groupBy("shape").agg(
+            F.count("*").alias("messages"),
             F.min("kafka_timestamp").alias("first_seen"),
             F.max("kafka_timestamp").alias("last_seen"),
         )
     )
-    object_count = counts.where(F.isnull("field_name")).select("message_count").scalar()
-    return counts.where(F.isnotnull("field_name")).select(
+    members = shapes.select("messages", "first_seen", "last_seen", F.inline(last_of_each_name(F.col("shape"))))
+    fields = members.groupBy("field_name", "json_type").agg(
+        F.sum("messages").alias("message_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return fields.select(
         "field_name",
         "json_type",
         "message_count",
-        (F.col("message_count") / object_count).alias("message_share"),
+        (F.col("message_count") / shapes.agg(F.sum("messages")).scalar()).alias("message_share"),
         "first_seen",
         "last_seen",
         F.col("field_name").isin(*PAYLOAD_MEMBERS).alias("is_declared"),
@@ -42,7 +44,7 @@ def check_conformance(messages: DataFrame, registry: DataFrame, path: str) -> Da
 
     The `conforms=false` folder under `path` is the quarantine; only there is the raw text kept.
     """
-    findings = match_schema_versions(messages, registry).select(
+    findings = match_schema_versions(messages.select(*POSITION, "kafka_value"), registry).select(
         *POSITION,
         "schema_version",
         "missing_count",

@@ -20,6 +20,7 @@ from txnsieve.workspace import Folder
 
 ROWS_PER_CORE_AND_TRIGGER = 1_000_000
 MIN_ROWS_PER_FILE = 10_000
+MAX_ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,9 @@ class Replay:
         cores, row_count = rows.sparkSession.sparkContext.defaultParallelism, rows.count()
         limit = self.max_rows_per_trigger or cores * ROWS_PER_CORE_AND_TRIGGER
         slice_count = max(self.min_triggers, math.ceil(row_count / limit))
-        files_per_slice = max(1, min(cores, row_count // slice_count // MIN_ROWS_PER_FILE))
+        # One file per core, but none tiny, and none huge because a cluster has yet to grow to its size.
+        slice_rows = row_count // slice_count
+        files_per_slice = max(1, min(cores, slice_rows // MIN_ROWS_PER_FILE), slice_rows // MAX_ROWS_PER_FILE)
 
         period = period_number(self.time_column, self.period_seconds)
         cuts = _even_cuts(rows, period, slice_count)
