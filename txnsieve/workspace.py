@@ -29,6 +29,11 @@ class Folder:
         child._location = self._new_location(child.path)
         return child
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, for readers that do not know Spark's default file system."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -43,6 +48,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def fresh(self, prefix: str) -> Folder:
         """A subfolder under a name nobody has used. Only such folders, and their parts, can be discarded."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -63,11 +72,11 @@ class Folder:
             raise PermissionError(f"{self.path} was not made by this run")
         self._files.delete(self._location, True)
 
-    def write_file(self, name: str, text: str) -> None:
+    def write_file(self, name: str, content: str | bytes) -> None:
         """Write a small new file, such as a marker or a metrics record."""
         stream = self._files.create(self._new_location(self._location, name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
