@@ -14,6 +14,8 @@ Unusual input:
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from txnsieve.llm.tables import store
 from txnsieve.operators.evaluation import with_costly_columns
 from txnsieve.workspace import scratch
 
+_BLANKS = " \t\r"
+
 
 @dataclass(frozen=True)
 class CharacterSets(Measure):
@@ -81,7 +85,9 @@ def _lines(text: str) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    """`btrim` walks through a whole string, so it is kept for the lines that need it."""
+    is_padded = reduce(or_, [line.startswith(blank) | line.endswith(blank) for blank in _BLANKS])
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _rewritten(rows: DataFrame) -> DataFrame:
