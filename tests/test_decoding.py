@@ -35,6 +35,20 @@ def test_a_payload_cut_off_anywhere_gives_nulls(spark):
     assert set(tuples(decoded, *PAYLOAD_MEMBERS)) == {(None,) * 4}
 
 
+def test_a_payload_beyond_the_limits_of_the_json_parser_is_unreadable_and_keeps_its_text(spark):
+    def with_member(member: str) -> str:
+        return f"{payload()[:-1]}, {member}}}"
+
+    def extremes(digits: int, depth: int, name_length: int) -> list[str]:
+        members = [f'"amount": {"1" * digits}', f'"tags": {"[" * depth}{"]" * depth}', f'"{"n" * name_length}": 1']
+        return [*map(with_member, members)]
+
+    within, beyond = extremes(900, 900, 40_000), extremes(1_200, 1_200, 60_000)
+    decoded = decode(topic(spark, [*within, *beyond, with_member('"user_id": 1e400')]))
+    assert by_offset(decoded, "user_id") == ["ann"] * 3 + [None] * 3 + ['"Infinity"']
+    assert by_offset(decoded, "raw_json")[3:6] == beyond
+
+
 def test_only_numbers_and_three_names_are_amounts_and_a_bad_one_spares_the_rest(spark):
     written = {
         "12": 12.0,

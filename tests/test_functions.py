@@ -41,8 +41,10 @@ def test_amounts_are_written_with_the_fewest_digits_that_restore_them(spark):
     draw = Random(2)
     amounts = [4200.0, 5e-4, 1e7, 2e23, 1e23, 0.1 + 0.2]
     amounts += [float(f"{draw.randrange(1, 10**digits)}e{power}") for digits in (2, 17) for power in range(-20, 40)]
+    amounts += [sign * 2.0**power for sign in (1, -1) for power in range(-80, -9)] + [0.0]
     values = evaluate(spark, "amount double", amounts, json_object(["amount"]))
     assert values[:4] == ['{"amount":4200.0}', '{"amount":5.0E-4}', '{"amount":1.0E7}', '{"amount":2.0E23}']
+    assert values[amounts.index(2.0**-44)] == '{"amount":5.684341886080802E-14}'
     for amount, value in zip(amounts, values, strict=True):
         written, shortest = json.loads(value, parse_float=Decimal)["amount"], Decimal(repr(amount))
         assert float(written) == amount

@@ -1,6 +1,7 @@
 """Reading and writing the JSON text of messages."""
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,14 +54,18 @@ def last_of_each_name(shape: Column) -> Column:
 
 def _shortest_scientific(number: Column) -> Column:
     spellings = [F.format_string(f"%.{decimals}E", number) for decimals in (14, 15)]
+    # Above a power of two the doubles lie twice as far apart, so rounding up may restore it where rounding does not.
+    digits, exponent = (F.split_part(spellings[-1], F.lit("E"), F.lit(part)) for part in (1, 2))
+    last_digit = F.when(number < 0, Decimal("-1E-15")).otherwise(Decimal("1E-15"))
+    spellings.append(F.concat((digits.try_cast("decimal(16,15)") + last_digit).cast("string"), F.lit("E"), exponent))
     exact = [F.when(spelling.cast("double") == number, spelling) for spelling in spellings]
-    return F.regexp_replace(F.coalesce(*exact, number.cast("string")), r"(\.\d+?)0*E\+", "$1E")
+    return F.regexp_replace(F.coalesce(*exact, number.cast("string")), r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
 
 
 def json_object(columns: Iterable[str]) -> Column:
     """The named columns, among them `amount`, as compact JSON: nulls left out, times in UTC milliseconds."""
     json = F.to_json(F.struct(*columns), _WRITE_OPTIONS)
     amount, name = F.col("amount"), F.lit('"amount":')
-    # Before version 19, Java prints some huge numbers with spare digits: 2e23 as 1.9999999999999998E23.
+    # Before version 19, Java prints some huge or tiny numbers with spare digits: 2e23 as 1.9999999999999998E23.
     respelled = F.replace(json, F.concat(name, amount.cast("string")), F.concat(name, _shortest_scientific(amount)))
-    return F.when(F.abs(amount) >= 1e15, respelled).otherwise(json)
+    return F.when(~F.abs(amount).between(1e-3, 1e15) & (amount != 0), respelled).otherwise(json)
