@@ -42,6 +42,11 @@ def decode_deliveries(messages: DataFrame, route: str, *members: str) -> DataFra
     return decoded.withColumn("is_readable", is_readable)
 
 
+def letter_texts(dlq: DataFrame) -> DataFrame:
+    """The `raw_json` inside each dead letter by its place in the topic, to be attached once all is decided."""
+    return decode_deliveries(dlq, DLQ_ROUTE, "raw_json").select(*SINK_POSITION, "raw_json")
+
+
 def decode_both_topics(valid: DataFrame, dlq: DataFrame, *members: str) -> DataFrame:
     """`decode_deliveries` of the valid and the dead-letter topic together."""
     return decode_deliveries(valid, VALID_ROUTE, *members).unionByName(decode_deliveries(dlq, DLQ_ROUTE, *members))

@@ -46,7 +46,7 @@ def apply_fixes(copies: DataFrame, fixes: DataFrame, *carry: str) -> DataFrame:
         copies.join(patches, list(SINK_POSITION), "left"),
         POSITION,
         WRITE_ORDER,
-        (*PAYLOAD_MEMBERS, "error_reason", *carry),
+        (*PAYLOAD_MEMBERS, "error_reason", *[name for name in carry if name not in WRITE_ORDER]),
         fix_count=F.sum(F.zeroifnull("fix_count")),
         first_fixed_at=F.min("first_fixed_at"),
         **{name: F.max(name) for name in NEW_VALUES},

@@ -1,14 +1,18 @@
 """Matching payloads against the registered versions of the payload schema.
 
-Payloads come in few shapes, so each distinct shape is matched once and the result joined back.
+A registry of ordinary size is compiled into one projection. Against a larger one, each distinct shape
+of payload is matched once and the result joined back.
 """
 
-from pyspark.sql import DataFrame
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnsieve.functions.json_text import last_of_each_name
 from txnsieve.operators.decoding import with_shape
-from txnsieve.operators.lookup import Lookup
+from txnsieve.operators.evaluation import with_costly_columns
+from txnsieve.operators.lookup import Lookup, is_small_enough_for_a_plan
 from txnsieve.workspace import materialize
 
 _PROBLEMS = ("missing_count", "mistyped_count", "unknown_count")
@@ -51,6 +55,36 @@ def _best_fits(payloads: DataFrame, registry: DataFrame) -> DataFrame:
     return shapes.join(fits, "shape_id").select("shape", "best.*")
 
 
+def _match_compiled(payloads: DataFrame, fields: list[Row]) -> DataFrame:
+    """Add the best version, its problem counts and `conforms`, for the rows of a registry that is not empty."""
+
+    def among(found: str, wanted: list[str]) -> Column:
+        return F.size(F.array_intersect(found, F.lit(wanted).cast("array<string>")))
+
+    def fit(version: int, listed: list[Row]) -> Column:
+        names, required = [row.field_name for row in listed], [row.field_name for row in listed if row.is_required]
+        counts = [
+            len(required) - among("_given", required),
+            among("_given", names) - among("_typed", [f"{row.json_type} {row.field_name}" for row in listed]),
+            F.size("_members") - among("_members.field_name", names),
+        ]
+        named = [count.alias(name) for count, name in zip(counts, _PROBLEMS)]
+        return F.struct(F.lit(version).cast("bigint").alias("schema_version"), *named)
+
+    def ranked(one: Column) -> Column:
+        return F.struct((-sum(one[name] for name in _PROBLEMS)).alias("merit"), one.alias("fit"))
+
+    members = with_costly_columns(payloads, _members=last_of_each_name(F.col("shape")))
+    given = F.filter("_members", lambda member: member["json_type"] != "null")
+    typed = F.transform(given, lambda member: F.concat_ws(" ", member["json_type"], member["field_name"]))
+    described = with_costly_columns(members, _given=given["field_name"], _typed=typed)
+
+    versions = groupby(sorted(fields, key=lambda row: row.schema_version), lambda row: row.schema_version)
+    fits = F.array(*[fit(version, list(listed)) for version, listed in versions])
+    matched = with_costly_columns(described, _best=F.when(F.isnotnull("shape"), F.array_max(F.transform(fits, ranked))))
+    return matched.select(*payloads.columns, "_best.fit.*", (F.col("_best.merit") == 0).alias("conforms"))
+
+
 def match_schema_versions(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the best-fitting `schema_version`, its three problem counts and `conforms` to topic messages.
 
@@ -58,7 +92,10 @@ def match_schema_versions(messages: DataFrame, registry: DataFrame) -> DataFrame
     that the version does not list. Version and counts are null if the value is no JSON object or the
     registry is empty.
     """
-    payloads = materialize(with_shape(messages))
-    matched = Lookup(materialize(_best_fits(payloads, registry)), ["shape"]).join(payloads, "left")
+    payloads = with_shape(messages)
+    if is_small_enough_for_a_plan(registry) and (fields := registry.collect()):
+        matched = _match_compiled(payloads, fields)
+    else:
+        matched = Lookup(materialize(_best_fits(payloads, registry)), ["shape"]).join(payloads, "left")
     conforms = F.coalesce("conforms", F.lit(False)).alias("conforms")
     return matched.select(*messages.columns, "schema_version", *_PROBLEMS, conforms)

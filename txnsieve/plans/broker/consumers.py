@@ -21,6 +21,9 @@ _BLOCK = ["kafka_partition", "block"]
 # Far more partitions than a broker can give one topic; their numbers take 4 MB.
 MAX_PARTITIONS = 1_000_000
 
+# The commit times of a partition and minute that are held in one array.
+LISTED_COMMITS = 128
+
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each group's latest commit per partition; of simultaneous ones the highest."""
@@ -70,11 +73,34 @@ def current_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _first_seen_by(moments: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each message's offset, dated to the first commit of its minute that sees it, or else to the minute's end.
+
+    That leaves about one time per commit and minute, however many messages there are. Only in a minute
+    with more commits than are listed do the later messages keep their own times.
+    """
+    keys = ["kafka_partition", "minute"]
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("committed_at"))
+    numbered = moments.withColumn("minute", period_number("committed_at", MINUTE)).withColumn("turn", turn)
+    listed = numbered.where(F.col("turn") <= LISTED_COMMITS).groupBy(*keys)
+    schedule = Lookup(materialize(listed.agg(F.collect_list("committed_at").alias("times"))), keys)
+
+    arrival = F.col("kafka_timestamp")
+    log = messages.select(*POSITION, arrival, period_number(arrival, MINUTE).alias("minute"))
+    seen_at = F.coalesce(
+        F.array_min(F.filter("times", lambda time: time >= arrival)),
+        F.when(F.array_size("times") == LISTED_COMMITS, arrival),
+        F.timestamp_seconds((F.col("minute") + 1) * MINUTE),
+    )
+    return schedule.join(log, "left").select("kafka_partition", seen_at.alias("committed_at"), "kafka_offset")
+
+
 def _log_ends(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """The end of a partition's log at each moment that someone committed there: an as-of join by running maximum."""
-    appends = messages.select("kafka_partition", F.col("kafka_timestamp").alias("committed_at"), "kafka_offset")
-    moments = (
-        appends.unionByName(commits.select("kafka_partition", "committed_at"), allowMissingColumns=True)
+    committed = commits.select("kafka_partition", "committed_at").distinct()
+    moments = materialize(
+        _first_seen_by(committed, messages)
+        .unionByName(committed, allowMissingColumns=True)
         .groupBy("kafka_partition", "committed_at")
         .agg((F.max("kafka_offset") + 1).alias("next_offset"), F.bool_or(F.isnull("kafka_offset")).alias("is_commit"))
     )

@@ -16,13 +16,15 @@ from txnsieve.schemas import POSITION
 from txnsieve.sources.tables import read_payloads, read_table, read_topics
 from txnsieve.workspace import materialize
 
+PEEKED_MESSAGES = 20
+
 
 def _with_topic_names(topics: Mapping[str, DataFrame]) -> DataFrame:
     named = [messages.withColumn("topic", F.lit(topic)) for topic, messages in topics.items()]
     return reduce(DataFrame.unionByName, named)
 
 
-def peek(topics: Mapping[str, DataFrame], count: int = 20) -> DataFrame:
+def peek(topics: Mapping[str, DataFrame], count: int = PEEKED_MESSAGES) -> DataFrame:
     """The `count` oldest messages of each topic, as text. Each task keeps only its own oldest; nothing is sorted."""
     order = ["kafka_timestamp", *POSITION]
     oldest = _with_topic_names({topic: messages.orderBy(*order).limit(count) for topic, messages in topics.items()})

@@ -7,8 +7,15 @@ from txnsieve.config import DEFAULT_POLICY, DLQ_ROUTE, INVALID_SOURCE, INVALID_T
 from txnsieve.functions.checks import amount_in_range, is_blank
 from txnsieve.functions.labels import letter_reason
 from txnsieve.functions.times import DAY, HOUR, floor_time, micros_between
-from txnsieve.operators.deliveries import decode_both_topics, decode_deliveries, settle_origins
+from txnsieve.operators.deliveries import (
+    SINK_POSITION,
+    decode_both_topics,
+    decode_deliveries,
+    letter_texts,
+    settle_origins,
+)
 from txnsieve.operators.letters import apply_fixes, dead_letters
+from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.ranking import exact_median, ranked_values
 from txnsieve.schemas import PAYLOAD_MEMBERS, POSITION
 from txnsieve.sources.tables import read_output_topics, read_payloads, read_table
@@ -91,15 +98,17 @@ def group_bad_values(dlq: DataFrame) -> DataFrame:
 
 def sample_letters(dlq: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of `size` letters per reason. Lots are hashes of the origin, so a seed always draws alike."""
-    letters = dead_letters(dlq, "raw_json", "error_reason")
-    letters = materialize(letters.select(letter_reason().alias("reason"), *POSITION, "raw_json"))
+    letters = dead_letters(dlq, "error_reason").select(letter_reason().alias("reason"), *POSITION, *SINK_POSITION)
+    letters = materialize(letters)
     by_lot = Window.partitionBy("reason").orderBy(F.xxhash64(F.lit(seed), *POSITION), *POSITION)
-    numbered = letters.select("reason", F.row_number().over(by_lot).alias("draw_number"), *POSITION, "raw_json")
+    drawn = letters.withColumn("draw_number", F.row_number().over(by_lot)).where(F.col("draw_number") <= size)
+    texts = letter_texts(Lookup(drawn.select(*SINK_POSITION).toDF(*POSITION), POSITION).join(dlq, "left_semi"))
     strata = letters.groupBy("reason").agg(
         F.count("*").alias("reason_count"),
         (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("sample_weight"),
     )
-    return numbered.where(F.col("draw_number") <= size).join(strata, "reason")
+    sample = drawn.join(texts, list(SINK_POSITION)).select("reason", "draw_number", *POSITION, "raw_json")
+    return sample.join(strata, "reason")
 
 
 def dlq_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,15 @@ from txnsieve.functions.checks import field_error
 from txnsieve.functions.labels import letter_reason
 from txnsieve.functions.repairs import repair_amount, repair_source, repair_timestamp
 from txnsieve.operators.classification import judge, reject_where
-from txnsieve.operators.copies import flag_repeats
+from txnsieve.operators.copies import first_copies
 from txnsieve.operators.decoding import with_event_time, with_members
-from txnsieve.operators.deliveries import SINK_POSITION, decode_deliveries, quarantine_unusable
+from txnsieve.operators.deliveries import SINK_POSITION, decode_deliveries, letter_texts, quarantine_unusable
 from txnsieve.operators.evaluation import with_costly_columns
 from txnsieve.operators.letters import apply_fixes, dead_letters, distinct_fixes
 from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.routing import decode_outgoing, with_outgoing_message, with_route
 from txnsieve.schemas import PAYLOAD_MEMBERS, POSITION, SINK_MEMBERS
+from txnsieve.sinks.outputs import KafkaOutputs
 from txnsieve.sinks.side_outputs import append_missing, read_stored
 from txnsieve.sources.tables import read_output_topics, read_payloads, read_table
 from txnsieve.workspace import materialize, new_run_path
@@ -54,30 +55,35 @@ def repair_letters(dlq: DataFrame, retry_path: str, policy: Policy = DEFAULT_POL
 
 def _reject_known_payments(letters: DataFrame, accepted: DataFrame) -> DataFrame:
     """Mark the letters whose origin or payment is already accepted, and all but the first of the other copies."""
-    same_origin = accepted.select(*POSITION, F.lit(True).alias("is_accepted")).distinct()
-    letters = reject_where(letters.join(same_origin, list(POSITION), "left"), F.col("is_accepted"), DUPLICATE_EVENT)
 
-    # An accepted payment enters the ranking without a position, which puts it ahead of every letter.
+    def not_accepted(rows: DataFrame, names: list[str]) -> DataFrame:
+        return rows.join(accepted.select(*names).distinct(), names, "left_anti")
+
     payment = ["user_id", "timestamp"]
-    candidates = letters.where(F.isnull("error_reason")).select(*payment).distinct()
-    rivals = accepted.select(*payment).distinct().join(candidates, payment, "left_semi")
-    contest = letters.unionByName(rivals, allowMissingColumns=True)
-    ranked = flag_repeats(contest, [*payment, F.isnull("error_reason")], POSITION).where(F.isnotnull("kafka_offset"))
-    return reject_where(ranked, F.col("is_repeat"), DUPLICATE_EVENT)
+    new_origins = not_accepted(letters.where(F.isnull("error_reason")), list(POSITION))
+    new_payments = not_accepted(first_copies(new_origins, payment, POSITION), payment)
+    marked = letters.join(new_payments.select(*POSITION, F.lit(True).alias("is_new")), list(POSITION), "left")
+    return reject_where(marked, F.isnull("is_new"), DUPLICATE_EVENT)
 
 
 def reprocess_letters(
-    valid: DataFrame, dlq: DataFrame, fixes: DataFrame, path: str, policy: Policy = DEFAULT_POLICY
+    valid: DataFrame,
+    dlq: DataFrame,
+    fixes: DataFrame,
+    path: str,
+    policy: Policy = DEFAULT_POLICY,
+    broker: KafkaOutputs | None = None,
 ) -> DataFrame:
     """Validate the fixed letters again and release those that pass, never counting a payment twice.
 
     Lateness is judged by a letter's original arrival, so waiting for a fix does it no harm. Under
     `path`, released events go to `valid`, letters that still fail to `dlq` and unreadable messages to
     `quarantine`. Letters that an earlier run released there are skipped, and block their copies.
-    Returns the verdict on every other letter.
+    With a `broker`, released events are first sent to its valid topic, where a later run would find
+    them even after a crash. Returns the verdict on every letter that was not skipped.
     """
-    decoded = decode_deliveries(dlq, DLQ_ROUTE, *PAYLOAD_MEMBERS, "error_reason", "raw_json")
-    patched = apply_fixes(quarantine_unusable(decoded, f"{path}/quarantine"), fixes, "kafka_timestamp", "raw_json")
+    decoded = decode_deliveries(dlq, DLQ_ROUTE, *PAYLOAD_MEMBERS, "error_reason")
+    patched = apply_fixes(quarantine_unusable(decoded, f"{path}/quarantine"), fixes, "kafka_timestamp", *SINK_POSITION)
     released = read_stored(dlq.sparkSession, f"{path}/{VALID_ROUTE}", _SENT_ON)
     letters = materialize(judge(with_event_time(patched.join(released, list(POSITION), "left_anti")), policy))
 
@@ -85,9 +91,12 @@ def reprocess_letters(
     delivered = decode_deliveries(valid, VALID_ROUTE, "user_id", "timestamp").where("is_readable")
     accepted = delivered.select(*identity).union(decode_outgoing(released, "user_id", "timestamp").select(*identity))
     judged = with_route(_reject_known_payments(letters, materialize(accepted)))
-    verdicts = materialize(judged.select(*SINK_MEMBERS, "old_reason"))
+    with_texts = judged.join(letter_texts(dlq), list(SINK_POSITION), "left")
+    verdicts = materialize(with_texts.select(*SINK_MEMBERS, "old_reason"))
 
     outgoing = with_outgoing_message(verdicts).select(*POSITION, "key", "value", "is_valid")
+    if broker:
+        broker.publish(outgoing.where("is_valid").select(F.lit(broker.valid_topic).alias("topic"), "key", "value"))
     append_missing(outgoing.where("is_valid").drop("is_valid"), f"{path}/{VALID_ROUTE}", POSITION)
     append_missing(outgoing.where("NOT is_valid").drop("is_valid"), f"{path}/{DLQ_ROUTE}", [*POSITION, "value"])
     return verdicts.select(
