@@ -1,5 +1,6 @@
 """The commands, run in this process, and the streaming service as a process of its own."""
 
+import re
 import signal
 import subprocess
 import sys
@@ -51,6 +52,14 @@ def test_stream_takes_source_outputs_and_limits_as_options(spark, odd_dir, odd_m
     assert sum(rows for (rows,) in progress) == odd_messages.count()
 
 
+def test_a_restarted_stream_routes_what_its_archive_has_gained(spark, tmp_path):
+    messages, archive = topic(spark, [payload()] * 30, arrivals=range(30)), str(tmp_path / "archive")
+    for part in ("kafka_offset < 10", "kafka_offset >= 10"):
+        messages.where(part).write.parquet(archive, mode="append")
+        assert txnsieve("stream", "--archive", archive, "--work-dir", tmp_path / "job", "--until-done") == 0
+    assert by_offset(outputs_in(spark, tmp_path / "job" / "outputs"), "kafka_offset") == [*range(30)]
+
+
 def test_an_inbox_is_timed_by_the_wall_clock(spark, tmp_path):
     topic(spark, [payload(), payload(timestamp=time_text(datetime.now(UTC)))]).write.parquet(str(tmp_path / "inbox"))
     assert txnsieve("stream", "--inbox", tmp_path / "inbox", "--work-dir", tmp_path / "job", "--until-done") == 0
@@ -108,8 +117,8 @@ def test_a_second_merge_keeps_the_table_of_the_first(spark, odd_dir, empty_dir,
     reports = []
     for data_dir in (odd_dir, empty_dir):
         assert txnsieve("merge", "--data", data_dir, "--output", tmp_path) == 0
-        reports.append(capsys.readouterr().out)
-    assert "inserted" in reports[0] and reports[0] == reports[1]
+        reports.append({action: int(rows) for action, rows in re.findall(r"(\w+)\| *(\d+)", capsys.readouterr().out)})
+    assert "inserted" in reports[0] and reports[1] == {"kept": sum(reports[0].values())}
 
 
 def test_the_scoring_streams_use_what_was_learned(spark, odd_dir, odd_messages, tmp_path):

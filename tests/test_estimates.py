@@ -119,11 +119,12 @@ def test_window_users(spark, larger_dir):
 
 def test_window_users_lose_nothing_while_old_state_is_evicted(spark, odd_messages, odd_dir, tmp_path):
     job = WindowUsersJob(spark, str(tmp_path))
-    with replayed(odd_messages, Replay(min_triggers=8)) as stream:
-        running = job.start(stream)
-        running.finish()
+    with replayed(odd_messages, Replay(min_triggers=8)) as playback:
+        for stream in playback:
+            running = job.start(stream)
+            running.finish()
     assert_window_users(tuples(job.result()), odd_dir)
-    assert running.readers[0].lastProgress.stateOperators[0].numRowsTotal < 20
+    assert running.queries[0].lastProgress.stateOperators[0].numRowsTotal < 20
 
 
 def assert_heavy_keys(found: list[tuple], keys: Iterable[str | None]) -> None:
@@ -145,8 +146,8 @@ def test_heavy_keys_outlast_a_crowd_of_rare_ones_in_bounded_state(spark, tmp_pat
     keys = ["early"] * 200 + ["nearly"] * 159 + [f"rare {n}" for n in range(19_441)] + [""] * 200 + [None] * 500
     messages = frame(spark, MESSAGE, [(offset, 0, at(offset), key, None) for offset, key in enumerate(keys)])
     job = HeavyKeysJob(spark, str(tmp_path))
-    with replayed(messages, Replay(min_triggers=6)) as stream:
-        job.start(stream).finish()
+    with replayed(messages, Replay(min_triggers=6)) as playback:
+        job.replay(playback)
     assert_heavy_keys(tuples(job.result()), keys)
     assert job.summary.latest().count() <= job.counters + 1
 

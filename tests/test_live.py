@@ -10,12 +10,15 @@ import pytest
 from pyspark import cloudpickle
 
 from tests import stand_in_broker
-from tests.building import payload, time_text
+from tests.building import NOON, payload, time_text
 from tests.comparing import tuples
+from tests.odd_tables import write_tables
 from tests.stand_in_broker import StandInBroker, append, messages
 from txnsieve.cli import main
 from txnsieve.cli.arguments import parse_arguments
+from txnsieve.plans.broker.topics import peek
 from txnsieve.sinks.outputs import KafkaOutputs
+from txnsieve.sources.kafka import KafkaSource
 from txnsieve.sources.tables import read_table
 from txnsieve.streaming.job import RunningJob
 from txnsieve.streaming.stateless_routing import IndependentOutputsJob
@@ -89,6 +92,26 @@ def test_published_payments_show_up_in_the_topic_counts(spark, broker, odd_dir,
     assert int(line.split("|")[3]) == read_table(spark, odd_dir, "txn_history").distinct().count()
 
 
+def test_a_live_peek_reads_only_the_head_of_each_partition(spark, broker, capsys):
+    send_payments(broker)
+    main(["inspect", "peek", "--bootstrap-servers", str(broker)])
+    assert capsys.readouterr().out.count("\n|transactions") == 20
+    peek({"transactions": KafkaSource(str(broker)).read(spark, limit=20)}).explain()
+    assert "LocalLimit 20" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+def test_a_fixed_letter_goes_from_topic_to_topic_once(spark, broker, serve_until_idle, tmp_path):
+    now = time_text(datetime.now(UTC))
+    for user in ("ann", "bo"):
+        append(broker, "transactions", user, payload(user_id=user, amount=-1, timestamp=now))
+    serve_until_idle()
+    write_tables(tmp_path, {"dlq_fixes": [(1, 0, 0, NOON, None, 700.0, None, None, None)]})
+    for _ in range(2):
+        main(["reprocess", "--data", str(tmp_path), "--bootstrap-servers", str(broker), "--output", f"{tmp_path}/out"])
+    ((key, value, _),) = messages(broker, "transactions_valid")
+    assert (key, json.loads(value)["amount"]) == (messages(broker, "transactions_dlq")[0][0], 700)
+
+
 def test_the_live_job_keeps_running_and_is_triggered_every_ten_seconds(spark, broker, tmp_path):
     send_payments(broker)
     (query,) = start_live_job(spark, str(broker), str(tmp_path / "job")).queries

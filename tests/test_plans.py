@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from txnsieve import screen
+from txnsieve import classify, screen
 from txnsieve.catalog import CATALOG
+from txnsieve.operators.classification import tally_verdicts
 
 
 @pytest.fixture
@@ -30,6 +31,29 @@ def test_a_filter_on_a_stored_column_reaches_the_scan(odd_messages, plan_of):
     assert "EqualTo(kafka_partition,1)" in plan_of(screen(odd_messages).where("kafka_partition = 1"))
 
 
+def test_whole_messages_cross_one_exchange(odd_messages, plan_of):
+    assert plan_of(classify(odd_messages).select("raw_json", "route")).count("Exchange") == 1
+
+
+def test_verdicts_are_counted_without_ranking_any_message(odd_messages, plan_of):
+    plan = plan_of(tally_verdicts(screen(odd_messages)))
+    assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Window" not in plan
+
+
+@pytest.mark.parametrize(("name", "most"), [("schema_conformance", 0), ("dlq_review_sample", 0), ("dlq_reprocess", 1)])
+def test_payloads_are_seldom_checkpointed(spark, odd_dir, odd_messages, monkeypatch, name, most):
+    checkpoint, with_payloads = type(odd_messages).checkpoint, []
+
+    def watched(rows: DataFrame) -> DataFrame:
+        payloads = [column for column in ("raw_json", "kafka_value") if column in rows.columns]
+        # The few values on their way to a quarantine do not count.
+        with_payloads.extend(column for column in payloads if rows.dropna(subset=column).count() > rows.count() / 4)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(odd_messages), "checkpoint", watched)
+    assert CATALOG[name](spark, odd_dir).count() and len(with_payloads) <= most
+
+
 def test_offset_reports_do_not_read_the_payloads(spark, odd_dir, plan_of):
     assert "kafka_value" not in plan_of(CATALOG["offset_gaps"](spark, odd_dir))
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import by_offset, frame, payload, topic
 from tests.comparing import assert_matches_sql, assert_same, tuples
-from txnsieve import screen
+from txnsieve import classify, screen
 from txnsieve.catalog import CATALOG
 from txnsieve.operators import lookup
 from txnsieve.operators.copies import flag_repeats
@@ -50,6 +50,7 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "MAX_CONSTANT_ROWS", -1)
     monkeypatch.setattr(lookup, "ROWS_PER_LANE", 20)
+    monkeypatch.setattr("txnsieve.plans.broker.consumers.LISTED_COMMITS", 1)
 
 
 def share_of_the_fullest_task(rows: DataFrame) -> float:
@@ -63,6 +64,20 @@ def test_only_the_first_row_of_a_key_is_no_repeat(skewed, lanes):
     assert_same(flag_repeats(skewed, ["key"], ["id"], lanes), plain)
 
 
+@pytest.mark.parametrize("key", ["nullif(key, 0)", "id % 997"], ids=["null is crowded", "none is crowded"])
+def test_repeats_are_the_same_whichever_keys_are_crowded(skewed, key):
+    rows = skewed.withColumn("key", F.expr(key))
+    plain = rows.withColumn("is_repeat", F.row_number().over(Window.partitionBy("key").orderBy("id")) > 1)
+    assert_same(flag_repeats(rows, ["key"], ["id"]), plain)
+
+
+def test_a_resend_loop_is_spread_and_only_its_first_message_is_valid(spark, sixteen_tasks):
+    values = [payload(user_id="looping" if offset % 2 else f"user {offset}") for offset in range(6_000)]
+    verdicts = classify(topic(spark, values))
+    assert share_of_the_fullest_task(verdicts.where("NOT is_valid")) < 0.2
+    assert by_offset(verdicts.where("is_valid"), "kafka_offset") == sorted([1, *range(0, 6_000, 2)])
+
+
 def test_flagging_repeats_spreads_a_hot_key(skewed, sixteen_tasks):
     assert share_of_the_fullest_task(flag_repeats(skewed, ["key"], ["id"], lanes=128).where("is_repeat")) < 0.2
 

@@ -15,7 +15,7 @@ from txnsieve.schemas import MESSAGE, POSITION
 from txnsieve.sinks.outputs import KafkaOutputs
 from txnsieve.sources.files import follow_messages
 from txnsieve.sources.kafka import KafkaSource, as_messages
-from txnsieve.sources.replay import Replay
+from txnsieve.sources.replay import Playback, Replay
 
 
 def micro_batches(stream: DataFrame, checkpoint) -> list[list[tuple]]:
@@ -27,13 +27,16 @@ def micro_batches(stream: DataFrame, checkpoint) -> list[list[tuple]]:
     return seen
 
 
+def played(playback: Playback, tmp_path) -> list[list[tuple]]:
+    return [batch for stream in playback for batch in micro_batches(stream, tmp_path / "checkpoint")]
+
+
 @pytest.mark.parametrize("rows_per_file", [1, 10_000])
 def test_a_replay_delivers_every_message_once_in_whole_batches_and_in_order(
     odd_messages, tmp_path, monkeypatch, rows_per_file
 ):
     monkeypatch.setattr("txnsieve.sources.replay.MIN_ROWS_PER_FILE", rows_per_file)
-    stream = Replay(max_rows_per_trigger=60).stream(odd_messages, str(tmp_path))
-    delivered = micro_batches(stream, tmp_path / "checkpoint")
+    delivered = played(Replay(max_rows_per_trigger=60).stage(odd_messages, str(tmp_path / "replay")), tmp_path)
     assert len(delivered) > 10
     assert sum(delivered, []) == tuples(with_arrival_clock(odd_messages), "batch_time", *POSITION)
     assert all(earlier[-1][0] < later[0][0] for earlier, later in pairwise(delivered))
@@ -41,10 +44,24 @@ def test_a_replay_delivers_every_message_once_in_whole_batches_and_in_order(
 
 def test_a_replay_keeps_its_limit_where_no_batch_is_larger(spark, tmp_path):
     messages = topic(spark, [None] * 40, arrivals=range(0, 400, 10))
-    delivered = micro_batches(Replay(max_rows_per_trigger=10).stream(messages, str(tmp_path)), tmp_path / "checkpoint")
+    delivered = played(Replay(max_rows_per_trigger=10).stage(messages, str(tmp_path / "replay")), tmp_path)
     assert list(map(len, delivered)) == [10] * 4
 
 
+def test_a_replay_left_halfway_goes_on_and_adds_what_the_table_has_gained(spark, tmp_path):
+    messages, replay, path = topic(spark, [None] * 40, arrivals=range(0, 400, 10)), Replay(10), str(tmp_path / "replay")
+    first_run = replay.stage(messages.where("kafka_offset BETWEEN 1 AND 20"), path)
+    delivered = micro_batches(next(iter(first_run)), tmp_path / "checkpoint")
+    assert first_run.backlog() == 10
+
+    second_run = replay.stage(messages, path)
+    assert second_run.backlog() == 30
+    delivered += played(second_run, tmp_path)
+    offsets = [[offset for *_, offset in batch] for batch in delivered]
+    assert offsets == [[*range(1, 11)], [*range(11, 21)], [0, *range(21, 30)], [*range(30, 40)]]
+    assert second_run.backlog() == 0 and played(replay.stage(messages, path), tmp_path) == []
+
+
 def test_following_a_folder_reads_each_file_once(spark, tmp_path):
     inbox, sizes = str(tmp_path / "inbox"), []
     for files in (2, 1):

@@ -69,11 +69,25 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, folder):
 
 def test_a_keyed_table_reads_only_the_changes_since_its_last_snapshot(spark, folder, tmp_path):
     table = KeyedTable(folder, PAIR, ["name"])
-    for batch_id, rows in ((99, [("a", 1), ("b", 1)]), (100, [("b", 2), ("c", 2)]), (100, []), (101, [("c", 3)])):
+    for batch_id, rows in ((99, [("a", 1), ("b", 1)]), (100, [("b", 2), ("c", 2)]), (100, [])):
         table.upsert(frame(spark, PAIR, rows), batch_id)
     assert tuples(table.read(before=100)) == [("a", 1), ("b", 1)]
     (tmp_path / "changes" / "micro_batch=99" / "made-up.parquet").write_text("reading this would fail")
+    assert tuples(table.read()) == [("a", 1), ("b", 2), ("c", 2)]
+
+    table.upsert(frame(spark, PAIR, [("c", 3)]), 101)
+    assert (folder / "changes").names() == ["micro_batch=101"]
     assert tuples(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert tuples(table.read(only=frame(spark, PAIR, [("c", 0), ("c", 0), ("d", 0)]))) == [("c", 3)]
+
+
+def test_pruning_leaves_other_splits_and_what_an_earlier_run_added(spark, folder):
+    AppendOnlyTable(folder, PAIR, "name").append(frame(spark, PAIR, [("a", 0)]), 0)
+    table = AppendOnlyTable(folder, PAIR, "name")
+    for batch_id in (1, 2):
+        table.append(frame(spark, PAIR, [("a", batch_id), ("b", batch_id)]), batch_id)
+    table.prune(before=2, split="a")
+    assert tuples(table.read()) == [("a", 0), ("a", 2), ("b", 1), ("b", 2)]
 
 
 def test_a_replayed_micro_batch_finds_the_state_it_found_before(spark, folder):

@@ -11,41 +11,50 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import by_offset, payload, time_text, topic
+from tests.building import NOON, by_offset, payload, time_text, topic
 from tests.comparing import assert_matches_sql, assert_same, run_sql, tuples
 from txnsieve import STRICT_POLICY, classify
-from txnsieve.operators.baselines import stored_payments, user_baselines
+from txnsieve.operators.baselines import labelled_payments, stored_payments, user_baselines
 from txnsieve.operators.classification import with_wall_clock
 from txnsieve.operators.routing import decode_outgoing
+from txnsieve.plans.anomalies.classifier import AnomalyModel
 from txnsieve.schemas import POSITION
-from txnsieve.sources.files import follow_json_lines
-from txnsieve.sources.replay import Replay
+from txnsieve.sinks import batches
+from txnsieve.sources.files import follow_json_lines, follow_messages
+from txnsieve.sources.replay import Playback, Replay
 from txnsieve.sources.tables import read_table
 from txnsieve.sql import load_sql
-from txnsieve.streaming.job import MicroBatchJob, replayed, run_one_trigger
+from txnsieve.streaming import console
+from txnsieve.streaming.job import MicroBatchJob, replayed, run_over_input
 from txnsieve.streaming.letter_retry import LetterRetryJob
-from txnsieve.streaming.monitoring import QualityMetricsJob, stream_progress_metrics
+from txnsieve.streaming.monitoring import ProgressRecorder, QualityMetricsJob, stream_progress_metrics
 from txnsieve.streaming.recovery import take_over
-from txnsieve.streaming.scoring import AmountAlertJob
+from txnsieve.streaming.scoring import AmountAlertJob, ModelScoringJob
 from txnsieve.streaming.stateful_routing import CrossBatchDedupJob, WatermarkRoutingJob
 from txnsieve.streaming.stateless_routing import FolderIngestJob, IndependentOutputsJob
 from txnsieve.streaming.table_sink import TableSinkJob
-from txnsieve.streaming.users import UserTotalsJob
-from txnsieve.streaming.validator import RoutingJob, TransactionJob, live_clock_stream_job
-from txnsieve.streaming.windows import ClosedWindowsJob, WindowUpsertJob
+from txnsieve.streaming.users import HeavyKeysJob, UserTotalsJob, stream_heavy_keys
+from txnsieve.streaming.validator import RoutingJob, TransactionJob, live_clock_stream_job, work_off_backlog
+from txnsieve.streaming.windows import ClosedWindowsJob, WindowUpsertJob, WindowUsersJob, stream_window_users
 
 
-@pytest.fixture(scope="module")
-def stream(odd_messages):
-    with replayed(odd_messages, Replay(min_triggers=5)) as messages:
-        yield messages
+@pytest.fixture
+def playback(odd_messages):
+    with replayed(odd_messages, Replay(min_triggers=5)) as slices:
+        yield slices
+
+
+@pytest.fixture
+def stream(playback) -> DataFrame:
+    """The first of five slices."""
+    return next(iter(playback))
 
 
 @pytest.fixture
-def survive(spark, stream, tmp_path) -> Callable[..., MicroBatchJob]:
+def survive(spark, playback, tmp_path) -> Callable[..., MicroBatchJob]:
     """Run a job that fails once after its second micro-batch is written, restart it, and return the restarted job."""
 
-    def run(job_type: Callable[..., MicroBatchJob], rows: DataFrame = stream) -> MicroBatchJob:
+    def run(job_type: Callable[..., MicroBatchJob], rows: Playback = playback) -> MicroBatchJob:
         doomed = job_type(spark, str(tmp_path))
         process = doomed.process
 
@@ -56,9 +65,9 @@ def survive(spark, stream, tmp_path) -> Callable[..., MicroBatchJob]:
 
         doomed.process = process_and_fail
         with pytest.raises(StreamingQueryException, match="planned failure"):
-            doomed.start(rows).finish()
+            doomed.replay(rows)
         restarted = job_type(spark, str(tmp_path))
-        restarted.start(rows).finish()
+        restarted.replay(rows)
         return restarted
 
     return run
@@ -99,7 +108,7 @@ def test_closed_windows_are_published_once_and_future_events_set_aside(survive,
     assert_matches_sql(job.result(), "stream_closed_windows", odd_dir)
     event = (*POSITION, "user_id", "event_time", "amount")
     future = tuples(classify(odd_messages).where("is_valid AND event_time > batch_time"), *event)
-    assert future and tuples(job.events.read().where("timing = 'future'"), *event) == future
+    assert future and tuples(job.hand_over.read().where("timing = 'future'"), *event) == future
 
 
 def test_the_table_gets_the_valid_events_and_the_dead_letter_output_the_rest(survive, odd_dir, odd_messages):
@@ -115,18 +124,63 @@ def test_each_alert_is_raised_once(spark, survive, odd_dir):
     assert_matches_sql(survive(partial(AmountAlertJob, baselines=baselines)).result(), "stream_amount_alerts", odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "undisturbed"), [(HeavyKeysJob, stream_heavy_keys), (WindowUsersJob, stream_window_users)]
+)
+def test_a_summary_is_the_same_after_a_failure_and_under_other_cuts(spark, survive, odd_dir, job_type, undisturbed):
+    expected = tuples(undisturbed(spark, odd_dir))
+    assert expected and tuples(survive(job_type).result()) == expected
+
+
+def test_each_event_is_scored_once_and_alike_under_other_cuts(spark, survive, odd_dir, tmp_path):
+    history, reviews = read_table(spark, odd_dir, "txn_history"), read_table(spark, odd_dir, "amount_reviews")
+    payments, examples = stored_payments(history, "user_id"), labelled_payments(history, reviews, "user_id")
+    AnomalyModel.train(payments, examples, str(tmp_path / "model"))
+    scoring = partial(ModelScoringJob, model_path=str(tmp_path / "model"))
+    expected = tuples(run_over_input(scoring(spark, str(tmp_path / "undisturbed")), odd_dir))
+    assert expected and tuples(survive(scoring).result()) == expected
+
+
+def test_no_window_is_lost_before_1970(spark, tmp_path):
+    seconds = [60 * minute - int(NOON.timestamp()) for minute in range(-20, 10)]
+    messages = topic(spark, [payload(made_at) for made_at in seconds], arrivals=seconds)
+    minutes = [(datetime(1970, 1, 1) + timedelta(minutes=minute),) for minute in range(-20, 10)]
+    for job_type, expected in ((WindowUsersJob, minutes), (ClosedWindowsJob, minutes[:-4])):
+        job = job_type(spark, str(tmp_path / job_type.__name__))
+        with replayed(messages, Replay(min_triggers=3)) as playback:
+            job.replay(playback)
+        assert tuples(job.result(), "window_start") == expected
+
+
+def test_a_running_job_keeps_a_bounded_number_of_hand_overs_and_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    job, seconds, counts = UserTotalsJob(spark, str(tmp_path)), range(0, 100, 10), []
+    with replayed(topic(spark, map(payload, seconds), arrivals=seconds), Replay(max_rows_per_trigger=1)) as playback:
+        running = None
+        for stream in playback:
+            running = running or job.start(stream, trigger_seconds=0.02)
+            for query in running.queries:
+                # The first wait can be ended by a look at the input that began before it grew.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            counts += [len((job.folder / name).names()) for name in ("user_changes", "user_totals/changes")]
+        running.stop()
+    assert tuples(job.result(), "user_id", "trx_count") == [("ann", 10)]
+    assert len(counts) == 20 and max(counts) <= 4
+
+
 def test_each_retried_letter_is_settled_once(spark, survive, odd_dir):
     dlq, fixes = read_table(spark, odd_dir, "dlq_messages"), read_table(spark, odd_dir, "dlq_fixes")
-    with replayed(fixes, Replay(min_triggers=4, time_column="submitted_at", identity=["fix_id"])) as stream:
-        job = survive(partial(LetterRetryJob, dlq=dlq), stream)
+    with replayed(fixes, Replay(min_triggers=4, time_column="submitted_at", identity=["fix_id"])) as playback:
+        job = survive(partial(LetterRetryJob, dlq=dlq), playback)
     assert_matches_sql(job.result(), "stream_dlq_retry", odd_dir)
     settled = tuples(job.result().where("status <> 'waiting'"), *POSITION, "status")
     assert tuples(job.settled.read(), *POSITION, "status") == settled
     assert {status for *_, status in settled} == {"recovered", "parked"}
 
 
-def test_one_output_stream_finishes_while_the_other_is_stopped(spark, stream, odd_dir, tmp_path):
-    job = IndependentOutputsJob(spark, str(tmp_path))
+def test_one_output_stream_finishes_while_the_other_is_stopped(spark, odd_dir, tmp_path):
+    job, stream = IndependentOutputsJob(spark, str(tmp_path)), follow_messages(spark, f"{odd_dir}/txn_messages.parquet")
     job.start_route(stream, "dlq").awaitTermination()
     letters = job.stored("dlq").count()
     assert letters and job.stored("valid").isEmpty()
@@ -139,7 +193,7 @@ def test_one_output_stream_finishes_while_the_other_is_stopped(spark, stream, od
 
 def test_one_trigger_takes_only_one_micro_batch(spark, stream, odd_messages, tmp_path):
     job = RoutingJob(spark, str(tmp_path))
-    run_one_trigger(job, stream)
+    job.start(stream).finish()
     assert 0 < job.result().count() < odd_messages.count() / 2
 
 
@@ -157,9 +211,18 @@ def test_an_interrupt_lets_the_current_micro_batch_finish(spark, stream, tmp_pat
     assert not spark.streams.active
 
 
+def test_an_interrupted_replay_loses_nothing(spark, playback, odd_dir, tmp_path):
+    job, interrupted = RoutingJob(spark, str(tmp_path)), threading.Event()
+    job.observer = lambda _: interrupted.set()
+    job.replay(playback, interrupted)
+    assert playback.backlog() > 0
+    job.replay(playback)
+    assert_matches_sql(job.result(), "transaction_stream_job", odd_dir)
+
+
 def test_a_stream_leaves_the_settings_of_its_callers_session_alone(spark, stream, tmp_path):
     before = spark.conf.getAll
-    run_one_trigger(RoutingJob(spark, str(tmp_path)), stream)
+    RoutingJob(spark, str(tmp_path)).start(stream).finish()
     assert spark.conf.getAll == before
 
 
@@ -178,12 +241,46 @@ def test_a_takeover_records_the_new_positions_once(spark, odd_dir, odd_messages,
     assert tuples(recorded, "kafka_partition", "committed_offset") == tuples(log_ends)
 
 
+def test_a_second_takeover_routes_what_the_archive_has_gained(spark, empty_dir, tmp_path):
+    messages = topic(spark, [payload(user_id=f"user {number}") for number in range(1_000)], arrivals=range(1_000))
+    commits = read_table(spark, empty_dir, "consumer_commits")
+    for size in (400, 1_000):
+        archive = messages.where(F.col("kafka_offset") < size)
+        assert by_offset(take_over(archive, commits, "validator", str(tmp_path)), "kafka_offset") == [*range(size)]
+    assert tuples(spark.read.parquet(str(tmp_path / "commits")), "committed_offset") == [(400,), (1_000,)]
+
+
+def test_fresh_messages_get_the_verdicts_of_batches_of_two_hundred_under_any_cut(spark, tmp_path):
+    now = time_text(datetime.now(UTC))
+    resent = {150: 0, 250: 0, 399: 200, 400: 200}
+    messages = topic(spark, [payload(user_id=f"user {resent.get(at, at)}", timestamp=now) for at in range(1_000)])
+    expected = ["DUPLICATE_EVENT" if offset in (150, 399) else None for offset in range(1_000)]
+
+    messages.write.parquet(str(tmp_path / "txn_messages.parquet"))
+    assert by_offset(live_clock_stream_job(spark, str(tmp_path)), "error_reason") == expected
+    shorter = work_off_backlog(messages.where("kafka_offset < 450"), str(tmp_path / "job"), max_rows_per_trigger=100)
+    assert by_offset(shorter.result(), "error_reason") == expected[:450]
+    assert tuples(shorter.report.counts(), "total_count") == [(50,), (200,), (200,)]
+
+
+def test_every_detail_line_can_be_stored_and_the_log_counts_those_it_leaves_out(spark, odd_dir, tmp_path, caplog):
+    job = TransactionJob(spark, str(tmp_path))
+    job.keeps_details = True
+    with caplog.at_level(logging.DEBUG, "txnsieve"):
+        run_over_input(job, odd_dir)
+    details = spark.read.parquet(str(tmp_path / "details"))
+    assert_matches_sql(details.drop("micro_batch"), "batch_detail_report", odd_dir)
+    title, _, *lines = caplog.messages[0].split("\n")
+    left_out = details.where("micro_batch = 0").count() - console.MAX_LINES
+    assert title == f"messages of micro-batch 0 ({left_out} earlier lines left out)" and len(lines) >= console.MAX_LINES
+
+
 def test_the_live_job_judges_by_the_wall_clock_and_logs_its_report(spark, tmp_path, caplog):
     now = datetime.now(UTC)
     fresh, stale = (payload(amount=1_234, timestamp=time_text(now - timedelta(minutes=age))) for age in (0, 4))
     job = TransactionJob(spark, str(tmp_path))
-    with caplog.at_level(logging.DEBUG, "txnsieve"), replayed(topic(spark, [fresh, fresh, stale])) as stream:
-        job.start(with_wall_clock(stream)).finish()
+    with caplog.at_level(logging.DEBUG, "txnsieve"), replayed(topic(spark, [fresh, fresh, stale])) as playback:
+        job.replay(map(with_wall_clock, playback))
     assert by_offset(job.result(), "error_reason") == [None, "DUPLICATE_EVENT", "LATE_EVENT"]
     messages, counts, windows = (text.splitlines()[-1].split() for text in caplog.messages)
     assert (messages[-1], counts[-3:], windows[-3:]) == ("LATE_EVENT", ["3", "1", "2"], ["1", "1,234", "1,234"])
@@ -224,5 +321,25 @@ def test_progress_records_account_for_every_input_row(spark, odd_dir, odd_messag
         F.sum("input_rows"), F.min("backlog"), F.sum("rows_dropped"), F.max("state_rows") > 0
     )
     size = odd_messages.count()
-    assert tuples(per_query) == [("routing#read", size, 0, 0, False), ("window_users#read", size, 0, 0, True)]
+    assert tuples(per_query) == [("validate#read", size, 0, 0, True)]
     assert records.where("input_rows > 0 AND (rows_per_second > 0 AND input_lag_seconds > 0) IS NOT TRUE").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table"), [(TransactionJob, "window_totals"), (CrossBatchDedupJob, "seen_payments")]
+)
+def test_each_trigger_records_the_stored_state_and_the_backlog(spark, odd_messages, tmp_path, job_type, table):
+    job, expected = job_type(spark, str(tmp_path)), []
+    with replayed(odd_messages) as playback, ProgressRecorder(spark, str(tmp_path)) as recorder:
+        recorder.watch(job, playback.backlog)
+        for number, stream in enumerate(playback):
+            job.start(stream).finish()
+            stored = spark.read.parquet(str(tmp_path / "state" / table / f"micro_batch={number}"))
+            expected.append((number, stored.count(), odd_messages.count() - job.result().count()))
+    assert tuples(recorder.metrics().where("state_bytes > 0"), "micro_batch", "state_rows", "backlog") == expected
+
+
+def test_the_state_that_spark_keeps_is_recorded_too(spark, stream, tmp_path):
+    with ProgressRecorder(spark, str(tmp_path)) as recorder:
+        WindowUsersJob(spark, str(tmp_path)).start(stream).finish()
+    assert tuples(recorder.metrics().agg(F.max("state_rows") > 0, F.sum("rows_dropped"))) == [(True, 0)]

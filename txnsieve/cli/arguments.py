@@ -73,7 +73,8 @@ def _stream_options(parser: ArgumentParser) -> None:
     add("--max-messages", type=int, help=f"limit per trigger for a broker ({config.MESSAGES_PER_TRIGGER}) or archive")
     add("--output", help="write the valid and dead-letter outputs to this folder instead")
     add("--learned", help="for amount-alerts and model-scoring: the output folder of `learn`")
-    add("--record-progress", action="store_true", help="store Spark's metrics of each trigger in the work folder")
+    add("--record-progress", action="store_true", help="store the metrics of each trigger in the work folder")
+    add("--keep-details", action="store_true", help="store a report line for every message in the work folder")
 
 
 def _ingest_options(parser: ArgumentParser) -> None:
@@ -92,6 +93,7 @@ def _backfill_options(parser: ArgumentParser) -> None:
 def _reprocess_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="data folder with both output topics and the fixes")
     parser.add_argument("--output", required=True, help="folder for released and failed letters; reuse it every run")
+    parser.add_argument("--bootstrap-servers", help="read the live topics instead, and release to the valid topic")
 
 
 def _take_over_options(parser: ArgumentParser) -> None:
@@ -142,7 +144,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     add_command("stream", commands.stream, _stream_options, _service_options, _broker_options, _policy_options)
     add_command("ingest", commands.ingest, _ingest_options, _service_options, _policy_options)
     add_command("backfill", commands.run_backfill, _backfill_options, _policy_options)
-    add_command("reprocess", commands.reprocess, _reprocess_options, _policy_options)
+    add_command("reprocess", commands.reprocess, _reprocess_options, _broker_options, _policy_options)
     add_command("take-over", commands.take_over_group, _take_over_options, _policy_options)
     add_command("merge", commands.merge, _merge_options)
     add_command("learn", commands.learn, _learn_options)

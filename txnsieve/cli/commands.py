@@ -4,6 +4,7 @@ from argparse import Namespace
 from contextlib import nullcontext
 from dataclasses import fields
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from txnsieve.config import MESSAGES_PER_TRIGGER, Policy
 from txnsieve.operators.baselines import stored_payments, user_baselines
 from txnsieve.operators.classification import with_wall_clock
 from txnsieve.plans.anomalies.classifier import train_and_test
-from txnsieve.plans.broker.topics import count_messages, peek
+from txnsieve.plans.broker.topics import PEEKED_MESSAGES, count_messages, peek
 from txnsieve.plans.dead_letters.reprocessing import reprocess_letters
 from txnsieve.plans.history.publishing import as_input_messages
 from txnsieve.plans.history.upkeep import merge_payments
@@ -23,14 +24,14 @@ from txnsieve.session import build_session
 from txnsieve.sinks.outputs import FolderOutputs, KafkaOutputs
 from txnsieve.sources.files import follow_json_lines, follow_messages
 from txnsieve.sources.kafka import KafkaSource
-from txnsieve.sources.replay import Replay
+from txnsieve.sources.replay import Playback, Replay
 from txnsieve.sources.tables import read_output_topics, read_table, read_topics
-from txnsieve.streaming.job import StreamJob
+from txnsieve.streaming.job import MicroBatchJob, StreamJob, serve
 from txnsieve.streaming.monitoring import ProgressRecorder, observe_arrivals
 from txnsieve.streaming.recovery import take_over
 from txnsieve.streaming.scoring import AmountAlertJob, ModelScoringJob
 from txnsieve.streaming.stateless_routing import FolderIngestJob, IndependentOutputsJob
-from txnsieve.streaming.validator import RoutingJob
+from txnsieve.streaming.validator import RoutingJob, TransactionJob
 from txnsieve.workspace import Folder
 
 _SHOWN_ROWS = 100
@@ -59,13 +60,21 @@ def _kafka_outputs(spark: SparkSession, arguments: Namespace) -> KafkaOutputs:
     return KafkaOutputs(spark, arguments.bootstrap_servers, *topics, dict(arguments.kafka_option))
 
 
-def _input_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
+def _live_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.bootstrap_servers:
         return _kafka_source(arguments, arguments.topic).stream(spark)
-    if arguments.inbox:
-        return with_wall_clock(follow_messages(spark, arguments.inbox, arguments.max_files))
+    return with_wall_clock(follow_messages(spark, arguments.inbox, arguments.max_files))
+
+
+def _playback(spark: SparkSession, arguments: Namespace) -> Playback:
     replay = Replay(max_rows_per_trigger=arguments.max_messages, period_seconds=arguments.batch_seconds)
-    return replay.stream(spark.read.schema(MESSAGE).parquet(arguments.archive), f"{arguments.work_dir}/replay")
+    return replay.stage(spark.read.schema(MESSAGE).parquet(arguments.archive), f"{arguments.work_dir}/replay")
+
+
+def _replay_archive(job: StreamJob, playback: Playback, trigger_seconds: float | None, interrupted: Event) -> None:
+    job.replay(map(observe_arrivals, playback), interrupted, trigger_seconds or 0)
+    if trigger_seconds is not None:
+        interrupted.wait()
 
 
 def _stream_job(spark: SparkSession, arguments: Namespace) -> StreamJob:
@@ -92,9 +101,17 @@ def stream(arguments: Namespace) -> int:
     It goes on from its checkpoint, stops cleanly on SIGINT or SIGTERM, and exits with status 1 if it fails.
     """
     spark = _session(arguments)
-    job, messages = _stream_job(spark, arguments), observe_arrivals(_input_stream(spark, arguments))
-    with ProgressRecorder(spark, arguments.work_dir) if arguments.record_progress else nullcontext():
-        return job.start(messages, _trigger_seconds(arguments)).serve()
+    job, playback = _stream_job(spark, arguments), _playback(spark, arguments) if arguments.archive else None
+    if arguments.keep_details:
+        if not isinstance(job, TransactionJob):
+            raise SystemExit(f"the {arguments.job} job has no detail lines to keep")
+        job.keeps_details = True
+    with ProgressRecorder(spark, arguments.work_dir) if arguments.record_progress else nullcontext() as recorder:
+        if recorder and isinstance(job, MicroBatchJob):
+            recorder.watch(job, playback.backlog if playback else None)
+        if playback:
+            return serve(partial(_replay_archive, job, playback, _trigger_seconds(arguments)))
+        return job.start(observe_arrivals(_live_stream(spark, arguments)), _trigger_seconds(arguments)).serve()
 
 
 def ingest(arguments: Namespace) -> int:
@@ -114,8 +131,13 @@ def run_backfill(arguments: Namespace) -> None:
 def reprocess(arguments: Namespace) -> None:
     """Apply the operators' fixes to the dead letters and release, once, those that now pass."""
     spark = _session(arguments)
-    topics, fixes = read_output_topics(spark, arguments.data), read_table(spark, arguments.data, "dlq_fixes")
-    verdicts = reprocess_letters(*topics, fixes, arguments.output, _policy(arguments))
+    if arguments.bootstrap_servers:
+        topics = [_kafka_source(arguments, name).read(spark) for name in (arguments.valid_topic, arguments.dlq_topic)]
+        broker = _kafka_outputs(spark, arguments)
+    else:
+        topics, broker = read_output_topics(spark, arguments.data), None
+    fixes = read_table(spark, arguments.data, "dlq_fixes")
+    verdicts = reprocess_letters(*topics, fixes, arguments.output, _policy(arguments), broker)
     verdicts.groupBy("is_recovered", "new_reason").count().orderBy("new_reason").show(truncate=False)
 
 
@@ -149,7 +171,8 @@ def inspect_topics(arguments: Namespace) -> None:
         topics = read_topics(spark, arguments.data)
     else:
         names = (arguments.topic, arguments.valid_topic, arguments.dlq_topic)
-        topics = {name: _kafka_source(arguments, name).read(spark) for name in names}
+        limit = PEEKED_MESSAGES if arguments.view == "peek" else None
+        topics = {name: _kafka_source(arguments, name).read(spark, limit) for name in names}
     if arguments.view == "peek":
         view = peek(topics).orderBy("topic", "message_number")
     else:

@@ -24,6 +24,16 @@ INVALID_AMOUNT_RANGE = "INVALID_AMOUNT_RANGE"
 INVALID_SOURCE = "INVALID_SOURCE"
 LATE_EVENT = "LATE_EVENT"
 DUPLICATE_EVENT = "DUPLICATE_EVENT"
+REJECTION_CODES = (
+    MISSING_USER_ID,
+    MISSING_AMOUNT,
+    MISSING_TIMESTAMP,
+    INVALID_TIMESTAMP_FORMAT,
+    INVALID_AMOUNT_RANGE,
+    INVALID_SOURCE,
+    LATE_EVENT,
+    DUPLICATE_EVENT,
+)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnsieve.config import DEFAULT_POLICY, DUPLICATE_EVENT, LATE_EVENT, Policy
+from txnsieve.config import DEFAULT_POLICY, DUPLICATE_EVENT, LATE_EVENT, REJECTION_CODES, Policy
 from txnsieve.functions.checks import field_error, is_late
 from txnsieve.functions.times import next_trigger, seconds_between
 from txnsieve.operators.copies import first_copies, flag_repeats
@@ -63,7 +63,9 @@ def _copy_keys(policy: Policy) -> tuple[str, ...]:
 
 def reject_duplicates(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Mark every screened event but the first copy of its payment as a duplicate, unless it has a code."""
-    keys = [*_copy_keys(policy)] if policy.rejected_copies_block else [*_copy_keys(policy), F.isnull("error_reason")]
+    # A message that names no payment has a code already and blocks nothing, so these need not meet in one group.
+    apart = F.when(F.isnull("user_id") | F.isnull("event_time"), F.hash(*POSITION))
+    keys = [*_copy_keys(policy), apart, *([] if policy.rejected_copies_block else [F.isnull("error_reason")])]
     flagged = flag_repeats(events, keys, PROCESSING_ORDER)
     return reject_where(flagged, F.col("is_repeat"), DUPLICATE_EVENT).drop("is_repeat")
 
@@ -89,6 +91,36 @@ def copy_groups(
     return groups.drop("_is_clean").withColumn("is_valid", F.isnull("error_reason"))
 
 
+def tally_verdicts(
+    events: DataFrame, policy: Policy = DEFAULT_POLICY, carry: Sequence[str] = (), **summed: Column
+) -> DataFrame:
+    """Per group of copies and final `error_reason`: its `messages` and the sums of the `summed` values.
+
+    This gives reports every verdict in one pre-aggregated shuffle. `carry` columns are the first copy's.
+    """
+    values = {"messages": F.lit(1), **summed}
+    # Until its group is known, a message without a code counts as a duplicate.
+    provisional = F.coalesce("error_reason", F.lit(DUPLICATE_EVENT))
+    sums = {
+        f"{code}_{name}": F.zeroifnull(F.sum(F.when(provisional == code, F.col(name))))
+        for code in REJECTION_CODES
+        for name in values
+    }
+    groups = copy_groups(events.withColumns(values), policy, [*carry, *values], **sums)
+
+    def tally(code: str | None) -> Column:
+        def total(name: str) -> Column:
+            accepted = F.when(F.col("is_valid"), F.col(name)).otherwise(0)
+            if code is None:
+                return accepted
+            return F.col(f"{code}_{name}") - (accepted if code == DUPLICATE_EVENT else 0)
+
+        return F.struct(F.lit(code).cast("string").alias("error_reason"), *[total(name).alias(name) for name in values])
+
+    tallies = F.inline(F.array(*map(tally, (None, *REJECTION_CODES))))
+    return groups.select(*_copy_keys(policy), *carry, tallies).where("messages > 0")
+
+
 def accepted_events(
     events: DataFrame, policy: Policy = DEFAULT_POLICY, carry: Sequence[str] = ("amount",)
 ) -> DataFrame:

@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnsieve.operators.lookup import Lookup
+from txnsieve.workspace import materialize
+
 LANES = 65_536
 
+# Crowded keys are looked for among one row in this many. A key seen fewer times there is small in any case.
+_SAMPLE_STRIDE = 256
+_LEAST_SIGHTINGS = 4
+
 
 def first_copies(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = (), **aggregates: Column
@@ -23,14 +30,29 @@ def first_copies(
 def flag_repeats(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str], lanes: int = LANES) -> DataFrame:
     """Add `is_repeat`, which is false only for the first row of each key. `order` must be unique in a key.
 
-    A client stuck in a resend loop can give one key a large share of all rows, so a key is never
-    ranked in one place. Its rows first compete within hashed lanes; then only the winners, at most
-    one per lane, meet. Unlike an aggregation joined back, this reads and parses the input once.
+    The rows are shuffled once. A client stuck in a resend loop can give one key a large share of them,
+    so such keys are looked for first. Their first rows are found by an aggregation of the key columns,
+    which lets their other rows go to any task. A sample steers this choice, but never the result.
+    `rows` are read again for the sample; its filter is on the last of `order`, and reaches their scan.
     """
-
-    def is_beaten_within(lane: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, lane).orderBy(*order)) > 1
-
-    lane, is_repeat = F.pmod(F.hash(*order), lanes), F.col("is_repeat")
-    heats = rows.withColumn("is_repeat", is_beaten_within(lane))
-    return heats.withColumn("is_repeat", is_repeat | is_beaten_within(F.when(is_repeat, lane)))
+    key, place = F.struct(*keys).alias("_key"), F.struct(*order)
+    crowded = _crowded_keys(rows.where(F.pmod(F.hash(order[-1]), _SAMPLE_STRIDE) == 0).select(key))
+    if crowded is None:
+        return rows.withColumn("is_repeat", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) > 1)
+
+    keyed = rows.select("*", key)
+    of_crowded_keys = Lookup(crowded, ["_key"]).join(keyed, "left_semi", spread_by=order)
+    firsts = Lookup(materialize(of_crowded_keys.groupBy("_key").agg(F.min(place).alias("_first"))), ["_key"])
+    lane = F.when(F.isnotnull("_first"), F.pmod(F.hash(*order), lanes))
+    rank = F.row_number().over(Window.partitionBy(*keys, lane).orderBy(*order))
+    is_repeat = F.coalesce(place != F.col("_first"), rank > 1)
+    return firsts.join(keyed, "left", spread_by=order).select(*rows.columns, is_repeat.alias("is_repeat"))
+
+
+def _crowded_keys(sample: DataFrame) -> DataFrame | None:
+    """The keys with at least half an average task's share of the rows, so at most two per task; None if none."""
+    sightings = sample.groupBy("_key").count()
+    most, every = sightings.agg(F.max("count"), F.sum("count")).first()
+    tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = max(_LEAST_SIGHTINGS, (every or 0) / (2 * tasks))
+    return materialize(sightings.where(F.col("count") >= least).select("_key")) if (most or 0) >= least else None

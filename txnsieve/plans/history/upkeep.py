@@ -1,5 +1,7 @@
 """Keeping each payment in the stored table exactly once, as it was first sent."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,11 @@ _DATED_HISTORY = f"{TABLES['txn_history']}, event_date date"
 
 
 class PaymentTable:
-    """One row per payment, split by event date. `merge_action` records how the stored copy got there."""
+    """One row per payment, split by event date. `merge_action` and `merge_id` record how and when it got there."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = DatedTable(Folder(spark, path), f"{_DATED_HISTORY}, merge_action string", "event_date")
+        schema = f"{_DATED_HISTORY}, merge_action string, merge_id string"
+        self._table = DatedTable(Folder(spark, path), schema, "event_date")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -31,14 +34,15 @@ class PaymentTable:
     def load(self, history: DataFrame) -> None:
         """Start the table with the first copy of each payment in `history`."""
         firsts = first_copies(history, PAYMENT, _SENDING_ORDER, ("amount", "source"))
-        added = {"event_date": utc_date("event_time"), "merge_action": F.lit("kept")}
+        added = {"event_date": utc_date("event_time"), "merge_action": F.lit("kept"), "merge_id": F.lit("load")}
         self._table.replace_dates(firsts.withColumns(added))
 
-    def merge(self, valid: DataFrame, quarantine_path: str) -> None:
+    def merge(self, valid: DataFrame, quarantine_path: str) -> DataFrame:
         """Insert the new payments of the valid topic, and update those of which it holds an earlier copy.
 
         Only dates with incoming rows are read and only those that change are written, so merging the
         same messages again writes nothing. Unreadable and incomplete messages are quarantined.
+        Returns the table, with a `merge_action` that tells what this very merge did to each row.
         """
         decoded = decode_deliveries(valid, VALID_ROUTE, *PAYMENT, "amount", "source")
         incoming = quarantine_unusable(decoded, quarantine_path, required=(*PAYMENT, "amount"))
@@ -50,13 +54,17 @@ class PaymentTable:
             stored.unionByName(incoming, allowMissingColumns=True),
             (*PAYMENT, "event_date"),
             (*_SENDING_ORDER, *SINK_POSITION),
-            ("amount", "source", "merge_action"),
+            ("amount", "source", "merge_action", "merge_id"),
             was_stored=F.bool_or(F.isnull("sink_offset")),
         )
         action = F.coalesce("merge_action", F.when(F.col("was_stored"), "updated").otherwise("inserted"))
-        merged = materialize(winners.withColumn("merge_action", action))
+        this_merge = F.lit(uuid4().hex)
+        merge_id = F.when(F.isnotnull("sink_offset"), this_merge).otherwise(F.col("merge_id"))
+        merged = materialize(winners.withColumns({"merge_action": action, "merge_id": merge_id}))
         changes = merged.where(F.isnotnull("sink_offset"))
         self._table.replace_dates(merged.where(self._table.is_date_of(changes)))
+        own_action = F.when(F.col("merge_id") == this_merge, F.col("merge_action")).otherwise("kept")
+        return self.read().withColumn("merge_action", own_action)
 
 
 def merge_payments(history: DataFrame, valid: DataFrame, path: str) -> DataFrame:
@@ -64,8 +72,8 @@ def merge_payments(history: DataFrame, valid: DataFrame, path: str) -> DataFrame
     table = PaymentTable(history.sparkSession, f"{path}/payments")
     if table.read().isEmpty():
         table.load(history)
-    table.merge(valid, f"{path}/quarantine")
-    return table.read().select(*PAYMENT, "amount", "source", *_SENDING_ORDER, "merge_action")
+    merged = table.merge(valid, f"{path}/quarantine")
+    return merged.select(*PAYMENT, "amount", "source", *_SENDING_ORDER, "merge_action")
 
 
 def compact(history: DataFrame, table_path: str, dlq_path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

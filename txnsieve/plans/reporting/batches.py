@@ -7,7 +7,8 @@ from txnsieve.config import DEFAULT_POLICY, LATE_EVENT, Policy
 from txnsieve.functions.checks import amount_in_range
 from txnsieve.functions.labels import amount_cell, outcome_label, text_cell
 from txnsieve.functions.times import HOUR, period_number
-from txnsieve.operators.classification import classify, copy_groups, screen
+from txnsieve.operators.classification import classify, copy_groups, screen, tally_verdicts
+from txnsieve.operators.routing import with_route
 from txnsieve.operators.running import running, total
 from txnsieve.schemas import POSITION
 from txnsieve.sources.tables import read_payloads
@@ -42,12 +43,11 @@ def summarize_batches(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     return numbered.select("batch_id", *counts.columns)
 
 
-def count_outcomes(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Messages, their share of all, and the sum of their lawful amounts, per route and outcome."""
-    outcomes = classified.groupBy("route", outcome_label().alias("outcome")).agg(
-        F.count("*").alias("message_count"),
-        F.sum(F.when(amount_in_range(policy), F.col("amount")).otherwise(0.0)).alias("total_amount"),
-    )
+def count_outcomes(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Screened events, their share of all, and the sum of their lawful amounts, per route and outcome."""
+    tallies = tally_verdicts(events, policy, money=F.when(amount_in_range(policy), F.col("amount")))
+    by_outcome = with_route(tallies).groupBy("route", outcome_label().alias("outcome"))
+    outcomes = by_outcome.agg(F.sum("messages").alias("message_count"), F.sum("money").alias("total_amount"))
     # There are nine outcomes, so the total is taken in one place.
     all_messages = F.sum("message_count").over(Window.partitionBy())
     return outcomes.withColumn("message_share", F.col("message_count") / all_messages)
@@ -75,7 +75,7 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the input, in messages and money, is accepted, and how much is rejected for each reason."""
-    return count_outcomes(classify(read_payloads(spark, data_dir)))
+    return count_outcomes(screen(read_payloads(spark, data_dir)))
 
 
 def batch_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnsieve.config import MISSING_USER_ID
 from txnsieve.functions.times import DAY, MINUTE, floor_div, period_number
-from txnsieve.operators.classification import classify
+from txnsieve.operators.classification import screen, tally_verdicts
 from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.running import running, total
 from txnsieve.sources.tables import read_payloads
@@ -25,11 +25,15 @@ def _bad_minutes(tallies: DataFrame, min_messages: int, max_reject_share: float)
     return ranked.select("minute", (F.col("minute") - F.col("rank")).alias("incident"))
 
 
-def find_incidents(classified: DataFrame, min_messages: int = 5, max_reject_share: float = 0.5) -> DataFrame:
-    """Runs of arrival minutes that each have enough messages and too many rejections, with their main cause."""
+def find_incidents(events: DataFrame, min_messages: int = 5, max_reject_share: float = 0.5) -> DataFrame:
+    """Runs of arrival minutes that each have enough messages and too many rejections, with their main cause.
+
+    `events` are screened, and batched by their arrival, so that the copies in a batch share their minute.
+    """
     affected_user = F.when(F.col("error_reason") != MISSING_USER_ID, F.col("user_id")).alias("user_id")
     minute = period_number("kafka_timestamp", MINUTE).alias("minute")
-    tallies = materialize(classified.groupBy(minute, "error_reason", affected_user).count())
+    verdicts = tally_verdicts(events, carry=["kafka_timestamp"]).groupBy(minute, "error_reason", affected_user)
+    tallies = materialize(verdicts.agg(F.sum("messages").alias("count")))
     bad_minutes = Lookup(materialize(_bad_minutes(tallies, min_messages, max_reject_share)), ["minute"])
     during = bad_minutes.join(tallies, spread_by=["user_id"])
 
@@ -59,4 +63,4 @@ def find_incidents(classified: DataFrame, min_messages: int = 5, max_reject_shar
 
 def reject_rate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """When more than half of the input was being rejected, mainly why, and how many users it hit."""
-    return find_incidents(classify(read_payloads(spark, data_dir)))
+    return find_incidents(screen(read_payloads(spark, data_dir)))

@@ -33,6 +33,18 @@ def _with_trigger(queue: DataFrame, arrivals: DataFrame, limit: int) -> DataFram
     return slotted.withColumn("trigger", floor_div(F.col("rank") + F.col("skipped"), limit))
 
 
+def with_limited_batches(
+    messages: DataFrame, limit: int = MESSAGES_PER_TRIGGER, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Add `batch_time`: the trigger that takes a message, if each takes the `limit` oldest that are waiting."""
+    batch = period_number("kafka_timestamp", policy.batch_seconds) + 1
+    queue = with_range_blocks(messages.select(*_QUEUE_ORDER, batch.alias("batch")), _QUEUE_ORDER)
+    arrivals = materialize(queue.groupBy("batch").agg(F.count("*").alias("arrived")))
+    batch_time = F.timestamp_seconds(F.col("trigger") * policy.batch_seconds).alias("batch_time")
+    taken = materialize(_with_trigger(queue, arrivals, limit).select(*POSITION, batch_time))
+    return messages.join(taken, list(POSITION))
+
+
 def limit_rate(events: DataFrame, limit: int = MESSAGES_PER_TRIGGER, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per trigger that takes any screened events, if each takes the `limit` oldest that are waiting."""
     waiting = events.select(

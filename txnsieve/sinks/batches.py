@@ -4,12 +4,15 @@ A micro-batch is written under a hidden name and then renamed into place, so rea
 of a folder. If the place is taken, an earlier attempt got there first and the new copy is dropped.
 """
 
+import posixpath
+from collections import defaultdict, deque
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnsieve.operators.lookup import Lookup
 from txnsieve.sinks.side_outputs import no_rows
 from txnsieve.workspace import Folder
 
@@ -22,19 +25,18 @@ def _batch_name(batch_id: int) -> str:
     return f"micro_batch={batch_id}"
 
 
-def write_once(writer: DataFrameWriter, folder: Folder, batch_id: int, split_by: str | None = None) -> None:
+def write_once(writer: DataFrameWriter, folder: Folder, batch_id: int, split_by: str | None = None) -> list[Folder]:
     """Save a micro-batch to `[<split_by>=<value>/]micro_batch=<id>` below `folder`, except where it already is.
 
-    It is computed in any case, because a stateful stream commits its state by being read.
+    It is computed in any case, because a stateful stream commits its state by being read. Returns the
+    folders that this call made.
     """
     attempt = folder.fresh("_attempt")
     try:
         writer.save(attempt.path, partitionBy=split_by)
         parts = [(attempt / split, folder / split) for split in attempt.names()] if split_by else [(attempt, folder)]
-        for written, parent in parts:
-            target = parent / _batch_name(batch_id)
-            if not target.exists():
-                written.move_to(target)
+        places = [(written, parent / _batch_name(batch_id)) for written, parent in parts]
+        return [written.move_to(target) for written, target in places if not target.exists()]
     finally:
         attempt.discard()
 
@@ -46,10 +48,21 @@ class AppendOnlyTable:
         self.folder = folder.create()
         self.schema = StructType.fromDDL(schema)
         self.split_by = split_by
+        self.last_appended = -_AFTER_ALL
+        self._made_in_this_run: defaultdict[str, deque[tuple[int, Folder]]] = defaultdict(deque)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the table's columns of one micro-batch, unless it is there already."""
-        write_once(rows.select(*self.schema.names).write.format("parquet"), self.folder, batch_id, self.split_by)
+        writer = rows.select(*self.schema.names).write.format("parquet")
+        for made in write_once(writer, self.folder, batch_id, self.split_by):
+            self._made_in_this_run[posixpath.dirname(made.path)].append((batch_id, made))
+        self.last_appended = batch_id
+
+    def prune(self, before: int = _AFTER_ALL, split: str | None = None) -> None:
+        """Remove the earlier micro-batches of the table, or of one split, as far as this run added them."""
+        made = self._made_in_this_run[self._folder_of(split).path]
+        while made and made[0][0] < before:
+            made.popleft()[1].discard()
 
     def read(self, with_batch_id: bool = False) -> DataFrame:
         """All rows so far, on request with the `micro_batch` that added each."""
@@ -63,10 +76,13 @@ class AppendOnlyTable:
 
     def follow(self, split: str | None = None) -> DataFrame:
         """The table, or one split of it, as a stream that delivers whole micro-batches in order."""
-        folder = (self.folder / f"{self.split_by}={split}").create() if self.split_by else self.folder
+        folder = self._folder_of(split).create()
         stored = StructType([field for field in self.schema if field.name != self.split_by])
         return folder.spark.readStream.schema(stored).option("recursiveFileLookup", True).parquet(folder.path)
 
+    def _folder_of(self, split: str | None) -> Folder:
+        return self.folder / f"{self.split_by}={split}" if self.split_by else self.folder
+
 
 class CarriedState:
     """A table that each micro-batch hands to the next.
@@ -115,7 +131,8 @@ class KeyedTable:
     """A table of the latest row per key, for keys whose changes are spread over the whole table.
 
     An upsert writes only the changed rows, and now and then a snapshot of all. A read merges the last
-    snapshot with the changes since. So a write seldom grows with the table, and a read not with its age.
+    snapshot with the changes since, and older changes are removed. So a write seldom grows with the
+    table, and a read not with its age.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
@@ -126,6 +143,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace or add the rows of one micro-batch, of which there must be one per key."""
         self._changes.append(rows, batch_id)
+        if (snapshot_id := self._snapshots.last_saved_before(batch_id)) is not None:
+            self._changes.prune(before=snapshot_id + 1)
         if batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
             self._snapshots.save(self.read(before=batch_id + 1), batch_id)
 
@@ -133,14 +152,17 @@ class KeyedTable:
         """The rows that one micro-batch upserted."""
         return self._changes.read_batch(batch_id)
 
-    def read(self, before: int = _AFTER_ALL) -> DataFrame:
-        """The table as it is now, or as micro-batch `before` found it."""
+    def read(self, before: int = _AFTER_ALL, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as micro-batch `before` found it; on request `only` the keys of some rows."""
         written_by = F.col("micro_batch")
         versions = self._changes.read(with_batch_id=True).where(written_by < before)
         snapshot_id = self._snapshots.last_saved_before(before)
         if snapshot_id is not None:
             snapshot = self._snapshots.before(before).withColumn("micro_batch", F.lit(snapshot_id))
             versions = versions.where(written_by > snapshot_id).unionByName(snapshot)
+        if only is not None:
+            wanted = Lookup(only.select(*self._keys).distinct(), self._keys)
+            versions = wanted.join(versions, "left_semi", spread_by=["micro_batch"])
         values = [name for name in self._changes.schema.names if name not in self._keys]
         latest = F.max_by(F.struct(*values), written_by).alias("_latest")
         return versions.groupBy(*self._keys).agg(latest).select(*self._keys, "_latest.*")

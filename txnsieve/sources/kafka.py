@@ -41,9 +41,10 @@ class KafkaSource:
             **self.extra_options,
         }
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything the topic holds now, for the batch reports."""
-        return as_messages(spark.read.load(format=CONNECTOR, **self.options()))
+    def read(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
+        """What the topic holds now. With a `limit`, the reader of each partition stops after that many messages."""
+        records = spark.read.load(format=CONNECTOR, **self.options())
+        return as_messages(records if limit is None else records.limit(limit))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The live topic. Each micro-batch is one batch, timed by the wall clock."""

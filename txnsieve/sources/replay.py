@@ -1,28 +1,74 @@
 """Replaying a stored table as a stream, in time order and with a limit per trigger.
 
-Spark's file stream takes files by age and by count, and knows nothing of what is in them. So the
-table is first laid out in slices of time, each with the same number of files and each younger than
-the one before. Reading that many files per trigger then yields one slice per micro-batch.
+Spark's file stream knows nothing of what is in its files. So the table is first laid out in slices of
+time, and these are moved one by one into the folder that the stream watches:
+
+    waiting/round=<r>/slice=<s>  ->  playing/<r>-<s>  ->  played/<r>-<s>
+
+A move is one rename, however many files a slice has, and the three folders are the replay's whole
+state. A table that has grown since the last start gets a new round of slices for its new rows.
 """
 
 import math
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnsieve.config import DEFAULT_POLICY
 from txnsieve.functions.times import period_number
+from txnsieve.operators.lookup import Lookup
 from txnsieve.schemas import POSITION
-from txnsieve.workspace import Folder
+from txnsieve.workspace import Folder, materialize
 
 ROWS_PER_CORE_AND_TRIGGER = 1_000_000
 MIN_ROWS_PER_FILE = 10_000
 MAX_ROWS_PER_FILE = 1_000_000
 
 
+class Playback:
+    """The slices under `folder`, for the jobs of one work folder.
+
+    Iterating releases one slice at a time and yields the stream, which must be read to its end before
+    the next turn. A slice that is left by `break` or a failure is offered again by the next iteration,
+    and a reader's checkpoint tells whether it still needs it.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType) -> None:
+        self._waiting, self._playing, self._played = (folder / name for name in ("waiting", "playing", "played"))
+        reader = folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        self._stream = reader.parquet(self._playing.create().path)
+        self._released: set[tuple[int, int]] = set()
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        rounds = _numbers(self._waiting)
+        waiting = [(turn, number) for turn in rounds for number in _numbers(self._waiting / f"round={turn}")]
+        if self._playing.names() or not waiting:
+            yield self._stream
+        for turn, number in waiting:
+            self._put_away()
+            (self._waiting / f"round={turn}" / f"slice={number}").move_to(self._playing / f"{turn}-{number}")
+            self._released.add((turn, number))
+            yield self._stream
+        self._put_away()
+
+    def backlog(self) -> int:
+        """The rows that are still to be released."""
+        return sum(size for piece, size in self._sizes.items() if piece not in self._released)
+
+    @cached_property
+    def _sizes(self) -> dict[tuple[int, int], int]:
+        rows = self._waiting.spark.read.schema("round int, slice int").parquet(self._waiting.create().path)
+        return {(turn, number): size for turn, number, size in rows.groupBy("round", "slice").count().collect()}
+
+    def _put_away(self) -> None:
+        for name in self._playing.names():
+            (self._playing / name).move_to(self._played / name)
+
+
 @dataclass(frozen=True)
 class Replay:
     """How a table is cut into micro-batches.
@@ -32,7 +78,7 @@ class Replay:
         min_triggers: the least number of micro-batches, so that even a short replay records its progress.
         period_seconds: rows in the same period of this length are never parted, even to keep the limit.
         time_column: what puts the rows in order.
-        identity: columns that spread the rows of a slice evenly over its files.
+        identity: columns that name a row. They tell new rows from replayed ones, and spread a slice over files.
     """
 
     max_rows_per_trigger: int | None = None
@@ -41,18 +87,22 @@ class Replay:
     time_column: str = "kafka_timestamp"
     identity: Sequence[str] = POSITION
 
-    def stream(self, rows: DataFrame, path: str) -> DataFrame:
-        """Stream `rows` from slices kept at `path`. Slices that are already there are reused, as a restart needs."""
-        spark = rows.sparkSession
-        folder = Folder(spark, path)
-        slices = folder / "slices"
-        if not slices.exists():
-            draft = folder.fresh("draft")
-            self._write_slices(rows, draft)
-            draft.move_to(slices)
-        files_per_slice = max((len((slices / name).names()) for name in slices.names()[:1]), default=1)
-        reader = spark.readStream.schema(rows.schema)
-        return reader.options(maxFilesPerTrigger=files_per_slice, recursiveFileLookup=True).parquet(slices.path)
+    def stage(self, rows: DataFrame, path: str) -> Playback:
+        """Add slices at `path` for those of `rows` that no slice there holds yet, and return all for playing."""
+        folder = Folder(rows.sparkSession, path)
+        rounds = len((folder / "waiting").names())
+        new_rows = rows
+        if rounds:
+            staged = folder.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder.path)
+            unseen = rows.select(*self.identity).join(staged, list(self.identity), "left_anti")
+            newcomers = Lookup(materialize(unseen), self.identity)
+            if not newcomers.size.rows:
+                return Playback(folder, rows.schema)
+            new_rows = newcomers.join(rows, "left_semi", spread_by=self.identity)
+        draft = folder.fresh("_draft")
+        self._write_slices(new_rows, draft)
+        draft.move_to(folder / "waiting" / f"round={rounds}")
+        return Playback(folder, rows.schema)
 
     def _write_slices(self, rows: DataFrame, target: Folder) -> None:
         cores, row_count = rows.sparkSession.sparkContext.defaultParallelism, rows.count()
@@ -65,20 +115,14 @@ class Replay:
         period = period_number(self.time_column, self.period_seconds)
         cuts = _even_cuts(rows, period, slice_count)
         file_number = F.col("slice") * files_per_slice + F.pmod(F.hash(*self.identity), files_per_slice)
-        sliced = rows.withColumn("_period", period).select(*rows.columns, _slice_of(F.col("_period"), cuts))
+        sliced = rows.withColumn("slice", _cuts_below(period, cuts))
         dealt = sliced.repartitionById((len(cuts) + 1) * files_per_slice, file_number)
         dealt.write.partitionBy("slice").parquet(target.path)
-        _line_up(target, files_per_slice)
 
 
-def _line_up(slices: Folder, files_per_slice: int) -> None:
-    """Date the slices a second apart, and fill each up with empty files, which count towards a trigger's limit."""
-    in_order = sorted(slices.names(), key=lambda name: int(name.removeprefix("slice=")))
-    for modified, name in enumerate(in_order, start=int(time.time()) - len(in_order)):
-        piece = slices / name
-        for number in range(len(piece.names()), files_per_slice):
-            piece.write_file(f"empty-{number}", "")
-        piece.set_files_modified(modified)
+def _numbers(folder: Folder) -> list[int]:
+    """The values of a folder's `<column>=<number>` entries, in order."""
+    return sorted(int(name.partition("=")[2]) for name in folder.names())
 
 
 def _even_cuts(rows: DataFrame, period: Column, slice_count: int) -> list[int]:
@@ -92,13 +136,14 @@ def _even_cuts(rows: DataFrame, period: Column, slice_count: int) -> list[int]:
     return sorted({math.floor(cut) for cut in cuts or []})
 
 
-def _slice_of(period: Column, cuts: Sequence[int]) -> Column:
-    """The number of cuts below `period`, found by bisection."""
+def _cuts_below(period: Column, cuts: Sequence[int]) -> Column:
+    """How many of the ascending `cuts` are below `period`, by bisection in one constant array."""
+    if not cuts:
+        return F.lit(0)
+    table = F.split(F.lit(" ".join(map(str, cuts))), " ").cast("array<bigint>")
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        return F.when(period <= cuts[middle], search(low, middle)).otherwise(search(middle + 1, high))
+    def advanced(count: Column, stride: Column) -> Column:
+        return F.when(F.get(table, count + stride - 1) < period, count + stride).otherwise(count)
 
-    return search(0, len(cuts)).alias("slice")
+    return F.aggregate(strides, F.lit(0), advanced)

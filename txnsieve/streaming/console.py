@@ -1,4 +1,4 @@
-"""Showing the last lines of a stored report in the log while a job runs."""
+"""Showing the lines of a report in the log while a job runs."""
 
 import logging
 from collections.abc import Sequence
@@ -6,9 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnsieve.config import MESSAGES_PER_TRIGGER
+
 log = logging.getLogger(__name__)
 
-MAX_LINES = 20
+# Enough for every line of a batch at the default pace.
+MAX_LINES = MESSAGES_PER_TRIGGER
 
 
 def is_watched(level: int = logging.INFO) -> bool:
@@ -17,10 +20,12 @@ def is_watched(level: int = logging.INFO) -> bool:
 
 
 def show_tail(title: str, rows: DataFrame, order: Sequence[str], level: int = logging.INFO) -> None:
-    """Log the last `MAX_LINES` rows by `order` as an aligned table."""
-    tail = rows.orderBy(*map(F.desc, order)).limit(MAX_LINES)
+    """Log the last `MAX_LINES` rows by `order` as an aligned table, and how many that leaves out."""
+    tail = rows.orderBy(*map(F.desc, order)).limit(MAX_LINES + 1)
     cells = tail.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns]).collect()
-    table = [rows.columns, *reversed(cells)]
+    if len(cells) > MAX_LINES:
+        title = f"{title} ({rows.count() - MAX_LINES:,} earlier lines left out)"
+    table = [rows.columns, *reversed(cells[:MAX_LINES])]
     widths = [max(map(len, column)) for column in zip(*table)]
     lines = ("  ".join(cell.rjust(width) for cell, width in zip(line, widths)) for line in table)
     log.log(level, "%s\n%s", title, "\n".join(lines))

@@ -5,7 +5,7 @@ import signal
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnsieve.config import DEFAULT_POLICY, Policy
-from txnsieve.functions.times import DAY
 from txnsieve.operators.classification import screen
+from txnsieve.sinks.batches import AppendOnlyTable
 from txnsieve.sources.files import follow_messages
-from txnsieve.sources.replay import Replay
+from txnsieve.sources.replay import Playback, Replay
 from txnsieve.sources.tables import read_table, table_path
 from txnsieve.workspace import Folder, new_run_path, scratch
 
@@ -40,16 +40,29 @@ def _last_batch_id(query: StreamingQuery) -> int | None:
     return progress.batchId if progress else None
 
 
+def serve(run: Callable[[threading.Event], None]) -> int:
+    """Call `run` as a service, with an event that SIGINT and SIGTERM set; return the process's exit status."""
+    interrupted = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: interrupted.set()) for number in signals}
+    try:
+        run(interrupted)
+    except StreamingQueryException:
+        log.exception("the job failed; it will resume from its checkpoint when started again")
+        return 1
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    log.info("the job stopped cleanly")
+    return 0
+
+
 @dataclass(frozen=True)
 class RunningJob:
-    """The queries of a started job: `readers` consume its input, and `followers` what the readers write."""
+    """The queries of a started job, and what it has to do `afterwards`, once they have used up their input."""
 
-    readers: Sequence[StreamingQuery]
-    followers: Sequence[StreamingQuery] = ()
-
-    @property
-    def queries(self) -> list[StreamingQuery]:
-        return [*self.readers, *self.followers]
+    queries: Sequence[StreamingQuery]
+    afterwards: Callable[[], None] | None = None
 
     def stop(self) -> None:
         """Stop now. An interrupted micro-batch is run again at the next start."""
@@ -71,35 +84,21 @@ class RunningJob:
         """Wait until the input is used up or `interrupted` is set. If one query fails, stop all and raise."""
         interrupted = interrupted or threading.Event()
         try:
-            while active := [reader for reader in self.readers if reader.isActive]:
+            while active := [query for query in self.queries if query.isActive]:
                 self.raise_any_failure()
                 if interrupted.is_set():
                     self.wind_down()
                     return
                 active[0].awaitTermination(POLL_SECONDS)
             self.raise_any_failure()
-            for follower in self.followers:
-                # The first wait can be ended by a look at the input that began before the last write.
-                follower.processAllAvailable()
-                follower.processAllAvailable()
         finally:
             self.stop()
+        if self.afterwards:
+            self.afterwards()
 
     def serve(self) -> int:
         """Run as a service until the input ends or SIGINT or SIGTERM arrives; return the process's exit status."""
-        interrupted = threading.Event()
-        signals = (signal.SIGINT, signal.SIGTERM)
-        handlers = {number: signal.signal(number, lambda *_: interrupted.set()) for number in signals}
-        try:
-            self.finish(interrupted)
-        except StreamingQueryException:
-            log.exception("the job failed; it will resume from its checkpoint when started again")
-            return 1
-        finally:
-            for number, handler in handlers.items():
-                signal.signal(number, handler)
-        log.info("the job stopped cleanly")
-        return 0
+        return serve(self.finish)
 
     def raise_any_failure(self) -> None:
         for query in self.queries:
@@ -123,13 +122,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def replay(
+        self, playback: Iterable[DataFrame], interrupted: threading.Event | None = None, trigger_seconds: float = 0
+    ) -> None:
+        """Read the slices of an archive that are still to be played, one per trigger, or stop once `interrupted`."""
+        interrupted = interrupted or threading.Event()
+        for stream in playback:
+            next_trigger = time.monotonic() + trigger_seconds
+            self.start(stream).finish(interrupted)
+            if interrupted.wait(next_trigger - time.monotonic()):
+                return
+
+    def query_name(self, step: str = "read") -> str:
+        return f"{self.folder.path}#{step}"
+
     def _launch(self, writer: DataStreamWriter, step: str, trigger_seconds: float | None) -> StreamingQuery:
         if trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(trigger_seconds * 1000)} milliseconds")
         checkpoint = f"{self.folder.path}/checkpoints/{step}"
-        return writer.queryName(f"{self.folder.path}#{step}").option("checkpointLocation", checkpoint).start()
+        return writer.queryName(self.query_name(step)).option("checkpointLocation", checkpoint).start()
 
 
 class MicroBatchJob(StreamJob):
@@ -138,6 +151,8 @@ class MicroBatchJob(StreamJob):
     # The columns of a screened event that `process` needs. Spark cannot prune them on its own.
     columns: Sequence[str] = ()
     output_mode = "append"
+    # Told the number of every micro-batch that has been processed.
+    observer: Callable[[int], None] | None = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.policy.duplicates_across_batches:
@@ -148,6 +163,10 @@ class MicroBatchJob(StreamJob):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Handle one prepared micro-batch. Handling it again must change nothing."""
 
+    def state(self) -> DataFrame | None:
+        """What the job carries to its next micro-batch in a table, beside anything in Spark's state store."""
+        return None
+
     def start(self, stream: DataFrame, trigger_seconds: float | None = None) -> RunningJob:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_micro_batch)
         return RunningJob([self._launch(writer, "read", trigger_seconds)])
@@ -156,6 +175,8 @@ class MicroBatchJob(StreamJob):
         for name, value in _MICRO_BATCH_SETTINGS.items():
             rows.sparkSession.conf.set(name, value)
         self.process(rows, batch_id)
+        if self.observer:
+            self.observer(batch_id)
 
 
 class TwoStageJob(MicroBatchJob):
@@ -165,43 +186,67 @@ class TwoStageJob(MicroBatchJob):
     can only come into play downstream of it.
     """
 
+    @property
     @abstractmethod
-    def second_stage(self) -> DataStreamWriter:
-        """The stateful stream over what `process` writes."""
+    def hand_over(self) -> AppendOnlyTable:
+        """The table that `process` writes and the second stage follows."""
+
+    # The split of that table which is handed over, if it has others that are outputs.
+    handed_split: str | None = None
+
+    @abstractmethod
+    def second_stage(self, handed: DataFrame) -> DataStreamWriter:
+        """The stateful stream over the handed rows, with its output mode."""
+
+    @abstractmethod
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch of the second stage. Storing it again must change nothing."""
 
     def start(self, stream: DataFrame, trigger_seconds: float | None = None) -> RunningJob:
         first = super().start(stream, trigger_seconds)
+        if trigger_seconds is None:
+            return RunningJob(first.queries, afterwards=self._catch_up)
         try:
-            second = self._launch(self.second_stage(), "aggregate", trigger_seconds or POLL_SECONDS)
-            return RunningJob(first.readers, [second])
+            return RunningJob([*first.queries, self._start_second_stage(trigger_seconds)])
         except Exception:
             first.stop()
             raise
 
+    def _catch_up(self) -> None:
+        RunningJob([self._start_second_stage(None)]).finish()
+        self.hand_over.prune(split=self.handed_split)
 
-def run_one_trigger(job: MicroBatchJob, stream: DataFrame) -> None:
-    """Let `job` read a single micro-batch, within the source's limit per trigger, and stop it."""
-    # The first trigger fires at once, and the second would be a year away.
-    running = job.start(stream, trigger_seconds=365 * DAY)
-    try:
-        while any(reader.isActive and not reader.lastProgress for reader in running.readers):
-            time.sleep(POLL_SECONDS)
-        running.raise_any_failure()
-    finally:
-        running.stop()
+    def _start_second_stage(self, trigger_seconds: float | None) -> StreamingQuery:
+        newest_handed: list[int] = []
+
+        def publish_and_prune(rows: DataFrame, batch_id: int) -> None:
+            # What was there two micro-batches ago was listed by the last one, which is now committed. The
+            # newest of it stays, since the first stage would hand it over again if it had to be replayed.
+            newest_handed.append(self.hand_over.last_appended)
+            if len(newest_handed) > 2:
+                self.hand_over.prune(before=newest_handed.pop(0), split=self.handed_split)
+            self.publish(rows, batch_id)
+
+        writer = self.second_stage(self.hand_over.follow(self.handed_split)).foreachBatch(publish_and_prune)
+        return self._launch(writer, "aggregate", trigger_seconds)
 
 
 @contextmanager
-def replayed(rows: DataFrame, replay: Replay | None = None) -> Iterator[DataFrame]:
-    """`rows` as a stream for the length of a block."""
+def replayed(rows: DataFrame, replay: Replay | None = None) -> Iterator[Playback]:
+    """`rows` staged for a replay, for the length of a block."""
     with scratch(rows.sparkSession, "replay") as folder:
-        yield (replay or Replay()).stream(rows, folder.path)
+        yield (replay or Replay()).stage(rows, folder.path)
+
+
+def archived_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived input topic without its keys, which no job that needs a replay reads."""
+    return read_table(spark, data_dir, "txn_messages").drop("kafka_key")
 
 
 def run_over_input(job: StreamJob, data_dir: str) -> DataFrame:
     """Replay the whole archived input topic through `job` and return its result."""
-    with replayed(read_table(job.spark, data_dir, "txn_messages")) as stream:
-        job.start(stream).finish()
+    with replayed(archived_input(job.spark, data_dir)) as playback:
+        job.replay(playback)
     return job.result()
 
 

@@ -15,7 +15,7 @@ from txnsieve.sinks.batches import AppendOnlyTable, KeyedTable
 from txnsieve.sources.replay import Replay
 from txnsieve.sources.tables import read_payloads, read_table
 from txnsieve.streaming.job import MicroBatchJob, replayed
-from txnsieve.workspace import materialize, new_run_path
+from txnsieve.workspace import cached, materialize, new_run_path
 
 _LETTERS = (
     "kafka_partition int, kafka_offset bigint, user_id string, amount double, timestamp string, source string, "
@@ -52,10 +52,14 @@ class LetterRetryJob(MicroBatchJob):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         # No letter can use more than `max_attempts` fixes, repeats of used ones included. Spark applies
         # this limit before the shuffle as well, so a flood of fixes for one letter never piles up.
+        turn = F.row_number().over(Window.partitionBy(*POSITION).orderBy(*FIX_ORDER))
+        addressed = self._origins.join(distinct_fixes(rows), spread_by=["fix_id"]).withColumn("turn", turn)
+        with cached(addressed.where(F.col("turn") <= self._max_attempts)) as usable:
+            self._retry(usable, batch_id)
+
+    def _retry(self, usable: DataFrame, batch_id: int) -> None:
         in_order = Window.partitionBy(*POSITION).orderBy(*FIX_ORDER)
-        addressed = self._origins.join(distinct_fixes(rows), spread_by=["fix_id"])
-        usable = addressed.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= self._max_attempts)
-        waiting = self._letters.read(before=batch_id).where("status = 'waiting'")
+        waiting = self._letters.read(before=batch_id, only=usable).where("status = 'waiting'")
         fresh = usable.join(waiting, list(POSITION)).where(~F.array_contains("used_fixes", F.col("fix_id")))
 
         patched = {name: F.coalesce(F.last(f"new_{name}", True).over(in_order), name) for name in PAYLOAD_MEMBERS}
@@ -69,6 +73,9 @@ class LetterRetryJob(MicroBatchJob):
         self._letters.upsert(outcomes, batch_id)
         self.settled.append(self._letters.changes(batch_id).where(F.isnotnull("settled_at")), batch_id)
 
+    def state(self) -> DataFrame:
+        return self._letters.read()
+
     def result(self) -> DataFrame:
         attempts = F.size("used_fixes").alias("attempts")
         return self._letters.read().select(*POSITION, "status", attempts, "last_reason", "settled_at")
@@ -89,6 +96,6 @@ def stream_dlq_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     dlq = read_payloads(spark, data_dir, "dlq_messages")
     job = LetterRetryJob(spark, new_run_path(spark, "letter-retry"), dlq=dlq)
     fixes = read_table(spark, data_dir, "dlq_fixes").drop("fix_note")
-    with replayed(fixes, Replay(time_column="submitted_at", identity=["fix_id"])) as stream:
-        job.start(stream).finish()
+    with replayed(fixes, Replay(time_column="submitted_at", identity=["fix_id"])) as playback:
+        job.replay(playback)
     return job.result()

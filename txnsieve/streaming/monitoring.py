@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import threading
+from collections.abc import Callable
 from functools import cached_property
 from uuid import UUID
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
+from txnsieve.config import DUPLICATE_EVENT
 from txnsieve.functions.labels import outcome_label
 from txnsieve.functions.times import MINUTE, floor_time, utc_date
-from txnsieve.operators.classification import VERDICT_COLUMNS, reject_duplicates
+from txnsieve.operators.classification import VERDICT_COLUMNS, accepted_events
+from txnsieve.operators.lookup import Size, measure
 from txnsieve.operators.running import running, total
 from txnsieve.sinks.batches import add_once
 from txnsieve.sinks.dated import DatedTable
-from txnsieve.sources.tables import read_table
-from txnsieve.streaming.job import MicroBatchJob, RunningJob, replay_input, replayed
-from txnsieve.streaming.validator import RoutingJob
-from txnsieve.streaming.windows import WindowUsersJob
+from txnsieve.streaming.job import MicroBatchJob, archived_input, replay_input, replayed
+from txnsieve.streaming.validator import TransactionJob
 from txnsieve.workspace import Folder, cached, new_run_path
 
 _COUNTERS = (
@@ -28,13 +30,14 @@ _COUNTERS = (
     "max_delay_seconds bigint, cumulative_count bigint, micro_batch bigint, arrival_date date"
 )
 
-# The parts of Spark's progress records that are exported.
+# The parts of Spark's progress records that are exported, and the gauges that a watched job adds to them.
 _PROGRESS = """
     name string, batchId bigint, timestamp timestamp, numInputRows bigint,
     durationMs struct<triggerExecution:bigint, addBatch:bigint>,
     sources array<struct<metrics:struct<maxOffsetsBehindLatest:string>>>,
     stateOperators array<struct<numRowsTotal:bigint, memoryUsedBytes:bigint, numRowsDroppedByWatermark:bigint>>,
-    observedMetrics struct<arrivals:struct<newest_millis:bigint>>
+    observedMetrics struct<arrivals:struct<newest_millis:bigint>>,
+    gauges struct<state_rows:bigint, state_bytes:bigint, backlog:bigint>
 """
 _DRAIN_SECONDS = 60
 
@@ -58,13 +61,17 @@ class QualityMetricsJob(MicroBatchJob):
             "arrival_minute": floor_time("kafka_timestamp", MINUTE),
             "outcome": outcome_label(),
         }
-        groups = reject_duplicates(rows, self.policy).withColumns(keys).groupBy(*keys)
+        by_delay = self._ledger(rows).withColumns(keys).groupBy(*keys, "delay_seconds")
+        balances = by_delay.agg(
+            F.sum("messages").alias("messages"), F.sum(F.col("messages") * F.col("value_bytes")).alias("value_bytes")
+        )
+        groups = balances.where("messages > 0").groupBy(*keys)
         counters = groups.agg(
-            F.count("*").alias("message_count"),
+            F.sum("messages").alias("message_count"),
             F.sum("value_bytes").alias("value_bytes"),
             F.max("delay_seconds").alias("max_delay_seconds"),
         )
-        with cached(counters):
+        with cached(rows), cached(counters):
             (first_date,) = counters.agg(F.min("arrival_date")).first()
             stored, is_affected = self._table.read(), F.col("arrival_date") >= F.lit(first_date)
             folds = {"message_count": F.sum, "value_bytes": F.sum, "max_delay_seconds": F.max}
@@ -81,9 +88,20 @@ class QualityMetricsJob(MicroBatchJob):
             )
             self._table.replace_dates(accumulated.where(is_affected))
 
+    def state(self) -> DataFrame:
+        return self._table.read()
+
     def result(self) -> DataFrame:
         return self._table.read().drop("micro_batch", "arrival_date")
 
+    def _ledger(self, events: DataFrame) -> DataFrame:
+        """Every message without a code is booked as a duplicate, and each accepted one is then moved to the valid."""
+        facts = ("kafka_timestamp", "value_bytes", "delay_seconds")
+        booked = events.select(*facts, F.coalesce("error_reason", F.lit(DUPLICATE_EVENT)), F.lit(1))
+        transfer = F.stack(F.lit(2), F.lit(DUPLICATE_EVENT), F.lit(-1), F.lit(None), F.lit(1))
+        moved = accepted_events(events, self.policy, facts).select(*facts, transfer)
+        return booked.union(moved).toDF(*facts, "error_reason", "messages")
+
 
 def observe_arrivals(messages: DataFrame) -> DataFrame:
     """Make every query on this stream report its newest arrival, from which the input lag is derived."""
@@ -98,6 +116,17 @@ class ProgressRecorder(StreamingQueryListener):
         self._records = (self._jobs / "progress").create()
         self._running: set[UUID] = set()
         self._changed = threading.Condition()
+        self._gauges: dict[tuple[str, int], dict[str, int | None]] = {}
+
+    def watch(self, job: MicroBatchJob, backlog: Callable[[], int] | None = None) -> None:
+        """Also record, at each trigger, what Spark cannot see: the state in the job's tables, and its `backlog`."""
+
+        def gauge(batch_id: int) -> None:
+            size = Size(0, 0) if (state := job.state()) is None else measure(state)
+            found = {"state_rows": size.rows, "state_bytes": size.bytes, "backlog": backlog() if backlog else None}
+            self._gauges[job.query_name(), batch_id] = found
+
+        job.observer = gauge
 
     def __enter__(self) -> ProgressRecorder:
         self._jobs.spark.streams.addListener(self)
@@ -117,7 +146,8 @@ class ProgressRecorder(StreamingQueryListener):
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
         if progress.runId in self._running and "addBatch" in progress.durationMs:
-            self._records.write_file(f"{progress.runId}-{progress.batchId}.json", progress.json)
+            record = {**json.loads(progress.json), "gauges": self._gauges.pop((progress.name, progress.batchId), None)}
+            self._records.write_file(f"{progress.runId}-{progress.batchId}.json", json.dumps(record))
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         with self._changed:
@@ -127,12 +157,13 @@ class ProgressRecorder(StreamingQueryListener):
     def metrics(self) -> DataFrame:
         """Throughput, durations, lag and state size per query and micro-batch.
 
-        `backlog` is what a broker reports for the partition furthest behind; other sources leave it null.
+        `backlog` is the rest of an archive, or what a broker reports for the partition furthest behind.
         """
 
         def of_all_state(metric: str) -> Column:
             return F.aggregate(f"stateOperators.{metric}", F.lit(0).cast("bigint"), lambda so_far, part: so_far + part)
 
+        broker_backlog = F.get("sources", 0)["metrics"]["maxOffsetsBehindLatest"].cast("bigint")
         duration = F.col("durationMs.triggerExecution")
         lag_millis = F.unix_millis("timestamp") - F.col("observedMetrics.arrivals.newest_millis")
         records = self._jobs.spark.read.schema(_PROGRESS).json(self._records.path)
@@ -145,9 +176,9 @@ class ProgressRecorder(StreamingQueryListener):
             duration.alias("duration_ms"),
             F.col("durationMs.addBatch").alias("processing_ms"),
             (lag_millis / 1_000).alias("input_lag_seconds"),
-            F.get("sources", 0)["metrics"]["maxOffsetsBehindLatest"].cast("bigint").alias("backlog"),
-            of_all_state("numRowsTotal").alias("state_rows"),
-            of_all_state("memoryUsedBytes").alias("state_bytes"),
+            F.coalesce("gauges.backlog", broker_backlog).alias("backlog"),
+            (of_all_state("numRowsTotal") + F.zeroifnull("gauges.state_rows")).alias("state_rows"),
+            (of_all_state("memoryUsedBytes") + F.zeroifnull("gauges.state_bytes")).alias("state_bytes"),
             of_all_state("numRowsDroppedByWatermark").alias("rows_dropped"),
         )
 
@@ -158,10 +189,10 @@ def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress records of routing the input and, side by side, of a stateful aggregation over it."""
-    messages, path = read_table(spark, data_dir, "txn_messages"), new_run_path(spark, "monitored-jobs")
-    jobs = [RoutingJob(spark, f"{path}/routing"), WindowUsersJob(spark, f"{path}/window_users")]
-    with replayed(messages) as stream, ProgressRecorder(spark, path) as recorder:
-        RunningJob([reader for job in jobs for reader in job.start(observe_arrivals(stream)).readers]).finish()
-    consumed = F.sum("input_rows").over(Window.partitionBy("query").orderBy("micro_batch"))
-    return recorder.metrics().withColumn("backlog", messages.count() - consumed)
+    """Throughput, durations, input lag, backlog and state size of the main job, as recorded at each trigger."""
+    path = new_run_path(spark, "monitored-job")
+    job = TransactionJob(spark, f"{path}/validate")
+    with replayed(archived_input(spark, data_dir)) as playback, ProgressRecorder(spark, path) as recorder:
+        recorder.watch(job, playback.backlog)
+        job.replay(map(observe_arrivals, playback))
+    return recorder.metrics()

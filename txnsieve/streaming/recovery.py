@@ -10,9 +10,9 @@ from txnsieve.operators.lookup import Lookup
 from txnsieve.plans.broker.consumers import latest_commits
 from txnsieve.schemas import POSITION
 from txnsieve.sinks.side_outputs import append_missing
-from txnsieve.sources.replay import Replay
+from txnsieve.sources.replay import Playback, Replay
 from txnsieve.sources.tables import read_table
-from txnsieve.streaming.job import replayed
+from txnsieve.streaming.job import archived_input, replayed
 from txnsieve.streaming.validator import RoutingJob, TransactionJob
 from txnsieve.workspace import materialize, new_run_path
 
@@ -32,20 +32,20 @@ class _CrashingJob(TransactionJob):
             raise RuntimeError(f"recovery drill: planned failure after micro-batch {batch_id}")
 
 
-def rehearse_crash(stream: DataFrame, path: str, crash_after: int = 0) -> TransactionJob:
+def rehearse_crash(spark: SparkSession, playback: Playback, path: str, crash_after: int = 0) -> TransactionJob:
     """Crash the main job at the worst moment, restart it to the end, and start it once more with nothing to do.
 
     Run this on a new file system before trusting it with the outputs. Returns the recovered job.
     """
-    crashing = _CrashingJob(stream.sparkSession, path, crash_after)
+    crashing = _CrashingJob(spark, path, crash_after)
     try:
-        crashing.start(stream).finish()
+        crashing.replay(playback)
     except StreamingQueryException:
         if not crashing.has_crashed:
             raise
-    recovered = TransactionJob(stream.sparkSession, path)
-    recovered.start(stream).finish()
-    recovered.start(stream).finish()
+    recovered = TransactionJob(spark, path)
+    recovered.replay(playback)
+    recovered.replay(playback)
     return recovered
 
 
@@ -56,6 +56,8 @@ def take_over(
 
     A partition without a commit starts at its earliest message. Arrival order is not offset order, so
     no position is safe until everything is routed; then the new ones are added to `<path>/commits`.
+    A later call with the same `path` goes on from there with what the archive has gained since. It
+    skips the routed messages by name, so one that was archived late, below a new position, is not lost.
     """
     own_commits = latest_commits(commits.where(F.col("consumer_group") == group))
     positions = materialize(own_commits.select("kafka_partition", F.col("committed_offset").alias("start_offset")))
@@ -64,7 +66,7 @@ def take_over(
 
     job = RoutingJob(messages.sparkSession, path, policy)
     replay = Replay(period_seconds=policy.batch_seconds)
-    job.start(replay.stream(pending.drop("start_offset"), f"{path}/pending")).finish()
+    job.replay(replay.stage(pending.drop("start_offset", "kafka_key"), f"{path}/pending"))
 
     routed = materialize(starts.join(job.result(), "left").select(*POSITION, "start_offset", "error_reason", "route"))
     reached = routed.select("kafka_partition", (F.col("kafka_offset") + 1).alias("start_offset")).union(positions)
@@ -76,8 +78,8 @@ def take_over(
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the outputs hold after a crash and two restarts, with the number of `copies` of each message."""
-    with replayed(read_table(spark, data_dir, "txn_messages")) as stream:
-        job = rehearse_crash(stream, new_run_path(spark, "recovery-drill"))
+    with replayed(archived_input(spark, data_dir)) as playback:
+        job = rehearse_crash(spark, playback, new_run_path(spark, "recovery-drill"))
     return first_copies(job.result(), POSITION, ["route"], ["error_reason", "amount"], copies=F.count("*"))
 
 

@@ -58,6 +58,9 @@ class CrossBatchDedupJob(RoutingJob):
             clock = rows.agg(F.max("batch_time")).scalar()
             self.seen.save(firsts.where(~is_late(clock, self.policy)), batch_id)
 
+    def state(self) -> DataFrame:
+        return self.seen.latest()
+
     def result(self) -> DataFrame:
         return super().result().select(*POSITION, "error_reason", "route", "first_partition", "first_offset")
 
@@ -83,6 +86,9 @@ class WatermarkRoutingJob(RoutingJob):
             judged = reject_where(checked, F.col("event_time") < F.col("watermark"), LATE_EVENT)
             self.send(self.classify(judged), batch_id)
 
+    def state(self) -> DataFrame:
+        return self._watermarks.latest()
+
     def result(self) -> DataFrame:
         return super().result().select(*POSITION, "watermark", "error_reason", "route")
 

@@ -27,7 +27,7 @@ class TableSinkJob(RoutingJob):
         return AppendOnlyTable(self.folder / "payments", _PAYMENTS, split_by="event_date")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(self.classify(rows)) as classified:
+        with cached(rows), cached(self.classify(rows)) as classified:
             valid = classified.where("is_valid").withColumn("event_date", utc_date("event_time"))
             self.payments.append(valid, batch_id)
             self.send(classified.where("NOT is_valid"), batch_id)

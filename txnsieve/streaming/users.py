@@ -32,7 +32,7 @@ class UserTotalsJob(TwoStageJob):
     columns = (*VERDICT_COLUMNS, "amount")
 
     @cached_property
-    def _changes(self) -> AppendOnlyTable:
+    def hand_over(self) -> AppendOnlyTable:
         return AppendOnlyTable(self.folder / "user_changes", _USER_TOTALS)
 
     @cached_property
@@ -49,10 +49,13 @@ class UserTotalsJob(TwoStageJob):
             (F.col("copies") - is_valid.cast("bigint")).alias("rejected_count"),
             F.when(is_valid, F.struct("event_time", *PROCESSING_ORDER, "amount")).alias("latest"),
         )
-        self._changes.append(_sum_per_user(contributions), batch_id)
+        self.hand_over.append(_sum_per_user(contributions), batch_id)
 
-    def second_stage(self) -> DataStreamWriter:
-        return _sum_per_user(self._changes.follow()).writeStream.outputMode("update").foreachBatch(self._totals.upsert)
+    def second_stage(self, handed: DataFrame) -> DataStreamWriter:
+        return _sum_per_user(handed).writeStream.outputMode("update")
+
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        self._totals.upsert(rows, batch_id)
 
     def result(self) -> DataFrame:
         latest = {"last_event_time": F.col("latest.event_time"), "last_amount": F.col("latest.amount")}
@@ -88,6 +91,9 @@ class HeavyKeysJob(MicroBatchJob):
         reduced = leaders.withColumn("count", F.when(F.isnull("kafka_key"), count).otherwise(count - toll))
         self.summary.save(reduced.where(count > 0), batch_id)
 
+    def state(self) -> DataFrame:
+        return self.summary.latest()
+
     def result(self) -> DataFrame:
         summary = self.summary.latest()
         keyed_messages = summary.where(F.isnull("kafka_key")).select("count").scalar()

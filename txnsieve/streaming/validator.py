@@ -5,17 +5,20 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnsieve.config import DEFAULT_POLICY, TRIGGER_SECONDS, Policy
-from txnsieve.operators.classification import reject_duplicates, with_wall_clock
+from txnsieve.config import DEFAULT_POLICY, MESSAGES_PER_TRIGGER, TRIGGER_SECONDS, Policy
+from txnsieve.operators.classification import reject_duplicates, screen, with_wall_clock
 from txnsieve.operators.routing import with_outgoing_message, with_route
 from txnsieve.plans.reporting.batches import detail_lines
+from txnsieve.plans.reporting.rate_limit import with_limited_batches
 from txnsieve.schemas import POSITION, SINK_MEMBERS
+from txnsieve.sinks.batches import write_once
 from txnsieve.sinks.outputs import FolderOutputs, KafkaOutputs, Outputs
 from txnsieve.sources.kafka import KafkaSource
-from txnsieve.sources.tables import read_table
+from txnsieve.sources.replay import Replay
 from txnsieve.streaming import console
-from txnsieve.streaming.job import MicroBatchJob, RunningJob, replay_input, replayed
+from txnsieve.streaming.job import MicroBatchJob, RunningJob, archived_input, replay_input, replayed
 from txnsieve.streaming.window_report import BatchReport
 from txnsieve.workspace import cached, new_run_path
 
@@ -37,13 +40,15 @@ class RoutingJob(MicroBatchJob):
         self.outputs = outputs or FolderOutputs(self.folder / "outputs")
 
     def classify(self, events: DataFrame) -> DataFrame:
+        """`events` are read twice, so they should be cached."""
         return with_route(reject_duplicates(events, self.policy))
 
     def send(self, classified: DataFrame, batch_id: int) -> None:
         self.outputs.send(with_outgoing_message(classified, self.members), batch_id)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.send(self.classify(rows), batch_id)
+        with cached(rows):
+            self.send(self.classify(rows), batch_id)
 
     def result(self) -> DataFrame:
         return self.outputs.read(self.members)
@@ -52,23 +57,58 @@ class RoutingJob(MicroBatchJob):
 class TransactionJob(RoutingJob):
     """Routes messages, and stores and logs the counts, window totals and running total of every batch.
 
-    At DEBUG level the log also shows the last messages of each micro-batch one by one.
+    At DEBUG level the log also shows the messages one by one. With `keeps_details`, all those lines are
+    stored under `<path>/details`, however large a micro-batch is.
     """
 
+    keeps_details = False
+
     @cached_property
     def report(self) -> BatchReport:
         return BatchReport(self.folder, self.policy)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(self.classify(rows)) as classified:
-            if classified.isEmpty():
+        with cached(rows):
+            if rows.isEmpty():
                 log.info("micro-batch %d is empty", batch_id)
                 return
-            self.send(classified, batch_id)
-            if console.is_watched(logging.DEBUG):
-                title = f"messages of micro-batch {batch_id}"
-                console.show_tail(title, detail_lines(classified), ["batch_time", *POSITION], logging.DEBUG)
-            self.report.add(classified, batch_id)
+            with cached(self.classify(rows)) as classified:
+                self.send(classified, batch_id)
+                self._report_details(classified, batch_id)
+                self.report.add(classified, batch_id)
+
+    def state(self) -> DataFrame:
+        return self.report.totals.latest()
+
+    def _report_details(self, classified: DataFrame, batch_id: int) -> None:
+        if self.keeps_details:
+            write_once(detail_lines(classified).write.format("parquet"), self.folder / "details", batch_id)
+        if console.is_watched(logging.DEBUG):
+            title = f"messages of micro-batch {batch_id}"
+            console.show_tail(title, detail_lines(classified), ["batch_time", *POSITION], logging.DEBUG)
+
+
+class BacklogJob(TransactionJob):
+    """The main job for messages that bring their batches with them, while the wall clock decides lateness."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        screened = screen(with_wall_clock(stream.withColumn("own_batch", F.col("batch_time"))), self.policy)
+        return screened.withColumn("batch_time", F.col("own_batch")).select(*self.columns)
+
+
+def work_off_backlog(
+    messages: DataFrame, path: str, limit: int = MESSAGES_PER_TRIGGER, max_rows_per_trigger: int | None = None
+) -> BacklogJob:
+    """Route stored messages as the live job would: in batches of at most `limit`, and late by the wall clock.
+
+    Many such batches share a micro-batch, but none is ever parted, so the verdicts depend neither on
+    `max_rows_per_trigger` nor on the size of the input or the cluster.
+    """
+    job = BacklogJob(messages.sparkSession, path)
+    replay = Replay(max_rows_per_trigger, time_column="batch_time")
+    with replayed(with_limited_batches(messages, limit), replay) as playback:
+        job.replay(playback)
+    return job
 
 
 def start_live_job(spark: SparkSession, bootstrap_servers: str, path: str) -> RunningJob:
@@ -83,13 +123,10 @@ def transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_clock_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job as it runs against a broker: each micro-batch is one batch, and the wall clock decides lateness.
+    """The main job as it runs against a broker: at most 200 messages a batch, and the wall clock decides lateness.
 
     Fed from the archive, this shows what a live consumer would make of that backlog today: whatever
     is older than the lateness limit goes to the dead-letter output. To run it without end on live
     topics, use `start_live_job` or `txnsieve stream --bootstrap-servers`.
     """
-    job = TransactionJob(spark, new_run_path(spark, "live-clock"))
-    with replayed(read_table(spark, data_dir, "txn_messages")) as stream:
-        job.start(with_wall_clock(stream)).finish()
-    return job.result()
+    return work_off_backlog(archived_input(spark, data_dir), new_run_path(spark, "live-clock")).result()

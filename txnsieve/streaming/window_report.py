@@ -68,7 +68,9 @@ class BatchReport:
 
     def _carried_forward(self, ledger: DataFrame) -> DataFrame:
         reach = self._policy.lateness_seconds + self._policy.window_seconds
-        is_out_of_reach = F.col("window_start") <= ledger.agg(add_seconds(F.max("batch_time"), -reach)).scalar()
+        # A backlog is worked off ahead of the times that its batches are named for.
+        clock = F.when(F.max("batch_time") > F.now(), F.now()).otherwise(F.max("batch_time"))
+        is_out_of_reach = F.col("window_start") <= ledger.agg(add_seconds(clock, -reach)).scalar()
         merged = ledger.withColumn("window_start", F.when(is_out_of_reach, None).otherwise(F.col("window_start")))
         return merged.groupBy("window_start").agg(F.sum("total_amount").alias("total_amount"))
 
@@ -92,6 +94,9 @@ class WindowReportJob(MicroBatchJob):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self._report.add(accepted_events(rows, self.policy).withColumn("is_valid", F.lit(True)), batch_id)
 
+    def state(self) -> DataFrame:
+        return self._report.totals.latest()
+
     def result(self) -> DataFrame:
         return self._report.lines.read()
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txnsieve.functions.times import add_seconds, floor_time, utc_date
+from txnsieve.config import Policy
+from txnsieve.functions.times import DAY, add_seconds, floor_time, utc_date
 from txnsieve.operators.classification import PROCESSING_ORDER, VERDICT_COLUMNS, accepted_events, screen
 from txnsieve.operators.windows import tumbling_totals
 from txnsieve.sinks.batches import AppendOnlyTable, KeyedTable, add_once
 from txnsieve.sinks.dated import DatedTable
-from txnsieve.sources.tables import read_table
-from txnsieve.streaming.job import MicroBatchJob, TwoStageJob, replay_input, replayed, run_one_trigger
+from txnsieve.streaming.job import MicroBatchJob, TwoStageJob, archived_input, replay_input, replayed
 from txnsieve.workspace import cached, new_run_path
 
 _TOTALS = "window_start timestamp, window_end timestamp, trx_count bigint, total_amount double"
@@ -27,6 +27,11 @@ _USER_SKETCHES = "filed_at timestamp, window_start timestamp, message_count bigi
 _SKETCH_PRECISION = 13
 
 
+def _watermark_shift(policy: Policy) -> int:
+    """Whole windows that move any four-digit year past 1970. Spark's watermark drops whatever is earlier."""
+    return 2_000 * 366 * DAY // policy.window_seconds * policy.window_seconds
+
+
 class WindowUpsertJob(MicroBatchJob):
     """Keeps one row per window up to date. The table is its own state, so no event is ever too old to count."""
 
@@ -45,6 +50,9 @@ class WindowUpsertJob(MicroBatchJob):
             keys = ["window_date", "window_start", "window_end"]
             self._table.replace_dates(add_once(stored, changes, batch_id, keys, folds))
 
+    def state(self) -> DataFrame:
+        return self._table.read()
+
     def result(self) -> DataFrame:
         return self._table.read().drop("micro_batch", "window_date")
 
@@ -57,9 +65,10 @@ class ClosedWindowsJob(TwoStageJob):
     """
 
     columns = (*VERDICT_COLUMNS, "amount")
+    handed_split = "counted"
 
     @cached_property
-    def events(self) -> AppendOnlyTable:
+    def hand_over(self) -> AppendOnlyTable:
         return AppendOnlyTable(self.folder / "events", _TIMED_EVENTS, split_by="timing")
 
     @cached_property
@@ -73,12 +82,16 @@ class ClosedWindowsJob(TwoStageJob):
         timing = F.when(is_future, "future").otherwise("counted").alias("timing")
         identity = [F.when(is_future, F.col(name)).alias(name) for name in (*PROCESSING_ORDER, "user_id")]
         seconds = accepted_events(rows, self.policy).groupBy("event_time", timing, *identity)
-        self.events.append(seconds.agg(F.count("*").alias("trx_count"), F.sum("amount").alias("amount")), batch_id)
+        self.hand_over.append(seconds.agg(F.count("*").alias("trx_count"), F.sum("amount").alias("amount")), batch_id)
+
+    def second_stage(self, handed: DataFrame) -> DataStreamWriter:
+        shifted = handed.withColumn("event_time", add_seconds("event_time", _watermark_shift(self.policy)))
+        counted = shifted.withWatermark("event_time", f"{self.policy.lateness_seconds} seconds")
+        return tumbling_totals(counted, self.policy, trx_count=F.sum("trx_count")).writeStream.outputMode("append")
 
-    def second_stage(self) -> DataStreamWriter:
-        counted = self.events.follow("counted").withWatermark("event_time", f"{self.policy.lateness_seconds} seconds")
-        writer = tumbling_totals(counted, self.policy, trx_count=F.sum("trx_count")).writeStream
-        return writer.outputMode("append").foreachBatch(self.published.append)
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        bounds = {name: add_seconds(name, -_watermark_shift(self.policy)) for name in ("window_start", "window_end")}
+        self.published.append(rows.withColumns(bounds), batch_id)
 
     def result(self) -> DataFrame:
         return self.published.read()
@@ -98,19 +111,19 @@ class WindowUsersJob(MicroBatchJob):
         return KeyedTable(self.folder / "user_sketches", _USER_SKETCHES, ["filed_at", "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        length = self.policy.window_seconds
+        length, shift = self.policy.window_seconds, _watermark_shift(self.policy)
         return (
             screen(stream, self.policy)
             .where(F.isnull("error_reason"))
             .select(
                 "user_id",
-                F.least("event_time", "batch_time").alias("filed_at"),
+                add_seconds(F.least("event_time", "batch_time"), shift).alias("filed_at"),
                 floor_time("event_time", length).alias("window_start"),
             )
             .withWatermark("filed_at", f"{self.policy.lateness_seconds} seconds")
             .groupBy(F.window("filed_at", f"{length} seconds"), "window_start")
             .agg(F.count("*").alias("message_count"), F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("users"))
-            .withColumn("filed_at", F.col("window.start"))
+            .withColumn("filed_at", add_seconds("window.start", -shift))
         )
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
@@ -126,11 +139,10 @@ class WindowUsersJob(MicroBatchJob):
 def stream_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of one-minute totals after the whole input, with a stop and a restart on the way."""
     path = new_run_path(spark, "window-upsert")
-    with replayed(read_table(spark, data_dir, "txn_messages")) as stream:
-        run_one_trigger(WindowUpsertJob(spark, path), stream)
-        restarted = WindowUpsertJob(spark, path)
-        restarted.start(stream).finish()
-    return restarted.result()
+    with replayed(archived_input(spark, data_dir)) as playback:
+        for stream in playback:
+            WindowUpsertJob(spark, path).start(stream).finish()
+    return WindowUpsertJob(spark, path).result()
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:

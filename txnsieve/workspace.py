@@ -80,14 +80,6 @@ class Folder:
         finally:
             stream.close()
 
-    def set_files_modified(self, epoch_seconds: int) -> None:
-        """Give every file in this folder the same modification time."""
-        files = [status.getPath() for status in self._files.listStatus(self._location)]
-        for file in files:
-            self._files.setTimes(file, epoch_seconds * 1000, -1)
-        if files and self._files.getFileStatus(files[0]).getModificationTime() != epoch_seconds * 1000:
-            raise OSError(f"the file system of {self.path} does not let modification times be set")
-
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
