@@ -46,12 +46,12 @@ class CharacterSets(Measure):
         return shingle_hashes(Ragged.of_code_points(texts), self.width)
 
     def signatures(self, shingles: Ragged) -> np.ndarray:
-        """The least hash of each row under each of many permutations, which multiply by an odd number."""
-        hashes = shingles.values.astype(np.uint32)
-        permuted = np.empty_like(hashes)
+        """The least hash of each row under many permutations, each the one before times an odd number."""
+        permuted = shingles.values.astype(np.uint32)
         minima = np.empty((self.bands * self.band_size, len(shingles)), np.uint32)
         for multiplier, least in zip(odd_multipliers(len(minima)).astype(np.uint32), minima):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), shingles.offsets[:-1], out=least)
+            permuted *= multiplier
+            np.minimum.reduceat(permuted, shingles.offsets[:-1], out=least)
         return minima.T
 
     def elements(self, shingles: Ragged) -> Ragged:
