@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +32,25 @@ def _link(measure: Measure, batches: Batches) -> Iterator[pa.RecordBatch]:
             edges = cells[some.start : some.stop + 1]
             rows = batch[edges[0] : edges[-1]]
             sets, nodes = measure.elements(measure.shingles(rows["text"])), rows["node"].to_numpy()
-            pairs = [
-                first + np.argwhere(jaccard_matrix(sets[first:end]) >= measure.threshold)
-                for first, end in pairwise((edges - edges[0]).tolist())
-            ]
-            left, right = np.concatenate(pairs).T
-            linked, roots = union_find(nodes[left[left < right]], nodes[right[left < right]])
+            left, right = _similar_rows(sets, edges - edges[0], measure.threshold).T
+            linked, roots = union_find(nodes[left], nodes[right])
             yield pa.record_batch([linked[linked != roots], roots[linked != roots]], ["node", "other"])
 
 
+def _similar_rows(sets: Ragged, cells: np.ndarray, threshold: float) -> np.ndarray:
+    """The pairs of rows of one cell that reach the threshold. Most cells are a single pair, and are done at once."""
+    sizes = np.diff(cells)
+    pairs = cells[:-1][sizes == 2, None] + np.arange(2)
+    members = sets.take(pairs.reshape(-1))
+    together = Ragged(members.values, members.offsets[::2])
+    unions = together.distinct().lengths
+    found = [pairs[(together.lengths - unions) / unions >= threshold]]
+    for first, size in zip(cells[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+        left, right = np.nonzero(jaccard_matrix(sets[first : first + size]) >= threshold)
+        found.append(first + np.array([left, right]).T[left < right])
+    return np.concatenate(found)
+
+
 def jaccard_matrix(sets: Ragged) -> np.ndarray:
     """The similarity of every two different non-empty sets; the diagonal has no meaning.
 
