@@ -47,6 +47,7 @@ def unmarked_page(paragraphs: list[str], variant: int) -> str:
     return (
         f'<div class="a{variant}"><div>Welcome to our site</div><div>Open every day</div></div>'
         f"<div><h1>{paragraphs[0][:20]}.</h1>{body}<p>Thanks for reading.</p></div>"
+        f"<div><h3>Readers say</h3><div><b>Reader {variant}</b> agrees</div></div>"
         f"<div>Offer number {variant % 3}</div>"
     )
 
@@ -58,7 +59,9 @@ def test_the_sample_pages_give_their_articles(spark, larger_dir):
         blocks = re.split("</?(?:h1|p|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
         expected[page_id] = (url, text, len(text))
-    assert {row.page_id: row[1:4] for row in page_texts(spark, larger_dir).collect()} == expected
+    found = page_texts(spark, larger_dir).collect()
+    assert {row.page_id: row[1:4] for row in found} == expected
+    assert any(row.n_template_blocks for row in found)
 
 
 def test_odd_markup(spark):
@@ -70,14 +73,20 @@ def test_subtrees_that_recur_on_a_host_go_there_and_only_there(spark, monkeypatc
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(lookup, "ROWS_PER_LANE", 10)
     articles = [[prose(number, 30), *["A saying that many authors quote."] * (number % 2)] for number in range(12)]
-    articles += [articles[0]] * 60
+    articles += [articles[0]] * 12
     addresses = ["https://News.example.com/a", "http://reader@news.example.com:8080/b?c"]
     pages = [(addresses[number % 2], unmarked_page(article, number)) for number, article in enumerate(articles)]
     pages += [("https://other.example.com/", pages[0][1]), ("?", pages[0][1])]
     *found, elsewhere, homeless = extract(spark, pages)
     assert found == ["\n".join([f"{article[0][:20]}.", *article]) for article in articles]
     assert homeless == elsewhere
-    assert elsewhere == f"Welcome to our site\nOpen every day\n{found[0]}\nThanks for reading.\nOffer number 0"
+    after = "Thanks for reading.\nReaders say\nReader 0 agrees\nOffer number 0"
+    assert elsewhere == f"Welcome to our site\nOpen every day\n{found[0]}\n{after}"
+
+
+def test_copies_of_an_article_among_changing_adverts_are_no_template(spark):
+    pages = [f'<div class="ad">Offer {number}</div><article><p>The only story</p></article>' for number in range(9)]
+    assert extract(spark, [("https://a.example.com/", html) for html in pages]) == ["The only story"] * 9
 
 
 def test_repeated_rows_keep_their_text_and_an_empty_table_has_none(spark):

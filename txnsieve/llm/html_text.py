@@ -3,8 +3,9 @@
 A first pass hashes the element subtrees of every page and counts them per host. Those that recur on
 many pages are the host's template, and a second pass deletes them, whatever their tags and classes.
 Counting cannot find what differs from page to page, such as comments and rotating adverts, or anything
-on a host of one page. So what a page's own markup declares as furniture goes too, and of the rest only
-the article is kept where the page marks one.
+on a host of one page. So of what is left, the parts that a page's own markup declares as furniture go
+too, and only the article is kept where the page marks one. Where it marks none, a last section that
+opens with a recurring heading, such as "Comments", is taken for a slot of the template.
 
 Character references are decoded, white space within a block becomes one space, and the blocks are
 joined in page order by a line feed. A `<br>` ends a block.
@@ -17,6 +18,7 @@ Unusual input:
       than `page_id`, `url` and `html` play no part.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -24,8 +26,9 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from txnsieve.llm.kernels.markup import Page, Zone
+from txnsieve.llm.kernels.markup import SUBHEADINGS, Page, Zone
 from txnsieve.llm.kernels.ragged import Ragged, decoded
 from txnsieve.llm.tables import store
 from txnsieve.llm.workers import Batches, map_batches
@@ -64,13 +67,14 @@ def site_templates(
     An array has at most (subtrees of the host's average page) / share entries, however large the host.
     """
     sited = pages.select(host_of("url").alias("host"), "html").where("host <> ''")
-    hashed = map_batches(sited, _hash_subtrees, "host string, subtrees array<struct<hash: long, is_content: boolean>>")
+    schema = "host string, content long, subtrees array<struct<hash: long, is_content: boolean>>"
+    hashed = map_batches(sited, _hash_subtrees, schema)
 
     def needed(setting: str) -> Column:
         return F.when(F.col("is_content"), getattr(content, setting)).otherwise(getattr(layout, setting))
 
     with scratch(pages.sparkSession, "site-templates") as work:
-        distinct = store(hashed.distinct(), work)
+        distinct = store(hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")), work)
         hosts = Lookup(store(distinct.groupBy("host").agg(F.count("*").alias("host_pages")), work), ["host"])
         counts = distinct.select("host", F.inline("subtrees")).groupBy("host", "hash", "is_content").count()
         repeated = store(counts.where(F.col("count") >= needed("pages")), work)
@@ -93,9 +97,13 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def _hash_subtrees(batches: Batches) -> Iterator[pa.RecordBatch]:
     entry = pa.struct([("hash", pa.int64()), ("is_content", pa.bool_())])
     for batch in batches:
-        pages = map(Page, decoded(batch["html"]))
-        subtrees = [sorted({(subtree.hash, subtree.may_be_content) for subtree in page.subtrees}) for page in pages]
-        yield pa.record_batch([batch["host"], pa.array(subtrees, pa.list_(entry))], ["host", "subtrees"])
+        contents, subtrees = [], []
+        for page in map(Page, decoded(batch["html"])):
+            content = "\n".join(block.text for block in page.blocks if block.zone)
+            contents.append(xxh3_64_intdigest(content.encode()) >> 1)
+            subtrees.append(sorted({(subtree.hash, subtree.may_be_content) for subtree in page.subtrees}))
+        columns = [batch["host"], pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(entry))]
+        yield pa.record_batch(columns, ["host", "content", "subtrees"])
 
 
 def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -112,8 +120,26 @@ def _main_text(page: Page, template: set[int]) -> tuple[str, int]:
         if subtree.hash in template:
             depth_changes[subtree.first] += 1
             depth_changes[subtree.end] -= 1
-    own = [block for block, depth in zip(page.blocks, accumulate(depth_changes)) if not depth]
-
-    zone = max((block.zone for block in own), default=Zone.BODY)
-    main = [block for block in own if block.zone == zone and (zone == Zone.ARTICLE or not block.is_mostly_links)]
-    return "\n".join(block.text for block in main), len(page.blocks) - len(own)
+    own = [number for number, depth in enumerate(accumulate(depth_changes[:-1])) if not depth]
+
+    zone = max([Zone.BODY, *(page.blocks[number].zone for number in own)])
+    main = [number for number in own if page.blocks[number].zone == zone]
+    if zone != Zone.ARTICLE:
+        main = [number for number in main if not page.blocks[number].is_mostly_links]
+        main = _without_last_slot(page, main, set(own))
+    return "\n".join(page.blocks[number].text for number in main), len(page.blocks) - len(own)
+
+
+def _without_last_slot(page: Page, main: list[int], own: set[int]) -> list[int]:
+    """Cut off a last section that opens with a heading of the template, if a headline and more stand before it."""
+    headline = next((at for at, number in enumerate(main[:-1]) if page.blocks[number].tag == "h1"), None)
+    if headline is None:
+        return main
+    slots = [
+        subtree.first
+        for subtree in page.subtrees
+        if main[headline + 1] < subtree.first <= main[-1] < subtree.end
+        and subtree.first not in own
+        and page.blocks[subtree.first].tag in SUBHEADINGS
+    ]
+    return main[: bisect_left(main, min(slots))] if slots else main

@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# The HTML elements that have no content, that hold running text, and that start a new block.
+# The HTML elements that have no content, that head a section, that hold running text, and that start a new block.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_PROSE = SUBHEADINGS | frozenset("blockquote caption dd dt figcaption h1 li p pre td th tr".split())
 _BLOCKS = _PROSE | frozenset(
     """address article aside body br center details dialog div dl fieldset figure footer form header hgroup hr html
     main menu nav ol section summary table tbody tfoot thead ul""".split()
@@ -63,6 +64,7 @@ class Zone(IntEnum):
 class Block(NamedTuple):
     text: str
     zone: Zone
+    tag: str
     is_mostly_links: bool
 
 
@@ -104,7 +106,7 @@ def _zone(name: str, attribute_text: str, outer: Zone) -> Zone:
 
 
 class Page:
-    """The `blocks` and `subtrees` of a page, without scripts, styles and what it marks as furniture.
+    """The `blocks` and `subtrees` of a page, without its scripts and styles.
 
     A subtree's hash covers its tags and text. Attributes are left out, since the same menu differs from
     page to page in its links and its marked entry.
@@ -132,8 +134,9 @@ class Page:
         self._close_from(1)
 
     def _add_text(self, text: str) -> None:
-        if self._open[-1].zone:
-            self._text.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+        # Furniture inside a block of content, such as a button, is no part of that block's text.
+        if self._open[-1].zone or not self._open[self._open[-1].enclosing_block].zone:
+            self._text.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if self._open_counts["a"]:
                 self._link_length += len(self._text[-1].strip())
 
@@ -167,7 +170,7 @@ class Page:
         if self._text:
             if text := " ".join("".join(self._text).split()):
                 holder = self._open[self._open[-1].enclosing_block]
-                self.blocks.append(Block(text, holder.zone, 2 * self._link_length > len(text)))
+                self.blocks.append(Block(text, holder.zone, holder.name, 2 * self._link_length > len(text)))
                 holder.parts.append(text)
             self._text, self._link_length = [], 0
 
@@ -176,7 +179,7 @@ class Page:
             name, zone, _, first, parts = self._open.pop()
             self._open_counts[name] -= 1
             if parts:
-                may_be_content = name in _PROSE or zone == Zone.ARTICLE or self._headline >= first
+                may_be_content = bool(zone) and (name in _PROSE or zone == Zone.ARTICLE or self._headline >= first)
                 digest = xxh3_64_intdigest("\n".join([name, *parts]).encode(), seed=may_be_content) >> 1
                 self.subtrees.append(Subtree(digest, first, len(self.blocks), may_be_content))
                 self._open[self._open[-1].enclosing_block].parts.append(f"\t{digest}")
