@@ -24,6 +24,7 @@ from txnsieve.llm.near_duplicates import WordBags, drop_near_duplicates, near_du
 from txnsieve.llm.queries import deduplicated_lines, duplicate_classes
 from txnsieve.llm.similarity import banding, grouping
 from txnsieve.llm.similarity.components import connected_components
+from txnsieve.llm.similarity.verification import hopeless_texts
 from txnsieve.operators import lookup
 from txnsieve.workspace import scratch
 
@@ -109,19 +110,28 @@ def test_one_whole_row_of_each_class_stays(spark, odd_copies):
     assert counted(kept) == Counter(members[0] + extras for members in plain_classes(odd_copies))
 
 
-def test_buckets_larger_than_a_block_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("many_stray_blocks", [1, 1_000])
+def test_buckets_larger_than_a_block_lose_no_link(spark, monkeypatch, many_stray_blocks):
+    monkeypatch.setattr(grouping, "MANY_STRAY_BLOCKS", many_stray_blocks)
     monkeypatch.setattr(grouping, "TEXTS_PER_BLOCK", 4)
     monkeypatch.setattr(banding, "ENTRIES_PER_SHARD", 500)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_LANE", 20)
     passage = prose("passage", 150)
     copies = [edited(passage, seed, 1 + seed % 3) for seed in range(40)]
-    # These share buckets with all the others, but each is similar only to its own twin.
-    quoting = [f"{passage} {prose(seed, 50)}" for seed in range(20)]
-    rows = list(enumerate([passage, *copies, *quoting, *[edited(text, text, 3) for text in quoting]]))
+    # These share buckets with all the others, but are similar only to their own twin, if they have one.
+    quoting = [f"{passage} {prose(seed, 50)}" for seed in range(35)]
+    rows = list(enumerate([passage, *copies, *quoting, *[edited(text, text, 3) for text in quoting[:20]]]))
     found = counted(near_duplicate_classes(documents(spark, rows)))
     assert found == plain_memberships(rows)
-    assert Counter(size for _, _, size in found) == {41: 41, 2: 40}
+    assert Counter(size for _, _, size in found) == {41: 41, 2: 40, 1: 15}
+
+
+def test_only_texts_with_too_much_of_their_own_are_hopeless(spark):
+    passage = prose("passage", 84)
+    rows = [(1, own, f"{passage} {prose(own, own)}") for own in (0, 20, 21, 90)] + [(2, 5, passage), (2, 6, "other")]
+    groups = spark.createDataFrame(rows, "hub long, node long, text string")
+    assert set(counted(hopeless_texts(groups, WordBags()))) == {(1, 21), (1, 90), (2, 5), (2, 6)}
 
 
 def test_the_lines_of_the_sample_are_those_of_all_pairs(spark, sample_dir, sample_texts):

@@ -6,6 +6,8 @@
    the hub, which connects a group of near copies of any size in linear work.
 3. In neighbourhoods of several blocks, the texts that are still apart from the hub are compared with
    all others, two blocks at a time. No candidate is left out, and no task holds a whole bucket.
+   Where such strays are many, as when a passage is quoted all over the corpus, those are excused first
+   that have too many shingles of their own to reach the threshold with anything.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +16,15 @@ from pyspark.sql import functions as F
 from txnsieve.llm.similarity.banding import shared_buckets
 from txnsieve.llm.similarity.components import connected_components
 from txnsieve.llm.similarity.measure import TEXT_KEY, Measure, text_key
-from txnsieve.llm.similarity.verification import verified_links
+from txnsieve.llm.similarity.verification import hopeless_texts, verified_links
 from txnsieve.llm.tables import store
 from txnsieve.operators.lookup import Lookup
 from txnsieve.workspace import Folder
 
 TEXTS_PER_BLOCK = 256
 BYTES_PER_BLOCK = 512 * 1024
+# From this many blocks of strays on, counting a neighbourhood's shingles costs less than comparing them all.
+MANY_STRAY_BLOCKS = 8
 
 
 def similar_texts(texts: DataFrame, distinct_texts: int, measure: Measure, work: Folder) -> DataFrame:
@@ -40,7 +44,8 @@ def similar_texts(texts: DataFrame, distinct_texts: int, measure: Measure, work:
 
     components = connected_components(verified_links(_cells_around_hubs(places, crowded), measure), work)
     if crowded.size.rows:
-        remaining = verified_links(_cells_for_strays(places, crowded, components, work), measure)
+        placed = _without_hopeless(_with_strays_marked(places, crowded, components, work), measure, work)
+        remaining = verified_links(_cells_for_strays(placed, work), measure)
         components = connected_components(remaining.union(components), work)
     return members.select(*TEXT_KEY).join(components, "node")
 
@@ -86,21 +91,36 @@ def _cells_around_hubs(places: DataFrame, crowded: Lookup) -> DataFrame:
     return dealt.select(F.xxhash64("hub", "block").alias("cell"), "node", "text")
 
 
-def _cells_for_strays(places: DataFrame, crowded: Lookup, components: DataFrame, work: Folder) -> DataFrame:
-    """Cells that bring each block of strays together with every other block of its neighbourhood."""
+def _with_strays_marked(places: DataFrame, crowded: Lookup, components: DataFrame, work: Folder) -> DataFrame:
+    """The texts of the neighbourhoods of several blocks, with `is_stray` if they are not connected to the hub."""
     hub_components = components.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     homes = Lookup(store(crowded.facts.select("hub").join(hub_components, "hub", "left"), work), ["hub"])
     placed = homes.join(places, spread_by=["node"]).join(components, "node", "left")
     is_stray = F.coalesce("component", "node") != F.coalesce("hub_component", "hub")
-    placed = store(placed.select("hub", "node", "bytes", "text", is_stray.alias("is_stray")), work)
+    return store(placed.select("hub", "node", "bytes", "text", is_stray.alias("is_stray")), work)
 
-    is_stray, strays, settled = F.col("is_stray"), F.col("stray_blocks"), F.col("settled_blocks")
-    counts = placed.groupBy("hub").agg(
-        _blocks_for(is_stray).alias("stray_blocks"), _blocks_for(~is_stray).alias("settled_blocks")
-    )
+
+def _block_counts(placed: DataFrame) -> DataFrame:
+    is_stray = F.col("is_stray")
+    return placed.groupBy("hub").agg(_blocks_for(is_stray).alias("strays"), _blocks_for(~is_stray).alias("settled"))
+
+
+def _without_hopeless(placed: DataFrame, measure: Measure, work: Folder) -> DataFrame:
+    many = _block_counts(placed).where(F.col("strays") >= MANY_STRAY_BLOCKS).select("hub")
+    if many.isEmpty():
+        return placed
+    counted = Lookup(store(many, work), ["hub"]).join(placed, spread_by=["node"])
+    return store(placed.join(hopeless_texts(counted, measure), ["hub", "node"], "left_anti"), work)
+
+
+def _cells_for_strays(placed: DataFrame, work: Folder) -> DataFrame:
+    """Cells that bring each block of strays together with every other block of its neighbourhood, and with itself."""
+    is_stray, strays, settled = F.col("is_stray"), F.col("strays"), F.col("settled")
     block = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(settled))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + settled).otherwise(strays) - 1)
-    dealt = Lookup(store(counts.where(strays > 0), work), ["hub"]).join(placed, spread_by=["node"])
-    paired = dealt.select("hub", "node", "text", block.alias("block"), F.explode(partners).alias("partner"))
+    dealt = Lookup(store(_block_counts(placed).where(strays > 0), work), ["hub"]).join(placed, spread_by=["node"])
+    paired = dealt.withColumn("block", block).withColumn("partner", F.explode(partners))
+    # A cell compares all its texts, so a block needs one of its own only if there is no other.
+    needed = paired.where((F.col("block") != F.col("partner")) | (strays + settled == 1))
     cell = F.xxhash64("hub", F.least("block", "partner"), F.greatest("block", "partner"))
-    return paired.where("block <> partner").select(cell.alias("cell"), "node", "text")
+    return needed.select(cell.alias("cell"), "node", "text")

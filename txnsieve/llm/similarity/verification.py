@@ -6,8 +6,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from txnsieve.llm.kernels.ragged import Ragged, portions, run_offsets
+from txnsieve.llm.kernels.ragged import Ragged, portions, run_offsets, text_portions
 from txnsieve.llm.similarity.components import union_find
 from txnsieve.llm.similarity.measure import Measure
 from txnsieve.llm.tables import shuffle_partitions
@@ -25,6 +26,29 @@ def verified_links(cells: DataFrame, measure: Measure) -> DataFrame:
     return map_batches(rows.sortWithinPartitions("cell"), partial(_link, measure), "node long, other long")
 
 
+def hopeless_texts(groups: DataFrame, measure: Measure) -> DataFrame:
+    """The (`hub`, `node`) of the texts that cannot be similar to any other `text` of their hub, in linear work.
+
+    A text with `own` of its `size` elements to itself has a similarity of at most 1 - own / size to any other.
+    """
+    schema = "hub long, node long, elements array<long>"
+    sets = map_batches(groups.select("hub", "node", "text"), partial(_list_elements, measure), schema)
+    held = sets.select("hub", "node", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    holders = held.groupBy("hub", "element").agg(
+        F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+    )
+    own = holders.where("holders = 1").groupBy("hub", "node", "size").agg(F.count("*").alias("own"))
+    return own.where((F.col("size") - F.col("own")) / F.col("size") < measure.threshold).select("hub", "node")
+
+
+def _list_elements(measure: Measure, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for portion in text_portions(batch["text"], PORTION_BYTES):
+            sets = measure.elements(measure.shingles(batch["text"][portion]))
+            elements = Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+            yield batch[portion].drop_columns("text").append_column("elements", elements)
+
+
 def _link(measure: Measure, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "cell"):
         cells = run_offsets(batch["cell"].to_numpy())
