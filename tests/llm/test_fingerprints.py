@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, shingles, words
+from txnsieve.llm.__main__ import main
 from txnsieve.llm.fingerprints import (
     Scale,
     coarsen,
@@ -56,3 +57,10 @@ def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark):
     assert spark.range(1).select(merge(F.lit(first), F.lit(second))).first()[0] == expected
     merged = merge_groups(sketched, "hashes", ["is_whole"]).collect()
     assert sorted(row.hash for row in merged if not row.is_whole) == expected
+
+
+def test_the_command_line_stores_the_same_sketch_for_the_same_text(spark, sample_dir, sample_texts, tmp_path):
+    main(["document_sketches", "--data", sample_dir, "--output", str(tmp_path / "sketches")])
+    stored, by_text = dict(spark.read.parquet(str(tmp_path / "sketches")).collect()), {}
+    assert all(by_text.setdefault(text, stored[doc_id]) == stored[doc_id] for doc_id, text in sample_texts.items())
+    assert len({tuple(hashes) for hashes in stored.values()}) > 0.95 * len(by_text)

@@ -53,7 +53,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, larger_di
 
 def test_unknown_languages_are_rejected_and_short_known_texts_are_not(spark, model):
     known = [prose(("new", count), count, syllables) for syllables in SYLLABLES.values() for count in (2, 10, 500)]
-    unknown = ["ελληνικό κείμενο", "汉字文本" * 20, prose("noise", 200, "qx jy hh yq xj cq".split()), "z" * 500]
+    noise = prose("noise", 200, "qx jy hh yq xj cq".split())
+    unknown = ["ελληνικό κείμενο", "汉字文本" * 20, noise, "z" * 500]
     docs = documents(spark, enumerate([*known, known[1].upper(), *unknown]))
     found = [row[0] for row in docs.select(model.identify("text")).collect()]
     assert [row.lang for row in found[:10]] == ["aa"] * 3 + ["bb"] * 6 + ["aa"]
@@ -68,7 +69,10 @@ def test_odd_rows(spark, model):
     assert {doc_id for doc_id, result in found if tuple(result) == (UNDETERMINED, 0, True)} == {1, 2, 3, 4}
     kept = drop_unidentified(docs, model)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([7, 7, 8, 8, None, 9, -(2**62)])
+    prose_ids = [7, 7, 8, 8, None, 9, -(2**62)]
+    # One short word of known letters is too little to reject by default, but not for a stricter setting.
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([5, *prose_ids])
+    assert Counter(row.doc_id for row in drop_unidentified(docs, model, 0.5).collect()) == Counter(prose_ids)
     assert drop_unidentified(documents(spark, []), model).collect() == []
 
 

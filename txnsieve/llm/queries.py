@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.llm.decontamination import with_benchmark_overlap
+from txnsieve.llm.fingerprints import sketch
 from txnsieve.llm.html_text import extract_main_text
 from txnsieve.llm.language import fit_language_model
 from txnsieve.llm.line_dedup import drop_repeated_lines
@@ -33,6 +34,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus(spark, data_dir), SharedTokenizer(spark, tokenizer_path()))
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's scaled sketch, from which resemblance and containment can be estimated without the texts."""
+    return read_corpus(spark, data_dir).select("doc_id", sketch("text").alias("sketch"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words repeat the benchmark, and which items they come from."""
     found = with_benchmark_overlap(read_corpus(spark, data_dir), read_benchmark(spark, data_dir))

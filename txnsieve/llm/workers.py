@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -36,9 +37,9 @@ def prepare_workers(spark: SparkSession) -> None:
             files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     # A library that was itself imported from an archive has reached the executors the same way.
     if package.is_dir():
-        folder = Folder(spark, shared_root(spark)).fresh("library")
-        folder.write_file("txnsieve-workers.zip", archive.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri}/txnsieve-workers.zip")
+        shared, name = Folder(spark, shared_root(spark)), f"txnsieve-{uuid4().hex}.zip"
+        shared.write_file(name, archive.getvalue())
+        spark.sparkContext.addPyFile((shared / name).uri)
     _supplied.add(spark.sparkContext)
 
 
