@@ -5,6 +5,8 @@ stage before it kept. Every stage but the last returns the columns that it was g
 names; an empty table passes through all of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from txnsieve.llm.near_duplicates import drop_near_duplicates
 from txnsieve.llm.packing import pack_documents
 from txnsieve.llm.tables import read_benchmark, read_corpus, store
 from txnsieve.llm.tokenizer import SharedTokenizer, tokenizer_path
+from txnsieve.session import build_session
 from txnsieve.workspace import scratch
 
 
@@ -72,3 +75,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir), work)
         return store(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="the data folder, with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder that gets the result of every stage")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    docs = read_corpus(spark, arguments.data)
+    for name, stage in STAGES:
+        stage(spark, docs, arguments.data).write.parquet(f"{arguments.output}/{name}")
+        docs = spark.read.parquet(f"{arguments.output}/{name}")
+
+
+if __name__ == "__main__":
+    main()
