@@ -1,5 +1,6 @@
 """Joining facts about a key to rows of which any share may have the same key."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -49,16 +50,16 @@ def is_small_enough_for_a_plan(table: DataFrame) -> bool:
 class Lookup:
     """Facts per key, measured once and then joined to any number of tables or micro-batches.
 
-    Facts that fit `BROADCAST_BYTES` are broadcast, and the rows stay where they are. Larger ones are
-    joined through a shuffle in which every busy key is split over several tasks. `facts` are read
-    more than once, so they should be stored, cached or materialized.
+    Facts that fit `BROADCAST_BYTES`, and any lower limit of the caller's, are broadcast, and the rows
+    stay where they are. Larger ones are joined through a shuffle in which every busy key is split over
+    several tasks. `facts` are read more than once, so they should be stored, cached or materialized.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, facts: DataFrame, keys: Sequence[str], max_broadcast_bytes: float = math.inf) -> None:
         self.facts = facts
         self.keys = list(keys)
         self.size = measure(facts)
-        self.is_broadcast = self.size.bytes <= BROADCAST_BYTES
+        self.is_broadcast = self.size.bytes <= min(BROADCAST_BYTES, max_broadcast_bytes)
 
     def join(self, rows: DataFrame, how: str = "inner", spread_by: Sequence[str] = POSITION) -> DataFrame:
         """Join `rows` (on the left) to the facts; `spread_by` are columns that tell a key's rows apart.
