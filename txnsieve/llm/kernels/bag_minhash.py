@@ -32,7 +32,7 @@ def bag_signatures(elements: Ragged, weights: np.ndarray, size: int) -> np.ndarr
     clock = np.zeros(len(seed))
 
     # A point is its time in the high half and a random name in the low half, so the least is the earliest.
-    earliest = np.full((len(elements), size), np.iinfo(np.uint64).max)
+    earliest = np.full((len(elements), size), np.iinfo(np.uint64).max, np.uint64)
     drawn = 0
     while len(seed):
         draws = np.arange(drawn + 1, drawn + max(1, drawn // 2) + 1, dtype=np.uint64)
