@@ -24,8 +24,7 @@ from txnsieve.llm.kernels.ragged import Ragged, ranges
 from txnsieve.llm.kernels.words import word_shingles
 from txnsieve.llm.similarity.grouping import first_of_each_group, similar_texts
 from txnsieve.llm.similarity.measure import TEXT_KEY, Measure, text_key
-from txnsieve.llm.tables import or_empty, store
-from txnsieve.operators.lookup import Lookup
+from txnsieve.llm.tables import graph_lookup, or_empty, store
 from txnsieve.workspace import Folder, scratch
 
 
@@ -58,10 +57,11 @@ def near_duplicate_classes(docs: DataFrame, measure: WordBags = WordBags()) -> D
         texts, similar = _distinct_and_similar(docs, keyed, measure, work)
         members = store(texts.join(similar, TEXT_KEY), work)
         classes = members.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
-        near = Lookup(store(classes, work), ["component"]).join(members.drop("first", "rows"), spread_by=TEXT_KEY)
+        by_component = graph_lookup(store(classes, work), ["component"])
+        near = by_component.join(members.drop("first", "rows"), spread_by=TEXT_KEY)
         exact = texts.where("rows > 1").join(members, TEXT_KEY, "left_anti")
         duplicated = store(near.drop("component").unionByName(exact))
-    found = Lookup(duplicated, TEXT_KEY).join(keyed, "left", spread_by=["doc_id"])
+    found = graph_lookup(duplicated, TEXT_KEY).join(keyed, "left", spread_by=["doc_id"])
     return found.select(
         "doc_id",
         F.when(F.isnull("rows"), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),

@@ -8,9 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnsieve.llm.tables import store
+from txnsieve.llm.tables import graph_lookup, store
 from txnsieve.llm.workers import Batches, map_batches
-from txnsieve.operators.lookup import Lookup
 from txnsieve.workspace import Folder
 
 LINKS_PER_TASK = 500_000
@@ -48,7 +47,7 @@ def connected_components(links: DataFrame, work: Folder, links_per_task: int = L
     conflicts = forests.join(lowest, "node").where("root <> lowest")
     between_roots = conflicts.select(F.col("root").alias("node"), F.col("lowest").alias("other"))
     merged = connected_components(between_roots, work, links_per_task).withColumnRenamed("node", "lowest")
-    resolved = Lookup(merged, ["lowest"]).join(lowest, "left", spread_by=["node"])
+    resolved = graph_lookup(merged, ["lowest"]).join(lowest, "left", spread_by=["node"])
     return store(resolved.select("node", F.coalesce("component", "lowest").alias("component")), work)
 
 

@@ -17,7 +17,7 @@ from txnsieve.llm.similarity.banding import shared_buckets
 from txnsieve.llm.similarity.components import connected_components
 from txnsieve.llm.similarity.measure import TEXT_KEY, Measure, text_key
 from txnsieve.llm.similarity.verification import hopeless_texts, verified_links
-from txnsieve.llm.tables import store
+from txnsieve.llm.tables import graph_lookup, store
 from txnsieve.operators.lookup import Lookup
 from txnsieve.workspace import Folder
 
@@ -40,7 +40,7 @@ def similar_texts(texts: DataFrame, distinct_texts: int, measure: Measure, work:
     members = store(_with_texts(_neighbourhoods(buckets, work), keyed), work)
     places = members.select(F.explode("hubs").alias("hub"), "node", "bytes", "text")
     block_counts = store(places.groupBy("hub").agg(_blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1"), work)
-    crowded = Lookup(block_counts, ["hub"])
+    crowded = graph_lookup(block_counts, ["hub"])
 
     components = connected_components(verified_links(_cells_around_hubs(places, crowded), measure), work)
     if crowded.size.rows:
@@ -58,12 +58,17 @@ def first_of_each_group(firsts: DataFrame, similar: DataFrame) -> DataFrame:
 
 def _neighbourhoods(buckets: DataFrame, work: Folder) -> DataFrame:
     """(`node`, `hubs`). The most central text of a bucket is the one whose own buckets are the fullest."""
-    sizes = Lookup(store(buckets.groupBy("bucket").count().where("count > 2"), work), ["bucket"])
-    reach = F.sum(F.coalesce("count", F.lit(2))).over(Window.partitionBy("node"))
-    ranked = sizes.join(buckets, "left", spread_by=["node"]).withColumn("reach", reach)
-    hubs = store(ranked.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("hub")), work)
-    elected = Lookup(hubs, ["bucket"]).join(buckets, spread_by=["node"])
-    return elected.select("node", "hub").distinct().groupBy("node").agg(F.collect_list("hub").alias("hubs"))
+    ends = [F.count("*").alias("size"), F.min("node").alias("low"), F.max("node").alias("high")]
+    sizes = store(buckets.groupBy("bucket").agg(*ends), work)
+    # Most buckets hold two texts, and need no election.
+    paired = sizes.where("size = 2").select(F.explode(F.array("low", "high")).alias("node"), F.col("high").alias("hub"))
+
+    larger = graph_lookup(sizes.where("size > 2").select("bucket", "size"), ["bucket"])
+    reach = F.sum("size").over(Window.partitionBy("node")).alias("reach")
+    voters = store(larger.join(buckets, spread_by=["node"]).select("bucket", "node", reach), work)
+    hubs = store(voters.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("hub")), work)
+    elected = graph_lookup(hubs, ["bucket"]).join(voters, spread_by=["node"]).select("node", "hub")
+    return paired.union(elected).distinct().groupBy("node").agg(F.collect_list("hub").alias("hubs"))
 
 
 def _with_texts(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def _cells_around_hubs(places: DataFrame, crowded: Lookup) -> DataFrame:
 def _with_strays_marked(places: DataFrame, crowded: Lookup, components: DataFrame, work: Folder) -> DataFrame:
     """The texts of the neighbourhoods of several blocks, with `is_stray` if they are not connected to the hub."""
     hub_components = components.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    homes = Lookup(store(crowded.facts.select("hub").join(hub_components, "hub", "left"), work), ["hub"])
+    homes = graph_lookup(store(crowded.facts.select("hub").join(hub_components, "hub", "left"), work), ["hub"])
     placed = homes.join(places, spread_by=["node"]).join(components, "node", "left")
     is_stray = F.coalesce("component", "node") != F.coalesce("hub_component", "hub")
     return store(placed.select("hub", "node", "bytes", "text", is_stray.alias("is_stray")), work)
@@ -109,7 +114,7 @@ def _without_hopeless(placed: DataFrame, measure: Measure, work: Folder) -> Data
     many = _block_counts(placed).where(F.col("strays") >= MANY_STRAY_BLOCKS).select("hub")
     if many.isEmpty():
         return placed
-    counted = Lookup(store(many, work), ["hub"]).join(placed, spread_by=["node"])
+    counted = graph_lookup(store(many, work), ["hub"]).join(placed, spread_by=["node"])
     return store(placed.join(hopeless_texts(counted, measure), ["hub", "node"], "left_anti"), work)
 
 
@@ -118,7 +123,7 @@ def _cells_for_strays(placed: DataFrame, work: Folder) -> DataFrame:
     is_stray, strays, settled = F.col("is_stray"), F.col("strays"), F.col("settled")
     block = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(settled))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + settled).otherwise(strays) - 1)
-    dealt = Lookup(store(_block_counts(placed).where(strays > 0), work), ["hub"]).join(placed, spread_by=["node"])
+    dealt = graph_lookup(store(_block_counts(placed).where(strays > 0), work), ["hub"]).join(placed, spread_by=["node"])
     paired = dealt.withColumn("block", block).withColumn("partner", F.explode(partners))
     # A cell compares all its texts, so a block needs one of its own only if there is no other.
     needed = paired.where((F.col("block") != F.col("partner")) | (strays + settled == 1))

@@ -1,15 +1,17 @@
 """The corpus tables of a data folder, and intermediate tables that outlive an executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnsieve.operators.lookup import Lookup
 from txnsieve.sources.tables import table_path
 from txnsieve.workspace import Folder, shared_root
 
 _SMALL_SPLIT_BYTES = 4 * 1024 * 1024
+_GRAPH_BROADCAST_BYTES = 256 * 1024
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +50,11 @@ def store(rows: DataFrame, work: Folder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def graph_lookup(facts: DataFrame, keys: Sequence[str]) -> Lookup:
+    """A skew-proof join to buckets, hubs or components. They grow with the corpus, so few are ever broadcast."""
+    return Lookup(facts, keys, max_broadcast_bytes=_GRAPH_BROADCAST_BYTES)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
