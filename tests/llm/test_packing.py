@@ -66,6 +66,13 @@ def test_odd_rows_in_several_shards_whatever_the_partitioning(spark, tokenizer,
     assert counted(pack_documents(docs.repartition(2), tokenizer)) == Counter(map(tuple, pieces))
 
 
+def test_a_flood_of_repeated_rows_is_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_SHARD", 1_000)
+    pieces = pack_lengths(spark.range(10_000).selectExpr("7 AS doc_id", "300 AS n_tokens")).collect()
+    assert_sound(pieces, [(7, 300)] * 10_000)
+    assert max(Counter(piece.bin_id >> 32 for piece in pieces).values()) < 2_500
+
+
 def test_documents_without_tokens_have_no_bin(spark):
     lengths = spark.createDataFrame([(1, 0), (2, None), (3, -5), (4, 3)], "doc_id long, n_tokens long")
     unplaced = [(doc_id, 0, 0, 0, None, None, None, None) for doc_id in (1, 2, 3)]

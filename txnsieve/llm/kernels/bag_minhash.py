@@ -18,6 +18,7 @@ from txnsieve.llm.kernels.hashing import GOLDEN, mix
 from txnsieve.llm.kernels.ragged import Ragged, ranges
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_MAX_DRAWS_AT_ONCE = 32
 
 
 def bag_signatures(elements: Ragged, weights: np.ndarray, size: int) -> np.ndarray:
@@ -35,7 +36,7 @@ def bag_signatures(elements: Ragged, weights: np.ndarray, size: int) -> np.ndarr
     earliest = np.full((len(elements), size), np.iinfo(np.uint64).max, np.uint64)
     drawn = 0
     while len(seed):
-        draws = np.arange(drawn + 1, drawn + max(1, drawn // 2) + 1, dtype=np.uint64)
+        draws = drawn + 1 + np.arange(min(max(1, drawn // 2), _MAX_DRAWS_AT_ONCE), dtype=np.uint64)
         noise = mix(seed + draws[:, None] * GOLDEN)
         descent = mix(noise)
         times = clock + np.cumsum(-np.log(((noise >> 32) + 0.5) / 2**32), axis=0) / levels

@@ -27,6 +27,7 @@ from txnsieve.llm.tokenizer import SharedTokenizer
 from txnsieve.llm.workers import prepare_workers
 
 PIECES_PER_SHARD = 20_000
+_COPIES_PER_LOT = 256
 
 _PLACEMENT = (
     "doc_id long, piece long, first_token long, n_tokens long, bin_id long, bin_offset long, "
@@ -87,10 +88,17 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), longest)
     cut = whole.select("*", F.posexplode(starts).alias("piece", "first_token"))
     size = F.least(longest, F.col("length") - F.col("first_token"))
-    pieces = store(cut.select("doc_id", F.col("piece").cast("long"), "first_token", size.alias("n_tokens")))
-
-    shards = max(1, math.ceil(pieces.count() / PIECES_PER_SHARD))
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(shards)))
+    pieces = cut.select("doc_id", F.col("piece").cast("long"), "first_token", size.alias("n_tokens"))
+    counted = store(pieces.groupBy(*pieces.columns).count())
+    shards = max(1, math.ceil((counted.agg(F.sum("count")).first()[0] or 0) / PIECES_PER_SHARD))
+
+    # Repeated rows are dealt in small lots, so that any number of them cannot crowd one shard.
+    lots = counted.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_LOT))))
+    sharded = lots.select(
+        *pieces.columns,
+        F.least(F.lit(_COPIES_PER_LOT), F.col("count") - F.col("lot")).alias("copies"),
+        F.pmod(F.xxhash64(*pieces.columns, "lot"), F.lit(shards)).alias("shard"),
+    )
     return sharded.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, costs), _PLACEMENT)
 
 
@@ -102,7 +110,8 @@ def pack_documents(
 
 
 def _pack_shard(shard: pa.Table, costs: Mapping[int, float]) -> pa.Table:
-    pieces = shard.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    pieces = shard.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
+    pieces = pieces.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
     sizes = pieces["n_tokens"].to_numpy()
     packed = best_fit(sizes[sizes > 0].tolist(), costs)
     bins, offsets, capacities, loads = (np.array(column, np.int64) for column in packed)
@@ -115,4 +124,4 @@ def _pack_shard(shard: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     unplaced = pa.nulls(len(pieces) - len(bins), pa.int64())
     for name, values in placement.items():
         pieces = pieces.append_column(name, pa.concat_arrays([pa.array(values), unplaced]))
-    return pieces.drop_columns("shard")
+    return pieces.drop_columns(["copies", "shard"])
