@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from txnsieve.llm.kernels.hashing import mix, odd_multipliers
 from txnsieve.llm.kernels.ragged import Ragged, run_offsets, text_portions
 from txnsieve.llm.similarity.measure import Measure
+from txnsieve.llm.tables import shuffle_partitions
 from txnsieve.llm.workers import PORTION_BYTES, Batches, map_batches
 
 ENTRIES_PER_SHARD = 250_000
@@ -26,8 +27,9 @@ _ENTRY = np.dtype([("bucket", "<i8"), ("node", "<i8")])
 def shared_buckets(texts: DataFrame, distinct_texts: int, measure: Measure) -> DataFrame:
     """(`bucket`, `node`) for every band key that at least two different rows of (`node`, `text`) hold."""
     shards = max(1, math.ceil(distinct_texts * measure.bands / ENTRIES_PER_SHARD))
-    packed = map_batches(texts.select("node", "text"), partial(_band, measure, shards), "shard long, entries binary")
-    return packed.groupBy("shard").applyInArrow(_keep_shared, "bucket long, node long").distinct()
+    packed = map_batches(texts.select("node", "text"), partial(_band, measure, shards), "shard int, entries binary")
+    dealt = packed.repartitionById(shuffle_partitions(texts), "shard")
+    return dealt.groupBy("shard").applyInArrow(_keep_shared, "bucket long, node long").distinct()
 
 
 def _band(measure: Measure, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -72,7 +74,7 @@ def _pack(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.Recor
     for part, shard in ((tested, shard_of(tested["bucket"])), (further, -1 - shard_of(further["node"]))):
         offsets = run_offsets(shard)
         blocks = Ragged(part, offsets).to_binary().cast(pa.binary())
-        yield pa.record_batch([shard[offsets[:-1]], blocks], ["shard", "entries"])
+        yield pa.record_batch([shard[offsets[:-1]].astype(np.int32), blocks], ["shard", "entries"])
 
 
 def _keep_shared(blocks: pa.Table) -> pa.Table:
