@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from txnsieve.llm.kernels.ragged import Ragged, text_portions
 from txnsieve.llm.tables import store
-from txnsieve.llm.tokenizer import BATCH_BYTES, SharedTokenizer
-from txnsieve.llm.workers import Batches, map_batches, text_function
+from txnsieve.llm.tokenizer import SharedTokenizer
+from txnsieve.llm.workers import BATCH_BYTES, Batches, map_batches, text_function
 from txnsieve.operators.lookup import Lookup
 from txnsieve.workspace import scratch
 

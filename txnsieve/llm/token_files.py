@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from txnsieve.llm.kernels.packed_ids import PackedFile, bits_for, write_file
 from txnsieve.llm.kernels.ragged import Ragged, portions, text_portions
 from txnsieve.llm.tables import shuffle_partitions, store
-from txnsieve.llm.tokenizer import BATCH_BYTES, SharedTokenizer
-from txnsieve.llm.workers import Batches, map_batches
+from txnsieve.llm.tokenizer import SharedTokenizer
+from txnsieve.llm.workers import BATCH_BYTES, Batches, map_batches
 from txnsieve.operators.running import running, total
 from txnsieve.workspace import Folder, scratch
 

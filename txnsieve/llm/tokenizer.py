@@ -23,13 +23,12 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from txnsieve.llm.kernels.ragged import Ragged, decoded, text_portions
-from txnsieve.llm.workers import text_function
+from txnsieve.llm.workers import BATCH_BYTES, text_function
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# What a worker remembers of pre-tokens and their ids before it starts afresh.
-MEMO_BYTES = 64 * 1024 * 1024
-BATCH_BYTES = 8 * 1024 * 1024
+# How much a worker remembers of pre-tokens and their ids.
+MEMO_BYTES = 32 * 1024 * 1024
 _BYTES_PER_LIBRARY_CALL = 32 * 1024
 
 # The pre-tokenizer and normalizers of word-level BPE files, which drop the white space between words.
@@ -93,7 +92,7 @@ class Encoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._cuts = _certain_cuts(json.loads(definition)).reshape(-1)
-        self._forget()
+        self._known, self._ids = pa.array([], pa.large_binary()), Ragged.of_lengths(np.empty(0, np.uint32), [])
 
     def id_count(self) -> int:
         """One more than the highest id."""
@@ -133,7 +132,9 @@ class Encoder:
     def _memo_rows(self, texts: pa.Array) -> Ragged:
         """Each text as the rows of the memo that hold its pre-tokens, after adding the new ones."""
         if self._known.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > MEMO_BYTES:
-            self._forget()
+            # Frequent pre-tokens turn up early, so it is the older half that stays.
+            older = slice(0, len(self._known) // 2)
+            self._known, self._ids = self._known[older], self._ids[older]
         distinct, uses = self.pre_tokens(texts)
         places = pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()
         rows = np.full(len(distinct) + 1, -1)
@@ -147,9 +148,6 @@ class Encoder:
         self._known, self._ids = pa.concat_arrays([self._known, distinct.take(new)]), ids
         return Ragged(rows[uses.values], uses.offsets)
 
-    def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.large_binary()), Ragged.of_lengths(np.empty(0, np.uint32), [])
-
 
 @lru_cache(maxsize=1)
 def _load(definition: str) -> Encoder:

@@ -18,17 +18,18 @@ from txnsieve.workspace import Folder, shared_root
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES = 4 * 1024 * 1024
 # Kernels make many passes over their text, so they take it in portions that stay in the processor's cache.
 PORTION_BYTES = 256 * 1024
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, once, and bound Arrow batches unless the session has a bound of its own."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(txnsieve.__file__).parent, io.BytesIO()
@@ -57,6 +58,7 @@ def text_function(
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [kernel(texts[portion]) for portion in text_portions(texts, portion_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts) if parts else kernel(texts)
 
     return F.arrow_udf(apply, result_type)
