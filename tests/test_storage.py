@@ -110,6 +110,14 @@ def test_an_upsert_rewrites_only_its_own_dates(spark, folder, tmp_path):
     assert set((tmp_path / f"day={MONDAY}").iterdir()) == monday_files
 
 
+def test_an_upsert_of_more_dates_than_are_listed_keeps_those_between(spark, folder, monkeypatch):
+    monkeypatch.setattr("txnsieve.sinks.dated.MAX_LISTED_DATES", 1)
+    table, wednesday = DatedTable(folder, DATED, "day"), date(2026, 3, 4)
+    table.replace_dates(frame(spark, DATED, [("a", 1, MONDAY), ("b", 2, TUESDAY)]))
+    table.upsert(frame(spark, DATED, [("a", 10, MONDAY), ("c", 30, wednesday)]), ["name"])
+    assert tuples(table.read()) == [("a", 10, MONDAY), ("b", 2, TUESDAY), ("c", 30, wednesday)]
+
+
 def test_what_an_earlier_run_stored_is_set_aside_and_not_deleted(spark, folder, tmp_path):
     for number in (1, 2):
         DatedTable(folder, DATED, "day").replace_dates(frame(spark, DATED, [("a", number, MONDAY)]))

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from txnsieve.workspace import Folder
 
+MAX_LISTED_DATES = 10_000
+
 
 class DatedTable:
     """A table with one folder per value of `date_column`, split further by `then_by`. One writer at a time.
@@ -32,10 +34,14 @@ class DatedTable:
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
 
     def is_date_of(self, rows: DataFrame) -> Column:
-        """A filter for the dates that occur in `rows`. Applied to `read()`, it scans no other folder."""
+        """A filter for the dates that occur in `rows`. Applied to `read()`, it scans no other folder.
+
+        More than `MAX_LISTED_DATES` are covered by their range instead, which then includes the dates between.
+        """
         day = F.unix_date(self.date_column)
-        (days,) = rows.agg(F.collect_set(day)).first()
-        return day.isin(days)
+        listed = F.slice(F.collect_set(day), 1, MAX_LISTED_DATES + 1)
+        days, first, last = rows.agg(listed, F.min(day), F.max(day)).first()
+        return day.isin(days) if len(days) <= MAX_LISTED_DATES else day.between(first, last)
 
     def replace_dates(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make `rows` the whole content of the dates they hold, and leave all other dates untouched.

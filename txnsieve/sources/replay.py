@@ -49,11 +49,12 @@ class Playback:
         if self._playing.names() or not waiting:
             yield self._stream
         for turn, number in waiting:
-            self._put_away()
             (self._waiting / f"round={turn}" / f"slice={number}").move_to(self._playing / f"{turn}-{number}")
             self._released.add((turn, number))
             yield self._stream
-        self._put_away()
+            # The newest slice stays, because a restarted stream looks up the files of its last micro-batch.
+            for name in set(self._playing.names()) - {f"{turn}-{number}"}:
+                (self._playing / name).move_to(self._played / name)
 
     def backlog(self) -> int:
         """The rows that are still to be released."""
@@ -64,10 +65,6 @@ class Playback:
         rows = self._waiting.spark.read.schema("round int, slice int").parquet(self._waiting.create().path)
         return {(turn, number): size for turn, number, size in rows.groupBy("round", "slice").count().collect()}
 
-    def _put_away(self) -> None:
-        for name in self._playing.names():
-            (self._playing / name).move_to(self._played / name)
-
 
 @dataclass(frozen=True)
 class Replay:
