@@ -48,7 +48,7 @@ class Recurrence:
             raise ValueError("recurring takes at least two pages, and a share above 0 and at most 1")
 
 
-LAYOUT_RECURRENCE = Recurrence(pages=3, share=0.05)
+LAYOUT_RECURRENCE = Recurrence(pages=3, share=0.01)
 # Paragraphs, headlines and parts of an article may be quoted on many pages, so they must be on nearly all.
 CONTENT_RECURRENCE = Recurrence(pages=5, share=0.8)
 
