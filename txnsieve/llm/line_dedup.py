@@ -64,7 +64,7 @@ def drop_repeated_lines(docs: DataFrame, measure: CharacterSets = CharacterSets(
     The counts leave out blank lines.
     """
     numbered = docs.select(_document(), _lines("text").alias("lines")).select("document", F.posexplode("lines"))
-    lines = with_costly_columns(numbered, text=_trimmed(F.col("col"))).where("text <> ''")
+    lines = numbered.withColumn("text", _trimmed(F.col("col"))).where("text <> ''")
     with scratch(docs.sparkSession, "line-dedup") as work:
         places = lines.select(*text_key("text"), F.struct("document", "pos").alias("place"))
         firsts = store(places.groupBy(*TEXT_KEY).agg(F.min("place").alias("first")), work)
