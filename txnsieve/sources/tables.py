@@ -1,9 +1,13 @@
 """The stored tables of a data folder, each at `<folder>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from txnsieve.config import DLQ_TOPIC, INPUT_TOPIC, VALID_TOPIC
-from txnsieve.schemas import POSITION, TABLES
+from txnsieve.schemas import MESSAGE, POSITION, TABLES
+
+# The table that archives each topic.
+TOPIC_TABLES = {INPUT_TOPIC: "txn_messages", VALID_TOPIC: "valid_messages", DLQ_TOPIC: "dlq_messages"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The archived topic at any path, without the columns that its folders may be split by."""
+    return spark.read.schema(MESSAGE).parquet(path).select(*StructType.fromDDL(MESSAGE).names)
+
+
 def read_payloads(spark: SparkSession, data_dir: str, name: str = "txn_messages") -> DataFrame:
     """An archived topic whose values are about to be parsed.
 
@@ -34,5 +43,4 @@ def read_output_topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def read_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All three archived topics by their names on the broker."""
-    archives = {INPUT_TOPIC: "txn_messages", VALID_TOPIC: "valid_messages", DLQ_TOPIC: "dlq_messages"}
-    return {topic: read_table(spark, data_dir, name) for topic, name in archives.items()}
+    return {topic: read_table(spark, data_dir, name) for topic, name in TOPIC_TABLES.items()}
