@@ -25,16 +25,21 @@ def _batch_name(batch_id: int) -> str:
     return f"micro_batch={batch_id}"
 
 
-def write_once(writer: DataFrameWriter, folder: Folder, batch_id: int, split_by: str | None = None) -> list[Folder]:
-    """Save a micro-batch to `[<split_by>=<value>/]micro_batch=<id>` below `folder`, except where it already is.
+def write_once(
+    writer: DataFrameWriter, folder: Folder, batch_id: int, split_by: str | Sequence[str] | None = None
+) -> list[Folder]:
+    """Save a micro-batch to `[<split_by>=<value>/...]micro_batch=<id>` below `folder`, except where it already is.
 
     It is computed in any case, because a stateful stream commits its state by being read. Returns the
     folders that this call made.
     """
+    levels = [split_by] if isinstance(split_by, str) else list(split_by or ())
     attempt = folder.fresh("_attempt")
     try:
-        writer.save(attempt.path, partitionBy=split_by)
-        parts = [(attempt / split, folder / split) for split in attempt.names()] if split_by else [(attempt, folder)]
+        writer.save(attempt.path, partitionBy=levels)
+        parts = [(attempt, folder)]
+        for _ in levels:
+            parts = [(written / split, parent / split) for written, parent in parts for split in written.names()]
         places = [(written, parent / _batch_name(batch_id)) for written, parent in parts]
         return [written.move_to(target) for written, target in places if not target.exists()]
     finally:
