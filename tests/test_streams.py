@@ -30,11 +30,18 @@ from txnsieve.streaming.letter_retry import LetterRetryJob
 from txnsieve.streaming.monitoring import ProgressRecorder, QualityMetricsJob, stream_progress_metrics
 from txnsieve.streaming.recovery import take_over
 from txnsieve.streaming.scoring import AmountAlertJob, ModelScoringJob
+from txnsieve.streaming.state_metrics import StateMetricsJob
 from txnsieve.streaming.stateful_routing import CrossBatchDedupJob, WatermarkRoutingJob
 from txnsieve.streaming.stateless_routing import FolderIngestJob, IndependentOutputsJob
 from txnsieve.streaming.table_sink import TableSinkJob
 from txnsieve.streaming.users import HeavyKeysJob, UserTotalsJob, stream_heavy_keys
-from txnsieve.streaming.validator import RoutingJob, TransactionJob, live_clock_stream_job, work_off_backlog
+from txnsieve.streaming.validator import (
+    DetailReportJob,
+    RoutingJob,
+    TransactionJob,
+    live_clock_stream_job,
+    work_off_backlog,
+)
 from txnsieve.streaming.windows import ClosedWindowsJob, WindowUpsertJob, WindowUsersJob, stream_window_users
 
 
@@ -82,6 +89,46 @@ def test_the_main_job_routes_and_reports_every_batch_once(survive, odd_dir):
     assert job.report.totals.latest().count() < 20
 
 
+def test_the_detail_report_numbers_its_batches_across_a_crash(survive, odd_dir):
+    job = survive(DetailReportJob)
+    assert_matches_sql(job.result(), "stream_detail_report", odd_dir)
+    assert_matches_sql(job.outputs.read(), "transaction_stream_job", odd_dir)
+
+
+def test_the_state_metrics_count_a_replayed_batch_once(survive, playback, odd_dir):
+    def measured_job(spark, path: str) -> StateMetricsJob:
+        job = StateMetricsJob(spark, path)
+        job.waiting = playback.backlog
+        return job
+
+    job = survive(measured_job)
+    assert_matches_sql(job.result(), "stream_state_metrics", odd_dir)
+    assert tuples(job.result(), "batch_time", "backlog", "state_rows")[-1][1:] == (0, job.seen.latest().count())
+
+
+def test_state_that_differs_from_its_metrics_fails_the_job(spark, stream, tmp_path):
+    job = StateMetricsJob(spark, str(tmp_path))
+    job.state = lambda: job.seen.latest().limit(1)
+    with pytest.raises(StreamingQueryException, match="remembered payments but holds 1"):
+        job.start(stream).finish()
+
+
+def test_a_remembered_payment_blocks_an_earlier_copy_that_is_archived_afterwards(spark, tmp_path):
+    messages = topic(spark, [payload(), payload()], arrivals=[0, 30])
+    job = CrossBatchDedupJob(spark, str(tmp_path))
+    for archived in (messages.where("kafka_offset = 1"), messages):
+        job.replay(Replay().stage(archived, str(tmp_path / "replay")))
+    assert tuples(job.result(), "kafka_offset", "route", "first_offset") == [(0, "dlq", 1), (1, "valid", None)]
+
+
+def test_batches_that_bring_their_own_clock_may_follow_at_once(spark, tmp_path):
+    messages = topic(spark, [payload(), payload()], arrivals=[175, 180])
+    job = CrossBatchDedupJob(spark, str(tmp_path))
+    with replayed(messages.withColumn("batch_time", F.col("kafka_timestamp"))) as playback:
+        job.replay(playback)
+    assert by_offset(job.result(), "error_reason") == [None, "DUPLICATE_EVENT"]
+
+
 def test_repeats_are_caught_across_batches_and_forgotten_once_late(survive, odd_dir, odd_messages):
     job = survive(CrossBatchDedupJob)
     assert_matches_sql(job.result(), "stream_cross_batch_dedup", odd_dir)
@@ -269,7 +316,7 @@ def test_every_detail_line_can_be_stored_and_the_log_counts_those_it_leaves_out(
     with caplog.at_level(logging.DEBUG, "txnsieve"):
         run_over_input(job, odd_dir)
     details = spark.read.parquet(str(tmp_path / "details"))
-    assert_matches_sql(details.drop("micro_batch"), "batch_detail_report", odd_dir)
+    assert_matches_sql(job.details.read(), "stream_detail_report", odd_dir)
     title, _, *lines = caplog.messages[0].split("\n")
     left_out = details.where("micro_batch = 0").count() - console.MAX_LINES
     assert title == f"messages of micro-batch 0 ({left_out} earlier lines left out)" and len(lines) >= console.MAX_LINES

@@ -1,6 +1,6 @@
 """What happened in each batch, in total and message by message."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnsieve.config import DEFAULT_POLICY, LATE_EVENT, Policy
@@ -14,6 +14,9 @@ from txnsieve.schemas import POSITION
 from txnsieve.sources.tables import read_payloads
 from txnsieve.workspace import materialize
 
+# The widths of the cells of a detail line, in code points.
+_WIDTHS = {"user_text": 12, "amount_text": 12, "source_text": 10, "valid_text": 10, "reason_text": 25}
+
 
 def summarize_batches(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Counts per batch of screened events. Batches are numbered from 0; an empty trigger uses no number."""
@@ -34,13 +37,14 @@ def summarize_batches(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
         (F.sum("clean_copies") - valid_count).alias("duplicate_count"),
         F.count_distinct(valid_window).alias("window_count"),
     )
-    numbered = running(
-        materialize(counts),
-        order=["batch_time"],
-        block=period_number("batch_time", HOUR),
-        before={"batch_id": total(F.lit(1))},
-    )
-    return numbered.select("batch_id", *counts.columns)
+    return number_batches(materialize(counts))
+
+
+def number_batches(batches: DataFrame, first: int = 0) -> DataFrame:
+    """Put a `batch_id` that counts up from `first` before one row per `batch_time`. `batches` are read twice."""
+    block = period_number("batch_time", HOUR)
+    numbered = running(batches, order=["batch_time"], block=block, before={"earlier": total(F.lit(1))})
+    return numbered.select((F.col("earlier") + first).alias("batch_id"), *batches.columns)
 
 
 def count_outcomes(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -60,14 +64,22 @@ def detail_lines(classified: DataFrame) -> DataFrame:
         *POSITION,
         "batch_time",
         F.when(is_valid, "\N{WHITE HEAVY CHECK MARK}").otherwise("\N{CROSS MARK}").alias("status_mark"),
-        text_cell("user_id", 12, "NULL").alias("user_text"),
+        text_cell("user_id", _WIDTHS["user_text"], "NULL").alias("user_text"),
         amount_cell(F.col("amount")).alias("amount_text"),
-        text_cell("source", 10, "NULL").alias("source_text"),
+        text_cell("source", _WIDTHS["source_text"], "NULL").alias("source_text"),
         F.when(is_valid, "True").otherwise("False").alias("valid_text"),
-        text_cell("error_reason", 25, "-").alias("reason_text"),
+        text_cell("error_reason", _WIDTHS["reason_text"], "-").alias("reason_text"),
     )
 
 
+def report_line() -> Column:
+    """The cells of `detail_lines` as one indented line in columns. The amount is set to the right and never cut."""
+    cells = {name: F.rpad(name, width, " ") for name, width in _WIDTHS.items()}
+    amount_width = F.greatest(F.length("amount_text"), F.lit(_WIDTHS["amount_text"]))
+    cells["amount_text"] = F.lpad("amount_text", amount_width, " ")
+    return F.concat(F.lit("  "), F.concat_ws(" ", "status_mark", *cells.values()))
+
+
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read, valid and rejected messages of every batch of the input topic."""
     return summarize_batches(screen(read_payloads(spark, data_dir)))

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -250,6 +251,14 @@ def run_over_input(job: StreamJob, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def replay_with_restart(start_up: Callable[[], StreamJob], playback: Playback) -> DataFrame:
+    """Stop a job after the first slice, let a new one go on from the same folder, and return its result."""
+    start_up().replay(islice(playback, 1))
+    restarted = start_up()
+    restarted.replay(playback)
+    return restarted.result()
+
+
 def replay_input(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     """`run_over_input` for a job with default settings and a new folder."""
     return run_over_input(job_type(spark, new_run_path(spark, job_type.__name__)), data_dir)

@@ -6,11 +6,10 @@ belong in the dead-letter output.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnsieve.config import DUPLICATE_EVENT, LATE_EVENT
-from txnsieve.functions.checks import is_late
 from txnsieve.operators.classification import PROCESSING_ORDER, reject_where, screen
 from txnsieve.operators.copies import first_copies
 from txnsieve.operators.lookup import Lookup
@@ -35,17 +34,24 @@ class CrossBatchDedupJob(RoutingJob):
 
     members = {**SINK_MEMBERS, "first_partition": "int", "first_offset": "bigint"}
 
+    # The least time from one batch to the next. On the wall clock there is none, since a trigger may follow at once.
+    _pause_seconds = 0
+
     @cached_property
     def seen(self) -> CarriedState:
         return CarriedState(self.folder / "state" / "seen_payments", _SEEN)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        self._pause_seconds = 0 if "batch_time" in stream.columns else self.policy.batch_seconds
         return screen(stream, self.policy).select(*self.columns)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         candidates = rows.where(F.isnull("error_reason")).select(*PAYMENT, *PROCESSING_ORDER)
-        known = candidates.unionByName(self.seen.before(batch_id))
-        with cached(rows), cached(first_copies(known, PAYMENT, PROCESSING_ORDER, copies=F.count("*"))) as firsts:
+        remembered = self.seen.before(batch_id).withColumn("is_new", F.lit(False))
+        known = candidates.withColumn("is_new", F.lit(True)).unionByName(remembered)
+        # A payment that has been sent on stays the first, even if an earlier copy is archived afterwards.
+        firsts = first_copies(known, PAYMENT, ("is_new", *PROCESSING_ORDER), copies=F.count("*"))
+        with cached(rows), cached(firsts):
             repeated = firsts.where("copies > 1").select(*PAYMENT, F.struct(*POSITION).alias("first"))
             is_duplicate = F.isnull("error_reason") & (F.struct(*POSITION) != F.col("first"))
             pointers = {
@@ -54,9 +60,17 @@ class CrossBatchDedupJob(RoutingJob):
             }
             pointed = Lookup(repeated, PAYMENT).join(rows, "left").withColumns(pointers)
             self.send(with_route(reject_where(pointed, is_duplicate, DUPLICATE_EVENT)), batch_id)
+            self.remember(rows, firsts, batch_id)
+
+    def remember(self, rows: DataFrame, payments: DataFrame, batch_id: int) -> None:
+        """Save those of the accepted `payments`, earlier or `is_new`, that a copy after `rows` could still repeat."""
+        is_due = self.forgettable_from() <= rows.agg(F.max("batch_time")).scalar()
+        self.seen.save(payments.where(~is_due.eqNullSafe(True)), batch_id)
 
-            clock = rows.agg(F.max("batch_time")).scalar()
-            self.seen.save(firsts.where(~is_late(clock, self.policy)), batch_id)
+    def forgettable_from(self) -> Column:
+        """The earliest batch time after which every further copy of a payment would be late."""
+        held_seconds = self.policy.lateness_seconds - self._pause_seconds
+        return F.timestamp_micros(F.unix_micros("event_time") + held_seconds * 1_000_000 + 1)
 
     def state(self) -> DataFrame:
         return self.seen.latest()

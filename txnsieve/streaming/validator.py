@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,19 @@ from txnsieve.operators.routing import with_outgoing_message, with_route
 from txnsieve.plans.reporting.batches import detail_lines
 from txnsieve.plans.reporting.rate_limit import with_limited_batches
 from txnsieve.schemas import POSITION, SINK_MEMBERS
-from txnsieve.sinks.batches import write_once
 from txnsieve.sinks.outputs import FolderOutputs, KafkaOutputs, Outputs
 from txnsieve.sources.kafka import KafkaSource
 from txnsieve.sources.replay import Replay
 from txnsieve.streaming import console
-from txnsieve.streaming.job import MicroBatchJob, RunningJob, archived_input, replay_input, replayed
+from txnsieve.streaming.detail_report import DetailReport
+from txnsieve.streaming.job import (
+    MicroBatchJob,
+    RunningJob,
+    archived_input,
+    replay_input,
+    replay_with_restart,
+    replayed,
+)
 from txnsieve.streaming.window_report import BatchReport
 from txnsieve.workspace import cached, new_run_path
 
@@ -58,7 +65,7 @@ class TransactionJob(RoutingJob):
     """Routes messages, and stores and logs the counts, window totals and running total of every batch.
 
     At DEBUG level the log also shows the messages one by one. With `keeps_details`, all those lines are
-    stored under `<path>/details`, however large a micro-batch is.
+    stored in `details` with the number and the counts of their batch, however large it is.
     """
 
     keeps_details = False
@@ -67,6 +74,10 @@ class TransactionJob(RoutingJob):
     def report(self) -> BatchReport:
         return BatchReport(self.folder, self.policy)
 
+    @cached_property
+    def details(self) -> DetailReport:
+        return DetailReport(self.folder)
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
             if rows.isEmpty():
@@ -74,18 +85,27 @@ class TransactionJob(RoutingJob):
                 return
             with cached(self.classify(rows)) as classified:
                 self.send(classified, batch_id)
-                self._report_details(classified, batch_id)
-                self.report.add(classified, batch_id)
+                self._report(classified, batch_id)
 
     def state(self) -> DataFrame:
         return self.report.totals.latest()
 
-    def _report_details(self, classified: DataFrame, batch_id: int) -> None:
-        if self.keeps_details:
-            write_once(detail_lines(classified).write.format("parquet"), self.folder / "details", batch_id)
+    def _report(self, classified: DataFrame, batch_id: int) -> None:
         if console.is_watched(logging.DEBUG):
             title = f"messages of micro-batch {batch_id}"
             console.show_tail(title, detail_lines(classified), ["batch_time", *POSITION], logging.DEBUG)
+        self.report.add(classified, batch_id)
+        if self.keeps_details:
+            self.details.add(classified, self.report.counts(batch_id), batch_id)
+
+
+class DetailReportJob(TransactionJob):
+    """The main job with its details kept, and with those as its result."""
+
+    keeps_details = True
+
+    def result(self) -> DataFrame:
+        return self.details.read()
 
 
 class BacklogJob(TransactionJob):
@@ -122,6 +142,12 @@ def transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_input(TransactionJob, spark, data_dir)
 
 
+def stream_detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's stored line for every message, with its batch's number and counts, across a stop and restart."""
+    with replayed(archived_input(spark, data_dir)) as playback:
+        return replay_with_restart(partial(DetailReportJob, spark, new_run_path(spark, "detail-report")), playback)
+
+
 def live_clock_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job as it runs against a broker: at most 200 messages a batch, and the wall clock decides lateness.
 

@@ -62,9 +62,9 @@ class BatchReport:
         if console.is_watched():
             self._show(batch_id)
 
-    def counts(self) -> DataFrame:
-        """The read, valid and rejected messages of every batch so far."""
-        return _counts(self._tallies.read())
+    def counts(self, batch_id: int | None = None) -> DataFrame:
+        """The read, valid and rejected messages of every batch so far, or of those in one micro-batch."""
+        return _counts(self._tallies.read() if batch_id is None else self._tallies.read_batch(batch_id))
 
     def _carried_forward(self, ledger: DataFrame) -> DataFrame:
         reach = self._policy.lateness_seconds + self._policy.window_seconds
@@ -75,8 +75,7 @@ class BatchReport:
         return merged.groupBy("window_start").agg(F.sum("total_amount").alias("total_amount"))
 
     def _show(self, batch_id: int) -> None:
-        counts = _counts(self._tallies.read_batch(batch_id))
-        console.show_tail(f"counts of micro-batch {batch_id}", counts, ["batch_time"])
+        console.show_tail(f"counts of micro-batch {batch_id}", self.counts(batch_id), ["batch_time"])
         amounts = [amount_cell(F.col(name)).alias(name) for name in ("total_amount", "running_total")]
         windows = self.lines.read_batch(batch_id).select("batch_time", "window_label", "trx_count", *amounts)
         console.show_tail(f"windows of micro-batch {batch_id}", windows, ["batch_time", "window_label"])
