@@ -20,6 +20,7 @@ from txnsieve.plans.broker.topics import peek
 from txnsieve.sinks.outputs import KafkaOutputs
 from txnsieve.sources.kafka import KafkaSource
 from txnsieve.sources.tables import read_table
+from txnsieve.streaming.archiving import TopicArchiveJob
 from txnsieve.streaming.job import RunningJob
 from txnsieve.streaming.stateless_routing import IndependentOutputsJob
 from txnsieve.streaming.validator import TransactionJob, start_live_job
@@ -112,6 +113,20 @@ def test_a_fixed_letter_goes_from_topic_to_topic_once(spark, broker, serve_until
     assert (key, json.loads(value)["amount"]) == (messages(broker, "transactions_dlq")[0][0], 700)
 
 
+def test_the_live_topics_are_archived_once_however_often_the_command_runs(spark, broker, serve_until_idle, tmp_path):
+    command = ["archive", "--bootstrap-servers", str(broker), "--work-dir", f"{tmp_path}/archive"]
+    for names in (["transactions", "transactions_dlq"], ["transactions", "transactions_valid"]):
+        for name in names:
+            append(broker, name, None, "plain words")
+        main([*command, "--trigger-seconds", "0.1"])
+    assert tuples(TopicArchiveJob(spark, f"{tmp_path}/archive").result(), "topic", "kafka_offset") == [
+        ("transactions", 0),
+        ("transactions", 1),
+        ("transactions_dlq", 0),
+        ("transactions_valid", 0),
+    ]
+
+
 def test_the_live_job_keeps_running_and_is_triggered_every_ten_seconds(spark, broker, tmp_path):
     send_payments(broker)
     (query,) = start_live_job(spark, str(broker), str(tmp_path / "job")).queries

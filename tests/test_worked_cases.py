@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.building import NOON, at, time_text
+from tests.building import NOON, at, payload, time_text
 from tests.comparing import tuples
 from tests.odd_tables import write_tables
 from txnsieve.catalog import CATALOG
@@ -22,6 +22,11 @@ def output_topic(*values: dict) -> list[tuple]:
     return [(offset, 0, at(600 + offset), None, json.dumps(value).encode()) for offset, value in enumerate(values)]
 
 
+def input_topic(*messages: tuple[int, str]) -> list[tuple]:
+    """The messages of one partition, each given by its arrival in seconds after noon and its value."""
+    return [(offset, 0, at(arrived), None, value.encode()) for offset, (arrived, value) in enumerate(messages)]
+
+
 def fix(number: int, letter: int, amount: float | None = None, source: str | None = None) -> tuple:
     """A fix for the letter at an offset of the dead-letter topic, submitted `number` hours after noon."""
     return number, 0, letter, at(3_600 * number), None, amount, None, source, None
@@ -60,6 +65,57 @@ def test_reprocessing(run):
     ]
 
 
+def test_republishing(run):
+    letters = output_topic(
+        delivery(10, "fixed on both days", amount=-1.0, raw_json="as sent"),
+        delivery(11, "fixed on the last day", amount=-1.0),
+        delivery(12, "sent twice", amount=-1.0),
+        delivery(13, "sent twice"),
+        delivery(14, "paid already"),
+    )
+    fixes = [fix(1, letter=0, amount=70.0), *[fix(12 + letter, letter, amount=80.0) for letter in range(3)]]
+    valid = output_topic(delivery(2, "paid already"))
+    appended = run("dlq_republish_job", dlq_messages=letters, valid_messages=valid, dlq_fixes=fixes)
+    found = tuples(appended, "kafka_offset", "run_number", "json_value")
+    assert [(origin, run_number) for origin, run_number, _ in found] == [(10, 1), (11, 2), (13, 1)]
+    assert found[0][2] == (
+        '{"user_id":"fixed on both days","amount":70.0,"timestamp":"2026-03-02T12:00:00Z","source":"web",'
+        '"kafka_timestamp":"2026-03-02T12:00:00.000Z","kafka_offset":10,"kafka_partition":0,"raw_json":"as sent",'
+        '"event_time":"2026-03-02T12:00:00.000Z","is_valid":true}'
+    )
+
+
+def test_detail_lines(run):
+    messages = input_topic(
+        (0, payload(amount=1_250_000.5)),
+        (9, payload(user_id="a\tname that is too long", amount=-1e12, source="")),
+        (50, "plain words"),
+    )
+    report = run("stream_detail_report", txn_messages=messages)
+    assert tuples(report, "kafka_offset", "batch_id", "total_count", "valid_count", "invalid_count", "report_line") == [
+        (0, 0, 2, 1, 1, "  \u2705 ann             1,250,000 web        True       -                        "),
+        (1, 0, 2, 1, 1, "  \u274c a\tname that  -1,000,000,000,000 NULL       False      INVALID_AMOUNT_RANGE     "),
+        (2, 1, 1, 0, 1, "  \u274c NULL                 NULL NULL       False      MISSING_USER_ID          "),
+    ]
+
+
+def test_remembering_and_forgetting(run):
+    messages = input_topic(
+        *[(0, payload(user_id="on time")), (0, payload(600, user_id="fast clock")), (0, payload(-165))],
+        (165, payload(user_id="on time")),
+        *[(175, payload(user_id="on time")), (175, payload(175))],
+        (765, "plain words"),
+        (775, "plain words"),
+    )
+    assert [counts for _, *counts in tuples(run("stream_state_metrics", txn_messages=messages))] == [
+        [3, 5, 3, 1, 2],
+        [1, 4, 0, 0, 2],
+        [2, 2, 1, 1, 2],
+        [1, 1, 0, 1, 1],
+        [1, 0, 0, 1, 0],
+    ]
+
+
 def test_retrying(run):
     faulty = [delivery(origin, "ann", amount=-1.0, source="fax") for origin in range(4)]
     fixes = [

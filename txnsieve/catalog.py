@@ -3,8 +3,8 @@
 from collections.abc import Callable
 
 from txnsieve.plans.anomalies import classifier, clusters, deviations, drift, robust
-from txnsieve.plans.broker import consumers, topics
-from txnsieve.plans.dead_letters import reports, reprocessing
+from txnsieve.plans.broker import consumers, restamping, topics
+from txnsieve.plans.dead_letters import reports, reprocessing, republishing
 from txnsieve.plans.delivery import audit
 from txnsieve.plans.history import publishing, summaries, upkeep
 from txnsieve.plans.reporting import batches, incidents, lateness, rate_limit, totals
@@ -14,6 +14,7 @@ from txnsieve.streaming import (
     monitoring,
     recovery,
     scoring,
+    state_metrics,
     stateful_routing,
     stateless_routing,
     table_sink,
@@ -35,6 +36,7 @@ _JOBS = (
     consumers.consumer_group_lag,
     consumers.consumer_lag_history,
     consumers.retention_losses,
+    restamping.input_restamp_job,
     topics.topic_peek,
     topics.topic_message_counts,
     topics.offset_gaps,
@@ -48,6 +50,7 @@ _JOBS = (
     reprocessing.dlq_apply_fixes,
     reprocessing.dlq_auto_repair,
     reprocessing.dlq_reprocess,
+    republishing.dlq_republish_job,
     audit.decode_sink_messages,
     audit.sink_replay_dedup,
     audit.sink_reconciliation,
@@ -91,6 +94,7 @@ _JOBS = (
     recovery.resume_from_committed_offsets,
     scoring.stream_amount_alerts,
     scoring.stream_model_scoring,
+    state_metrics.stream_state_metrics,
     stateful_routing.stream_cross_batch_dedup,
     stateful_routing.stream_watermark_routing,
     stateless_routing.stream_independent_outputs,
@@ -98,6 +102,7 @@ _JOBS = (
     users.stream_user_totals,
     users.stream_heavy_keys,
     validator.transaction_stream_job,
+    validator.stream_detail_report,
     validator.live_clock_stream_job,
     window_report.stream_window_report,
     windows.stream_window_upsert,
@@ -112,6 +117,7 @@ CATALOG = {job.__name__: job for job in _JOBS}
 STREAM_JOBS = {
     "validate": validator.TransactionJob,
     "cross-batch-dedup": stateful_routing.CrossBatchDedupJob,
+    "state-metrics": state_metrics.StateMetricsJob,
     "watermark-routing": stateful_routing.WatermarkRoutingJob,
     "independent-outputs": stateless_routing.IndependentOutputsJob,
     "table-sink": table_sink.TableSinkJob,

@@ -2,13 +2,14 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from txnsieve import config
 from txnsieve.catalog import CATALOG, STREAM_JOBS, summary
 from txnsieve.cli import commands
 from txnsieve.config import DEFAULT_POLICY
 from txnsieve.sources.files import FILES_PER_TRIGGER
+from txnsieve.streaming.archiving import ARCHIVED_PER_TRIGGER
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -81,6 +82,21 @@ def _ingest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--inbox", required=True, help="the folder in which JSON-lines files appear")
 
 
+def _archive_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True).add_argument
+    source("--bootstrap-servers", help="read the live topics")
+    source("--data", help="read the files of the three topics as they appear in this data folder")
+    add = parser.add_argument
+    add("--max-messages", type=int, default=ARCHIVED_PER_TRIGGER, help="limit per trigger and topic (%(default)s)")
+
+
+def _restamp_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--input", required=True, help="Parquet table of archived input messages")
+    add("--output", required=True, help="new Parquet table for the moved messages")
+    add("--start", type=datetime.fromisoformat, help="ISO 8601 time of the first arrival, UTC without a zone (now)")
+
+
 def _backfill_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--input", required=True, help="Parquet table of archived input messages")
@@ -93,7 +109,9 @@ def _backfill_options(parser: ArgumentParser) -> None:
 def _reprocess_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="data folder with both output topics and the fixes")
     parser.add_argument("--output", required=True, help="folder for released and failed letters; reuse it every run")
-    parser.add_argument("--bootstrap-servers", help="read the live topics instead, and release to the valid topic")
+    target = parser.add_mutually_exclusive_group().add_argument
+    target("--bootstrap-servers", help="read the live topics instead, and release to the valid topic")
+    target("--continue-topic", metavar="FOLDER", help="release as further messages of the archived valid topic, here")
 
 
 def _take_over_options(parser: ArgumentParser) -> None:
@@ -143,6 +161,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
 
     add_command("stream", commands.stream, _stream_options, _service_options, _broker_options, _policy_options)
     add_command("ingest", commands.ingest, _ingest_options, _service_options, _policy_options)
+    add_command("archive", commands.archive, _archive_options, _service_options, _broker_options)
+    add_command("restamp", commands.restamp, _restamp_options)
     add_command("backfill", commands.run_backfill, _backfill_options, _policy_options)
     add_command("reprocess", commands.reprocess, _reprocess_options, _broker_options, _policy_options)
     add_command("take-over", commands.take_over_group, _take_over_options, _policy_options)

@@ -14,22 +14,27 @@ from txnsieve.config import MESSAGES_PER_TRIGGER, Policy
 from txnsieve.operators.baselines import stored_payments, user_baselines
 from txnsieve.operators.classification import with_wall_clock
 from txnsieve.plans.anomalies.classifier import train_and_test
+from txnsieve.plans.broker.restamping import restamp_log
 from txnsieve.plans.broker.topics import PEEKED_MESSAGES, count_messages, peek
 from txnsieve.plans.dead_letters.reprocessing import reprocess_letters
+from txnsieve.plans.dead_letters.republishing import republish_letters
 from txnsieve.plans.history.publishing import as_input_messages
 from txnsieve.plans.history.upkeep import merge_payments
 from txnsieve.plans.validation.backfill import backfill
-from txnsieve.schemas import MESSAGE, TABLES
+from txnsieve.schemas import TABLES
 from txnsieve.session import build_session
 from txnsieve.sinks.outputs import FolderOutputs, KafkaOutputs
+from txnsieve.sinks.topics import ArchivedTopic, LiveTopic
 from txnsieve.sources.files import follow_json_lines, follow_messages
 from txnsieve.sources.kafka import KafkaSource
 from txnsieve.sources.replay import Playback, Replay
-from txnsieve.sources.tables import read_output_topics, read_table, read_topics
+from txnsieve.sources.tables import TOPIC_TABLES, read_messages, read_output_topics, read_table, read_topics, table_path
+from txnsieve.streaming.archiving import TopicArchiveJob, with_topic_names
 from txnsieve.streaming.job import MicroBatchJob, StreamJob, serve
 from txnsieve.streaming.monitoring import ProgressRecorder, observe_arrivals
 from txnsieve.streaming.recovery import take_over
 from txnsieve.streaming.scoring import AmountAlertJob, ModelScoringJob
+from txnsieve.streaming.state_metrics import StateMetricsJob
 from txnsieve.streaming.stateless_routing import FolderIngestJob, IndependentOutputsJob
 from txnsieve.streaming.validator import RoutingJob, TransactionJob
 from txnsieve.workspace import Folder
@@ -68,7 +73,7 @@ def _live_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _playback(spark: SparkSession, arguments: Namespace) -> Playback:
     replay = Replay(max_rows_per_trigger=arguments.max_messages, period_seconds=arguments.batch_seconds)
-    return replay.stage(spark.read.schema(MESSAGE).parquet(arguments.archive), f"{arguments.work_dir}/replay")
+    return replay.stage(read_messages(spark, arguments.archive), f"{arguments.work_dir}/replay")
 
 
 def _replay_archive(job: StreamJob, playback: Playback, trigger_seconds: float | None, interrupted: Event) -> None:
@@ -106,6 +111,8 @@ def stream(arguments: Namespace) -> int:
         if not isinstance(job, TransactionJob):
             raise SystemExit(f"the {arguments.job} job has no detail lines to keep")
         job.keeps_details = True
+    if playback and isinstance(job, StateMetricsJob):
+        job.waiting = playback.backlog
     with ProgressRecorder(spark, arguments.work_dir) if arguments.record_progress else nullcontext() as recorder:
         if recorder and isinstance(job, MicroBatchJob):
             recorder.watch(job, playback.backlog if playback else None)
@@ -122,9 +129,27 @@ def ingest(arguments: Namespace) -> int:
     return job.start(lines, _trigger_seconds(arguments)).serve()
 
 
+def archive(arguments: Namespace) -> int:
+    """Save the three topics byte for byte into a dated archive, each run adding only what is new."""
+    spark = _session(arguments)
+    names = (arguments.topic, arguments.valid_topic, arguments.dlq_topic)
+    if arguments.data:
+        paths = [table_path(arguments.data, table) for table in TOPIC_TABLES.values()]
+        streams = [follow_messages(spark, path, arguments.max_files) for path in paths]
+    else:
+        streams = [_kafka_source(arguments, name).stream(spark) for name in names]
+    job = TopicArchiveJob(spark, arguments.work_dir)
+    return job.start(with_topic_names(dict(zip(names, streams))), _trigger_seconds(arguments)).serve()
+
+
+def restamp(arguments: Namespace) -> None:
+    """Copy recorded input to a new start time, so that a job on the wall clock does not reject it all as late."""
+    restamp_log(read_messages(_session(arguments), arguments.input), arguments.output, arguments.start)
+
+
 def run_backfill(arguments: Namespace) -> None:
     """Route an archive of input messages into dated folders, replacing only the dates that the run covers."""
-    messages = _session(arguments).read.schema(MESSAGE).parquet(arguments.input)
+    messages = read_messages(_session(arguments), arguments.input)
     backfill(messages, arguments.output, arguments.first_date, arguments.last_date, _policy(arguments))
 
 
@@ -132,12 +157,14 @@ def reprocess(arguments: Namespace) -> None:
     """Apply the operators' fixes to the dead letters and release, once, those that now pass."""
     spark = _session(arguments)
     if arguments.bootstrap_servers:
-        topics = [_kafka_source(arguments, name).read(spark) for name in (arguments.valid_topic, arguments.dlq_topic)]
         broker = _kafka_outputs(spark, arguments)
+        release = partial(republish_letters, LiveTopic(broker, broker.valid_topic), broker.read_topic(broker.dlq_topic))
+    elif arguments.continue_topic:
+        valid, dlq = read_output_topics(spark, arguments.data)
+        release = partial(republish_letters, ArchivedTopic(valid, Folder(spark, arguments.continue_topic)), dlq)
     else:
-        topics, broker = read_output_topics(spark, arguments.data), None
-    fixes = read_table(spark, arguments.data, "dlq_fixes")
-    verdicts = reprocess_letters(*topics, fixes, arguments.output, _policy(arguments), broker)
+        release = partial(reprocess_letters, *read_output_topics(spark, arguments.data))
+    verdicts = release(read_table(spark, arguments.data, "dlq_fixes"), arguments.output, _policy(arguments))
     verdicts.groupBy("is_recovered", "new_reason").count().orderBy("new_reason").show(truncate=False)
 
 

@@ -16,7 +16,6 @@ from txnsieve.operators.letters import apply_fixes, dead_letters, distinct_fixes
 from txnsieve.operators.lookup import Lookup
 from txnsieve.operators.routing import decode_outgoing, with_outgoing_message, with_route
 from txnsieve.schemas import PAYLOAD_MEMBERS, POSITION, SINK_MEMBERS
-from txnsieve.sinks.outputs import KafkaOutputs
 from txnsieve.sinks.side_outputs import append_missing, read_stored
 from txnsieve.sources.tables import read_output_topics, read_payloads, read_table
 from txnsieve.workspace import materialize, new_run_path
@@ -53,7 +52,17 @@ def repair_letters(dlq: DataFrame, retry_path: str, policy: Policy = DEFAULT_POL
     return checked.drop("raw_json")
 
 
-def _reject_known_payments(letters: DataFrame, accepted: DataFrame) -> DataFrame:
+def recheck_letters(dlq: DataFrame, fixes: DataFrame, quarantine_path: str, policy: Policy) -> DataFrame:
+    """Every letter with its fixes applied, and the `error_reason` that its fields and its original arrival now give.
+
+    Unreadable messages are added to `quarantine_path`. A letter's text is left behind, and found by its place.
+    """
+    decoded = decode_deliveries(dlq, DLQ_ROUTE, *PAYLOAD_MEMBERS, "error_reason")
+    patched = apply_fixes(quarantine_unusable(decoded, quarantine_path), fixes, "kafka_timestamp", *SINK_POSITION)
+    return judge(with_event_time(patched), policy)
+
+
+def reject_known_payments(letters: DataFrame, accepted: DataFrame) -> DataFrame:
     """Mark the letters whose origin or payment is already accepted, and all but the first of the other copies."""
 
     def not_accepted(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -66,49 +75,37 @@ def _reject_known_payments(letters: DataFrame, accepted: DataFrame) -> DataFrame
     return reject_where(marked, F.isnull("is_new"), DUPLICATE_EVENT)
 
 
+def letter_verdicts(judged: DataFrame) -> DataFrame:
+    """What an operator wants to know about each judged letter: its values, and its old and new reason."""
+    outcome = [F.col("error_reason").alias("new_reason"), F.col("is_valid").alias("is_recovered")]
+    return judged.select(*POSITION, "user_id", "amount", "event_time", "source", "old_reason", *outcome)
+
+
 def reprocess_letters(
-    valid: DataFrame,
-    dlq: DataFrame,
-    fixes: DataFrame,
-    path: str,
-    policy: Policy = DEFAULT_POLICY,
-    broker: KafkaOutputs | None = None,
+    valid: DataFrame, dlq: DataFrame, fixes: DataFrame, path: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Validate the fixed letters again and release those that pass, never counting a payment twice.
 
     Lateness is judged by a letter's original arrival, so waiting for a fix does it no harm. Under
     `path`, released events go to `valid`, letters that still fail to `dlq` and unreadable messages to
     `quarantine`. Letters that an earlier run released there are skipped, and block their copies.
-    With a `broker`, released events are first sent to its valid topic, where a later run would find
-    them even after a crash. Returns the verdict on every letter that was not skipped.
+    Returns the verdict on every letter that was not skipped.
     """
-    decoded = decode_deliveries(dlq, DLQ_ROUTE, *PAYLOAD_MEMBERS, "error_reason")
-    patched = apply_fixes(quarantine_unusable(decoded, f"{path}/quarantine"), fixes, "kafka_timestamp", *SINK_POSITION)
+    rechecked = recheck_letters(dlq, fixes, f"{path}/quarantine", policy)
     released = read_stored(dlq.sparkSession, f"{path}/{VALID_ROUTE}", _SENT_ON)
-    letters = materialize(judge(with_event_time(patched.join(released, list(POSITION), "left_anti")), policy))
+    letters = materialize(rechecked.join(released, list(POSITION), "left_anti"))
 
     identity = [*POSITION, "user_id", "timestamp"]
     delivered = decode_deliveries(valid, VALID_ROUTE, "user_id", "timestamp").where("is_readable")
     accepted = delivered.select(*identity).union(decode_outgoing(released, "user_id", "timestamp").select(*identity))
-    judged = with_route(_reject_known_payments(letters, materialize(accepted)))
+    judged = with_route(reject_known_payments(letters, materialize(accepted)))
     with_texts = judged.join(letter_texts(dlq), list(SINK_POSITION), "left")
     verdicts = materialize(with_texts.select(*SINK_MEMBERS, "old_reason"))
 
     outgoing = with_outgoing_message(verdicts).select(*POSITION, "key", "value", "is_valid")
-    if broker:
-        broker.publish(outgoing.where("is_valid").select(F.lit(broker.valid_topic).alias("topic"), "key", "value"))
     append_missing(outgoing.where("is_valid").drop("is_valid"), f"{path}/{VALID_ROUTE}", POSITION)
     append_missing(outgoing.where("NOT is_valid").drop("is_valid"), f"{path}/{DLQ_ROUTE}", [*POSITION, "value"])
-    return verdicts.select(
-        *POSITION,
-        "user_id",
-        "amount",
-        "event_time",
-        "source",
-        "old_reason",
-        F.col("error_reason").alias("new_reason"),
-        F.col("is_valid").alias("is_recovered"),
-    )
+    return letter_verdicts(verdicts)
 
 
 def dlq_apply_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

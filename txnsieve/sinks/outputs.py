@@ -74,10 +74,13 @@ class KafkaOutputs:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self.records(messages).writeStream.format(CONNECTOR).options(**self.options())
 
+    def read_topic(self, topic: str) -> DataFrame:
+        """The raw messages that a topic of this broker holds now."""
+        return KafkaSource(self.bootstrap_servers, topic, extra_options=self.extra_options).read(self.spark)
+
     def read(self, members: Mapping[str, str] = SINK_MEMBERS) -> DataFrame:
         def of_route(route: str, topic: str) -> DataFrame:
-            messages = KafkaSource(self.bootstrap_servers, topic, extra_options=self.extra_options).read(self.spark)
-            return messages.select("kafka_value", F.lit(route).alias("route"))
+            return self.read_topic(topic).select("kafka_value", F.lit(route).alias("route"))
 
         both = of_route(VALID_ROUTE, self.valid_topic).union(of_route(DLQ_ROUTE, self.dlq_topic))
         return with_members(both, utf8_text("kafka_value"), members).select(*members, "route")
