@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import components, shingles, words
 from txnsieve.llm import tokenizer as tokenizer_module
-from txnsieve.llm.kernels import packed_ids
+from txnsieve.llm.kernels import hashing, packed_ids
 from txnsieve.llm.kernels.bag_minhash import bag_signatures
 from txnsieve.llm.kernels.hashing import mix
 from txnsieve.llm.kernels.ragged import Ragged, decoded, portions
@@ -53,6 +53,16 @@ def test_equal_shingle_hashes_mean_equal_shingles(values, width):
     assert len(set(every)) == len(set(hashes.values)) == len(set(zip(every, hashes.values)))
 
 
+@quickly
+@given(texts, st.integers(1, 5), st.integers(1, 9))
+def test_shingle_hashes_do_not_depend_on_where_a_stretch_ends(values, width, stretch):
+    characters = Ragged.of_code_points(strings(values))
+    at_once = hashing.shingle_hashes(characters, width)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hashing, "_SHINGLES_PER_STRETCH", stretch)
+        assert hashing.shingle_hashes(characters, width).to_lists() == at_once.to_lists()
+
+
 @quickly
 @given(st.lists(st.text("ab ", min_size=1, max_size=40).filter(str.strip), min_size=2, max_size=5))
 def test_verification_is_exact_for_multisets_of_words_and_sets_of_characters(values):

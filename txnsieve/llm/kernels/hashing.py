@@ -9,6 +9,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
+# Shingles are hashed this many at a time, so that all the passes over them stay in the processor's fastest caches.
+_SHINGLES_PER_STRETCH = 12_288
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, so that related inputs give unrelated outputs."""
@@ -28,15 +31,29 @@ def odd_multipliers(count: int) -> np.ndarray:
 def shingle_hashes(units: Ragged, width: int) -> Ragged:
     """A hash of every `width` consecutive units of each row. A shorter row is one shingle, an empty row none."""
     padding = np.where(units.lengths > 0, np.maximum(width - units.lengths, 0), 0)
-    values = np.insert(units.values.astype(np.uint64, copy=False), np.repeat(units.offsets[1:], padding), GOLDEN)
+    values = units.values
+    if padding.any():
+        values = np.insert(values.astype(np.uint64, copy=False), np.repeat(units.offsets[1:], padding), GOLDEN)
     padded = Ragged.of_lengths(values, units.lengths + padding)
 
-    rolled = values.copy()
-    for step in range(1, width):
-        rolled *= GOLDEN
-        rolled[:-step] += values[step:]
-
     overhang = np.minimum(padded.lengths, width - 1)
     is_whole = np.ones(len(values), bool)
     is_whole[ranges(padded.offsets[1:] - overhang, overhang)] = False
-    return Ragged.of_lengths(mix(rolled[is_whole]), padded.lengths - overhang)
+
+    hashes, filled = np.empty(len(values) - overhang.sum(), np.uint64), 0
+    for first in range(0, len(values) - width + 1, _SHINGLES_PER_STRETCH):
+        rolled = _rolled(values[first : first + _SHINGLES_PER_STRETCH + width - 1].astype(np.uint64, copy=False), width)
+        whole = rolled[is_whole[first : first + len(rolled)]]
+        hashes[filled : filled + len(whole)] = mix(whole)
+        filled += len(whole)
+    return Ragged.of_lengths(hashes, padded.lengths - overhang)
+
+
+def _rolled(values: np.ndarray, width: int) -> np.ndarray:
+    """The polynomial hash of every `width` consecutive values."""
+    count = len(values) - width + 1
+    rolled = values[:count].copy()
+    for step in range(1, width):
+        rolled *= GOLDEN
+        rolled += values[step : step + count]
+    return rolled
