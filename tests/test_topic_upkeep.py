@@ -125,3 +125,10 @@ def test_a_run_repeated_after_a_failure_publishes_nothing_twice(spark, odd_dir,
     assert [reason for *_, reason in reported - set(verdicts)] == ["DUPLICATE_EVENT"] * published_first
     readable = run_sql(load_sql("decode_sink_messages"), odd_dir)["is_readable"].to_pylist()
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == readable.count(False) > 0
+
+
+def test_a_run_without_new_fixes_appends_nothing_to_the_archived_topic(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        main(["reprocess", "--data", odd_dir, "--output", f"{tmp_path}/out", "--continue-topic", f"{tmp_path}/topic"])
+    recovered = run_sql(load_sql("dlq_reprocess"), odd_dir)["is_recovered"].to_pylist().count(True)
+    assert tuples(spark.read.parquet(f"{tmp_path}/topic").groupBy("micro_batch").count()) == [(1, recovered)]
