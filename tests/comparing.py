@@ -12,10 +12,10 @@ from txnsieve.schemas import TABLES
 from txnsieve.sql import load_sql
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB that has a view of every table in `data_dir`."""
+def run_sql(statement: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
+    """Run a statement in an in-process DuckDB that has a view of each of these `tables` of `data_dir`."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             table = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
         return database.sql(statement).to_arrow_table()
