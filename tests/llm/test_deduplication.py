@@ -1,8 +1,9 @@
 """Near-duplicate documents and lines, against comparing all pairs."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
+from itertools import combinations
 
 import pytest
 
@@ -23,8 +24,9 @@ from txnsieve.llm.line_dedup import CharacterSets, drop_repeated_lines
 from txnsieve.llm.near_duplicates import WordBags, drop_near_duplicates, near_duplicate_classes
 from txnsieve.llm.queries import deduplicated_lines, duplicate_classes
 from txnsieve.llm.similarity import banding, grouping
+from txnsieve.llm.similarity.bounds import hopeless_texts, rarest_elements
 from txnsieve.llm.similarity.components import connected_components
-from txnsieve.llm.similarity.verification import hopeless_texts
+from txnsieve.llm.similarity.verification import verified_links
 from txnsieve.operators import lookup
 from txnsieve.workspace import scratch
 
@@ -72,6 +74,16 @@ def plain_line_dedup(rows: list[tuple]) -> Counter:
     return result
 
 
+def form_lines(count: int) -> list[str]:
+    """Lines that differ only in a number: too much to be similar, too little to be hopeless. Every tenth has twins."""
+    chance, lines = random.Random(count), []
+    for place in range(count):
+        number = "".join(chance.choices("0123456789", k=18))
+        line = f"Thank you for your order, which has left our warehouse and can be followed under the number {number}"
+        lines += [line] if place % 10 else [line, f"{line[: -(1 + place % 7)]}xyz", line[place % 23 :]]
+    return sorted(set(lines))
+
+
 @pytest.fixture(scope="module")
 def odd_copies() -> list[tuple]:
     base = prose("base", 104)
@@ -110,9 +122,10 @@ def test_one_whole_row_of_each_class_stays(spark, odd_copies):
     assert counted(kept) == Counter(members[0] + extras for members in plain_classes(odd_copies))
 
 
-@pytest.mark.parametrize("many_stray_blocks", [1, 1_000])
-def test_buckets_larger_than_a_block_lose_no_link(spark, monkeypatch, many_stray_blocks):
+@pytest.mark.parametrize(("many_stray_blocks", "split_stray_blocks"), [(1, 1), (1, 1_000), (1_000, 1_000)])
+def test_buckets_larger_than_a_block_lose_no_link(spark, monkeypatch, many_stray_blocks, split_stray_blocks):
     monkeypatch.setattr(grouping, "MANY_STRAY_BLOCKS", many_stray_blocks)
+    monkeypatch.setattr(grouping, "SPLIT_STRAY_BLOCKS", split_stray_blocks)
     monkeypatch.setattr(grouping, "TEXTS_PER_BLOCK", 4)
     monkeypatch.setattr(banding, "ENTRIES_PER_SHARD", 500)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
@@ -134,6 +147,40 @@ def test_only_texts_with_too_much_of_their_own_are_hopeless(spark):
     assert set(counted(hopeless_texts(groups, WordBags()))) == {(1, 21), (1, 90), (2, 5), (2, 6)}
 
 
+def test_similar_texts_share_a_rare_element_that_leads_in_one(spark):
+    chance, letters = random.Random(3), "abcdefghijklmn"
+    texts = sorted({"".join(sorted(chance.sample(letters, chance.randint(1, len(letters))))) for _ in range(400)})
+    groups = spark.createDataFrame([(1, *row) for row in enumerate(texts)], "hub long, node long, text string")
+    listed = defaultdict(dict)
+    with scratch(spark, "rarest") as work:
+        for row in rarest_elements(groups, CharacterSets(width=1), work).collect():
+            listed[texts[row.node]][row.element] = row.leads
+    similarities = {(a, b): len({*a} & {*b}) / len({*a, *b}) for a, b in combinations(texts, 2)}
+    assert 0.8 in similarities.values()
+    for left, right in [(listed[a], listed[b]) for (a, b), similarity in similarities.items() if similarity >= 0.8]:
+        assert any(left[element] or right[element] for element in left.keys() & right.keys())
+    assert all(len(listed[text]) <= len(text) // 5 + 1 for text in texts)
+
+
+def test_lines_of_one_form_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    sent = []
+
+    def counting(cells, measure):
+        sent.append(cells.count())
+        return verified_links(cells, measure)
+
+    monkeypatch.setattr(grouping, "verified_links", counting)
+    monkeypatch.setattr(grouping, "TEXTS_PER_BLOCK", 2)
+    rows = list(enumerate(form_lines(500)))
+    expected, totals = plain_line_dedup(rows), []
+    assert 50 < sum(removed for *_, removed in expected) < len(rows) / 2
+    for split_stray_blocks in (grouping.MANY_STRAY_BLOCKS, len(rows)):
+        monkeypatch.setattr(grouping, "SPLIT_STRAY_BLOCKS", split_stray_blocks)
+        assert counted(drop_repeated_lines(documents(spark, rows))) == expected
+        totals.append(sent[-1])
+    assert 5 * totals[0] < totals[1]
+
+
 def test_the_lines_of_the_sample_are_those_of_all_pairs(spark, sample_dir, sample_texts):
     assert counted(deduplicated_lines(spark, sample_dir)) == plain_line_dedup(list(sample_texts.items()))
 

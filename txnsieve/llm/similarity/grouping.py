@@ -8,15 +8,18 @@
    all others, two blocks at a time. No candidate is left out, and no task holds a whole bucket.
    Where such strays are many, as when a passage is quoted all over the corpus, those are excused first
    that have too many shingles of their own to reach the threshold with anything.
+4. If very many strays remain, as with lines filled into one form, their neighbourhood is split by the
+   rarest shingles of its texts. Similar texts always share a part, and the form itself makes none.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsieve.llm.similarity.banding import shared_buckets
+from txnsieve.llm.similarity.bounds import hopeless_texts, rarest_elements
 from txnsieve.llm.similarity.components import connected_components
 from txnsieve.llm.similarity.measure import TEXT_KEY, Measure, text_key
-from txnsieve.llm.similarity.verification import hopeless_texts, verified_links
+from txnsieve.llm.similarity.verification import verified_links
 from txnsieve.llm.tables import graph_lookup, store
 from txnsieve.operators.lookup import Lookup
 from txnsieve.workspace import Folder
@@ -25,6 +28,8 @@ TEXTS_PER_BLOCK = 256
 BYTES_PER_BLOCK = 512 * 1024
 # From this many blocks of strays on, counting a neighbourhood's shingles costs less than comparing them all.
 MANY_STRAY_BLOCKS = 8
+# From this many on, so does ranking every text's shingles by those counts.
+SPLIT_STRAY_BLOCKS = 128
 
 
 def similar_texts(texts: DataFrame, distinct_texts: int, measure: Measure, work: Folder) -> DataFrame:
@@ -44,7 +49,7 @@ def similar_texts(texts: DataFrame, distinct_texts: int, measure: Measure, work:
 
     components = connected_components(verified_links(_cells_around_hubs(places, crowded), measure), work)
     if crowded.size.rows:
-        placed = _without_hopeless(_with_strays_marked(places, crowded, components, work), measure, work)
+        placed = _thinned(_with_strays_marked(places, crowded, components, work), measure, work)
         remaining = verified_links(_cells_for_strays(placed, work), measure)
         components = connected_components(remaining.union(components), work)
     return members.select(*TEXT_KEY).join(components, "node")
@@ -110,12 +115,49 @@ def _block_counts(placed: DataFrame) -> DataFrame:
     return placed.groupBy("hub").agg(_blocks_for(is_stray).alias("strays"), _blocks_for(~is_stray).alias("settled"))
 
 
-def _without_hopeless(placed: DataFrame, measure: Measure, work: Folder) -> DataFrame:
+def _thinned(placed: DataFrame, measure: Measure, work: Folder) -> DataFrame:
+    """`placed` with fewer pairs to compare in the neighbourhoods of many strays, and with no similar pair lost."""
     many = _block_counts(placed).where(F.col("strays") >= MANY_STRAY_BLOCKS).select("hub")
     if many.isEmpty():
         return placed
     counted = graph_lookup(store(many, work), ["hub"]).join(placed, spread_by=["node"])
-    return store(placed.join(hopeless_texts(counted, measure), ["hub", "node"], "left_anti"), work)
+    hopeful = store(placed.join(hopeless_texts(counted, measure), ["hub", "node"], "left_anti"), work)
+    return _split_by_rare_elements(hopeful, measure, work)
+
+
+def _split_by_rare_elements(placed: DataFrame, measure: Measure, work: Folder) -> DataFrame:
+    """Replace a neighbourhood of very many strays by one part per rare element, where that moves less text.
+
+    Every pair that a part must compare has a stray in it, and a text in which the element leads. Either
+    kind can thus be the one that is compared with all others, and the scarcer becomes the part's strays.
+    """
+    strays, leaders = _blocks_for(F.col("is_stray")), _blocks_for(F.col("leads"))
+    sizes = placed.groupBy("hub").agg(strays.alias("strays"), (strays * F.sum("bytes")).alias("traffic"))
+    wholes = graph_lookup(store(sizes.where(F.col("strays") >= SPLIT_STRAY_BLOCKS).drop("strays"), work), ["hub"])
+    if not wholes.size.rows:
+        return placed
+
+    rare = rarest_elements(wholes.join(placed, spread_by=["node"]), measure, work)
+    entries = store(rare.join(placed.drop("text"), ["hub", "node"]), work)
+    parts = entries.groupBy("hub", "element").agg(
+        F.count("*").alias("texts"),
+        (leaders < strays).alias("by_leaders"),
+        (F.least(strays, leaders) * F.sum("bytes")).alias("traffic"),
+    )
+    parts = store(parts.where("texts > 1 AND traffic > 0"), work)
+    totals = wholes.facts.join(parts.groupBy("hub").agg(F.sum("traffic").alias("in_parts")), "hub", "left")
+    split = graph_lookup(store(totals.where("zeroifnull(in_parts) < traffic").select("hub"), work), ["hub"])
+
+    chosen = store(split.join(parts, spread_by=["element"]).select("hub", "element", "by_leaders"), work)
+    members = graph_lookup(chosen, ["hub", "element"]).join(entries, spread_by=["node"])
+    in_parts = members.join(placed.select("hub", "node", "text"), ["hub", "node"]).select(
+        F.xxhash64("hub", "element").alias("hub"),
+        "node",
+        "bytes",
+        "text",
+        F.when(F.col("by_leaders"), F.col("leads")).otherwise(F.col("is_stray")).alias("is_stray"),
+    )
+    return store(split.join(placed, "left_anti", spread_by=["node"]).unionByName(in_parts), work)
 
 
 def _cells_for_strays(placed: DataFrame, work: Folder) -> DataFrame:
