@@ -6,6 +6,7 @@ explains it far better than the second.
 
 Unusual input:
     - A null or empty text has no spans. Positions count code points from 0, and ends are exclusive.
+    - A span is a whole match, so that of an assignment runs from its name to the end of its value.
     - Spans of different kinds may overlap. Those that start together are in the order of `KINDS`.
     - Samples with a null text or label are ignored. A model that lacks either class reports nothing.
     - `secret_spans` is a column function: each row, repeated or not, gets its own spans, an empty table
@@ -26,7 +27,7 @@ from txnsieve.llm.sampling import sample_per_label
 
 
 class Form(NamedTuple):
-    """A secret is the `group` that ends a match of `pattern`, if it has `min_length` characters."""
+    """A match of `pattern` is a secret if its value, the `group`, has at least `min_length` characters."""
 
     pattern: str
     group: int
@@ -87,7 +88,7 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_odds: float = MIN
 
     def sortable(rank: int) -> Callable[[Column], Column]:
         return lambda match: F.struct(
-            (match["end"] - F.length(match["value"])).alias("start"),
+            match["start"].alias("start"),
             F.lit(rank).alias("rank"),
             match["end"].alias("end"),
         )
@@ -147,7 +148,7 @@ def _running_sums(numbers: Column, count: Column) -> Column:
 
 
 def _matches(text: Column, form: Form) -> Column:
-    """(`value`, `end`) of the leftmost non-overlapping matches that are long enough.
+    """(`value`, `start`, `end`) of the leftmost non-overlapping matches whose value is long enough.
 
     Spark returns matches without their positions, which follow from their lengths and those of the gaps.
     """
@@ -158,9 +159,10 @@ def _matches(text: Column, form: Form) -> Column:
         return F.zip_with(matches, _running_sums(advances, F.size(matches)), secret)
 
     def secret(match: Column, end: Column) -> Column:
-        return F.struct(F.regexp_extract(match, form.pattern, form.group).alias("value"), end.alias("end"))
+        value = F.regexp_extract(match, form.pattern, form.group)
+        return F.struct(value.alias("value"), (end - F.length(match)).alias("start"), end.alias("end"))
 
-    nothing = F.array().cast("array<struct<value: string, end: long>>")
+    nothing = F.array().cast("array<struct<value: string, start: long, end: long>>")
     every = _let(
         F.regexp_extract_all(text, F.lit(form.pattern), 0),
         lambda matches: F.when(F.size(matches) > 0, placed(matches)).otherwise(nothing),
