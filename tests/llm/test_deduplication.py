@@ -1,11 +1,13 @@
 """Near-duplicate documents and lines, against comparing all pairs."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     CLASHING_NAMES,
@@ -26,6 +28,7 @@ from txnsieve.llm.queries import deduplicated_lines, duplicate_classes
 from txnsieve.llm.similarity import banding, grouping
 from txnsieve.llm.similarity.bounds import hopeless_texts, rarest_elements
 from txnsieve.llm.similarity.components import connected_components
+from txnsieve.llm.similarity.measure import text_key
 from txnsieve.llm.similarity.verification import verified_links
 from txnsieve.operators import lookup
 from txnsieve.workspace import scratch
@@ -202,6 +205,45 @@ def test_lines_of_odd_rows(spark):
     assert {(20, f"{line}\n\nOne.\n", 2, 3), (21, "", 0, 2), (39, "", 0, 1), (1, None, 0, 0)} <= set(found)
 
 
+def test_texts_are_split_once_to_be_banded_and_shuffled_once_to_be_rewritten(spark, monkeypatch):
+    banded = []
+
+    def recording(texts, *others):
+        banded.append(texts)
+        return banding.shared_buckets(texts, *others)
+
+    monkeypatch.setattr(grouping, "shared_buckets", recording)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        result = drop_repeated_lines(documents(spark, [(1, "first\nsecond"), (2, "second\nthird")]))
+        reading, rewriting = (rows._jdf.queryExecution().executedPlan().toString() for rows in (*banded, result))
+    finally:
+        spark.conf.set(setting, before)
+    assert counted(result) == Counter([(1, "first\nsecond", 2, 0), (2, "third", 1, 1)])
+    # One exchange moves the texts, the other the positions of the lines that stay.
+    assert (reading.count("split("), len(re.findall(r"\bExchange\b", rewriting))) == (1, 2)
+
+
+def test_two_holders_of_band_keys_are_one_row_and_more_are_all_listed(spark):
+    holders = {"alone": [1], "pair": [-2, 3], "three": [4, 5, 6], "crowd": [*range(10, 40)]}
+    rows = [(node, prose(name, 10)) for name, nodes in holders.items() for node in nodes]
+    texts, measure = spark.createDataFrame(rows * 5, "node long, text string"), CharacterSets()
+    buckets = defaultdict(list)
+    for row in banding.shared_buckets(texts, len(rows), measure).collect():
+        buckets[row.bucket].append((row.node, row.partner))
+    assert buckets.pop(None) == [(-2, 3)]
+    expected = [[(node, None) for node in holders[name]] for name in ("three", "crowd")] * measure.bands
+    assert sorted(map(sorted, buckets.values())) == sorted(expected)
+
+
+def test_different_lines_with_the_same_node_all_stay(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "text_key", lambda text: [(F.xxhash64(text) % 3).alias("node"), text_key(text)[1]])
+    rows = [(number, f"{prose(number % 20, 10)}\n{prose(number % 7, 10)}") for number in range(30)]
+    assert counted(drop_repeated_lines(documents(spark, rows))) == plain_line_dedup(rows)
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_classes, drop_near_duplicates, drop_repeated_lines])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(documents(spark, [])).collect() == []

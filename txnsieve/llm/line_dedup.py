@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from txnsieve.llm.kernels.hashing import odd_multipliers, shingle_hashes
 from txnsieve.llm.kernels.ragged import Ragged
-from txnsieve.llm.similarity.grouping import first_of_each_group, similar_texts
-from txnsieve.llm.similarity.measure import TEXT_KEY, Measure, text_key
+from txnsieve.llm.similarity.grouping import first_places
+from txnsieve.llm.similarity.measure import Measure
 from txnsieve.llm.tables import store
 from txnsieve.operators.evaluation import with_costly_columns
 from txnsieve.workspace import scratch
@@ -63,16 +63,17 @@ def drop_repeated_lines(docs: DataFrame, measure: CharacterSets = CharacterSets(
 
     The counts leave out blank lines.
     """
-    numbered = docs.select(_document(), _lines("text").alias("lines")).select("document", F.posexplode("lines"))
-    lines = numbered.withColumn("text", _trimmed(F.col("col"))).where("text <> ''")
+    # Exploding a named column would make Spark filter on it first, and split every text twice more for that.
+    numbered = docs.select(_document(), "text").select("document", F.posexplode(_lines("text")))
+    lines = numbered.select(_trimmed(F.col("col")).alias("text"), F.struct("document.*", "pos").alias("place"))
     with scratch(docs.sparkSession, "line-dedup") as work:
-        places = lines.select(*text_key("text"), F.struct("document", "pos").alias("place"))
-        firsts = store(places.groupBy(*TEXT_KEY).agg(F.min("place").alias("first")), work)
-        similar = similar_texts(lines.select("text"), firsts.count(), measure, work)
-        survivors = first_of_each_group(firsts, similar).select("first.*")
-        kept = store(survivors.groupBy("document").agg(F.collect_list("pos").alias("kept")))
+        survivors = first_places(lines.where("text <> ''"), measure, work).select("place.*")
+        positions = survivors.groupBy("doc_id", "version").agg(F.collect_list("pos").alias("kept"))
+        kept = store(positions.select(F.struct("doc_id", "version").alias("document"), "kept"))
 
-    rows = docs.select(_document(), F.struct("*").alias("row")).groupBy("document").agg(F.first("row").alias("row"))
+    # With the very type of the stored key, the join uses the grouping's shuffle instead of moving the texts again.
+    document = _document().cast(kept.schema["document"].dataType).alias("document")
+    rows = docs.select(document, F.struct("*").alias("row")).groupBy("document").agg(F.first("row").alias("row"))
     return _rewritten(rows.join(kept, "document", "left"))
 
 

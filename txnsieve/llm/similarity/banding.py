@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnsieve.llm.kernels.hashing import mix, odd_multipliers
-from txnsieve.llm.kernels.ragged import Ragged, run_offsets, text_portions
+from txnsieve.llm.kernels.ragged import Ragged, offsets_of, run_offsets, text_portions
 from txnsieve.llm.similarity.measure import Measure
 from txnsieve.llm.tables import shuffle_partitions
 from txnsieve.llm.workers import PORTION_BYTES, Batches, map_batches
@@ -25,11 +25,15 @@ _ENTRY = np.dtype([("bucket", "<i8"), ("node", "<i8")])
 
 
 def shared_buckets(texts: DataFrame, distinct_texts: int, measure: Measure) -> DataFrame:
-    """(`bucket`, `node`) for every band key that at least two different rows of (`node`, `text`) hold."""
+    """Every band key that at least two different rows of (`node`, `text`) hold, as (`bucket`, `node`, `partner`).
+
+    Most such keys have just two holders. These give one row however many keys they share, with the greater
+    node as `partner` and no `bucket`. Any other key gives a row without a `partner` for each of its holders.
+    """
     shards = max(1, math.ceil(distinct_texts * measure.bands / ENTRIES_PER_SHARD))
     packed = map_batches(texts.select("node", "text"), partial(_band, measure, shards), "shard int, entries binary")
     dealt = packed.repartitionById(shuffle_partitions(texts), "shard")
-    return dealt.groupBy("shard").applyInArrow(_keep_shared, "bucket long, node long").distinct()
+    return dealt.groupBy("shard").applyInArrow(_keep_shared, "bucket long, node long, partner long").distinct()
 
 
 def _band(measure: Measure, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -54,8 +58,8 @@ def _band(measure: Measure, shards: int, batches: Batches) -> Iterator[pa.Record
 def _pack(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """One block of entries per shard.
 
-    Two holders of a key are enough to show its shard that it is shared. Further ones need no such test,
-    and are dealt by node to shards with negative numbers, so a hot bucket does not make a hot shard.
+    Three holders of a key are enough to show its shard that more than a pair share it. Further ones need no
+    such test, and are dealt by node to shards with negative numbers, so a hot bucket does not make a hot shard.
     """
     nodes, once = np.unique(nodes, return_index=True)
     buckets = keys[once].reshape(-1)
@@ -64,7 +68,7 @@ def _pack(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.Recor
     entries["bucket"], entries["node"] = buckets[order].view(np.int64), nodes[order // keys.shape[1]]
 
     is_further = np.zeros(len(entries), bool)
-    is_further[2:] = entries["bucket"][2:] == entries["bucket"][:-2]
+    is_further[3:] = entries["bucket"][3:] == entries["bucket"][:-3]
     tested, further = entries[~is_further], entries[is_further]
     further = further[np.argsort(further["node"].view(np.uint64))]
 
@@ -80,11 +84,22 @@ def _pack(nodes: np.ndarray, keys: np.ndarray, shards: int) -> Iterator[pa.Recor
 def _keep_shared(blocks: pa.Table) -> pa.Table:
     entries = Ragged.of_bytes(blocks["entries"].combine_chunks()).values.view(_ENTRY)
     buckets, nodes = entries["bucket"].copy(), entries["node"].copy()
-    if blocks["shard"][0].as_py() >= 0:
-        order = np.argsort(buckets)
-        buckets, nodes = buckets[order], nodes[order]
-        bucket_number = np.cumsum(np.append(False, buckets[1:] != buckets[:-1]))
-        is_shared = np.zeros(len(buckets), bool)
-        is_shared[bucket_number[1:][(buckets[1:] == buckets[:-1]) & (nodes[1:] != nodes[:-1])]] = True
-        buckets, nodes = buckets[is_shared[bucket_number]], nodes[is_shared[bucket_number]]
-    return pa.table({"bucket": buckets, "node": nodes})
+    if blocks["shard"][0].as_py() < 0:
+        return _holder_rows(buckets, nodes)
+
+    order = np.argsort(buckets)
+    entered = np.diff(run_offsets(buckets[order]))
+    order = order[np.repeat(entered > 1, entered)]
+    buckets, nodes, entered = buckets[order], nodes[order], entered[entered > 1]
+    # Copies of a text enter a bucket from several tasks, so the number of entries is not that of the holders.
+    starts = offsets_of(entered)[:-1]
+    low, high = np.minimum.reduceat(nodes, starts), np.maximum.reduceat(nodes, starts)
+    is_between = (np.repeat(low, entered) < nodes) & (nodes < np.repeat(high, entered))
+    is_larger = np.logical_or.reduceat(is_between, starts)
+    is_pair, in_larger = (low < high) & ~is_larger, np.repeat(is_larger, entered)
+    pairs = pa.table({"bucket": pa.nulls(is_pair.sum(), pa.int64()), "node": low[is_pair], "partner": high[is_pair]})
+    return pa.concat_tables([pairs, _holder_rows(buckets[in_larger], nodes[in_larger])])
+
+
+def _holder_rows(buckets: np.ndarray, nodes: np.ndarray) -> pa.Table:
+    return pa.table({"bucket": buckets, "node": nodes, "partner": pa.nulls(len(nodes), pa.int64())})

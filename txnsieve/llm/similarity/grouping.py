@@ -43,6 +43,36 @@ def similar_texts(texts: DataFrame, distinct_texts: int, measure: Measure, work:
     keyed = texts.select(*text_key("text"), "text")
     buckets = store(shared_buckets(keyed, distinct_texts, measure), work)
     members = store(_with_texts(_neighbourhoods(buckets, work), keyed), work)
+    return members.select(*TEXT_KEY).join(_components(members, measure, work), "node")
+
+
+def first_of_each_group(firsts: DataFrame, similar: DataFrame) -> DataFrame:
+    """The least `first` of each group, given one row of (`node`, `check`, `first`) per distinct text."""
+    grouped = firsts.join(similar, TEXT_KEY).groupBy("component").agg(F.min("first").alias("first"))
+    return firsts.join(similar, TEXT_KEY, "left_anti").select("first").union(grouped.select("first"))
+
+
+def first_places(texts: DataFrame, measure: Measure, work: Folder) -> DataFrame:
+    """The least `place` of each group of equal or similar texts, for texts so short that their keys are costly too.
+
+    The shuffle that fetches the candidates' texts also folds the places of exact copies, and only candidates
+    are joined after it.
+
+    Args:
+        texts: rows of (`text`, `place`) without null texts, with any number of repeats. They are read three times.
+        work: holds the intermediate tables, and must outlive the use of the result.
+    """
+    keyed = texts.select(*text_key("text"), "place", "text")
+    buckets = store(shared_buckets(keyed, texts.count(), measure), work)
+    folded = store(_folded(keyed, _neighbourhoods(buckets, work)), work)
+    members, alone = folded.where(F.isnotnull("bytes")), folded.where(F.isnull("bytes"))
+    linked = members.select("node", "place").join(_components(members, measure, work), "node", "left")
+    grouped = linked.groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
+    return alone.select("place").union(grouped.select("place")).union(_displaced(keyed, folded, work))
+
+
+def _components(members: DataFrame, measure: Measure, work: Folder) -> DataFrame:
+    """(`node`, `component`) for those of the candidates (`node`, `hubs`, `bytes`, `text`) that have a link."""
     places = members.select(F.explode("hubs").alias("hub"), "node", "bytes", "text")
     block_counts = store(places.groupBy("hub").agg(_blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1"), work)
     crowded = graph_lookup(block_counts, ["hub"])
@@ -52,23 +82,16 @@ def similar_texts(texts: DataFrame, distinct_texts: int, measure: Measure, work:
         placed = _thinned(_with_strays_marked(places, crowded, components, work), measure, work)
         remaining = verified_links(_cells_for_strays(placed, work), measure)
         components = connected_components(remaining.union(components), work)
-    return members.select(*TEXT_KEY).join(components, "node")
+    return components
 
 
-def first_of_each_group(firsts: DataFrame, similar: DataFrame) -> DataFrame:
-    """The least `first` of each group, given one row of (`node`, `check`, `first`) per distinct text."""
-    grouped = firsts.join(similar, TEXT_KEY).groupBy("component").agg(F.min("first").alias("first"))
-    return firsts.join(similar, TEXT_KEY, "left_anti").select("first").union(grouped.select("first"))
-
-
-def _neighbourhoods(buckets: DataFrame, work: Folder) -> DataFrame:
+def _neighbourhoods(shared: DataFrame, work: Folder) -> DataFrame:
     """(`node`, `hubs`). The most central text of a bucket is the one whose own buckets are the fullest."""
-    ends = [F.count("*").alias("size"), F.min("node").alias("low"), F.max("node").alias("high")]
-    sizes = store(buckets.groupBy("bucket").agg(*ends), work)
+    pairs, buckets = shared.where(F.isnotnull("partner")), shared.select("bucket", "node").dropna()
     # Most buckets hold two texts, and need no election.
-    paired = sizes.where("size = 2").select(F.explode(F.array("low", "high")).alias("node"), F.col("high").alias("hub"))
+    paired = pairs.select(F.explode(F.array("node", "partner")).alias("node"), F.col("partner").alias("hub"))
 
-    larger = graph_lookup(sizes.where("size > 2").select("bucket", "size"), ["bucket"])
+    larger = graph_lookup(store(buckets.groupBy("bucket").agg(F.count("*").alias("size")), work), ["bucket"])
     reach = F.sum("size").over(Window.partitionBy("node")).alias("reach")
     voters = store(larger.join(buckets, spread_by=["node"]).select("bucket", "node", reach), work)
     hubs = store(voters.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("hub")), work)
@@ -82,6 +105,34 @@ def _with_texts(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
     return distinct.join(nodes, "node").select("node", "hubs", "content.*").withColumn("bytes", F.octet_length("text"))
 
 
+def _folded(keyed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text of every node with its least `place`. Only those in `nodes` have `hubs`, `text` and `bytes`.
+
+    `chosen_check` tells which text it is if the node has several, and is null otherwise.
+    """
+    distinct = keyed.groupBy("node").agg(
+        F.min(F.struct("check", "place", "text")).alias("content"), F.max("check").alias("last_check")
+    )
+    text = F.when(F.isnotnull("hubs"), F.col("content.text"))
+    return distinct.join(nodes, "node", "left").select(
+        "node",
+        "content.place",
+        "hubs",
+        text.alias("text"),
+        F.octet_length(text).alias("bytes"),
+        F.nullif("content.check", "last_check").alias("chosen_check"),
+    )
+
+
+def _displaced(keyed: DataFrame, folded: DataFrame, work: Folder) -> DataFrame:
+    """The least `place` of each text that lost its node to another of the same hash, as happens among billions."""
+    contested = graph_lookup(store(folded.select("node", "chosen_check").dropna(), work), ["node"])
+    if not contested.size.rows:
+        return folded.select("place").limit(0)
+    others = contested.join(keyed.drop("text"), spread_by=["place"]).where("check <> chosen_check")
+    return others.groupBy(*TEXT_KEY).agg(F.min("place").alias("place")).select("place")
+
+
 def _blocks_for(chosen: Column) -> Column:
     """Into how many blocks the chosen texts of a neighbourhood are cut."""
     count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("bytes")).otherwise(0))
