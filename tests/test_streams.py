@@ -20,6 +20,7 @@ from txnsieve.operators.routing import decode_outgoing
 from txnsieve.plans.anomalies.classifier import AnomalyModel
 from txnsieve.schemas import POSITION
 from txnsieve.sinks import batches
+from txnsieve.sinks.outputs import FolderOutputs, KafkaOutputs
 from txnsieve.sources.files import follow_json_lines, follow_messages
 from txnsieve.sources.replay import Playback, Replay
 from txnsieve.sources.tables import read_table
@@ -43,6 +44,7 @@ from txnsieve.streaming.validator import (
     work_off_backlog,
 )
 from txnsieve.streaming.windows import ClosedWindowsJob, WindowUpsertJob, WindowUsersJob, stream_window_users
+from txnsieve.workspace import Folder
 
 
 @pytest.fixture
@@ -80,6 +82,14 @@ def survive(spark, playback, tmp_path) -> Callable[..., MicroBatchJob]:
     return run
 
 
+@pytest.fixture
+def awkward_messages(spark) -> DataFrame:
+    """A payment, its resend, no value, broken text and no user; the last of them is delivered twice."""
+    # The broken text is made up for the test.
+    messages = topic(spark, [payload(), payload(), None, '{"cut', payload(user_id=None)], arrivals=[0, 0, 0, 10, 20])
+    return messages.union(messages.where("kafka_offset = 4"))
+
+
 def test_the_main_job_routes_and_reports_every_batch_once(survive, odd_dir):
     job = survive(TransactionJob)
     assert_matches_sql(job.result(), "transaction_stream_job", odd_dir)
@@ -95,6 +105,44 @@ def test_the_detail_report_numbers_its_batches_across_a_crash(survive, odd_dir):
     assert_matches_sql(job.outputs.read(), "transaction_stream_job", odd_dir)
 
 
+def test_a_micro_batch_that_is_stored_in_full_is_logged_but_not_read_again(spark, awkward_messages, tmp_path, caplog):
+    job, restarted = (TransactionJob(spark, str(tmp_path)) for _ in range(2))
+    rows = job.prepare(awkward_messages)
+    job.process(rows, 0)
+    with caplog.at_level(logging.INFO, "txnsieve"):
+        restarted.process(rows.withColumn("source", F.raise_error("read again").cast("string")), 0)
+    assert by_offset(restarted.result(), "error_reason") == [None, "DUPLICATE_EVENT", *["MISSING_USER_ID"] * 4]
+    assert caplog.messages[-1].startswith("windows of micro-batch 0")
+
+
+@pytest.mark.parametrize("unwritten", ["route=valid", "window_totals", "reported_batches"])
+def test_a_micro_batch_that_is_stored_in_part_is_completed(spark, awkward_messages, tmp_path, monkeypatch, unwritten):
+    job, restarted = (DetailReportJob(spark, str(tmp_path)) for _ in range(2))
+    rows, move_to = job.prepare(awkward_messages), Folder.move_to
+
+    def move_or_fail(folder: Folder, target: Folder) -> Folder:
+        if f"/{unwritten}/" in target.path:
+            raise OSError("planned failure")
+        return move_to(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned failure"):
+        patch.setattr(Folder, "move_to", move_or_fail)
+        job.process(rows, 0)
+    restarted.process(rows, 0)
+    assert by_offset(restarted.outputs.read(), "route") == ["valid", *["dlq"] * 5]
+    assert tuples(restarted.state(), "total_amount") == [(500.0,)]
+    assert tuples(spark.read.parquet(str(tmp_path / "state" / "reported_batches")), "batch_count") == [(3,)]
+
+
+def test_a_reported_micro_batch_still_goes_to_outputs_that_may_lack_it(spark, awkward_messages, tmp_path, monkeypatch):
+    job, published = TransactionJob(spark, str(tmp_path)), []
+    rows, elsewhere = job.prepare(awkward_messages), FolderOutputs(job.folder / "elsewhere")
+    monkeypatch.setattr(KafkaOutputs, "publish", lambda _, records: published.append(records.count()))
+    for outputs in (job.outputs, elsewhere, KafkaOutputs(spark, "broker:9092")):
+        TransactionJob(spark, str(tmp_path), outputs=outputs).process(rows, 0)
+    assert elsewhere.read().count() == 6 and published == [6]
+
+
 def test_the_state_metrics_count_a_replayed_batch_once(survive, playback, odd_dir):
     def measured_job(spark, path: str) -> StateMetricsJob:
         job = StateMetricsJob(spark, path)

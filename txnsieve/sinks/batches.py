@@ -25,6 +25,11 @@ def _batch_name(batch_id: int) -> str:
     return f"micro_batch={batch_id}"
 
 
+def is_written(folder: Folder, batch_id: int) -> bool:
+    """Whether a micro-batch has been renamed into place in `folder`."""
+    return (folder / _batch_name(batch_id)).exists()
+
+
 def write_once(
     writer: DataFrameWriter, folder: Folder, batch_id: int, split_by: str | Sequence[str] | None = None
 ) -> list[Folder]:
@@ -101,6 +106,10 @@ class CarriedState:
         self._schema = StructType.fromDDL(schema)
         self._saved_in_this_run: list[Folder] = []
 
+    def is_saved(self, batch_id: int) -> bool:
+        """Whether the state after this micro-batch is stored."""
+        return is_written(self._folder, batch_id)
+
     def last_saved_before(self, batch_id: int) -> int | None:
         """The number of the last earlier micro-batch that saved a state."""
         saved = (int(name.partition("=")[2]) for name in self._folder.names())

@@ -16,7 +16,7 @@ from txnsieve.functions.json_text import utf8_text
 from txnsieve.operators.decoding import with_members
 from txnsieve.operators.routing import topic_of_route
 from txnsieve.schemas import SINK_MEMBERS, ddl
-from txnsieve.sinks.batches import write_once
+from txnsieve.sinks.batches import is_written, write_once
 from txnsieve.sources.kafka import CONNECTOR, KafkaSource
 from txnsieve.workspace import Folder
 
@@ -27,6 +27,9 @@ class Outputs(Protocol):
     def send(self, messages: DataFrame, batch_id: int) -> None:
         """Deliver one micro-batch of outgoing messages."""
 
+    def has_received(self, batch_id: int) -> bool:
+        """Whether messages of this micro-batch are known to be here."""
+
     def read(self, members: Mapping[str, str] = SINK_MEMBERS) -> DataFrame:
         """The given JSON members of every message in both outputs, as typed columns, and its `route`."""
 
@@ -42,6 +45,9 @@ class FolderOutputs:
         writer = messages.select("route", "value").write.format("text").option("compression", self._compression)
         write_once(writer, self.folder, batch_id, split_by="route")
 
+    def has_received(self, batch_id: int) -> bool:
+        return any(is_written(self.folder / f"route={route}", batch_id) for route in (VALID_ROUTE, DLQ_ROUTE))
+
     def read(self, members: Mapping[str, str] = SINK_MEMBERS) -> DataFrame:
         reader = self.folder.spark.read.schema(ddl({**members, "route": "string"}))
         return reader.json(self.folder.path, mode="FAILFAST").select(*members, "route")
@@ -67,6 +73,10 @@ class KafkaOutputs:
     def send(self, messages: DataFrame, batch_id: int) -> None:
         self.publish(self.records(messages))
 
+    def has_received(self, batch_id: int) -> bool:
+        """A topic keeps no record of micro-batches."""
+        return False
+
     def publish(self, records: DataFrame) -> None:
         """Write rows of `topic`, `key` and `value` to the broker."""
         records.write.save(format=CONNECTOR, mode="append", **self.options())

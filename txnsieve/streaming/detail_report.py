@@ -32,6 +32,10 @@ class DetailReport:
         batch_count = (F.count("*") + earlier).alias("batch_count")
         self._reported.save(self.batches.read_batch(micro_batch).agg(batch_count), micro_batch)
 
+    def is_complete(self, micro_batch: int) -> bool:
+        """Whether `add` has stored all of the current micro-batch. The number of batches is saved last."""
+        return self._reported.is_saved(micro_batch)
+
     def read(self) -> DataFrame:
         """Every message's line, with the number and the counts of its batch."""
         batches = Lookup(self.batches.read(with_batch_id=True), ["micro_batch", "batch_time"])

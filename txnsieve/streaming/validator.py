@@ -79,6 +79,10 @@ class TransactionJob(RoutingJob):
         return DetailReport(self.folder)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
+        if self._is_stored(batch_id):
+            log.info("micro-batch %d was stored in full before the restart", batch_id)
+            self.report.show(batch_id)
+            return
         with cached(rows):
             if rows.isEmpty():
                 log.info("micro-batch %d is empty", batch_id)
@@ -90,6 +94,11 @@ class TransactionJob(RoutingJob):
     def state(self) -> DataFrame:
         return self.report.totals.latest()
 
+    def _is_stored(self, batch_id: int) -> bool:
+        """Whether an earlier attempt left nothing to write. The reports are begun only after everything is sent."""
+        reports = (self.report, self.details) if self.keeps_details else (self.report,)
+        return all(report.is_complete(batch_id) for report in reports) and self.outputs.has_received(batch_id)
+
     def _report(self, classified: DataFrame, batch_id: int) -> None:
         if console.is_watched(logging.DEBUG):
             title = f"messages of micro-batch {batch_id}"

@@ -59,8 +59,11 @@ class BatchReport:
         lines = report_lines(ledger, self._policy)
         self.lines.append(lines.sortWithinPartitions("batch_time", "window_start"), batch_id)
         self.totals.save(self._carried_forward(ledger), batch_id)
-        if console.is_watched():
-            self._show(batch_id)
+        self.show(batch_id)
+
+    def is_complete(self, batch_id: int) -> bool:
+        """Whether `add` has stored all of the current micro-batch. The totals are saved last."""
+        return self.totals.is_saved(batch_id)
 
     def counts(self, batch_id: int | None = None) -> DataFrame:
         """The read, valid and rejected messages of every batch so far, or of those in one micro-batch."""
@@ -74,7 +77,10 @@ class BatchReport:
         merged = ledger.withColumn("window_start", F.when(is_out_of_reach, None).otherwise(F.col("window_start")))
         return merged.groupBy("window_start").agg(F.sum("total_amount").alias("total_amount"))
 
-    def _show(self, batch_id: int) -> None:
+    def show(self, batch_id: int) -> None:
+        """Log the stored counts and windows of one micro-batch, if anyone reads the log."""
+        if not console.is_watched():
+            return
         console.show_tail(f"counts of micro-batch {batch_id}", self.counts(batch_id), ["batch_time"])
         amounts = [amount_cell(F.col(name)).alias(name) for name in ("total_amount", "running_total")]
         windows = self.lines.read_batch(batch_id).select("batch_time", "window_label", "trx_count", *amounts)
