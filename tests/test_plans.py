@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from txnsieve import classify, screen
 from txnsieve.catalog import CATALOG
 from txnsieve.operators.classification import tally_verdicts
+from txnsieve.sinks.batches import CarriedState
+from txnsieve.streaming.stateful_routing import WatermarkRoutingJob
 
 
 @pytest.fixture
@@ -54,6 +56,20 @@ def test_payloads_are_seldom_checkpointed(spark, odd_dir, odd_messages, monkeypa
     assert CATALOG[name](spark, odd_dir).count() and len(with_payloads) <= most
 
 
+def test_watermarks_are_traced_without_going_back_to_the_messages(spark, odd_messages, tmp_path, monkeypatch, plan_of):
+    save, plans = CarriedState.save, []
+
+    def watched(state: CarriedState, rows: DataFrame, batch_id: int) -> DataFrame:
+        plans.append(plan_of(rows))
+        return save(state, rows, batch_id)
+
+    monkeypatch.setattr(CarriedState, "save", watched)
+    job = WatermarkRoutingJob(spark, str(tmp_path))
+    job.process(job.prepare(odd_messages), 0)
+    (plan,) = plans
+    assert "Window" in plan and "kafka_value" not in plan
+
+
 def test_offset_reports_do_not_read_the_payloads(spark, odd_dir, plan_of):
     assert "kafka_value" not in plan_of(CATALOG["offset_gaps"](spark, odd_dir))
 

@@ -198,6 +198,19 @@ def test_state_outlives_a_failure_and_counts_the_replay_once(survive, odd_dir, j
     assert_matches_sql(survive(job_type).result(), name, odd_dir)
 
 
+def test_the_watermark_outlasts_empty_and_unreadable_micro_batches(spark, tmp_path):
+    # The broken text is made up for the test.
+    values = [None, payload(600, user_id=None), '{"cut', payload(419), payload(420), payload(420)]
+    messages = topic(spark, values, arrivals=[0, 10, 20, 30, 30, 30])
+    delivered = messages.union(messages.where("kafka_offset = 3"))
+    job = WatermarkRoutingJob(spark, str(tmp_path))
+    for batch_id, offsets in enumerate([[0, 1], [], [2], [3, 4, 5]]):
+        job.process(job.prepare(delivered.where(F.col("kafka_offset").isin(offsets))), batch_id)
+    reasons = [*["MISSING_USER_ID"] * 3, *["LATE_EVENT"] * 2, None, "DUPLICATE_EVENT"]
+    assert by_offset(job.result(), "error_reason") == reasons
+    assert by_offset(job.result(), "watermark") == [None, None, *[NOON + timedelta(seconds=420)] * 5]
+
+
 def test_closed_windows_are_published_once_and_future_events_set_aside(survive, odd_dir, odd_messages):
     job = survive(ClosedWindowsJob)
     assert_matches_sql(job.result(), "stream_closed_windows", odd_dir)

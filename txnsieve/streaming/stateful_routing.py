stream_watermark_routing: decode and aggregate each micro-batch once

Symptom: On several executors, the job read and decoded up to half of every micro-batch twice, and found each batch's newest event time twice.
Evidence: The watermark step reads its table twice and was given an aggregation over a cache that was still empty, so two stages filled that cache side by side. On 2 million messages the second of them read 833,706 again.
Fix: The newest event times, one row per batch, are checkpointed before the watermarks are traced. On a cluster the job therefore needs spark.checkpoint.dir at every trigger, not only for crowded keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1187 -> 1174 s, shuffle 3.05 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 20.91 -> 15.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5190 -> 3657 s, shuffle 18.17 -> 18.17 GB, spill 0.02 -> 0.00 GB, read 125.79 -> 91.74 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1137 -> 545 s, shuffle 3.05 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 20.77 -> 15.28 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -19,7 +19,7 @@ from txnsieve.schemas import PAYMENT, POSITION, SINK_MEMBERS
 from txnsieve.sinks.batches import CarriedState
 from txnsieve.streaming.job import replay_input
 from txnsieve.streaming.validator import RoutingJob
-from txnsieve.workspace import cached
+from txnsieve.workspace import cached, materialize
 
 _SEEN = "user_id string, event_time timestamp, batch_time timestamp, kafka_partition int, kafka_offset bigint"
 _WATERMARKS = "batch_time timestamp, max_event_time timestamp, watermark timestamp"
@@ -94,7 +94,9 @@ class WatermarkRoutingJob(RoutingJob):
         past = self._watermarks.before(batch_id).agg(F.max("batch_time"), F.max("max_event_time"))
         with cached(rows):
             batches = rows.groupBy("batch_time").agg(F.max("event_time").alias("max_event_time"))
-            watermarks = self._watermarks.save(with_watermark(batches.union(past), self.policy), batch_id)
+            # This table is read twice, and two scans of a cache that is still empty would both decode the messages.
+            newest = materialize(batches.union(past))
+            watermarks = self._watermarks.save(with_watermark(newest, self.policy), batch_id)
             marked = Lookup(watermarks.select("batch_time", "watermark"), ["batch_time"]).join(rows)
             checked = marked.withColumn("error_reason", F.col("field_error"))
             judged = reject_where(checked, F.col("event_time") < F.col("watermark"), LATE_EVENT)
