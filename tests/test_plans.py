@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from txnsieve import classify, screen
 from txnsieve.catalog import CATALOG
 from txnsieve.operators.classification import tally_verdicts
-from txnsieve.sinks.batches import CarriedState
+from txnsieve.sinks.batches import AppendOnlyTable, CarriedState
 from txnsieve.streaming.stateful_routing import WatermarkRoutingJob
+from txnsieve.streaming.validator import DetailReportJob
 
 
 @pytest.fixture
@@ -70,6 +71,20 @@ def test_watermarks_are_traced_without_going_back_to_the_messages(spark, odd_mes
     assert "Window" in plan and "kafka_value" not in plan
 
 
+def test_batches_are_numbered_without_going_back_to_the_tallies(spark, odd_messages, tmp_path, monkeypatch, plan_of):
+    append, plans = AppendOnlyTable.append, {}
+
+    def watched(table: AppendOnlyTable, rows: DataFrame, batch_id: int) -> None:
+        plans[table] = plan_of(rows)
+        append(table, rows, batch_id)
+
+    monkeypatch.setattr(AppendOnlyTable, "append", watched)
+    job = DetailReportJob(spark, str(tmp_path))
+    job.process(job.prepare(odd_messages), 0)
+    plan = plans[job.details.batches]
+    assert "Window" in plan and "FileScan" not in plan
+
+
 def test_offset_reports_do_not_read_the_payloads(spark, odd_dir, plan_of):
     assert "kafka_value" not in plan_of(CATALOG["offset_gaps"](spark, odd_dir))
 

@@ -105,6 +105,17 @@ def test_the_detail_report_numbers_its_batches_across_a_crash(survive, odd_dir):
     assert_matches_sql(job.outputs.read(), "transaction_stream_job", odd_dir)
 
 
+def test_batch_numbers_go_on_over_empty_and_unreadable_micro_batches(spark, awkward_messages, tmp_path):
+    for batch_id, offsets in enumerate([[], [0, 1, 2, 3], [], [4]]):
+        job = DetailReportJob(spark, str(tmp_path))
+        job.process(job.prepare(awkward_messages.where(F.col("kafka_offset").isin(offsets))), batch_id)
+    assert tuples(job.result(), "kafka_offset", "batch_id", "total_count", "valid_count", "invalid_count") == [
+        *[(offset, 0, 3, 1, 2) for offset in range(3)],
+        (3, 1, 1, 0, 1),
+        *[(4, 2, 2, 0, 2)] * 2,
+    ]
+
+
 def test_a_micro_batch_that_is_stored_in_full_is_logged_but_not_read_again(spark, awkward_messages, tmp_path, caplog):
     job, restarted = (TransactionJob(spark, str(tmp_path)) for _ in range(2))
     rows = job.prepare(awkward_messages)

@@ -7,7 +7,7 @@ from txnsieve.operators.lookup import Lookup
 from txnsieve.plans.reporting.batches import detail_lines, number_batches, report_line
 from txnsieve.schemas import POSITION
 from txnsieve.sinks.batches import AppendOnlyTable, CarriedState
-from txnsieve.workspace import Folder
+from txnsieve.workspace import Folder, materialize
 
 _BATCH = "batch_id bigint, batch_time timestamp, total_count bigint, valid_count bigint, invalid_count bigint"
 _LINE = "kafka_partition int, kafka_offset bigint, batch_time timestamp, report_line string"
@@ -26,11 +26,12 @@ class DetailReport:
 
     def add(self, classified: DataFrame, counts: DataFrame, micro_batch: int) -> None:
         """Report the events of one micro-batch, given their `counts` per batch. Adding it again changes nothing."""
-        (earlier,) = self._reported.before(micro_batch).agg(F.zeroifnull(F.max("batch_count"))).first()
+        (earlier,) = self._reported.before(micro_batch).first() or (0,)
         self._lines.append(detail_lines(classified).withColumn("report_line", report_line()), micro_batch)
-        self.batches.append(number_batches(counts, first=earlier), micro_batch)
+        batches = materialize(counts)
+        self.batches.append(number_batches(batches, first=earlier), micro_batch)
         batch_count = (F.count("*") + earlier).alias("batch_count")
-        self._reported.save(self.batches.read_batch(micro_batch).agg(batch_count), micro_batch)
+        self._reported.save(batches.agg(batch_count), micro_batch)
 
     def is_complete(self, micro_batch: int) -> bool:
         """Whether `add` has stored all of the current micro-batch. The number of batches is saved last."""
